@@ -1,0 +1,132 @@
+"""The command line: ``python -m assayer COMMAND``. Each command returns the process's exit status."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from assayer.governance.platform import ENV_SETTING, Platform
+from assayer.governance.regression import RuleTest
+from assayer.plans.declared import validate_checks
+from assayer.runtime import get_session
+from assayer.sources.config import InputConfig, RunConfig, Settings, build_section, load_settings
+from assayer.sources.files import read_document
+from assayer.sources.readers import read_input
+from assayer.sources.rule_store import DEFAULT_RULE_SET, load_checks
+from assayer.workflows.checking import check_tables
+from assayer.workflows.daily import DailyChecks
+from assayer.workflows.profiler import profile_tables
+
+logger = logging.getLogger(__name__)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command in the given session, or else in the active or a new one."""
+    arguments = _parser().parse_args(argv)
+    return arguments.command(spark or get_session(), arguments)
+
+
+def profile(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Profile the configured inputs, and save their statistics and rule candidates."""
+    settings, configs = _selected(spark, arguments)
+    profile_tables(spark, configs, settings.profiler_max_parallelism)
+    return 0
+
+
+def apply_checks(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check the configured inputs, and write their output, quarantine and metrics."""
+    settings, configs = _selected(spark, arguments)
+    check_tables(spark, configs, settings.quality_checker_max_parallelism, as_of=arguments.as_of)
+    return 0
+
+
+def e2e(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Profile, then check with the rules that the profiler saved."""
+    for config in _selected(spark, arguments)[1]:
+        config.require("input_config", "checks_location", "output_config")
+    return profile(spark, arguments) or apply_checks(spark, arguments)
+
+
+def check_days(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check a range of days, replacing just their results and metrics in the configured folders."""
+    for config in _selected(spark, arguments)[1]:
+        config.require("input_config", "checks_location", "output_config", "metrics_config")
+        checks = load_checks(spark, config.checks_location, config.name)
+        folders = config.output_config.location, config.metrics_config.location
+        job = DailyChecks(checks, arguments.date_column, *folders, as_of=arguments.as_of)
+        job.run(read_input(spark, config.input_config), arguments.first, arguments.last)
+    return 0
+
+
+def validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Validate a rule set without reading data; fails if a rule is malformed."""
+    status = validate_checks(load_checks(spark, arguments.location, arguments.rule_set))
+    for error in status.errors:
+        logger.error(error)
+    return int(status.has_errors)
+
+
+def test_rules(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Plant faults in clean rows; fails if a rule set misses one or rejects a clean row."""
+    test = build_section(RuleTest, read_document(spark, arguments.test_file))
+    df = read_input(spark, InputConfig(arguments.input, arguments.format))
+    failures = test.run(df, os.environ.get(ENV_SETTING)).where("NOT passed").collect()
+    for rule_set, fault, tested_rows, caught_rows, _ in failures:
+        logger.error("rule set %s caught %d of %d rows with fault %s", rule_set, caught_rows, tested_rows, fault)
+    return int(bool(failures))
+
+
+def bootstrap(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Create the rule, metrics and quarantine tables that the ASSAYER_* environment variables name."""
+    Platform.from_settings().bootstrap(spark)
+    return 0
+
+
+def _selected(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Settings, list[RunConfig]]:
+    settings = load_settings(spark, arguments.config, dict(arguments.variables))
+    return settings, settings.select(arguments.run_config)
+
+
+def _variable(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="assayer", description="Profile and check data with Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    options = {}
+    for command in (profile, apply_checks, e2e, check_days, validate, test_rules, bootstrap):
+        name = command.__name__.replace("_", "-")
+        options[command] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options[command].set_defaults(command=command)
+
+    for command in (profile, apply_checks, e2e, check_days):
+        options[command].add_argument("--config", required=True, help="a YAML or JSON file with run_configs")
+        options[command].add_argument("--run-config", help="the name of one run configuration (default: all)")
+        options[command].add_argument("--as-of", type=datetime.fromisoformat, help="the time that checks take as now")
+        options[command].add_argument(
+            "--set",
+            dest="variables",
+            type=_variable,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="fills ${NAME} in the configuration file",
+        )
+    options[check_days].add_argument("--date-column", required=True)
+    options[check_days].add_argument("--first", type=date.fromisoformat, help="the first day, as yyyy-mm-dd")
+    options[check_days].add_argument("--last", type=date.fromisoformat, help="the last day, inclusive")
+    options[validate].add_argument("location", help="a rule file, folder or table")
+    options[validate].add_argument("--rule-set", default=DEFAULT_RULE_SET)
+    options[test_rules].add_argument("test_file", help="a YAML or JSON file with rule_sets, baseline and faults")
+    options[test_rules].add_argument("--input", required=True, help="the table or path to take clean rows from")
+    options[test_rules].add_argument("--format", default="parquet")
+    return parser
