@@ -3,7 +3,7 @@
 from assayer.checks.aggregates import is_aggr_not_greater_than, is_aggr_not_less_than
 from assayer.checks.comparison import compare_datasets
 from assayer.checks.keys import foreign_key, is_unique
-from assayer.checks.pii import does_not_contain_pii
+from assayer.checks.pii import does_not_contain_pii, does_not_mention, does_not_name_entities
 from assayer.checks.row import (
     is_in_list,
     is_in_range,
@@ -22,6 +22,8 @@ from assayer.checks.sql import sql_expression, sql_query
 __all__ = [
     "compare_datasets",
     "does_not_contain_pii",
+    "does_not_mention",
+    "does_not_name_entities",
     "foreign_key",
     "is_aggr_not_greater_than",
     "is_aggr_not_less_than",

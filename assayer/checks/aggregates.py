@@ -80,18 +80,20 @@ def _limit_condition(
             stacklevel=3,
         )
 
-    output = helper_name("aggregate")
+    output, text = helper_name("aggregate"), helper_name("text")
     actual = F.col(output)
     compared = actual if decimals is None else F.round(actual, decimals)
     beyond = compared > limit if side == "above" else compared < limit
     grouping = f" per {', '.join(map(label, group_by))}" if group_by else ""
     subject = f"{function} of {label(column)}{grouping}"
-    wanted = None if report_as else beyond
+    aggregate = GroupAggregate(
+        output, function, column, group_by, params, wanted=None if report_as else beyond, statistic=True, as_text=text
+    )
     return Condition(
         failed=beyond,
-        message=F.concat(F.lit(f"{subject} is "), actual.cast("string"), F.lit(f", {side} the limit {limit}")),
+        message=F.concat(F.lit(f"{subject} is "), F.col(text), F.lit(f", {side} the limit {limit}")),
         name=slug(subject, side, "limit"),
-        aggregates=[GroupAggregate(output, function, column, group_by, params, wanted=wanted, statistic=True)],
+        aggregates=[aggregate],
         reported={report_as: actual} if report_as else {},
         needs_other_rows=True,
     )

@@ -36,7 +36,7 @@ class Condition:
         aggregates: per-group values that ``failed`` reads; rules with equal grouping share a pass.
         prepare: adds any other helper columns, as described in this module's introduction.
         reported: measurements to keep on the checked rows, by column name.
-        needs_other_rows: whether the verdict depends on other rows of the input.
+        needs_other_rows: whether the verdict takes an aggregation of the input; a stream gets it per micro-batch.
         adds_rows: whether ``prepare`` appends rows that the input lacks.
     """
 

@@ -11,10 +11,9 @@ from assayer.checks.base import Condition, ReferenceData, paired_keys, register_
 from assayer.functions.columns import helper_name, named, slug, to_column
 from assayer.operators.comparison import CHANGES_TYPE, diff_by_key
 from assayer.operators.lookup import attach
+from assayer.runtime import materialize
 
-DIFF_TYPE = (
-    f"struct<row_missing:boolean,row_extra:boolean,changed:{CHANGES_TYPE},source_rows:bigint,ref_rows:bigint>"
-)
+DIFF_TYPE = f"struct<row_missing:boolean,row_extra:boolean,changed:{CHANGES_TYPE},source_rows:bigint,ref_rows:bigint>"
 
 
 @register_rule("dataset")
@@ -48,15 +47,18 @@ def compare_datasets(
         shared = set(ref.columns) - {*columns, *ref_columns, *excluded}
         diff = diff_by_key(origin.where(scope), ref, keys, [name for name in origin.columns if name in shared])
         unpaired = (F.col("source_rows") != 1) | (F.col("ref_rows") != 1)
-        differing = diff.where(unpaired | F.col("changed").isNotNull()).withColumn(message, _message())
+        differing = diff.where(unpaired | F.col("changed").isNotNull()).select(
+            *keys, _message().alias(message), (F.col("source_rows") == 0).alias("is_missing")
+        )
+        if check_missing_records:
+            differing = materialize(differing)  # read twice below
 
-        is_missing = F.col("source_rows") == 0
-        marked = attach(rows, differing.where(~is_missing).select(*keys, message), row_keys, origin=origin)
+        marked = attach(rows, differing.where("NOT is_missing").drop("is_missing"), row_keys, origin=origin)
         if not check_missing_records:
             return marked
+        missing = differing.where("is_missing").drop("is_missing")
         key_names = origin.select(*row_keys.values()).columns
-        missing = differing.where(is_missing).select(*keys, message).toDF(*key_names, message)
-        return marked.unionByName(missing, allowMissingColumns=True)
+        return marked.unionByName(missing.toDF(*key_names, message), allowMissingColumns=True)
 
     return Condition(
         failed=F.col(message).isNotNull(),

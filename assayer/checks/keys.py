@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from assayer.checks.base import Condition, ReferenceData, paired_keys, register_rule, target_list
 from assayer.functions.columns import Target, all_of, helper_name, label, slug, to_column
 from assayer.operators.aggregates import GroupAggregate
+from assayer.operators.integrity import orphan_keys
 from assayer.operators.lookup import attach
-from assayer.runtime import fits_broadcast
+from assayer.runtime import is_small
 
 
 @register_rule("dataset")
@@ -53,14 +54,14 @@ def foreign_key(
     def prepare(
         rows: DataFrame, spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column
     ) -> DataFrame:
-        known = reference.load(spark, ref_dfs).select(*(to_column(ref).alias(name) for name, (_, ref) in pairs.items()))
-        if rows.isStreaming or fits_broadcast(known):
+        parents = reference.load(spark, ref_dfs)
+        known = parents.select(*(to_column(ref).alias(name) for name, (_, ref) in pairs.items()))
+        if rows.isStreaming or is_small(parents):
             marked = attach(rows, known.distinct().withColumn(listed, F.lit(True)), keys, origin=origin)
             return marked.withColumn(unknown, F.col(listed).isNull())
-        # Only keys meet in the large join. The orphans are normally few, so the wide rows stay where they are.
-        used = origin.where(scope).select(*(key.alias(name) for name, key in keys.items())).distinct()
-        orphans = used.join(known.distinct(), list(keys), "left_anti")
-        return attach(rows, orphans.withColumn(unknown, F.lit(True)), keys, origin=origin)
+        # Only keys are shuffled. The orphans are normally few, so the wide rows stay where they are.
+        used = origin.where(scope).select(*(key.alias(name) for name, key in keys.items()))
+        return attach(rows, orphan_keys(used, known).withColumn(unknown, F.lit(True)), keys, origin=origin)
 
     return Condition(
         failed=_has_no_null(columns) & F.col(unknown),

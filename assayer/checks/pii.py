@@ -1,15 +1,18 @@
-"""The check that keeps personal data out of a table."""
+"""Checks that keep personal data out of a table. Their messages name what was found, but never repeat it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.checks.base import Condition, register_rule
-from assayer.functions.columns import Target, any_of, label, slug, to_column
+from assayer.checks.base import Condition, ReferenceData, register_rule
+from assayer.functions.columns import Target, any_of, helper_name, label, slug, to_column
 from assayer.functions.pii import DEFAULT_THRESHOLD, RECOGNIZERS, Recognizer, select_recognizers
+from assayer.operators.lookup import attach
+from assayer.privacy.known_names import find_mentions, register_entries
+from assayer.privacy.named_entities import LOCATION, PERSON, EntityModel, Language, find_language
 
 
 @register_rule("row")
@@ -22,9 +25,9 @@ def does_not_contain_pii(
 ) -> Condition:
     """Fail text that holds one of ``entities`` with a confidence of at least ``threshold``.
 
-    The message names each entity type found and its confidence, but never the matched text. Types
-    that no pattern finds, such as PERSON, need a ``model``: a function, typically around a pandas
-    UDF, that turns the text column and ``language`` into ``array<struct<entity_type, confidence>>``.
+    Types that no pattern finds, such as PERSON, need a ``model``: a function, typically around a
+    pandas UDF, that turns the text column and ``language`` into ``array<struct<entity_type, confidence>>``.
+    Without one, use `does_not_mention` or `does_not_name_entities` for people and places.
     """
     text = to_column(column).cast("string")
     by_pattern = entities
@@ -43,8 +46,92 @@ def does_not_contain_pii(
         found.append(F.size(named_entities) > 0)
         notes.append(F.array_distinct(F.transform(named_entities, lambda e: _note(e["entity_type"], e["confidence"]))))
 
-    message = F.concat(F.lit(f"{label(column)} holds personal data: "), F.concat_ws(", ", *notes))
-    return Condition(any_of(found), message, slug(column, "contains_pii"))
+    return Condition(any_of(found), _message(column, notes), slug(column, "contains_pii"))
+
+
+@register_rule("dataset")
+def does_not_mention(
+    column: Target,
+    ref_column: str,
+    ref_df_name: str | None = None,
+    ref_table: str | None = None,
+    entity_type: str = PERSON,
+    word_counts: Sequence[int] = (2,),
+) -> Condition:
+    """Fail text that mentions a value of ``ref_column`` in a register, such as an account holder's name.
+
+    Values are matched word by word, whatever their case. Only those with one of ``word_counts``
+    words are looked for, since a lone first name says little.
+    """
+
+    def find(texts: DataFrame, register: DataFrame) -> DataFrame:
+        entries = register_entries(register, ref_column, entity_type, word_counts)
+        return find_mentions(texts, "digest", "text", entries, max(word_counts)).withColumn("confidence", F.lit(1.0))
+
+    register = ReferenceData(ref_df_name, ref_table)
+    return _failing_texts(column, register, find, [entity_type], slug(column, "mentions", ref_column))
+
+
+@register_rule("dataset")
+def does_not_name_entities(
+    column: Target,
+    ref_df_name: str | None = None,
+    ref_table: str | None = None,
+    entities: Sequence[str] = (PERSON, LOCATION),
+    language: str | Language = "en",
+    threshold: float = DEFAULT_THRESHOLD,
+    report_as: str | None = None,
+) -> Condition:
+    """Fail text that names a person or a place, by the trained `EntityModel` whose counts are the reference data.
+
+    ``report_as`` names a column that keeps the highest confidence for each of ``entities``.
+    """
+    if not entities or not set(entities) <= {PERSON, LOCATION}:
+        raise ValueError(f"entities must be among {PERSON} and {LOCATION}, got {entities!r}")
+    cues = find_language(language)
+
+    def find(texts: DataFrame, counts: DataFrame) -> DataFrame:
+        mentions = EntityModel(counts, cues).tag(texts, "digest", "text", threshold)
+        return mentions.where(F.col("entity_type").isin(*entities))
+
+    model = ReferenceData(ref_df_name, ref_table)
+    return _failing_texts(column, model, find, entities, slug(column, "names_entities"), report_as)
+
+
+def _failing_texts(
+    column: Target,
+    reference: ReferenceData,
+    find: Callable[[DataFrame, DataFrame], DataFrame],
+    entities: Sequence[str],
+    name: str,
+    report_as: str | None = None,
+) -> Condition:
+    """Fail the texts in which ``find`` finds anything. Findings are joined back by digest, so rows need no key."""
+    text, found = to_column(column).cast("string"), helper_name("found")
+    digest = F.unhex(F.sha2(text, 256))
+
+    def prepare(
+        rows: DataFrame, spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column
+    ) -> DataFrame:
+        texts = origin.where(scope).select(digest.alias("digest"), text.alias("text"))
+        best = [F.max(F.when(F.col("entity_type") == entity, F.col("confidence"))).alias(entity) for entity in entities]
+        per_text = find(texts, reference.load(spark, ref_dfs)).groupBy("digest").agg(F.struct(*best).alias(found))
+        return attach(rows, per_text, {"digest": digest}, origin=origin)
+
+    confidences = {entity: F.col(found)[entity] for entity in entities}
+    notes = [F.when(value.isNotNull(), _note(F.lit(entity), value)) for entity, value in confidences.items()]
+    return Condition(
+        failed=F.col(found).isNotNull(),
+        message=_message(column, notes),
+        name=name,
+        prepare=prepare,
+        reported={report_as: F.col(found)} if report_as else {},
+        needs_other_rows=True,
+    )
+
+
+def _message(column: Target, notes: Sequence[Column]) -> Column:
+    return F.concat(F.lit(f"{label(column)} holds personal data: "), F.concat_ws(", ", *notes))
 
 
 def _note(entity_type: Column, confidence: Column) -> Column:

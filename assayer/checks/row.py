@@ -8,7 +8,7 @@ data, and a constant message costs almost nothing to build or store.
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def is_not_in_future(column: Target, offset: int = 0, now: datetime | str | None
     """
     if isinstance(now, str):
         now = datetime.fromisoformat(now)
-    clock = F.current_timestamp() if now is None else F.lit(now if now.tzinfo else now.replace(tzinfo=timezone.utc))
+    clock = F.current_timestamp() if now is None else F.lit(now if now.tzinfo else now.replace(tzinfo=UTC))
     failed = utc_instant(to_column(column)) > F.timestamp_micros(F.unix_micros(clock) + int(offset * 1_000_000))
     message = f"{label(column)} lies more than {offset} seconds in the future"
     return Condition(failed, message, slug(column, "in_future"))

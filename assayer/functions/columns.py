@@ -100,6 +100,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return _combine(list(conditions) or [F.lit(True)], operator.and_)
 
 
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: a costly value that is worked out once per row, however many later filters read it.
+
+    The optimizer copies a plain column's expression into every filter on it, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
+
 def joined_or_null(texts: Column, separator: str = ",") -> Column:
     """An array of texts as one text, or null if the array is null or empty."""
     return F.nullif(F.array_join(texts, separator), F.lit(""))

@@ -13,28 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assayer.functions.columns import computed_once, named
 from assayer.functions.formats import matches_whole
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARKER = "end"
 
 
-def json_members(text: Column, keys: Iterable[str]) -> Column:
-    """The members named by ``keys``, or null unless the text is exactly one standard JSON object.
+def with_json_members(df: DataFrame, name: str, text: Column, keys: Iterable[str]) -> DataFrame:
+    """Add the members called ``keys`` as the column ``name``; null unless the text is exactly one JSON object.
 
-    Read the result with `has_member`, `integer_member` and `text_member`. Keys are case-sensitive,
+    Read the column with `has_member`, `integer_member` and `text_member`. Keys are case-sensitive,
     and the last of a repeated key counts.
     """
-    fields = [T.StructField(name, T.StringType()) for name in (*map(_field, keys), _MARKER)]
+    members = T.StructType([T.StructField(_field(key), T.StringType()) for key in keys]).add(_MARKER, T.IntegerType())
     spaced = F.replace(text, F.lit('"'), F.lit('" '))
     wrapped = F.concat(F.lit("["), spaced, F.lit(f',{{"{_MARKER}":1}}]'))
-    parsed = F.from_json(wrapped, T.ArrayType(T.StructType(fields)), _STANDARD_SYNTAX)
-    # The lambda binds the parsed array to a variable, so the text is parsed once and not twice.
-    return F.transform(F.array(parsed), lambda v: F.when(F.get(v, 1)[_MARKER].isNotNull(), F.get(v, 0)))[0]
+    parsed = df.withColumn(name, computed_once(F.from_json(wrapped, T.ArrayType(members), _STANDARD_SYNTAX)))
+    first, second = F.get(named(name), 0), F.get(named(name), 1)
+    return parsed.withColumn(name, F.when(second[_MARKER].isNotNull(), first))
 
 
 def has_member(members: Column, key: str) -> Column:

@@ -15,20 +15,22 @@ DEFAULT_THRESHOLD = 0.5
 class Recognizer:
     """Finds one kind of personal data by a Java regular expression.
 
-    ``confidence`` says how rarely other text looks the same. ``needle`` is a substring of every
-    match; texts without it skip the expression. ``verify`` can reject matches, as a checksum does.
+    ``confidence`` says how rarely other text looks the same. Every match holds the substring
+    ``needle`` and a match of the simpler expression ``probe``; most texts lack one of the two, and
+    skip the costly search. ``verify`` can reject matches, as a checksum does.
     """
 
     entity_type: str
     pattern: str
     confidence: float
     needle: str = ""
+    probe: str | None = None
     verify: Callable[[Column], Column] | None = None
 
     def candidates(self, text: Column) -> Column:
         """The pattern's matches from left to right, before verification; empty for null."""
         found = F.regexp_extract_all(text, F.lit(self.pattern), 0)
-        return F.when(text.contains(self.needle), found).otherwise(F.array())
+        return F.when(self._may_occur_in(text), found).otherwise(F.array())
 
     def matches(self, text: Column) -> Column:
         """The verified matches from left to right; empty for null."""
@@ -43,7 +45,7 @@ class Recognizer:
         """Whether there is a match; stops at the first one where no verification is needed."""
         if self.verify:
             return self.count(text) > 0
-        return text.contains(self.needle) & text.rlike(self.pattern)
+        return self._may_occur_in(text) & text.rlike(self.pattern)
 
     def mask(self, text: Column) -> Column:
         """The text with every verified match replaced by ``<ENTITY_TYPE>``."""
@@ -54,7 +56,11 @@ class Recognizer:
             masked = F.array_join(pieces, "")
         else:
             masked = F.regexp_replace(text, self.pattern, placeholder)
-        return F.when(text.contains(self.needle), masked).otherwise(text)
+        return F.when(self._may_occur_in(text), masked).otherwise(text)
+
+    def _may_occur_in(self, text: Column) -> Column:
+        has_needle = text.contains(self.needle)
+        return has_needle & text.rlike(self.probe) if self.probe else has_needle
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -84,10 +90,25 @@ EMAIL_ADDRESS = Recognizer(
     needle="@",
 )
 PHONE_NUMBER = Recognizer(
-    "PHONE_NUMBER", _between_non_digits(r"(?:\+1 )?(?:\([0-9]{3}\) )?[0-9]{3}-[0-9]{4}"), confidence=0.75, needle="-"
+    "PHONE_NUMBER",
+    _between_non_digits(r"(?:\+1 )?(?:\([0-9]{3}\) )?[0-9]{3}-[0-9]{4}"),
+    confidence=0.75,
+    needle="-",
+    probe="-[0-9]{4}",
+)
+IP_ADDRESS = Recognizer(
+    "IP_ADDRESS",
+    _between_non_digits(rf"{_OCTET}(?:\.{_OCTET}){{3}}"),
+    confidence=0.6,
+    probe=r"\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]",
+)
+CREDIT_CARD = Recognizer(
+    "CREDIT_CARD",
+    _between_non_digits("[0-9]{16}"),
+    confidence=0.9,
+    probe="[0-9][0-9]{15}",
+    verify=passes_luhn,
 )
-IP_ADDRESS = Recognizer("IP_ADDRESS", _between_non_digits(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), confidence=0.6, needle=".")
-CREDIT_CARD = Recognizer("CREDIT_CARD", _between_non_digits("[0-9]{16}"), confidence=0.9, verify=passes_luhn)
 
 RECOGNIZERS = {known.entity_type: known for known in (EMAIL_ADDRESS, PHONE_NUMBER, IP_ADDRESS, CREDIT_CARD)}
 

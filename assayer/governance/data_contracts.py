@@ -44,6 +44,11 @@ class ContractRules:
     rules: list[dict[str, Any]]
     skipped: list[dict[str, Any]]
 
+    @property
+    def prose(self) -> list[str]:
+        """The expectations written as free text, for `assayer.profiling.text_rules.rules_from_text`."""
+        return [entry["description"] for entry in self.skipped if entry["user_metadata"]["rule_type"] == TEXT]
+
 
 @dataclass(frozen=True)
 class DataContract:

@@ -99,10 +99,9 @@ def audit_at_rest(
     Each table is only read, in one aggregation for all its rules and its run metrics.
     """
     rule_sets = load_rules(history, env, [config.name for config in configs])
-    audits = map_concurrently(spark, lambda config: _audit(spark, config, rule_sets[config.name]), configs, max_parallelism)
-    results = local_frame(
-        spark, (record for audit in audits for record in audit), f"{_RULE_SCHEMA}, evaluated_rows long, failed_rows long"
-    )
+    audits = map_concurrently(spark, lambda each: _audit(spark, each, rule_sets[each.name]), configs, max_parallelism)
+    records = [record for audit in audits for record in audit]
+    results = local_frame(spark, records, f"{_RULE_SCHEMA}, evaluated_rows long, failed_rows long")
     failed = F.col("failed_rows")
     return results.withColumn("outcome", F.when(failed > 0, "failed").when(failed == 0, "passed").otherwise("skipped"))
 

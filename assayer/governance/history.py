@@ -7,20 +7,20 @@ Approvals and deprecations are decisions; a rule is in force if its last decisio
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, any_of, helper_name, literal
-from assayer.functions.json_text import has_member, json_members
+from assayer.functions.json_text import has_member, with_json_members
 from assayer.governance.platform import require_environment
 from assayer.operators.ordering import with_next
 from assayer.plans.declared import APPROVED, DEPRECATED, PROPOSED, REJECTED, Declaration, to_rules
 from assayer.plans.rules import CRITICALITIES, ERROR
 from assayer.runtime import local_frame
 from assayer.sources.config import OutputConfig
-from assayer.sources.readers import is_stored, read_stored
+from assayer.sources.readers import read_if_stored, read_stored
 from assayer.sources.rule_store import rules_frame
 from assayer.sources.writers import write
 
@@ -112,8 +112,7 @@ def with_problem(definitions: DataFrame) -> DataFrame:
         .when(F.col(members).isNull(), "bad_arguments")
         .when(lacks_argument, "missing_argument")
     )
-    # Exploding one element parses once per row; a plain column would be copied into every filter on the problem.
-    parsed = definitions.withColumn(members, F.explode(F.array(json_members(F.col("arguments"), names))))
+    parsed = with_json_members(definitions, members, F.col("arguments"), names)
     return parsed.withColumn("problem", problem).drop(members)
 
 
@@ -124,11 +123,9 @@ class RuleHistory:
         self.spark = spark
         self.table = OutputConfig(location, mode="append")
 
-    def frame(self) -> DataFrame:
-        """All changes so far."""
-        if not is_stored(self.spark, self.table):
-            return local_frame(self.spark, [], HISTORY_SCHEMA)
-        return read_stored(self.spark, self.table, HISTORY_SCHEMA)
+    def frame(self, *, must_exist: bool = False) -> DataFrame:
+        """All changes so far. Set ``must_exist`` where a mistyped location would pass for a history without rules."""
+        return (read_stored if must_exist else read_if_stored)(self.spark, self.table, HISTORY_SCHEMA)
 
     def propose(self, env: str, rule_set: str, rule: Declaration, at: datetime | None = None) -> int:
         """Put a new version of a named rule up for review, and return its version number."""
@@ -136,7 +133,8 @@ class RuleHistory:
         if len(parsed) != 1 or not parsed[0].name or parsed[0].check.__name__ not in REQUIRED_ARGUMENTS:
             raise ValueError(f"propose one named rule that uses one of {', '.join(REQUIRED_ARGUMENTS)}")
         version = (self._changes(env, rule_set, parsed[0].name).agg(F.max("rule_version")).first()[0] or 0) + 1
-        self._append(rules_frame(self.spark, [rule], rule_set).first(), at, env=env, rule_version=version, status=PROPOSED)
+        definition = rules_frame(self.spark, [rule], rule_set).first()
+        self._append(definition, at, env=env, rule_version=version, status=PROPOSED)
         return version
 
     def approve(self, env: str, rule_set: str, rule_name: str, at: datetime | None = None) -> None:
@@ -165,7 +163,7 @@ class RuleHistory:
 
     def _append(self, basis: Row, at: datetime | None, **changed: object) -> None:
         change_id = (self.frame().agg(F.max("change_id")).first()[0] or 0) + 1
-        changed_at = (at or datetime.now(timezone.utc).replace(tzinfo=None)).isoformat()
+        changed_at = (at or datetime.now(UTC).replace(tzinfo=None)).isoformat()
         change = {**basis.asDict(), **changed, "change_id": change_id, "changed_at": changed_at}
         write(local_frame(self.spark, [change], HISTORY_SCHEMA), self.table)
 

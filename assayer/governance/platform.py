@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.columns import named
 from assayer.monitoring.metrics import METRICS_SCHEMA
+from assayer.operators.feeds import union_all
 from assayer.plans.results import ISSUE_TYPE, get_invalid
 from assayer.plans.run import Run
 from assayer.sources.catalog import ensure_table
@@ -62,14 +63,18 @@ class Platform:
         ensure_table(spark, self.metrics_table, METRICS_SCHEMA)
         ensure_table(spark, self.quarantine_table, _QUARANTINE_SCHEMA)
 
-    def quarantine(self, checked: DataFrame, input_location: str, run: Run) -> None:
-        """Append a run's invalid rows to the shared quarantine, for inputs that have none of their own."""
-        record = F.struct(*(named(name) for name in checked.columns if name not in run.columns))
-        rows = get_invalid(checked, run.columns).select(
-            F.lit(run.id).alias("run_id"),
-            F.lit(input_location).alias("input_location"),
-            F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
-            named(run.columns.errors).alias("_errors"),
-            named(run.columns.warnings).alias("_warnings"),
-        )
-        write(rows, OutputConfig(self.quarantine_table))
+    def quarantine(self, checked: Mapping[str, DataFrame], run: Run) -> DataFrame:
+        """Append the invalid rows of checked inputs, by location, to the shared quarantine; returns this run's rows."""
+        rows = union_all(_as_records(df, location, run) for location, df in checked.items())
+        return write(rows, OutputConfig(self.quarantine_table)).where(F.col("run_id") == run.id)
+
+
+def _as_records(checked: DataFrame, input_location: str, run: Run) -> DataFrame:
+    record = F.struct(*(named(name) for name in checked.columns if name not in run.columns))
+    return get_invalid(checked, run.columns).select(
+        F.lit(run.id).alias("run_id"),
+        F.lit(input_location).alias("input_location"),
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
+        named(run.columns.errors).alias("_errors"),
+        named(run.columns.warnings).alias("_warnings"),
+    )

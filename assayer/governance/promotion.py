@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import any_of, is_true
 from assayer.governance.enforcement import StoredRule, load_rules, runnable
 from assayer.governance.history import DEFINITION, in_force, with_problem
-from assayer.plans.declared import Declaration
+from assayer.plans.declared import Declaration, require_names
 from assayer.plans.evaluation import evaluate
 from assayer.plans.rules import ERROR, Rule
 from assayer.plans.usability import with_usable_rules
@@ -77,12 +77,8 @@ def merge_rule_set(table: RuleTable, rule_set: str, checks: Iterable[Declaration
 
     Returns all rules of the table afterwards, each with its ``action``: inserted, replaced or kept.
     """
-    checks = list(checks)
-    names = [declaration.get("name") for declaration in checks]
-    if None in names or len(set(names)) < len(names):
-        raise ValueError("rules to be merged need names, and each a different one")
-
-    new = rules_frame(table.spark, checks, rule_set).select(*_KEY, F.struct(*_CONTENT).alias("new"))
+    new = rules_frame(table.spark, require_names(checks), rule_set).select(*_KEY, F.struct(*_CONTENT).alias("new"))
+    table.create()
     old = table.frame(rule_set).select(*_KEY, F.struct(*_CONTENT).alias("old"))
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNotNull(), "replaced")
     merged = materialize(

@@ -52,7 +52,8 @@ class RuleTest:
         for name, rules in rule_sets.items():
             copies = _with_outcome(copies, rules, caught[name])
         by_rule_set = F.map_from_arrays(F.lit(list(caught)), F.array(*map(F.count_if, caught.values())))
-        counts = copies.groupBy(F.col(fault).alias("fault")).agg(F.count("*").alias("tested"), by_rule_set.alias("caught"))
+        per_fault = copies.groupBy(F.col(fault).alias("fault"))
+        counts = per_fault.agg(F.count("*").alias("tested"), by_rule_set.alias("caught"))
 
         cases = [{"rule_set": rule_set, "fault": name} for rule_set in rule_sets for name in faults]
         tested_rows = F.coalesce("tested", F.lit(0))

@@ -50,24 +50,21 @@ def capture(spark: SparkSession, tables: Mapping[str, DataFrame], at: datetime)
 def schema_changes(snapshots: DataFrame) -> DataFrame:
     """One row per field that differs from its table's previous snapshot, with ``change_kind`` and ``is_breaking``.
 
-    Every field row counts as the new state of its own snapshot and as the old state of the next
-    one, so a single aggregation lines up both. A rename shows as one drop and one add.
+    Old and new fields are paired by table, snapshot and path, so a table with very many fields or
+    snapshots spreads over all tasks. A rename shows as one drop and one add.
     """
     captures = snapshots.select(*_SNAPSHOT).distinct()
-    steps = with_next(captures, ["table_name"], ["captured_at"], {"next_at": "captured_at"}).dropna()
-
-    is_new, kept = F.col("is_new"), ("data_type", "is_nullable")
-    fields = (
-        attach(snapshots, steps, _SNAPSHOT)
-        .withColumn("is_new", F.explode(F.lit([True, False])))
-        .withColumn("captured_at", F.when(is_new, F.col("captured_at")).otherwise(F.col("next_at")))
-        .where(F.col("captured_at").isNotNull())
-        .groupBy(*_SNAPSHOT, "field_path")
-        .agg(
-            *(F.max(F.when(~is_new, F.col(name))).alias(f"old_{name}") for name in kept),
-            *(F.max(F.when(is_new, F.col(name))).alias(f"new_{name}") for name in kept),
-        )
-    )
+    steps = with_next(captures, ["table_name"], ["captured_at"], {"next_at": "captured_at"})
+    beginnings = captures.groupBy("table_name").agg(F.min("captured_at").alias("first_at"))
+
+    def side(name: str, rows: DataFrame, compared_at: str) -> DataFrame:
+        state = [F.col(column).alias(f"{name}_{column}") for column in ("data_type", "is_nullable")]
+        return rows.select("table_name", F.col(compared_at).alias("captured_at"), "field_path", *state)
+
+    old = side("old", attach(snapshots, steps, _SNAPSHOT).dropna(subset="next_at"), "next_at")
+    new = side("new", attach(snapshots, beginnings, ["table_name"]).where("captured_at > first_at"), "captured_at")
+    fields = old.join(new, [*_SNAPSHOT, "field_path"], "full")
+
     old_type, new_type = F.col("old_data_type"), F.col("new_data_type")
     became_nullable = is_true(F.col("new_is_nullable") & ~F.col("old_is_nullable"))
     kind = (
@@ -79,7 +76,7 @@ def schema_changes(snapshots: DataFrame) -> DataFrame:
         .when(became_nullable, "now_nullable")
         .when(F.col("old_is_nullable") != F.col("new_is_nullable"), "now_required")
     )
-    changes = fields.select(
+    return fields.select(
         *_SNAPSHOT,
         "field_path",
         kind.alias("change_kind"),
@@ -87,8 +84,6 @@ def schema_changes(snapshots: DataFrame) -> DataFrame:
         new_type.alias("new_type"),
         (kind.isin(*_BREAKING_KINDS) | became_nullable).alias("is_breaking"),
     ).where(F.col("change_kind").isNotNull())
-    has_predecessor = steps.select("table_name", F.col("next_at").alias("captured_at"))
-    return changes.join(has_predecessor, _SNAPSHOT, "left_semi")
 
 
 def tables_to_reprofile(snapshots: DataFrame, changes: DataFrame) -> DataFrame:

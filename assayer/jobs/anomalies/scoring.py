@@ -48,7 +48,7 @@ def anomaly_contributions(spark: SparkSession, data_dir: str, workspace: Workspa
     trips = read_table(spark, data_dir, "taxi_trips")
     model = _registered(workspace or Workspace(spark), "trips", train(trips, allow_gaps=True))
     shares = model.score(trips, explain=True, allow_gaps=True).select(
-        "trip_id", SCORE, "severity", F.explode("contributions").alias("feature", "contribution")
+        "trip_id", SCORE, "severity", F.explode_outer("contributions").alias("feature", "contribution")
     )
     return shares.select("trip_id", "feature", SCORE, "severity", "contribution")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayer import WARN, apply_checks, check_and_save, checks, explode_issues, rule
 from assayer.jobs.common import packaged_rules, read_table, split_config, stored_rows, table_input
 from assayer.jobs.custom_checks import not_before_parent
+from assayer.plans.results import failed_rule_names
 from assayer.sources.workspace import Workspace
 
 PRICING_RULES = [
@@ -22,6 +23,12 @@ def lineitem_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.groupBy(F.col("issue.name").alias("rule_name"), "criticality").agg(F.count("*").alias("failed_rows"))
 
 
+def lineitem_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold every line item to ten rules on its own values, in one scan without a shuffle."""
+    checked = apply_checks(read_table(spark, data_dir, "lineitem"), packaged_rules("lineitem_values"))
+    return checked.select("l_orderkey", "l_linenumber", *failed_rule_names())
+
+
 def lineitem_full_audit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Apply row, key, cross-table and aggregate rules as one set; returns every line item with its issues.
 

@@ -9,7 +9,8 @@ WITH checked AS (
         nullif(concat_ws(',',
             CASE WHEN sensor_type = 'temperature' AND reading_value NOT BETWEEN 0 AND 100
                  THEN 'reading_value_not_in_range' END,
-            CASE WHEN NOT regexp_full_match(machine_id, 'MCH-[0-9]{3}') THEN 'machine_id_bad_format' END), '') AS warnings
+            CASE WHEN NOT regexp_full_match(machine_id, 'MCH-[0-9]{3}')
+                THEN 'machine_id_bad_format' END), '') AS warnings
     FROM sensor_readings
 )
 SELECT * FROM checked WHERE errors IS NOT NULL OR warnings IS NOT NULL

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.governance.data_contracts import DataContract
+from assayer.governance.platform import ENV_SETTING, TEST, Platform
 from assayer.operators.feeds import union_feeds
 from assayer.plans.results import failed_rule_names
 from assayer.sources import files
@@ -73,6 +74,14 @@ def deploy(workspace: Workspace, path: str) -> str:
     return workspace.path(path)
 
 
+def platform_in(workspace: Workspace) -> Platform:
+    """A test environment whose rule, metrics and quarantine tables lie in the workspace."""
+    settings = {ENV_SETTING: TEST}
+    for area in ("rules", "metrics", "quarantine"):
+        settings |= {f"ASSAYER_{area.upper()}_SCHEMA": workspace.schema, f"ASSAYER_{area.upper()}_TABLE": area}
+    return Platform.from_settings(settings)
+
+
 def split_config(workspace: Workspace, name: str, source: InputConfig | None, **settings: Any) -> RunConfig:
     """A run that replaces the workspace's ``silver`` and ``quarantine`` folders."""
     return RunConfig(name, source, workspace.output("silver"), workspace.output("quarantine"), **settings)

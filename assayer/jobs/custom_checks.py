@@ -31,8 +31,7 @@ def avoids_suffix(column: str, suffix: str) -> Condition:
 
 def with_sensor_limit(rows: DataFrame, register: DataFrame, default_limit: int = DEFAULT_SENSOR_LIMIT) -> DataFrame:
     """Add ``effective_threshold``: the sensor's lowest registered limit. The default stands in for an absent one."""
-    lowest = F.min(F.coalesce("min_threshold", F.lit(default_limit))).alias("effective_threshold")
-    limited = attach(rows, register.groupBy("sensor_id").agg(lowest), ["sensor_id"])
+    limited = attach(rows, _lowest_limits(register, default_limit), ["sensor_id"])
     return limited.fillna({"effective_threshold": default_limit})
 
 
@@ -42,7 +41,8 @@ def sensor_within_limit(default_limit: int) -> DatasetCheck:
 
     def exceeded(readings: DataFrame, register: DataFrame) -> DataFrame:
         peaks = readings.groupBy("sensor_id").agg(F.max("reading_value").alias("peak"))
-        return with_sensor_limit(peaks, register, default_limit).where("peak > effective_threshold")
+        limited = peaks.join(_lowest_limits(register, default_limit), "sensor_id", "left")
+        return limited.where(F.col("peak") > F.coalesce("effective_threshold", F.lit(default_limit)))
 
     return _failing_whole_sensors(exceeded)
 
@@ -76,6 +76,11 @@ def not_before_parent(column: str, key: str, ref_df_name: str, ref_key: str, ref
     return make_condition(F.col(column) < F.col(parent_time), message, f"{column}_before_{ref_column}"), prepare
 
 
+def _lowest_limits(register: DataFrame, default_limit: int) -> DataFrame:
+    lowest = F.min(F.coalesce("min_threshold", F.lit(default_limit)))
+    return register.groupBy("sensor_id").agg(lowest.alias("effective_threshold"))
+
+
 def _failing_whole_sensors(find_sensors: Callable[[DataFrame, DataFrame], DataFrame]) -> DatasetCheck:
     exceeded = helper_name("exceeded")
 

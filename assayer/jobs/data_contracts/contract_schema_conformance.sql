@@ -7,7 +7,8 @@ SELECT * FROM (VALUES
         (SELECT count(*) FROM user_orders WHERE item_count NOT BETWEEN -128 AND 127)),
     ('order_on', 'date', 'string', 'type_mismatch',
         (SELECT count(*) FROM user_orders
-         WHERE order_on < '0001' OR strftime(try_strptime(order_on, '%Y-%m-%d'), '%Y-%m-%d') IS DISTINCT FROM order_on)),
+         WHERE order_on < '0001' OR strftime(try_strptime(order_on, '%Y-%m-%d'), '%Y-%m-%d')
+             IS DISTINCT FROM order_on)),
     ('currency', 'string', NULL, 'missing', NULL),
     ('record_id', NULL, 'bigint', 'undeclared', NULL),
     ('discount_percentage', NULL, 'double', 'undeclared', NULL),

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT line_id, try_cast(f[1] AS DOUBLE) AS sepal_length, try_cast(f[2] AS DOUBLE) AS sepal_width,
-           try_cast(f[3] AS DOUBLE) AS petal_length, try_cast(f[4] AS DOUBLE) AS petal_width, nullif(f[5], '') AS species
+           try_cast(f[3] AS DOUBLE) AS petal_length, try_cast(f[4] AS DOUBLE) AS petal_width,
+               nullif(f[5], '') AS species
     FROM (SELECT *, string_split(line_text, ',') AS f FROM landed_csv)
     WHERE feed = 'flowers' AND line_no > 1 AND regexp_full_match(line_text, '((-?[0-9]{1,18}(\.[0-9]+)?)?,){4}[^,]*')
 )

@@ -8,9 +8,11 @@ WITH verdicts AS (
             user_id IS NULL, copies > 1, full_name IS NULL, length(full_name) NOT BETWEEN 2 AND 60, email IS NULL,
             NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}'),
             age NOT BETWEEN 18 AND 120, length(country_code) <> 3,
-            created_on < '0001' OR strftime(try_strptime(created_on, '%Y-%m-%d'), '%Y-%m-%d') IS DISTINCT FROM created_on,
+            created_on < '0001' OR strftime(try_strptime(created_on, '%Y-%m-%d'), '%Y-%m-%d')
+                IS DISTINCT FROM created_on,
             last_login < '0001'
-                OR strftime(try_strptime(last_login, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM last_login
+                OR strftime(try_strptime(last_login, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
+                    IS DISTINCT FROM last_login
         ]) AS failed
     FROM (SELECT *, count(user_id) OVER (PARTITION BY user_id) AS copies FROM user_accounts)
 )

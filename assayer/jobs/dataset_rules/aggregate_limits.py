@@ -64,9 +64,8 @@ def group_statistics_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_percentile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload service level: each day's exact 95th percentile of latency must not exceed 950 ms."""
-    service_level = _at_most(
-        950, "percentile", "latency_ms", per="ingest_date", report_as="p95", aggr_params={"percentile": 0.95}, decimals=6
-    )
+    settings = {"aggr_params": {"percentile": 0.95}, "decimals": 6}
+    service_level = _at_most(950, "percentile", "latency_ms", per="ingest_date", report_as="p95", **settings)
     return _per_group(read_table(spark, data_dir, "sensor_readings"), service_level, _latency_count(), "failed")
 
 

@@ -11,7 +11,8 @@ WITH source AS (
                CASE WHEN s.order_on IS DISTINCT FROM r.order_on THEN 'order_on' END,
                CASE WHEN s.order_status IS DISTINCT FROM r.order_status THEN 'order_status' END,
                CASE WHEN s.sales_region IS DISTINCT FROM r.sales_region THEN 'sales_region' END,
-               CASE WHEN s.total_amount IS DISTINCT FROM r.total_amount THEN 'total_amount' END), '') END AS changed_columns
+               CASE WHEN s.total_amount IS DISTINCT FROM r.total_amount
+                   THEN 'total_amount' END), '') END AS changed_columns
     FROM source FULL JOIN ref ON order_id IS NOT DISTINCT FROM order_id_ref AND user_id IS NOT DISTINCT FROM user_id_ref
 )
 SELECT order_id, user_id, source_rows, ref_rows,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer import Run, apply_checks, checks, get_invalid, rule, save_results
-from assayer.checks.comparison import parse_diffs
+from assayer.checks.comparison import DIFF_TYPE, parse_diffs
 from assayer.functions.columns import joined_or_null, quote
 from assayer.jobs.common import read_table, read_tables, split_config
 from assayer.profiling.keys import find_keys
@@ -18,7 +18,10 @@ NUMBER_COLUMNS = ["total_amount", "item_count", "discount_percentage"]
 
 def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the order migration: one row per key on either side, with what became of it."""
-    diff = _diff()
+    checked = _compared_orders(spark, data_dir, check_missing_records=True)
+    per_key = checked.select(*ORDER_KEY, F.get("_errors", 0)["message"].alias("message")).distinct()
+
+    diff = F.col("diff")
     source_rows, ref_rows = (F.coalesce(diff[count], F.lit(1)) for count in ("source_rows", "ref_rows"))
     status = (
         F.when(diff.isNull(), "same")
@@ -27,14 +30,13 @@ def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(source_rows + ref_rows > 2, "ambiguous")
         .otherwise("changed")
     )
-    per_row = parse_diffs(_compared_orders(spark, data_dir, check_missing_records=True)).select(
+    return per_key.withColumn("diff", F.from_json("message", DIFF_TYPE)).select(
         *ORDER_KEY,
         source_rows.alias("source_rows"),
         ref_rows.alias("ref_rows"),
         status.alias("status"),
-        _changed_columns(),
+        _changed_columns(diff),
     )
-    return per_row.distinct()
 
 
 def dataset_diff_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +65,13 @@ def quarantine_changed_customers(
     run = Run("customer")
     same = rule(checks.compare_datasets, key, key, ref_df_name="other_version")
     checked = apply_checks(customers, [same], ref_dfs={"other_version": other_version}, run=run)
-    saved = save_results(checked, split_config(workspace, run.name, None), run, cache=True)
+    saved = save_results(checked, split_config(workspace, run.name, None), run)
 
     renamed = _diff()["changed"]["c_name"]
     return parse_diffs(saved.quarantine).select(
         "c_custkey",
         F.lit(",".join(search.primary_key)).alias("key_columns"),
-        _changed_columns(),
+        _changed_columns(_diff()),
         "c_name",
         F.when(renamed.isNull(), F.col("c_name")).otherwise(renamed["ref"]).alias("ref_c_name"),
     )
@@ -93,5 +95,5 @@ def _diff() -> Column:
     return F.get("_errors", 0)["dataset_diffs"]
 
 
-def _changed_columns() -> Column:
-    return joined_or_null(F.sort_array(F.map_keys(_diff()["changed"]))).alias("changed_columns")
+def _changed_columns(diff: Column) -> Column:
+    return joined_or_null(F.sort_array(F.map_keys(diff["changed"]))).alias("changed_columns")

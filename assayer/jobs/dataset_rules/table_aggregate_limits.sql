@@ -6,7 +6,8 @@ WITH bills AS (
     SELECT 'bill_count_max', count(total_bill)::DOUBLE, count(total_bill) > 10, count(*) FROM bills
     UNION ALL SELECT 'party_avg_min', avg(party_size), avg(party_size) < 1.2, count(*) FROM bills
     UNION ALL SELECT 'tip_min', min(tip), min(tip) < 0, count(*) FROM bills
-    UNION ALL SELECT 'lunch_bill_max', max(total_bill), max(total_bill) > 100, count(*) FROM bills WHERE meal_time = 'Lunch'
+    UNION ALL SELECT 'lunch_bill_max', max(total_bill), max(total_bill) > 100, count(*) FROM bills
+        WHERE meal_time = 'Lunch'
     UNION ALL SELECT 'takings_min', sum(total_bill), sum(total_bill) < 0, count(*) FROM bills
     UNION ALL SELECT 'breakfast_not_empty', count(bill_id), count(bill_id) < 1, count(*) FROM bills
               WHERE meal_time = 'Breakfast'

@@ -16,7 +16,8 @@ WITH readings AS (
 ), verdicts AS (
     SELECT column_name, 'present' AS rule_kind, is_old, failed FROM missing
     WHERE column_name IN (
-        SELECT column_name FROM missing WHERE is_old GROUP BY column_name HAVING 100 * count(*) FILTER (failed) <= count(*)
+        SELECT column_name FROM missing WHERE is_old GROUP BY column_name
+            HAVING 100 * count(*) FILTER (failed) <= count(*)
     )
     UNION ALL
     SELECT column_name, 'in_range', is_old, value NOT BETWEEN lowest AND highest FROM numbers

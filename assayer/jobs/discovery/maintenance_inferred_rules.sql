@@ -4,7 +4,8 @@ WITH cells AS (
            unnest(['maintenance_id', 'machine_id', 'maintenance_type', 'work_order_id', 'technician_note',
                    'maintenance_date', 'duration_minutes', 'cost', 'next_scheduled_date', 'ingest_date',
                    'safety_check_passed']) AS column_name,
-           unnest(['text', 'text', 'text', 'text', 'text', 'ordered', 'ordered', 'ordered', 'ordered', 'ordered', 'other'])
+           unnest(['text', 'text', 'text', 'text', 'text', 'ordered', 'ordered', 'ordered', 'ordered', 'ordered',
+               'other'])
                AS kind,
            unnest([maintenance_id, machine_id, maintenance_type, work_order_id, technician_note,
                    maintenance_date::TEXT, duration_minutes::TEXT, cost::TEXT, next_scheduled_date::TEXT,

@@ -2,11 +2,13 @@ WITH numbers(table_name, column_name, value) AS (
     SELECT 'user_accounts', unnest(['record_id', 'user_id', 'age']), unnest([record_id::DOUBLE, user_id, age])
     FROM user_accounts
     UNION ALL
-    SELECT 'user_orders', unnest(['record_id', 'order_id', 'user_id', 'total_amount', 'item_count', 'discount_percentage']),
+    SELECT 'user_orders', unnest(['record_id', 'order_id', 'user_id', 'total_amount', 'item_count',
+        'discount_percentage']),
            unnest([record_id, order_id, user_id, total_amount, item_count, discount_percentage])
     FROM user_orders
 ), texts(table_name, column_name, value) AS (
-    SELECT 'user_accounts', unnest(['full_name', 'email', 'country', 'country_code', 'city', 'created_on', 'last_login']),
+    SELECT 'user_accounts', unnest(['full_name', 'email', 'country', 'country_code', 'city', 'created_on',
+        'last_login']),
            unnest([full_name, email, country, country_code, city, created_on, last_login])
     FROM user_accounts
     UNION ALL

@@ -19,6 +19,7 @@ SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count
        count(*) FILTER (value = '') AS empty_count, count(DISTINCT value) AS distinct_count,
        min(shown) AS min_text, max(shown) AS max_text
 FROM (
-    SELECT *, CASE column_name WHEN 'is_active' THEN NULL WHEN 'reading_timestamp' THEN value[:19] ELSE value END AS shown
+    SELECT *, CASE column_name WHEN 'is_active' THEN NULL
+        WHEN 'reading_timestamp' THEN value[:19] ELSE value END AS shown
     FROM others
 ) GROUP BY column_name

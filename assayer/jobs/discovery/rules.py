@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer import ProfilerConfig, apply_checks, check_and_save, check_tables, load_checks, save_checks
-from assayer.governance.data_contracts import TEXT
 from assayer.jobs.batch.shop import shop_catalog, user_table_configs
 from assayer.jobs.batch.trips import run_trips_command
 from assayer.jobs.common import packaged_contract, read_table, read_tables, split_config, table_input, whereabouts
@@ -16,7 +15,7 @@ from assayer.monitoring.reports import failures_per_rule
 from assayer.operators.feeds import union_all, union_feeds
 from assayer.profiling.candidates import backtest, infer_rules
 from assayer.profiling.keys import find_keys
-from assayer.profiling.summary import NUMBER_KINDS, profile
+from assayer.profiling.summary import NUMBER_KINDS, exact_profile
 from assayer.profiling.text_rules import rules_from_text
 from assayer.runtime import local_frame, map_concurrently
 from assayer.sources.rule_store import RuleTable, rules_frame
@@ -134,9 +133,8 @@ def text_rule_generation(spark: SparkSession, data_dir: str, workspace: Workspac
     One row per sentence with its rule and the bills that fail it, or with the status ``not_understood``.
     """
     bills = read_table(spark, data_dir, "dining_bills")
-    skipped = packaged_contract("bills").rules().skipped
-    prose = [entry["description"] for entry in skipped if entry["user_metadata"]["rule_type"] == TEXT]
-    generated = rules_from_text([BILL_REQUIREMENTS, *prose], bills, profile(bills).collect())
+    requirements = [BILL_REQUIREMENTS, *packaged_contract("bills").rules().prose]
+    generated = rules_from_text(requirements, bills, exact_profile(bills).collect())
     save_checks(spark, generated.rules, (workspace or Workspace(spark)).path("proposed_rules.yml"))
 
     tried = failures_per_rule(apply_checks(bills, generated.rules), generated.rules).select(

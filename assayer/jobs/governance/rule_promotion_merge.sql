@@ -1,5 +1,6 @@
 WITH functions(check_function, required) AS (
-    VALUES ('is_not_null', ['column']), ('is_not_null_and_not_empty', ['column']), ('is_in_list', ['column', 'allowed']),
+    VALUES ('is_not_null', ['column']), ('is_not_null_and_not_empty', ['column']),
+        ('is_in_list', ['column', 'allowed']),
            ('is_in_range', ['column', 'min_limit', 'max_limit']), ('is_not_less_than', ['column', 'limit']),
            ('is_not_greater_than', ['column', 'limit']), ('regex_match', ['column', 'regex']),
            ('sql_expression', ['expression']), ('is_unique', ['columns'])

@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer import load_checks, save_checks
 from assayer.governance.history import DEFINITION, RULE_KEY, in_force, rule_states, version_periods, with_problem
-from assayer.governance.platform import ENV_SETTING, PROD, TEST, Platform
-from assayer.jobs.common import read_table
-from assayer.sources.rule_store import RuleTable
+from assayer.governance.platform import PROD, TEST
+from assayer.jobs.common import platform_in, read_table
+from assayer.sources.rule_store import RuleTable, export_checks
 from assayer.sources.workspace import Workspace
 
 MID_APRIL = datetime(2025, 4, 15)
@@ -21,19 +20,17 @@ TRIAL_RULE_SET = "taxi_trips"
 def bootstrap_rule_store(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Set up a platform in the workspace with the prod rules, but the test rules for `TRIAL_RULE_SET`.
 
-    That set is also exported as a file for review. Returns all stored rules after a repeated set-up.
+    That set is also exported as a file for review, which must read back the same. Returns all stored
+    rules after a repeated set-up.
     """
     workspace = workspace or Workspace(spark)
-    settings = {ENV_SETTING: TEST}
-    for area in ("rules", "metrics", "quarantine"):
-        settings |= {f"ASSAYER_{area.upper()}_SCHEMA": workspace.schema, f"ASSAYER_{area.upper()}_TABLE": area}
-    platform = Platform.from_settings(settings)
+    platform = platform_in(workspace)
     platform.bootstrap(spark)
 
     history, store = read_table(spark, data_dir, "rule_history"), RuleTable(spark, platform.rules_table)
     store.save(in_force(history, PROD), mode="overwrite")
     store.replace_sets(in_force(history, TEST, [TRIAL_RULE_SET]), [TRIAL_RULE_SET])
-    save_checks(spark, load_checks(spark, store.name, TRIAL_RULE_SET), workspace.path("exports"), TRIAL_RULE_SET)
+    export_checks(spark, store.name, workspace.path("exports"), TRIAL_RULE_SET)
 
     platform.bootstrap(spark)
     return store.frame().select("rule_set", "rule_name", "rule_version", *DEFINITION)

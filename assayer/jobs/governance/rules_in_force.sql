@@ -7,7 +7,8 @@ WITH changes AS (
     ORDER BY changed_at DESC, change_id DESC
 )
 SELECT env, rule_set, rule_name,
-       CASE decision.status WHEN 'approved' THEN 'active' WHEN 'deprecated' THEN 'deprecated' ELSE 'unapproved' END AS state,
+       CASE decision.status WHEN 'approved' THEN 'active'
+           WHEN 'deprecated' THEN 'deprecated' ELSE 'unapproved' END AS state,
        decision.rule_version, decision.changed_at AS decided_at,
        CASE WHEN latest.status = 'proposed' THEN latest.rule_version END AS pending_version
 FROM latest LEFT JOIN decision USING (env, rule_set, rule_name)

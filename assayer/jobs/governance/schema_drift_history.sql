@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT table_name, captured_at AS later, lag(captured_at) OVER (PARTITION BY table_name ORDER BY captured_at) AS earlier
+    SELECT table_name, captured_at AS later,
+        lag(captured_at) OVER (PARTITION BY table_name ORDER BY captured_at) AS earlier
     FROM (SELECT DISTINCT table_name, captured_at FROM schema_snapshots) QUALIFY earlier IS NOT NULL
 ), old AS (
     SELECT table_name, later, field_path, data_type AS old_type, is_nullable AS was_nullable

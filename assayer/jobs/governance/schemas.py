@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from assayer.governance.schema_drift import UNCHANGED, capture, compare_with_latest, schema_changes, tables_to_reprofile
+from assayer.governance.compatibility import rules_on_missing_columns
+from assayer.governance.history import in_force
+from assayer.governance.platform import PROD
+from assayer.governance.schema_drift import schema_changes, tables_to_reprofile
 from assayer.jobs.common import AS_OF, read_table, read_tables
-from assayer.operators.feeds import union_all
-from assayer.profiling.summary import exact_profile
-from assayer.runtime import local_frame
 from assayer.sources.workspace import Workspace
-from assayer.workflows.profiler import labelled_profile
+from assayer.sources.writers import write
+from assayer.workflows.drift import reprofile_drifted
 
 WATCHED_TABLES = ("dining_bills", "sensor_specs", "user_accounts", "user_orders")
 
@@ -31,20 +31,13 @@ def schema_drift_reprofile(spark: SparkSession, data_dir: str, workspace: Worksp
     Returns the columns of the drifted tables, each with its change and its fresh counts.
     """
     workspace = workspace or Workspace(spark)
-    tables, history = read_tables(spark, data_dir, WATCHED_TABLES), read_table(spark, data_dir, "schema_snapshots")
-    live = capture(spark, tables, AS_OF)
-    columns, _ = workspace.store_all(comparison=compare_with_latest(history, live), snapshots=history.unionByName(live))
-    changed = columns.where(F.col("change_kind") != UNCHANGED)
-    drifted = [row.table_name for row in changed.select("table_name").distinct().collect()]
-
-    if drifted:
-        fresh = union_all(labelled_profile(exact_profile(tables[name], quartiles=False), name) for name in drifted)
-        profiles = workspace.store("profiles", fresh)
-    else:
-        profiles = local_frame(spark, [], "table_name string, column_name string, null_count long, distinct_count long")
-    return (
-        columns.where(F.col("table_name").isin(drifted))
-        .withColumnRenamed("field_path", "column_name")
-        .join(profiles, ["table_name", "column_name"], "left")
-        .select("table_name", "column_name", "change_kind", "old_type", "new_type", "null_count", "distinct_count")
-    )
+    snapshots = workspace.output("snapshots", "ignore")  # a copy that later runs keep and add to
+    write(read_table(spark, data_dir, "schema_snapshots"), snapshots)
+    tables = read_tables(spark, data_dir, WATCHED_TABLES)
+    return reprofile_drifted(spark, tables, snapshots.location, workspace.path("profiles"), AS_OF)
+
+
+def rules_broken_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the prod rules whose column is not in their table's latest snapshot, before a run has to skip them."""
+    history, snapshots = read_tables(spark, data_dir, ["rule_history", "schema_snapshots"]).values()
+    return rules_on_missing_columns(in_force(history, PROD), snapshots)

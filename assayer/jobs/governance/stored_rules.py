@@ -6,14 +6,26 @@ import os
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assayer import RunConfig
-from assayer.governance.enforcement import audit_at_rest, enforce_in_transit
+from assayer import Run, RunConfig, apply_checks, explode_issues
+from assayer.governance.enforcement import audit_at_rest, enforce_in_transit, load_rules, runnable
 from assayer.governance.history import in_force
 from assayer.governance.platform import DEV, ENV_SETTING, PROD, TEST
 from assayer.governance.promotion import promote_if_harmless, promote_safe_changes
 from assayer.governance.regression import RuleTest
-from assayer.jobs.common import read_table, read_tables, resource_text, split_config, table_input, whereabouts
+from assayer.jobs.common import (
+    platform_in,
+    read_table,
+    read_tables,
+    resource_text,
+    split_config,
+    table_input,
+    whereabouts,
+)
+from assayer.monitoring.scores import DEFAULT_WEIGHTS, Weights, audit_scores
+from assayer.plans.usability import split_by_trial
+from assayer.runtime import map_concurrently
 from assayer.sources.rule_store import RuleTable
 from assayer.sources.workspace import Workspace
 
@@ -39,6 +51,31 @@ def stored_rules_at_rest(spark: SparkSession, data_dir: str, workspace: Workspac
     return workspace.store("validation_results", results).drop("skip_reason")
 
 
+def audit_quality_scores(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, weights: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """Audit `GOVERNED_TABLES`, and store a score for each that weighs every rule's failures by its severity."""
+    workspace = workspace or Workspace(spark)
+    return workspace.store("audit_scores", audit_scores(stored_rules_at_rest(spark, data_dir, workspace), weights))
+
+
+def shared_quarantine_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Send the invalid rows of all `GOVERNED_TABLES` to the platform's one quarantine; counts its issues per rule."""
+    platform, run = platform_in(workspace or Workspace(spark)), Run("governed_tables")
+    platform.bootstrap(spark)
+    rule_sets = load_rules(read_table(spark, data_dir, "rule_history"), PROD, GOVERNED_TABLES)
+
+    def check(table: str) -> DataFrame:
+        df = read_table(spark, data_dir, table)
+        usable, _ = split_by_trial(df, runnable(rule_sets[table]))
+        return apply_checks(df, usable, run=run)
+
+    checked = dict(zip(GOVERNED_TABLES, map_concurrently(spark, check, GOVERNED_TABLES)))
+    issues = explode_issues(platform.quarantine(checked, run))
+    per_rule = issues.groupBy("input_location", F.col("issue.name").alias("rule_name"), "criticality")
+    return per_rule.agg(F.count("*").alias("issues"))
+
+
 def rule_promotion_merge(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Promote the safe changes from dev into a stored copy of the test rules; one row per rule in either."""
     history = read_table(spark, data_dir, "rule_history")

@@ -1,11 +1,12 @@
-"""Load the CSV files of the landing folder, whose lines are in the table ``landed_csv``."""
+"""Load CSV feeds: the landing folder's, whose lines are in the table ``landed_csv``, and plain exported files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.jobs.common import AS_OF, read_table
+from assayer import InputConfig, OutputConfig, RunConfig, check_and_save
+from assayer.jobs.common import AS_OF, packaged_rules, read_table, stored_rows
 from assayer.operators.feeds import union_all
 from assayer.sources.csv_lines import LOADED, infer_schemas, loaded_records, parse_lines, rejected_lines
 from assayer.sources.workspace import Workspace
@@ -18,6 +19,7 @@ MACHINE_LOG_FIELDS = (
     "id string, product string, type string, temperature double, torque decimal(22,4), wear bigint, failure bigint"
 )
 MAINTENANCE_CYCLE_DAYS = 30
+BILL_EXPORT_OPTIONS = {"header": True, "nullValue": "NULL"}
 
 
 def feed_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -52,6 +54,22 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(read_table(spark, data_dir, "landed_csv"))
 
 
+def check_exported_bills(export_folder: str, workspace: Workspace) -> DataFrame:
+    """Check CSV exports of bills, with column names from their headers and types inferred; returns all stored rows.
+
+    Silver is written as ORC for the warehouse, and the quarantine as JSON lines for people to read.
+    """
+    config = RunConfig(
+        "exported_bills",
+        InputConfig(export_folder, "csv", {**BILL_EXPORT_OPTIONS, "inferSchema": True}),
+        OutputConfig(workspace.path("silver"), "orc", mode="overwrite"),
+        OutputConfig(workspace.path("quarantine"), "json", mode="overwrite"),
+    )
+    saved = check_and_save(workspace.spark, config, packaged_rules("bills"))
+    bill_id = F.col("bill_id").cast("bigint")  # an export with only small ids is inferred as int
+    return stored_rows(saved).select("target", bill_id, "total_bill", "bill_day", "errors", "warnings")
+
+
 def _sensor_records(log: DataFrame) -> DataFrame:
     return log.selectExpr(
         "line_id",

@@ -6,7 +6,8 @@ WITH lines AS (
            try_cast(f[6] AS BIGINT) AS wear, try_cast(f[7] AS BIGINT) AS failure
     FROM lines
     WHERE len(f) = 7
-      AND regexp_full_match(f[4], '(-?[0-9]{1,18}(\.[0-9]+)?)?') AND regexp_full_match(f[5], '(-?[0-9]{1,18}(\.[0-9]+)?)?')
+      AND regexp_full_match(f[4], '(-?[0-9]{1,18}(\.[0-9]+)?)?')
+          AND regexp_full_match(f[5], '(-?[0-9]{1,18}(\.[0-9]+)?)?')
       AND regexp_full_match(f[6], '(-?[0-9]{1,18})?') AND regexp_full_match(f[7], '(-?[0-9]{1,18})?')
 )
 SELECT line_id, 'SEN-' || id AS sensor_id, product AS machine_id, temperature AS reading_value,

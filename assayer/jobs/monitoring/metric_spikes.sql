@@ -11,7 +11,8 @@ WITH runs AS (
     FROM runs WHERE n > 0 AND e IS NOT NULL GROUP BY input_location, run_date
 )
 SELECT input_location, run_date, error_rate,
-       CASE WHEN len(earlier) >= 7 THEN if(list_unique(earlier) = 1, earlier[1], list_avg(earlier)) END AS baseline_mean,
+       CASE WHEN len(earlier) >= 7
+           THEN if(list_unique(earlier) = 1, earlier[1], list_avg(earlier)) END AS baseline_mean,
        baseline_mean + if(list_unique(earlier) = 1, 0, 3 * list_stddev_samp(earlier)) AS upper_limit,
        coalesce(error_rate > upper_limit, false) AS is_spike
 FROM days

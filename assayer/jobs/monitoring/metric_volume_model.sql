@@ -7,7 +7,8 @@ WITH days AS (
 ), tables AS (
     SELECT input_location, median(actual_rows) AS overall FROM training GROUP BY ALL HAVING count(*) >= 28
 ), weekdays AS (
-    SELECT input_location AS location, dayofweek(run_date) AS day_no, median(actual_rows) AS usual FROM training GROUP BY ALL
+    SELECT input_location AS location, dayofweek(run_date) AS day_no, median(actual_rows) AS usual
+        FROM training GROUP BY ALL
 )
 SELECT input_location, run_date, actual_rows, greatest(coalesce(usual, overall), 0) AS expected_rows,
        actual_rows NOT BETWEEN expected_rows / 2 AND expected_rows * 2 AS is_anomaly

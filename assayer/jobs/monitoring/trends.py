@@ -11,14 +11,15 @@ from assayer.monitoring.alerts import find_drift, find_spikes, find_volume_anoma
 from assayer.monitoring.scores import DEFAULT_WEIGHTS, Weights, domain_scores, table_scores
 from assayer.monitoring.series import daily_error_rates, daily_volumes, failure_rates
 from assayer.sources.workspace import Workspace
-from assayer.sources.writers import upsert_by_month
+from assayer.workflows.monitoring import store_days
 
 VOLUME_TRAINING_END = date(2025, 4, 17)
 
 
 def failure_rate_series(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store each table's daily error and warning rates."""
-    return _store_days(workspace, "failure_rates", failure_rates(read_table(spark, data_dir, "run_metrics")))
+    rates = failure_rates(read_table(spark, data_dir, "run_metrics"))
+    return store_days(workspace or Workspace(spark), "failure_rates", rates)
 
 
 def table_quality_scores(
@@ -26,7 +27,7 @@ def table_quality_scores(
 ) -> DataFrame:
     """Store each table's quality score per day and per trailing week."""
     scores = table_scores(read_table(spark, data_dir, "run_metrics"), weights)
-    return _store_days(workspace, "table_scores", scores, "score_date")
+    return store_days(workspace or Workspace(spark), "table_scores", scores, "score_date")
 
 
 def domain_score_rollup(
@@ -40,21 +41,16 @@ def domain_score_rollup(
 def metric_spikes(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store which days' error rates jump above their table's last two weeks."""
     rates = daily_error_rates(read_table(spark, data_dir, "run_metrics"))
-    return _store_days(workspace, "spikes", find_spikes(rates))
+    return store_days(workspace or Workspace(spark), "spikes", find_spikes(rates))
 
 
 def metric_drift(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store where a table's error rate has lastingly doubled or halved."""
     rates = daily_error_rates(read_table(spark, data_dir, "run_metrics"))
-    return _store_days(workspace, "drift", find_drift(rates))
+    return store_days(workspace or Workspace(spark), "drift", find_drift(rates))
 
 
 def metric_volume_model(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Learn each table's volume per weekday before `VOLUME_TRAINING_END`, and store which later days break it."""
-    volumes = daily_volumes(read_table(spark, data_dir, "run_metrics"))
-    return _store_days(workspace, "volume_anomalies", find_volume_anomalies(volumes, VOLUME_TRAINING_END))
-
-
-def _store_days(workspace: Workspace | None, name: str, days: DataFrame, date_column: str = "run_date") -> DataFrame:
-    folder = (workspace or Workspace(days.sparkSession)).path(name)
-    return upsert_by_month(days, folder, ["input_location", date_column], date_column)
+    flags = find_volume_anomalies(daily_volumes(read_table(spark, data_dir, "run_metrics")), VOLUME_TRAINING_END)
+    return store_days(workspace or Workspace(spark), "volume_anomalies", flags)

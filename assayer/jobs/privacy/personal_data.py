@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from assayer import apply_checks, check_and_save, checks, rule
 from assayer.functions.pii import DEFAULT_THRESHOLD, EMAIL_ADDRESS, PHONE_NUMBER, select_recognizers
-from assayer.jobs.common import packaged_rules, read_table, read_tables, split_config, table_input
+from assayer.jobs.common import packaged_rules, read_table, read_tables, split_config, table_input, whereabouts
 from assayer.operators.feeds import union_all
 from assayer.plans.results import failed_rule_names, has_errors
 from assayer.privacy.known_names import find_mentions, register_entries
-from assayer.privacy.named_entities import LANGUAGES, LOCATION, PERSON, EntityModel
+from assayer.privacy.named_entities import LOCATION, PERSON, EntityModel
 from assayer.privacy.patterns import anonymize, list_findings, scan_columns
 from assayer.sources.workspace import Workspace
 
@@ -50,6 +50,15 @@ def pii_known_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_mentions(read_table(spark, data_dir, "maintenance_records"), NOTE_KEY, NOTE, people.union(towns))
 
 
+def pii_names_quarantine(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Keep notes that name an account holder out of the output, and warn of those that name a holder's town."""
+    register = {"user_accounts": table_input(data_dir, "user_accounts")}
+    notes = table_input(data_dir, "maintenance_records")
+    config = split_config(workspace or Workspace(spark), "notes", notes, reference_tables=register)
+    saved = check_and_save(spark, config, packaged_rules("notes_names"))
+    return whereabouts(saved, NOTE_KEY, "in_output", "in_quarantine")
+
+
 def pii_named_entity_model(
     spark: SparkSession,
     data_dir: str,
@@ -65,22 +74,17 @@ def pii_named_entity_model(
     """
     notes = read_table(spark, data_dir, "maintenance_records")
     if model is None:
-        learned = EntityModel.train(notes, NOTE, LANGUAGES[language])
+        learned = EntityModel.train(notes, NOTE, language)
         model = EntityModel((workspace or Workspace(spark)).store("entity_model", learned.counts), learned.language)
 
-    counts = {"person_count": PERSON, "location_count": LOCATION}
-    mentions = (
-        model.tag(notes, NOTE_KEY, NOTE, threshold)
-        .groupBy(NOTE_KEY)
-        .agg(
-            *(F.count_if(F.col("entity_type") == kind).alias(name) for name, kind in counts.items()),
-            F.max("confidence").alias("confidence"),
-        )
+    anonymous = rule(
+        checks.does_not_name_entities, NOTE, "model", language=model.language, threshold=threshold, report_as="found"
+    )
+    return apply_checks(notes, [anonymous], ref_dfs={"model": model.counts}).select(
+        NOTE_KEY,
+        *(F.col("found")[kind].alias(f"{kind.lower()}_confidence") for kind in (PERSON, LOCATION)),
+        has_errors().alias("flagged"),
     )
-    rules = [rule(checks.is_not_greater_than, name, 0, name=f"names_a_{kind.lower()}") for name, kind in counts.items()]
-    checked = apply_checks(notes.select(NOTE_KEY).join(mentions, NOTE_KEY, "left").fillna(0, list(counts)), rules)
-    flagged = checked.select(NOTE_KEY, *counts, "confidence", *failed_rule_names(), has_errors().alias("flagged"))
-    return flagged.drop("warnings")
 
 
 def pii_anonymize(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

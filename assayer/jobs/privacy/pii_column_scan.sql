@@ -1,5 +1,6 @@
 WITH cells(table_name, column_name, value) AS (
-    SELECT 'user_accounts', unnest(['full_name', 'email', 'country', 'country_code', 'city', 'created_on', 'last_login']),
+    SELECT 'user_accounts', unnest(['full_name', 'email', 'country', 'country_code', 'city', 'created_on',
+        'last_login']),
            unnest([full_name, email, country, country_code, city, created_on, last_login])
     FROM user_accounts
     UNION ALL

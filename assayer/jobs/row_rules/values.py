@@ -1,4 +1,4 @@
-"""Rules on plain, nested and JSON values. Each job is one scan without a shuffle."""
+"""Rules on plain, nested and JSON values. Each job is one scan, and no row is shuffled."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer import WARN, ResultColumns, Run, apply_checks, checks, explode_issues, rule
-from assayer.functions.json_text import has_member, integer_member, json_members
+from assayer.functions.json_text import has_member, integer_member, with_json_members
 from assayer.jobs.common import packaged_rules, read_table, read_tables
 from assayer.jobs.custom_checks import avoids_suffix
+from assayer.monitoring.reports import failures_per_rule
 from assayer.operators.feeds import union_feeds
 from assayer.plans.results import failed_rule_names
 
@@ -46,7 +47,7 @@ def json_payload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each trip's meter payload is a JSON object with a plausible integer zone; returns that zone."""
     trips = read_table(spark, data_dir, "taxi_trips")
     payload = F.col("payload")
-    parsed = trips.withColumn("payload", json_members(F.col("meter_payload"), ["zone"])).withColumns(
+    parsed = with_json_members(trips, "payload", F.col("meter_payload"), ["zone"]).withColumns(
         {"has_zone": has_member(payload, "zone"), "zone": integer_member(payload, "zone")}
     )
     return apply_checks(parsed, packaged_rules("meter_payload")).select("trip_id", "zone", *failed_rule_names())
@@ -66,6 +67,13 @@ def issues_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_issues_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events that fail each rule, by the quality it guards. The rules use text, time and JSON functions."""
+    rules = packaged_rules("events")
+    failures = failures_per_rule(apply_checks(read_table(spark, data_dir, "events"), rules), rules)
+    return failures.select("user_metadata.check_category", "rule_name", "criticality", "failed_rows")
+
+
 def union_feeds_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the shop's and the migrated orders by column name, and check both with one rule set."""
     shop, migrated = read_tables(spark, data_dir, ["user_orders", "migrated_orders"]).values()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assayer.plans.results import has_errors, has_warnings
 from assayer.plans.run import DEFAULT_COLUMNS, ResultColumns, Run
 from assayer.runtime import local_frame
-from assayer.sources.config import RunConfig
+from assayer.sources.config import OutputConfig, RunConfig
 from assayer.sources.readers import is_stored, read_stored
 from assayer.sources.writers import write
 
@@ -98,10 +98,13 @@ def save_metrics(spark: SparkSession, metrics: Metrics, run: Run, config: RunCon
     """Append a run's metrics to the configured metrics table. A replayed micro-batch adds nothing."""
     table = replace(config.metrics_config, mode="append")
     with _append_lock:
-        may_be_replayed = run.batch_no is not None and is_stored(spark, table)
-        if may_be_replayed and not read_stored(spark, table, METRICS_SCHEMA).where(F.col("run_id") == run.id).isEmpty():
-            return
-        write(metrics_frame(spark, metrics, run, config), table)
+        if run.batch_no is None or not _has_batch(spark, table, run):
+            write(metrics_frame(spark, metrics, run, config), table)
+
+
+def _has_batch(spark: SparkSession, table: OutputConfig, run: Run) -> bool:
+    this_batch = (F.col("run_id") == run.id) & (F.col("batch_no") == run.batch_no)
+    return is_stored(spark, table) and not read_stored(spark, table, METRICS_SCHEMA).where(this_batch).isEmpty()
 
 
 def _observed_values(observation: Observation) -> Metrics:

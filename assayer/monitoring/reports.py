@@ -11,8 +11,8 @@ from assayer.functions.columns import is_missing, named
 from assayer.monitoring.metrics import ERROR_ROWS, WARNING_ROWS
 from assayer.operators.aggregates import most_frequent
 from assayer.operators.feeds import union_all
-from assayer.operators.lookup import attach, attach_to_unique
-from assayer.plans.declared import Declaration
+from assayer.operators.lookup import attach, attach_plainly
+from assayer.plans.declared import Declaration, require_names
 from assayer.plans.results import all_failed_rules, explode_issues
 from assayer.plans.rules import ERROR, WARN
 from assayer.plans.run import DEFAULT_COLUMNS, ResultColumns
@@ -26,7 +26,7 @@ def failures_per_rule(
 ) -> DataFrame:
     """Named, declared rules as a table, each with its ``failed_rows`` among the checked rows, possibly 0."""
     counts = checked.select(F.explode(all_failed_rules(columns)).alias("rule_name")).groupBy("rule_name").count()
-    listed = rules_frame(checked.sparkSession, checks).join(counts, "rule_name", "left")
+    listed = rules_frame(checked.sparkSession, require_names(checks)).join(counts, "rule_name", "left")
     return listed.withColumnRenamed("count", "failed_rows").fillna({"failed_rows": 0, "criticality": ERROR})
 
 
@@ -39,11 +39,10 @@ def issues_per_rule(
     A null or empty culprit is never named, and ties go to the smallest.
     """
     group = [period, "rule_name", "criticality"]
-    issues = explode_issues(checked.select(*map(named, {period, subject, culprit}), *map(named, columns)), columns)
-    issues = issues.withColumn("rule_name", F.col("issue.name"))
+    issues = explode_issues(checked, columns).withColumn("rule_name", F.col("issue.name"))
     totals = issues.groupBy(*group).agg(F.count("*").alias("issues"), F.count_distinct(subject).alias("subjects"))
     leaders = most_frequent(issues.where(~is_missing(named(culprit))), culprit, group, "top_culprit_issues")
-    report = attach_to_unique(totals, leaders.withColumnRenamed(culprit, "top_culprit"), group)
+    report = attach_plainly(totals, leaders.withColumnRenamed(culprit, "top_culprit"), group)
     return report.fillna({"top_culprit_issues": 0})
 
 
@@ -66,8 +65,9 @@ def issues_of_runs(metrics: DataFrame, format: str = "parquet") -> DataFrame:
     metric = F.col("metric_name")
     counts = (
         metrics.where(metric.isin(ERROR_ROWS, WARNING_ROWS))
+        .dropDuplicates(["run_id", "batch_no", "metric_name"])
         .groupBy("run_id", F.when(metric == ERROR_ROWS, ERROR).otherwise(WARN).alias("criticality"))
-        .agg(F.max("run_name").alias("run_name"), F.max("metric_value").cast("bigint").alias("run_failed_rows"))
+        .agg(F.max("run_name").alias("run_name"), F.sum("metric_value").cast("bigint").alias("run_failed_rows"))
     )
     credited = attach(issues, counts, {"run_id": F.col("issue.run_id"), "criticality": F.col("criticality")})
     return credited.where(F.col("run_name").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.monitoring.series import ROW_COUNTS, is_complete, runs, share_of_input
 from assayer.operators.feeds import union_all
+from assayer.plans.rules import ERROR
 
 UNASSIGNED_DOMAIN = "unassigned"
 _LEVELS = {"table": ("data_domain", "input_location"), "domain": ("data_domain",), "overall": ()}
@@ -37,9 +38,8 @@ DEFAULT_WEIGHTS = Weights()
 
 def table_scores(metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Each table's score per day with a complete run, and its score over that and the six calendar days before."""
-    daily = (
-        runs(metrics).where(is_complete()).groupBy("input_location", F.col("run_date").alias("score_date")).agg(*_sums())
-    )
+    complete = runs(metrics).where(is_complete())
+    daily = complete.groupBy("input_location", F.col("run_date").alias("score_date")).agg(*_sums())
     week = Window.partitionBy("input_location").orderBy(F.unix_date("score_date")).rangeBetween(1 - _WEEK_DAYS, 0)
     return daily.select(
         "input_location",
@@ -67,5 +67,19 @@ def domain_scores(metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Dat
     return levels.withColumn("score", weights.score(*map(F.col, ROW_COUNTS)))
 
 
+def audit_scores(results: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Score each rule set from the per-rule results of an audit: the weighted share of verdicts that passed.
+
+    Unlike a score from run metrics, this counts a row once for every rule that it fails.
+    Skipped rules count for nothing.
+    """
+    weight = F.when(F.col("criticality") == ERROR, float(weights.error)).otherwise(float(weights.warning))
+    failed, evaluated = (F.sum(weight * F.col(column)) for column in ("failed_rows", "evaluated_rows"))
+    return results.groupBy("rule_set").agg(
+        *(F.count_if(F.col("outcome") == name).alias(f"{name}_rules") for name in ("passed", "failed", "skipped")),
+        (100 * (1 - share_of_input(failed, evaluated))).alias("score"),
+    )
+
+
 def _sums() -> list[Column]:
     return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in ROW_COUNTS]

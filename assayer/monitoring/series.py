@@ -22,8 +22,8 @@ def runs(metrics: DataFrame, *identity: str) -> DataFrame:
 
     A metric that was saved twice counts once. ``identity`` names further columns that tell runs apart.
     """
-    name, value = F.col("metric_name"), F.col("metric_value")
-    counts = [F.max(F.when(name == metric, value)).cast("bigint").alias(column) for column, metric in ROW_COUNTS.items()]
+    name, value = F.col("metric_name"), F.col("metric_value").cast("bigint")
+    counts = [F.max(F.when(name == metric, value)).alias(column) for column, metric in ROW_COUNTS.items()]
     per_run = metrics.groupBy("run_id", "input_location", "run_time", *identity).agg(*counts)
     return per_run.withColumn("run_date", F.col("run_time").cast("date"))
 

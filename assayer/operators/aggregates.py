@@ -25,6 +25,8 @@ _PERCENTILES = {"median", "percentile"}
 _MODE = "mode"
 # These return a null they meet unless told to skip it.
 _PICKERS = {"any_value", "first", "first_value", "last", "last_value"}
+# These give the same result in whatever order rows and partial results are merged.
+_ORDER_FREE = {*_PERCENTILES, _MODE, "count", "count_if", "count_distinct", "approx_count_distinct", "min", "max"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,7 +35,8 @@ class GroupAggregate:
 
     Only rows where ``scope`` is true feed it. ``wanted`` is a condition on ``output``; rows of
     other groups may get null, which usually leaves so few groups that they can be broadcast.
-    A ``statistic`` skips NaN and the infinities and must come out as a number.
+    A ``statistic`` skips NaN and the infinities and must come out as a number. ``as_text`` names a
+    second column with the value formatted, once per group and not once per row.
     """
 
     output: str
@@ -44,6 +47,7 @@ class GroupAggregate:
     scope: Column | None = None
     wanted: Column | None = None
     statistic: bool = False
+    as_text: str | None = None
 
 
 def with_aggregates(df: DataFrame, aggregates: Sequence[GroupAggregate]) -> DataFrame:
@@ -58,7 +62,9 @@ def with_aggregates(df: DataFrame, aggregates: Sequence[GroupAggregate]) -> Data
         groups = aggregate_groups(df, keys, sharing)
         if all(aggregate.wanted is not None for aggregate in sharing):
             groups = groups.where(any_of(aggregate.wanted for aggregate in sharing))
-        rows = attach(rows, groups, keys, origin=df)
+        texts = {each.as_text: F.col(each.output).cast("string") for each in sharing if each.as_text}
+        repeatable = all(aggregate.function in _ORDER_FREE for aggregate in sharing)
+        rows = attach(rows, groups.withColumns(texts), keys, origin=df, repeatable=repeatable)
     return rows
 
 

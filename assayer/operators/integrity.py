@@ -1,4 +1,9 @@
-"""Count what is wrong with the foreign keys between tables."""
+"""Find and count what is wrong with the foreign keys between tables.
+
+There is no join: both sides are counted per key in one aggregation, so a hot key shrinks to one
+row per task before the shuffle. An anti join of distinct keys would not do, as the optimizer may
+move it ahead of the de-duplication.
+"""
 
 from __future__ import annotations
 
@@ -21,22 +26,27 @@ class Link(NamedTuple):
     parent_column: str
 
 
-def audit_links(tables: Mapping[str, DataFrame], links: Iterable[Link]) -> DataFrame:
-    """One row per link with its child rows, null keys, orphans and unused parent rows.
+def orphan_keys(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``child_keys`` that ``parent_keys`` lacks. Their columns pair by position."""
+    return _count_both(child_keys, parent_keys).where(F.col("parents") == 0).drop("children", "parents")
 
-    There is no join: both sides are counted per key in one aggregation, so a hot key shrinks to
-    one row per task before the shuffle.
-    """
+
+def audit_links(tables: Mapping[str, DataFrame], links: Iterable[Link]) -> DataFrame:
+    """One row per link with its child rows, null keys, orphans and unused parent rows."""
     return union_all(_audit(tables[link.child_table], tables[link.parent_table], link) for link in links)
 
 
-def _audit(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
-    per_key = (
-        child.select(named(link.child_column).alias("key"), F.lit(1).alias("children"), F.lit(0).alias("parents"))
-        .union(parent.select(named(link.parent_column), F.lit(0), F.lit(1)))
-        .groupBy("key")
-        .agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+def _count_both(child_keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    return (
+        child_keys.select("*", F.lit(True).alias("is_child"))
+        .union(parent_keys.select("*", F.lit(False)))
+        .groupBy(*map(named, child_keys.columns))
+        .agg(F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents"))
     )
+
+
+def _audit(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
+    per_key = _count_both(child.select(named(link.child_column).alias("key")), parent.select(named(link.parent_column)))
     key, children, parents = F.col("key"), F.col("children"), F.col("parents")
     is_orphan = key.isNotNull() & (parents == 0)
 

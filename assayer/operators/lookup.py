@@ -1,4 +1,13 @@
-"""Join per-key values back to rows without multiplying, dropping or piling up any of them."""
+"""Join per-key values back to rows without multiplying, dropping or piling up any of them.
+
+Every dataset rule ends in such a join, and its rows are the widest and most numerous data of a
+run. So they stay where they are whenever the values can be sent to them instead:
+
+* Small rows and streams are joined lazily, in whatever way Spark chooses.
+* For large rows the lookup is first computed into shared storage and measured. Within the
+  broadcast limit it is broadcast. Spark could find that out too, but only after shuffling the rows.
+* Beyond the limit both sides are shuffled, and each hot key is salted in proportion to its rows.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, helper_name, named
-from assayer.runtime import fits_broadcast, is_small
+from assayer.runtime import broadcast_limit, is_small, materialize, measured_bytes
 
-# The most frequent keys bypass the shuffle; every other key then holds at most about 1/HOT_KEYS of the rows.
-HOT_KEYS = 10_000
+# With this many keys salted, no other key holds more than about a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 10_000
+# Hashing this many salts to each shuffle partition fills them evenly; more would only repeat lookup rows.
+_SALTS_PER_PARTITION = 8
 _HOT_KEY_SAMPLE = 0.01
 
 
@@ -21,71 +33,85 @@ def attach(
     on: Sequence[str] | Mapping[str, Column],
     *,
     origin: DataFrame | None = None,
+    repeatable: bool = True,
 ) -> DataFrame:
     """Add the other columns of ``lookup`` to ``rows``; they are null where the key isn't listed.
 
-    ``lookup`` must have at most one row per key, and a null key matches a null key. ``on`` lists
-    column names common to both, or maps the lookup's key columns to expressions over ``rows``.
-    Without keys, the lookup's single row goes to every row.
-
-    If ``rows`` is the outcome of earlier joins, pass the frame it began as in ``origin``: size
-    and hot keys are then read from there, and those joins are not run again.
+    Args:
+        lookup: has at most one row per key. A null key matches a null key.
+        on: column names common to both, or the lookup's key columns mapped to expressions over
+            ``rows``. Without keys, the lookup's single row goes to every row.
+        origin: the frame that ``rows`` began as, if it is the outcome of earlier joins. Size and
+            hot keys are then read from there, and those joins are not run again.
+        repeatable: pass False if computing the lookup again might give other values. It is then
+            stored even for small rows, so that all uses of the result agree.
     """
-    row_keys = dict(on) if isinstance(on, Mapping) else {name: named(name) for name in on}
-    keys = {helper_name("key"): key for key in row_keys.values()}
-    values = helper_name("values")
-    packed = lookup.select(
-        *(named(name).alias(alias) for name, alias in zip(row_keys, keys)),
-        F.struct(*(named(name) for name in lookup.columns if name not in row_keys)).alias(values),
-    )
+    lookup, keys = _with_own_key_names(lookup, on)
     origin = rows if origin is None else origin
+    if rows.isStreaming or is_small(origin):
+        return _join(rows, lookup if repeatable else materialize(lookup), keys)
 
+    lookup = materialize(lookup)
     if not keys:
-        joined = rows.withColumn(values, packed.scalar())
-    elif rows.isStreaming or is_small(origin) or fits_broadcast(packed):
-        joined = rows.join(packed, _same_key(keys), "left").drop(*keys)
-    else:
-        joined = _join_around_hot_keys(rows, packed, keys, values, origin)
-    return joined.select("*", f"{values}.*").drop(values)
+        return _join(rows, lookup, keys)
+    size, limit = measured_bytes(lookup), broadcast_limit(rows.sparkSession)
+    if size <= limit:
+        return _join(rows, F.broadcast(lookup), keys)
+    # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
+    strategy = "shuffle_hash" if size <= limit * _shuffle_partitions(rows) else "merge"
+    return _salted_join(rows, lookup, keys, origin, strategy)
+
 
+def attach_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`attach` as one lazy join, for when no key of ``rows`` can be hot or the lookup is already broadcast."""
+    return _join(rows, *_with_own_key_names(lookup, on))
 
-def attach_to_unique(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`attach` for rows that have one row per key themselves, so that no key can be hot."""
-    aliases = {name: helper_name("key") for name in on}
-    same_key = _same_key({alias: named(name) for name, alias in aliases.items()})
-    return rows.join(lookup.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
+def _with_own_key_names(
+    lookup: DataFrame, on: Sequence[str] | Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The lookup with key names that the rows don't use, and the row expression that each must equal."""
+    row_keys = on if isinstance(on, Mapping) else {name: named(name) for name in on}
+    aliases = {name: helper_name("key") for name in row_keys}
+    return lookup.withColumnsRenamed(aliases), {aliases[name]: key for name, key in row_keys.items()}
 
-def _same_key(keys: Mapping[str, Column]) -> Column:
-    return all_of(key.eqNullSafe(F.col(name)) for name, key in keys.items())
 
+def _join(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    if not keys:
+        values = helper_name("values")
+        return rows.withColumn(values, lookup.select(F.struct("*")).scalar()).select("*", f"{values}.*").drop(values)
+    same_key = all_of(key.eqNullSafe(F.col(name)) for name, key in keys.items())
+    return rows.join(lookup, same_key, "left").drop(*keys)
 
-def _join_around_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], values: str, origin: DataFrame
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], origin: DataFrame, strategy: str
 ) -> DataFrame:
-    """Serve hot keys from a broadcast of at most `HOT_KEYS` rows, and salt their rows in the shuffle.
+    """Deal each hot key's rows out over several salts, and repeat its lookup row for each of them.
 
-    The sample only decides which way a row gets its values, never which values it gets.
+    The sample only decides where a row meets its values, never which values it gets. The salt
+    comes from the row's partition, so unlike a random one it is the same when a task is retried.
     """
     hot_keys = {helper_name("hot_key"): key for key in keys.values()}
-    hot_values, is_hot, row_salt, lookup_salt = map(helper_name, ("hot_values", "is_hot", "salt", "salt"))
-    hot_lookup = (
+    salts, row_salt, lookup_salt = map(helper_name, ("salts", "salt", "salt"))
+    hottest = materialize(
         origin.select(*(key.alias(name) for name, key in hot_keys.items()))
         .sample(_HOT_KEY_SAMPLE, seed=0)
         .groupBy(*hot_keys)
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(HOT_KEYS)
-        .join(lookup, _same_key(dict(zip(keys, map(F.col, hot_keys)))), "left")
-        .select(*hot_keys, F.col(values).alias(hot_values), F.lit(True).alias(is_hot))
-    )
-    salted_rows = rows.join(F.broadcast(hot_lookup), _same_key(hot_keys), "left").withColumn(
-        row_salt, F.when(F.col(is_hot), F.spark_partition_id() + 1).otherwise(0)
+        .agg(F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT)).alias(salts))
+        .where(F.col(salts) > 1)
+        .orderBy(F.desc(salts))
+        .limit(_MAX_HOT_KEYS)
     )
-    # A plain literal would be folded out of the join keys, and the salt with it.
-    salted_lookup = lookup.withColumn(lookup_salt, F.explode(F.array(F.lit(0))))
-    return (
-        salted_rows.join(salted_lookup, _same_key(keys) & (F.col(row_salt) == F.col(lookup_salt)), "left")
-        .withColumn(values, F.coalesce(hot_values, values))
-        .drop(*keys, *hot_keys, hot_values, is_hot, row_salt, lookup_salt)
+    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(rows)))
+
+    salted = _join(rows, F.broadcast(hottest), hot_keys).withColumn(row_salt, F.spark_partition_id() % ways)
+    repeated = _join(lookup, F.broadcast(hottest), dict(zip(hot_keys, map(F.col, keys)))).withColumn(
+        lookup_salt, F.explode_outer(F.sequence(F.lit(0), ways - 1))
     )
+    salted_keys = {**keys, lookup_salt: F.col(row_salt)}
+    return _join(salted.drop(salts), repeated.drop(salts).hint(strategy), salted_keys).drop(row_salt)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,14 +1,15 @@
-"""Row numbers and neighbours in a total order, without a window that holds a table or a hot key."""
+"""Row numbers, neighbours and running totals, without a window that holds a table or a hot key."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import Target, all_of, helper_name, named, quote, to_column
+from assayer.operators.lookup import attach_plainly
 from assayer.runtime import is_small, materialize
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
@@ -18,23 +19,15 @@ _PLACE_BITS = 33
 def with_row_ids(df: DataFrame, order_by: Sequence[Target], id_column: str = "row_id") -> DataFrame:
     """Number the rows from 1 without gaps; tied rows get successive numbers.
 
-    The rows are sorted into ranges and stored once. A row's id is its place in its range plus the
-    sizes of the ranges before it. Ties are broken by input position, so even a huge group of
-    copies spreads over many ranges.
+    A row's id is its place in its sorted range plus the sizes of the ranges before it.
     """
-    arrival, position = helper_name("arrival"), helper_name("position")
-    ranged = materialize(
-        df.withColumn(arrival, F.monotonically_increasing_id())
-        .orderBy(*map(to_column, order_by), arrival)
-        .withColumn(position, F.monotonically_increasing_id())
-        .drop(arrival)
-    )
-    range_no = F.shiftright(position, _PLACE_BITS).cast("int")
+    position = helper_name("position")
+    ranged = _sorted_into_ranges(df, order_by, position)
     place = F.col(position).bitwiseAND((1 << _PLACE_BITS) - 1)
 
-    sizes = dict(ranged.groupBy(range_no).count().collect())  # one row per partition
+    sizes = dict(ranged.groupBy(_range_of(position)).count().collect())  # one row per partition
     first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    first_id = F.from_json(F.lit(str(list(first_ids))), "array<bigint>")[range_no]
+    first_id = F.from_json(F.lit(str(list(first_ids))), "array<bigint>")[_range_of(position)]
     return ranged.select((first_id + place).alias(id_column), "*").drop(position)
 
 
@@ -44,9 +37,7 @@ def distinct_dimension(df: DataFrame, columns: Sequence[str], id_column: str) ->
     return with_row_ids(df.select(*names).distinct(), names, id_column)
 
 
-def with_next(
-    df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: Mapping[str, str]
-) -> DataFrame:
+def with_next(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Add values from the next row of the same group, like ``lead``; ``columns`` maps new names to source columns.
 
     Large inputs are numbered once and joined on the number, so the length of a group doesn't matter.
@@ -67,3 +58,54 @@ def with_next(
     same_group = all_of(key.eqNullSafe(F.col(name)) for name, key in next_keys.items())
     joined = numbered.join(successors, (F.col(number) == F.col(previous)) & same_group, "left")
     return joined.drop(number, previous, *next_keys)
+
+
+def with_running_total(
+    df: DataFrame, group_by: Sequence[str], order_by: str, amount: str, total: str, *, short_groups: bool = False
+) -> DataFrame:
+    """Add ``total``: the sum of ``amount`` over the group's rows up to and including this one.
+
+    Unless the caller knows of ``short_groups``, each sorted range is summed on its own, and a group
+    that runs on into the next range carries its total over.
+    """
+    keys = [named(name) for name in group_by]
+    if short_groups:
+        return df.withColumn(total, _sum_so_far(amount, keys, order_by))
+
+    position, range_no, carried = map(helper_name, ("position", "range", "carried"))
+    ranged = _sorted_into_ranges(df, [*keys, named(order_by)], position).withColumn(range_no, _range_of(position))
+    earlier_ranges = Window.partitionBy(*keys).orderBy(range_no).rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        ranged.groupBy(*keys, range_no)
+        .agg(F.sum(named(amount)).alias(carried))
+        .withColumn(carried, F.sum(carried).over(earlier_ranges))
+        .dropna(subset=carried)
+    )
+    # Only a range's first group can have begun earlier, so there is at most one carry per partition.
+    joined = attach_plainly(ranged, F.broadcast(carries), [*group_by, range_no])
+    running = _sum_so_far(amount, [*keys, F.col(range_no)], position) + F.coalesce(carried, F.lit(0))
+    return joined.withColumn(total, running).drop(position, range_no, carried)
+
+
+def _sorted_into_ranges(df: DataFrame, order_by: Sequence[Target], position: str) -> DataFrame:
+    """The rows, sorted and stored once, each with a ``position`` that holds its range and its place in it.
+
+    Ties are broken by input partition. A huge group of copies then spreads over many ranges, and a
+    task that is run again sends each row to the same range, in whatever order it reads them.
+    """
+    source = helper_name("source")
+    return materialize(
+        df.withColumn(source, F.spark_partition_id())
+        .orderBy(*map(to_column, order_by), source)
+        .withColumn(position, F.monotonically_increasing_id())
+        .drop(source)
+    )
+
+
+def _range_of(position: str) -> Column:
+    return F.shiftright(position, _PLACE_BITS).cast("int")
+
+
+def _sum_so_far(amount: str, partition_by: Sequence[Column], order_by: str) -> Column:
+    so_far = Window.partitionBy(*partition_by).orderBy(named(order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(named(amount)).over(so_far)

@@ -4,18 +4,20 @@ Spark's ``percentile`` holds all distinct values of a group in one task's memory
 first brackets each wanted rank. Values outside the brackets are then moved to a bracket's edge,
 which leaves the values at the wanted ranks unchanged, and equal values are counted before the
 shuffle. Only the distinct values inside the brackets, about a thousandth of a group for each
-percentile, are ever sorted.
+percentile, are ever sorted; and where even those could be many, they are sorted across tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import helper_name, named
 from assayer.operators.lookup import attach
+from assayer.operators.ordering import with_running_total
+from assayer.runtime import is_small
 
 SKETCH_ACCURACY = 10_000
 # Four times the sketch's worst rank error. In groups of more than SKETCH_ACCURACY values that also
@@ -43,8 +45,8 @@ def exact_percentiles(
         .groupBy(*keys, total, _move_into_brackets(F.col(number), F.col(edges), len(shares)).alias(number))
         .agg(F.count("*").alias(copies))
     )
-    in_order = Window.partitionBy(*keys, total).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn(reached, F.sum(copies).over(in_order))
+    few_remain = is_small(df, share=2 * _MARGIN * len(shares))
+    ranked = with_running_total(counted, [*group_by, total], number, copies, reached, short_groups=few_remain)
     return ranked.groupBy(*keys).agg(
         *(
             _interpolate(F.col(number), F.col(reached), (F.col(total) - 1) * float(share)).alias(name)

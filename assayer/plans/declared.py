@@ -106,6 +106,15 @@ def expand(declaration: Declaration) -> list[Declaration]:
     return [for_column(column) for column in columns]
 
 
+def require_names(checks: Iterable[Declaration]) -> list[Declaration]:
+    """The rules, written out by `expand`. Raises unless each has a name of its own to be told apart by."""
+    declarations = [single for declaration in checks for single in expand(declaration)]
+    names = [declaration.get("name") for declaration in declarations]
+    if None in names or len(set(names)) < len(names):
+        raise InvalidRuleError(f"each rule needs a name of its own, got {names}")
+    return declarations
+
+
 def _to_rule(declaration: Declaration, custom_checks: Mapping[str, Check] | None) -> Rule:
     function = _setting(declaration["check"], "function", str)
     check = find_check(function, custom_checks)

@@ -36,10 +36,10 @@ def evaluate(
     ref_dfs: Mapping[str, DataFrame] | None = None,
     as_of: datetime | None = None,
 ) -> tuple[DataFrame, list[Verdict]]:
-    """The rows of ``df`` with helper columns, and a verdict per rule that refers to them. Starts no job.
+    """The rows of ``df`` with helper columns, and a verdict per rule that refers to them.
 
-    Row rules add up to a single projection. Built-in dataset rules compute their helpers from
-    ``df`` itself, so the plan grows in proportion to the number of rules.
+    Row rules add up to a single projection and start no job. Built-in dataset rules compute their
+    helpers from ``df`` itself, so the plan grows in proportion to the number of rules.
     """
     if len(rules) >= _MANY_RULES:
         keep_generated_code_compilable(df.sparkSession)

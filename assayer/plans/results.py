@@ -50,8 +50,8 @@ def split(
 def explode_issues(checked: DataFrame, columns: ResultColumns = DEFAULT_COLUMNS) -> DataFrame:
     """One row per issue: the row's own columns, ``criticality``, ``result_column`` and the ``issue`` struct."""
     sides = [
-        F.struct(F.lit(criticality).alias("criticality"), F.lit(name).alias("result_column"), named(name).alias("issue"))
-        for criticality, name in zip(CRITICALITIES, columns)
+        F.struct(F.lit(level).alias("criticality"), F.lit(name).alias("result_column"), named(name).alias("issue"))
+        for level, name in zip(CRITICALITIES, columns)
     ]
     per_side = get_invalid(checked, columns).select("*", F.inline(F.array(*sides))).drop(*columns)
     return per_side.withColumn("issue", F.explode("issue"))

@@ -11,39 +11,43 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import named
+from assayer.functions.columns import computed_once, named
 from assayer.operators.lookup import attach
 from assayer.runtime import spread
 
-
-def words(text: Column) -> Column:
-    """The text's words in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word))
+# The entries' first words are hashed into this many slots, which bounds what is broadcast of a register of any size.
+_FIRST_WORD_SLOTS = 1 << 21
 
 
 def register_entries(df: DataFrame, column: str, entity_type: str, word_counts: Collection[int]) -> DataFrame:
     """The values of ``column`` that have one of ``word_counts`` words, as ``entity_type`` and ``entity_text``."""
     return (
-        df.select(words(named(column)).alias("words"))
+        df.select(computed_once(_words(named(column))).alias("words"))
         .where(F.size("words").isin(*word_counts))
-        .select(F.lit(entity_type).alias("entity_type"), F.array_join("words", " ").alias("entity_text"))
+        .select(F.lit(entity_type).alias("entity_type"), F.lower(F.array_join("words", " ")).alias("entity_text"))
     )
 
 
 def find_mentions(df: DataFrame, key: str, text_column: str, entries: DataFrame, max_words: int = 2) -> DataFrame:
-    """The number of ``mentions`` per ``key`` and entry: places where its words follow each other, overlaps included."""
+    """The number of ``mentions`` per ``key`` and entry: places where its words follow each other, overlaps included.
+
+    Most words begin no entry. They are dropped where they are read, so only likely phrases reach the join.
+    """
+    entries = entries.distinct()
     register = entries.groupBy("entity_text").agg(F.collect_set("entity_type").alias("entity_types"))
-    texts = df.select(named(key), named(text_column))
+    first_words = entries.select(_slot(F.substring_index("entity_text", " ", 1)).alias("slot")).distinct()
 
-    start = F.col("start")
+    places = [f"word_{place}" for place in range(max_words)]
+    shifted = [F.slice("words", start, F.size("words")).alias(name) for start, name in enumerate(places, start=1)]
     sequences = [
-        F.when(start + length <= F.size("words"), F.array_join(F.slice("words", start + 1, length), " "))
-        for length in range(1, max_words + 1)
+        F.when(F.col(last).isNotNull(), F.lower(F.concat_ws(" ", *places[:length])))
+        for length, last in enumerate(places, start=1)
     ]
     phrases = (
-        spread(texts)
-        .select(named(key), words(named(text_column)).alias("words"))
-        .select(named(key), "words", F.posexplode_outer("words").alias("start", "word"))
+        spread(df.select(named(key), named(text_column)))
+        .select(named(key), _words(named(text_column)).alias("words"))
+        .select(named(key), F.inline(F.arrays_zip(*shifted)))
+        .join(F.broadcast(first_words), _slot(F.lower(places[0])) == F.col("slot"), "left_semi")
         .select(named(key), F.explode(F.array(*sequences)).alias("entity_text"))
         .where(F.col("entity_text").isNotNull())
     )
@@ -53,3 +57,11 @@ def find_mentions(df: DataFrame, key: str, text_column: str, entries: DataFrame,
         .groupBy(named(key), "entity_type", "entity_text")
         .agg(F.count("*").cast("int").alias("mentions"))
     )
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), _FIRST_WORD_SLOTS)

@@ -65,6 +65,13 @@ LANGUAGES = {
 }
 
 
+def find_language(language: str | Language) -> Language:
+    """The cue words for a code in `LANGUAGES`; a `Language` of your own is taken as it is."""
+    if isinstance(language, str) and language not in LANGUAGES:
+        raise ValueError(f"there are no cue words for {language!r}; built in are {', '.join(LANGUAGES)}")
+    return LANGUAGES[language] if isinstance(language, str) else language
+
+
 @dataclass(frozen=True, eq=False)
 class EntityModel:
     """``counts`` has one row per spelling ``feature``, with how often it occurred under each of `LABELS`."""
@@ -73,8 +80,9 @@ class EntityModel:
     language: Language
 
     @classmethod
-    def train(cls, df: DataFrame, text_column: str, language: Language = LANGUAGES["en"]) -> EntityModel:
+    def train(cls, df: DataFrame, text_column: str, language: str | Language = "en") -> EntityModel:
         """Learn from unlabelled texts. A span without a cue counts as neither a person nor a place."""
+        language = find_language(language)
         seen = _spans(df.select(named(text_column)), text_column, language).select(
             "cue_label", F.explode(F.array(*_FEATURES)).alias("feature")
         )

@@ -41,9 +41,9 @@ def list_findings(df: DataFrame, key: str, text_column: str, recognizers: Sequen
     placed = matches.withColumn("start_position", (end - F.length("matched_text") + 1).cast("int"))
 
     is_rejected = any_of(
-        F.when(F.col("entity_type") == recognizer.entity_type, ~recognizer.verify(F.col("matched_text"))).otherwise(False)
-        for recognizer in recognizers
-        if recognizer.verify
+        F.when(F.col("entity_type") == each.entity_type, ~each.verify(F.col("matched_text"))).otherwise(False)
+        for each in recognizers
+        if each.verify
     )
     return placed.where(~is_rejected).select(named(key), "entity_type", "start_position", "matched_text", "confidence")
 

@@ -1,6 +1,6 @@
 """An unsupervised anomaly model that explains its scores, and a registry table to keep it in.
 
-Each feature has a centre, its median, and a scale from its interquartile range, so the outliers
+Each feature has a centre, its median, and a scale from its inner quantiles, so the outliers
 to be found don't bend the model. A row's distance d is the largest number of scales by which any
 feature misses its centre, and its score is d / (d + 3.5): the customary cut at 3.5 robust
 standard deviations is a score of 0.5. Training is one pass with mergeable sketches, and scoring is
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import all_of, finite, helper_name, named
+from assayer.functions.columns import all_of, computed_once, finite, helper_name, named
 from assayer.operators.lookup import attach
 from assayer.profiling.summary import NUMBER_KINDS, kind_of, profile
 from assayer.sources.config import OutputConfig
@@ -28,11 +28,11 @@ FLAG_THRESHOLD = 0.5
 ANOMALY_THRESHOLD = 0.6
 
 _HALF_SCORE_DISTANCE = 3.5
-_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
+_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 _SKETCH_ACCURACY = 1000
-# How many standard deviations of a normal distribution lie between its quartiles, and between its 1% tails.
-_NORMAL_QUARTILE_RANGE = 1.349
-_NORMAL_TAIL_RANGE = 4.653
+# How many standard deviations of a normal distribution lie between a quantile and its mirror image.
+_NORMAL_RANGES = {0.25: 1.349, 0.05: 3.290, 0.01: 4.653}
+_MOST_TAIL_WIDENING = 4
 _SMALLEST_RELATIVE_SCALE = 1e-9
 _LARGEST_DISTANCE = 1e100
 _IDENTIFIER_NAME = re.compile(r"(^|_)(id|code|no)$|key$", re.IGNORECASE)
@@ -71,7 +71,7 @@ class AnomalyModel:
         is_scorable = centers.isNotNull() & all_of(F.col(helper).isNotNull() for helper in distances.values())
         rows = rows.withColumn(SCORE, F.when(is_scorable, distance / (distance + _HALF_SCORE_DISTANCE)))
         if explain:
-            rows = rows.withColumns({"severity": _severity(F.col(SCORE)), "contributions": _contributions(distances)})
+            rows = _with_contributions(rows.withColumn("severity", _severity(F.col(SCORE))), distances)
         return rows.drop(*helpers, *distances.values())
 
     def _with_parameters(self, df: DataFrame) -> tuple[DataFrame, Column, Column, list[str]]:
@@ -127,7 +127,7 @@ def discover_features(df: DataFrame) -> list[str]:
     integers = [name for name, kind in kinds.items() if kind == "integer"]
     labels = {name for name in integers if _IDENTIFIER_NAME.search(name)}
     if doubtful := [name for name in integers if name not in labels]:
-        statistics = profile(df.select(*map(named, doubtful)), quartiles=False).collect()
+        statistics = profile(df.select(*map(named, doubtful)), extremes=(), quartiles=()).collect()
         labels |= {s.column_name for s in statistics if s.distinct_count > _IDENTIFIER_DISTINCT_SHARE * s.row_count}
     return [name for name, kind in kinds.items() if kind in NUMBER_KINDS and name not in labels]
 
@@ -174,7 +174,8 @@ class ModelRegistry:
         rows = self._rows(name) if version is None else self._rows(name).where(F.col("version") == version)
         header = rows.where(F.col("segment").isNull()).orderBy(F.desc("version")).first()
         if header is None:
-            raise LookupError(f"{self.table.location} has no model {name!r}{f' of version {version}' if version else ''}")
+            wanted = f"model {name!r}" if version is None else f"version {version} of model {name!r}"
+            raise LookupError(f"{self.table.location} has no {wanted}")
         parameters = rows.where((F.col("version") == header.version) & F.col("segment").isNotNull())
         fitted = parameters.select("segment", "training_rows", "centers", "scales")
         return AnomalyModel(header.columns, header.segment_by, fitted, header.version)
@@ -184,27 +185,38 @@ class ModelRegistry:
 
 
 def _scale(quantiles: Column) -> Column:
-    """From the quartiles; where those coincide from the tails; for a constant, so small that any change stands out."""
-    low_tail, low_quartile, median, high_quartile, high_tail = (quantiles[index] for index in range(len(_QUANTILES)))
+    """The standard deviation that the quartiles suggest, widened within bounds if the feature has long tails.
+
+    Where the quartiles coincide it comes from the outer tails. For a constant it is so small that
+    any change stands out.
+    """
+
+    def suggested_by(share: float) -> Column:
+        index = _QUANTILES.index(share)
+        return (quantiles[len(_QUANTILES) - 1 - index] - quantiles[index]) / _NORMAL_RANGES[share]
+
+    quartiles, tails, outer_tails = map(suggested_by, _NORMAL_RANGES)
     return (
-        F.when(high_quartile > low_quartile, (high_quartile - low_quartile) / _NORMAL_QUARTILE_RANGE)
-        .when(high_tail > low_tail, (high_tail - low_tail) / _NORMAL_TAIL_RANGE)
-        .otherwise(F.greatest(F.abs(median), F.lit(1.0)) * _SMALLEST_RELATIVE_SCALE)
+        F.when(quartiles > 0, F.greatest(quartiles, F.least(tails, quartiles * _MOST_TAIL_WIDENING)))
+        .when(outer_tails > 0, outer_tails)
+        .otherwise(F.greatest(F.abs(quantiles[_QUANTILES.index(0.5)]), F.lit(1.0)) * _SMALLEST_RELATIVE_SCALE)
     )
 
 
 def _distance(value: Column, center: Column, scale: Column, allow_gaps: bool) -> Column:
-    scales_off = F.abs(finite(value.cast("double")) - center) / scale
-    capped = F.when(scales_off > _LARGEST_DISTANCE, _LARGEST_DISTANCE).otherwise(scales_off)
-    return F.coalesce(capped, F.lit(0.0)) if allow_gaps else capped
+    number = value.cast("double")
+    scales_off = F.least(F.abs(number - center) / scale, F.lit(_LARGEST_DISTANCE))
+    is_measurable = (F.abs(number) < float("inf")) & center.isNotNull()
+    return F.when(is_measurable, scales_off).otherwise(0.0 if allow_gaps else None)
 
 
 def _severity(score: Column) -> Column:
     return F.when(score > ANOMALY_THRESHOLD, "high").when(score > FLAG_THRESHOLD, "medium").when(score >= 0, "low")
 
 
-def _contributions(distances: dict[str, str]) -> Column:
-    squares = [F.col(helper) * F.col(helper) for helper in distances.values()]
-    total = sum(squares[1:], squares[0])
-    shares = [F.when(total > 0, square / total).otherwise(0.0) for square in squares]
-    return F.map_from_arrays(F.lit(list(distances)), F.array(*shares))
+def _with_contributions(rows: DataFrame, distances: dict[str, str]) -> DataFrame:
+    total = helper_name("total")
+    squares = [f"{helper} * {helper}" for helper in distances.values()]
+    shares = F.array(*(F.expr(f"IF({total} > 0, {square} / {total}, 0D)") for square in squares))
+    summed = rows.withColumn(total, computed_once(F.expr(" + ".join(squares))))
+    return summed.withColumn("contributions", F.map_from_arrays(F.lit(list(distances)), shares)).drop(total)

@@ -22,7 +22,8 @@ def infer_rules(df: DataFrame, config: ProfilerConfig | None = None) -> list[dic
     """Profile all rows of ``df`` and suggest rules. For a sample or for the statistics, use the profiler workflow."""
     config = config or ProfilerConfig()
     df = df.drop(*config.exclude_columns)
-    return suggest_rules(df, profile(df, quartiles=False).collect(), config)
+    statistics = profile(df, extremes=config.range_types, distinct=["text"], quartiles=())
+    return suggest_rules(df, statistics.collect(), config)
 
 
 def suggest_rules(df: DataFrame, statistics: Sequence[Row], config: ProfilerConfig) -> list[dict[str, Any]]:

@@ -52,7 +52,8 @@ def find_keys(df: DataFrame, max_width: int = MAX_KEY_WIDTH, *, narrowest_only:
     columns = [field.name for field in df.schema if kind_of(field.dataType) != "nested"]
     rows, *filled = df.agg(F.count("*"), *(F.count(named(name)) for name in columns)).first()
     complete = [name for name, count in zip(columns, filled) if count == rows]
-    head = df.select(*map(named, complete)).head(_SCREENING_ROWS)
+    # Hashes keep the screening rows small however long their texts are.
+    head = df.select(*(F.xxhash64(named(name)) for name in complete)).head(_SCREENING_ROWS)
     first_values = {name: [row[index] for row in head] for index, name in enumerate(complete)}
 
     keys: list[Key] = []

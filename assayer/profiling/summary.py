@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 
 from assayer.functions.columns import finite, named, quote, sql_literal
 from assayer.operators.feeds import union_all
-from assayer.operators.quantiles import SKETCH_ACCURACY, exact_percentiles
+from assayer.operators.quantiles import exact_percentiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 NUMBER_KINDS = ("integer", "floating", "decimal")
+ORDERED_KINDS = (*NUMBER_KINDS, "date", "timestamp", "text")
+ALL_KINDS = (*ORDERED_KINDS, "nested", "other")
 
 _KINDS = {
     "integer": T.IntegralType,
@@ -26,89 +28,111 @@ _KINDS = {
     "nested": (T.ArrayType, T.MapType, T.StructType, T.VariantType),
 }
 _SECONDS_WIDTH = len("yyyy-MM-dd HH:mm:ss")
+# A KLL sketch of this size holds smaller columns exactly, and misses a rank by about 0.03% in larger ones.
+_QUANTILE_SKETCH_SIZE = 10_000
 
 
 def kind_of(data_type: T.DataType) -> str:
-    """The family of a type: integer, floating, decimal, date, timestamp, text, nested or other."""
+    """The family of a type, one of `ALL_KINDS`."""
     return next((kind for kind, types in _KINDS.items() if isinstance(data_type, types)), "other")
 
 
-def profile(df: DataFrame, *, quartiles: bool = True) -> DataFrame:
+def profile(
+    df: DataFrame,
+    *,
+    extremes: Collection[str] = ORDERED_KINDS,
+    distinct: Collection[str] = ALL_KINDS,
+    quartiles: Collection[str] = NUMBER_KINDS,
+) -> DataFrame:
     """One row of statistics per column, from a single scan that shuffles no data.
 
-    ``distinct_count`` is a sketch's estimate, within about 2%, and each quartile is a value of the
-    column within 0.01% of the true rank. Everything else is exact:
+    Always given are ``row_count``, ``null_count`` and ``empty_count``, and the ``finite_count``,
+    ``mean`` and ``stddev`` of a number column's finite values. The rest costs more, so each argument
+    names the kinds of column that get it:
 
-    * ``row_count``, ``null_count`` and ``empty_count``
-    * ``finite_count``, ``min_value``, ``max_value``, ``mean`` and ``stddev`` of a number column's finite values
-    * ``min_text`` and ``max_text`` of text, dates and timestamps, the latter to the second
-    * ``lowest`` and ``highest``: the extremes of any of these as text, without loss
+    Args:
+        extremes: ``min_value`` and ``max_value`` of finite numbers, ``min_text`` and ``max_text`` of
+            text and times (to the second), and for both ``lowest`` and ``highest`` as text without loss.
+        distinct: ``distinct_count``, estimated to within about 2%.
+        quartiles: `QUARTILES`, each a value of the column within 0.1% of the true rank.
     """
-    described = F.array(*(_describe(number, field, quartiles) for number, field in enumerate(df.schema, start=1)))
-    kind = F.col("kind")
+    described = [_describe(number, field, extremes, distinct, quartiles) for number, field in enumerate(df.schema, 1)]
+    columns = df.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
-    def readable(extreme: str) -> Column:
+    kind = F.col("kind")
+    derived = {"distinct_count": F.hll_sketch_estimate("distinct_sketch")}
+    for end, extreme in (("min", F.col("lowest")), ("max", F.col("highest"))):
         to_the_second = F.substring(extreme, 1, _SECONDS_WIDTH)
-        return F.when(kind == "timestamp", to_the_second).when(kind.isin("text", "date"), F.col(extreme))
-
-    return (
-        df.agg(described.alias("columns"))
-        .select(F.inline("columns"))
-        .withColumns({name: F.get("quartiles", index) for index, name in enumerate(QUARTILES)})
-        .withColumns({"min_text": readable("lowest"), "max_text": readable("highest")})
-        .drop("quartiles")
-    )
+        derived[f"{end}_value"] = F.when(kind.isin(*NUMBER_KINDS), extreme.cast("double"))
+        derived[f"{end}_text"] = F.when(kind == "timestamp", to_the_second).when(kind.isin("text", "date"), extreme)
+    for name, share in QUARTILES.items():
+        quantile = F.kll_sketch_get_quantile_double("quantile_sketch", F.lit(share))
+        derived[name] = F.when(F.col("finite_count") > 0, quantile)
+    return columns.withColumns(derived).drop("distinct_sketch", "quantile_sketch")
 
 
-def exact_profile(df: DataFrame, *, quartiles: bool = True) -> DataFrame:
+def exact_profile(df: DataFrame, *, quartiles: Collection[str] = NUMBER_KINDS) -> DataFrame:
     """`profile` with exact distinct counts and interpolated quartiles, at the price of shuffling distinct values."""
-    sketched = profile(df, quartiles=False)
-    exact = sketched.drop("distinct_count").join(distinct_counts(df), "column_name", "left")
-    numbers = [field.name for field in df.schema if kind_of(field.dataType) in NUMBER_KINDS]
-    if quartiles and numbers:
-        values = cells(df, {name: finite(named(name).cast("double")) for name in numbers})
-        interpolated = exact_percentiles(values, F.col("value"), QUARTILES, ["column_name"])
-        exact = exact.drop(*QUARTILES).join(interpolated, "column_name", "left")
-    return exact.fillna({"distinct_count": 0}).select(*sketched.columns)
+    basics = profile(df, extremes=set(ORDERED_KINDS) - {"text"}, distinct=(), quartiles=())
+    text_extremes = {"lowest": "first_text", "min_text": "first_text", "highest": "last_text", "max_text": "last_text"}
+    exact = (
+        basics.drop("distinct_count")
+        .join(_describe_distinct(df), "column_no", "left")
+        .withColumns({name: F.coalesce(name, source) for name, source in text_extremes.items()})
+    )
+    numbers = {
+        number: finite(named(field.name).cast("double"))
+        for number, field in enumerate(df.schema, 1)
+        if kind_of(field.dataType) in quartiles
+    }
+    if numbers:
+        interpolated = exact_percentiles(_stacked(df, numbers), F.col("value"), QUARTILES, ["column_no"])
+        exact = exact.drop(*QUARTILES).join(interpolated, "column_no", "left")
+    return exact.fillna({"distinct_count": 0}).select(*basics.columns)
+
+
+def distinct_values(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted non-null values of text columns that are known to have only a few."""
+    values = defaultdict(list)
+    if columns:
+        for index, value in _stacked(df, dict(enumerate(map(named, columns)))).dropna().distinct().collect():
+            values[columns[index]].append(value)
+    return {name: sorted(found) for name, found in values.items()}
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """The exact ``distinct_count`` of non-null values by ``column_name``; no rows for an empty table.
+def _describe_distinct(df: DataFrame) -> DataFrame:
+    """By ``column_no``, the exact ``distinct_count`` and the extremes of text, which cost less once repeats are gone.
 
     Columns of one type are stacked and counted together. The shuffled rows then hold a single value,
     where one query with a distinct count per column would make each as wide as the table.
     """
     by_type = defaultdict(dict)
-    for field in df.schema:
-        by_type[field.dataType.simpleString()][field.name] = F.expr(_comparable_sql(field))
-    return union_all(
-        cells(df, columns).groupBy("column_name").agg(F.count_distinct("value").alias("distinct_count"))
-        for columns in by_type.values()
-    )
+    for number, field in enumerate(df.schema, 1):
+        by_type[field.dataType][number] = F.expr(_comparable_sql(field))
 
+    def describe(data_type: T.DataType) -> DataFrame:
+        first, last = (F.min("value"), F.max("value")) if kind_of(data_type) == "text" else (F.lit(None), F.lit(None))
+        values = _stacked(df, by_type[data_type]).distinct().groupBy("column_no")
+        return values.agg(F.count("value").alias("distinct_count"), first.alias("first_text"), last.alias("last_text"))
 
-def distinct_values(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted non-null values of text columns that are known to have only a few."""
-    values = defaultdict(list)
-    if columns:
-        for name, value in cells(df, {name: named(name) for name in columns}).dropna().distinct().collect():
-            values[name].append(value)
-    return {name: sorted(found) for name, found in values.items()}
+    return union_all(map(describe, by_type))
 
 
-def cells(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Stack expressions of one type into the columns ``column_name`` and ``value``."""
-    selected = df.select(*(value.alias(name) for name, value in columns.items()))
-    return selected.unpivot([], [named(name) for name in columns], "column_name", "value")
+def _stacked(df: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+    """Numbered expressions of one type as the two columns ``column_no`` and ``value``."""
+    cells = df.select(F.posexplode(F.array(*columns.values())).alias("index", "value"))
+    return cells.select(F.lit(list(columns))[F.col("index")].alias("column_no"), "value")
 
 
-def _describe(number: int, field: T.StructField, quartiles: bool) -> Column:
+def _describe(
+    number: int, field: T.StructField, extremes: Collection[str], distinct: Collection[str], quartiles: Collection[str]
+) -> Column:
     """All aggregates of one column as a struct. Written as SQL, which keeps planning fast on wide tables."""
     column, kind = quote(field.name), kind_of(field.dataType)
     is_number = kind in NUMBER_KINDS
-    is_ordered = kind not in ("nested", "other")
     value = f"IF(abs({column}) < double('inf'), double({column}), NULL)" if kind == "floating" else column
-    shares = ", ".join(map(str, QUARTILES.values()))
+    distinct_sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({_comparable_sql(field)})))"
+    quantile_sketch = f"kll_sketch_agg_double(double({value}), {_QUANTILE_SKETCH_SIZE})"
 
     def only(applies: bool, aggregate: str, data_type: str) -> str:
         return f"CAST({aggregate if applies else 'NULL'} AS {data_type})"
@@ -121,21 +145,13 @@ def _describe(number: int, field: T.StructField, quartiles: bool) -> Column:
         "row_count": "count(*)",
         "null_count": f"count(*) - count({column})",
         "empty_count": f"count_if({column} = '')" if kind == "text" else "0L",
-        "distinct_count": (
-            f"hll_sketch_estimate(hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({_comparable_sql(field)}))))"
-        ),
         "finite_count": only(is_number, f"count({value})", "bigint"),
-        "min_value": only(is_number, f"min({value})", "double"),
-        "max_value": only(is_number, f"max({value})", "double"),
         "mean": only(is_number, f"avg(double({value}))", "double"),
         "stddev": only(is_number, f"stddev(double({value}))", "double"),
-        "quartiles": only(
-            is_number and quartiles,
-            f"approx_percentile(double({value}), array({shares}), {SKETCH_ACCURACY})",
-            "array<double>",
-        ),
-        "lowest": only(is_ordered, f"min({value})", "string"),
-        "highest": only(is_ordered, f"max({value})", "string"),
+        "lowest": only(kind in extremes, f"min({value})", "string"),
+        "highest": only(kind in extremes, f"max({value})", "string"),
+        "distinct_sketch": only(kind in distinct, distinct_sketch, "binary"),
+        "quantile_sketch": only(kind in quartiles, quantile_sketch, "binary"),
     }
     return F.expr(f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})")
 

@@ -9,7 +9,7 @@ is guessed, and every rule is tried against the table's schema before it is prop
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,12 +25,16 @@ from assayer.plans.usability import split_by_schema
 Translator = Callable[[str, T.StructType, Mapping[str, Row]], Iterable[Declaration]]
 
 _MODAL = r"(?:must|should|has to|needs to)"
-_SENTENCE_BREAK = re.compile(rf"[.;](?:\s+|$)|\n+|,? and (?=(?:(?! and )[\w ])+ {_MODAL} )", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"[.;](?:\s+|$)|\n+")
+_IMPERATIVE = re.compile(r"(?:ensure|make sure|check) (?:that )?(.+?) (?:is|are) (not |never )?", re.IGNORECASE)
+# One requirement of a sentence: it ends where "and" is followed by another subject and its verb.
+_CLAUSE = re.compile(rf"(.+? {_MODAL} .+?)(?:,? and (?=(?:(?! and )[\w ])+ {_MODAL} )|$)", re.IGNORECASE)
 _REQUIREMENT = re.compile(
     r"(?:(?:for rows where|where|if|when) (?P<scope>.+?), (?:then )?)?"
-    rf"(?:the )?(?P<subject>[\w ]+?) {_MODAL} (?:always )?(?P<negated>not |never )?(?P<predicate>.+)",
+    rf"(?:the )?(?P<subjects>[\w, ]+?) {_MODAL} (?:always )?(?P<negated>not |never )?(?P<predicate>.+)",
     re.IGNORECASE,
 )
+_SUBJECT_BREAK = re.compile(r",? and |, ")
 _NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 # Each phrasing, and the SQL that holds where it does. {0} is the column; {1} and {2} are the phrase's operands.
@@ -49,7 +53,7 @@ _CONDITIONS = {
     r"(?:start|begin) with (.+)": "startswith({0}, {1})",
     r"end with (.+)": "endswith({0}, {1})",
 }
-_LIST = re.compile(r"be (?:one of |either )?(.+)", re.IGNORECASE)
+_LIST = re.compile(r"be (?:(?P<announced>one of )|either )?(?P<entries>.+)", re.IGNORECASE)
 _LIST_ENTRY = re.compile(r"""\s*(?:or )?('[^']*'|"[^"]*"|[^,]+?)\s*(?:,|(?= or )|$)""")
 _USUAL = re.compile(r"be (?:with)?in (?:its|the) usual range", re.IGNORECASE)
 # Tukey's outer fences: this many interquartile ranges beyond the quartiles.
@@ -75,19 +79,28 @@ def rules_from_text(
     """Propose rules for ``df``, each tagged with its sentence. ``statistics`` are the rows of its profile."""
     profiled = {row.column_name: row for row in statistics}
     rules, not_understood = [], []
-    for sentence in filter(None, (part.strip() for text in requirements for part in _SENTENCE_BREAK.split(text))):
+    for sentence in dict.fromkeys(clause for text in requirements for clause in _clauses(text)):
         found = _translate(sentence, df.columns, profiled)
         if not _fit(found, df) and translator is not None:
             found = list(translator(sentence, df.schema, profiled))
         if not _fit(found, df):
             not_understood.append(sentence)
             continue
-        defaults = {"name": slug(sentence.lower()), "criticality": criticality}
         tags = {"status": PROPOSED, "user_metadata": {"rule_type": "text", "requirement": sentence}}
-        rules += [{**defaults, **declaration, **tags} for declaration in found]
+        for number, declaration in enumerate(found, start=1):
+            name = slug(sentence.lower(), str(number) if len(found) > 1 else "")
+            rules.append({"name": name, "criticality": criticality, **declaration, **tags})
     return TextRules(rules, not_understood)
 
 
+def _clauses(text: str) -> Iterator[str]:
+    """The single requirements of a text, each in the form "X must ..." where it has one."""
+    for sentence in filter(None, map(str.strip, _SENTENCE_END.split(text))):
+        if opening := _IMPERATIVE.match(sentence):
+            sentence = opening.expand(r"\1 must \2be ") + sentence[opening.end() :]
+        yield from _CLAUSE.findall(sentence) or [sentence]
+
+
 def _fit(declarations: Sequence[Declaration], df: DataFrame) -> bool:
     status = validate_checks(declarations)
     return bool(declarations) and not status.has_errors and not split_by_schema(df, status.rules)[1]
@@ -95,16 +108,16 @@ def _fit(declarations: Sequence[Declaration], df: DataFrame) -> bool:
 
 def _translate(sentence: str, columns: Sequence[str], profiled: Mapping[str, Row]) -> list[Declaration]:
     parts = _REQUIREMENT.fullmatch(sentence)
-    column = parts and _column(parts["subject"], columns)
-    if not column:
+    subjects = [_column(phrase, columns) for phrase in _SUBJECT_BREAK.split(parts["subjects"])] if parts else [None]
+    if None in subjects:
         return []
-    settings = {"filter": parts["scope"], "criticality": None}
-    if parts["predicate"].lower() == "be unique" and not parts["negated"]:
-        return [declare("is_unique", {"columns": [quote(column)]}, **settings)]
-    condition = _condition(column, parts["predicate"], columns, profiled.get(column))
-    if condition is None:
+    settings, negate = {"filter": parts["scope"], "criticality": None}, bool(parts["negated"])
+    if parts["predicate"].lower() == "be unique" and not negate:
+        return [declare("is_unique", {"columns": [quote(column)]}, **settings) for column in subjects]
+    conditions = [_condition(column, parts["predicate"], columns, profiled.get(column)) for column in subjects]
+    if None in conditions:
         return []
-    return [declare("sql_expression", {"expression": condition, "negate": bool(parts["negated"])}, **settings)]
+    return [declare("sql_expression", {"expression": sql, "negate": negate}, **settings) for sql in conditions]
 
 
 def _condition(column: str, predicate: str, columns: Sequence[str], statistics: Row | None) -> str | None:
@@ -114,9 +127,13 @@ def _condition(column: str, predicate: str, columns: Sequence[str], statistics:
             return None if None in operands else template.format(quote(column), *operands)
     if _USUAL.fullmatch(predicate) and statistics is not None and statistics.p25 is not None:
         reach = _USUAL_REACH * (statistics.p75 - statistics.p25)
-        return f"{quote(column)} BETWEEN {sql_literal(statistics.p25 - reach)} AND {sql_literal(statistics.p75 + reach)}"
+        lowest, highest = sql_literal(statistics.p25 - reach), sql_literal(statistics.p75 + reach)
+        return f"{quote(column)} BETWEEN {lowest} AND {highest}"
     if found := _LIST.fullmatch(predicate):
-        allowed = [_operand(text, columns) for text in _LIST_ENTRY.findall(found[1])]
+        entries = _LIST_ENTRY.findall(found["entries"])
+        if found["announced"]:  # after "one of", a lone word can only be a value
+            entries = [f"'{text}'" if text.isalpha() else text for text in entries]
+        allowed = [_operand(text, columns) for text in entries]
         return None if None in allowed else f"{quote(column)} IN ({', '.join(allowed)})"
     return None
 

@@ -11,25 +11,34 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from assayer.functions.columns import named
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Data up to this many stored bytes is no more than one task's share, so no key in it can be too hot.
+# Data up to this many stored bytes is a fraction of one task's usual share, so no key in it can be too hot.
 SMALL_DATA_SETTING = "spark.assayer.smallDataBytes"
-DEFAULT_SMALL_DATA_BYTES = 128 * 1024 * 1024
+# The largest lookup that is sent to every executor, in measured, uncompressed bytes.
+BROADCAST_SETTING = "spark.assayer.broadcastBytes"
 DEFAULT_PARALLELISM = 4
 
+_MEBIBYTE = 1024 * 1024
+_DEFAULT_BYTES = {SMALL_DATA_SETTING: 16 * _MEBIBYTE, BROADCAST_SETTING: 32 * _MEBIBYTE}
+_ROW_GROUP_BYTES = 128 * _MEBIBYTE
+_FIELD_BYTES = 8
+_FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
 
 def get_session(app_name: str = "assayer") -> SparkSession:
-    """The active session, or a new one that reads zone-less times as UTC."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    )
+    """The active session, or a new one that reads zone-less times as UTC and serves no web page."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def keep_generated_code_compilable(spark: SparkSession) -> None:
@@ -54,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that later reads see the same rows even if executors are lost."""
+    """Compute ``df`` once into the shared folder; later reads see the same rows even if executors are lost."""
     context = df.sparkSession.sparkContext
     folder = shared_folder(df.sparkSession)
     if context.getCheckpointDir() is None:
@@ -62,26 +71,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate. It starts no job, and it is huge where the size is unknown."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(df: DataFrame, share: float = 1.0) -> bool:
+    """Whether one task could easily handle the batch ``df``, or this ``share`` of it. Starts no job."""
+    return _estimated_bytes(df) <= _byte_limit(df.sparkSession, SMALL_DATA_SETTING) / share
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether one task could handle all of the batch ``df``."""
-    return estimated_bytes(df) <= int(df.sparkSession.conf.get(SMALL_DATA_SETTING, str(DEFAULT_SMALL_DATA_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most `measured_bytes` that one task may be asked to hold in memory."""
+    return _byte_limit(spark, BROADCAST_SETTING)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark already knows ``df`` to be within the session's broadcast threshold."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def measured_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take. It reads all of them to find out, so `materialize` them first."""
+    row_bytes = F.lit(_FIELD_BYTES * (len(df.columns) + 1)).cast("bigint")
+    for field in df.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES):
+            row_bytes += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. Large inputs have enough splits."""
-    if df.isStreaming or not is_small(df):
+    """Deal a few small files out to all cores ahead of costly per-row work. Other inputs have enough splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or _estimated_bytes(df) > _ROW_GROUP_BYTES or len(df.inputFiles()) >= cores:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(cores)
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -108,3 +122,18 @@ def map_concurrently(
         # Each wrapper holds its own copy of the job properties, which Spark changes while a query runs.
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of ``df`` or of what it reads, whichever is more. PySpark has no accessor for it.
+
+    An unknown size comes out huge. The inputs count because a few narrow columns can be very many rows.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return max(int(plan.stats().sizeInBytes()), input_bytes)
+
+
+def _byte_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_BYTES[setting])))

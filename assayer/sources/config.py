@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from string import Template
 from typing import Any, TypeVar
 
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from assayer.operators.sampling import DEFAULT_SEED
 from assayer.runtime import DEFAULT_PARALLELISM
-from assayer.sources.files import read_document
+from assayer.sources.files import DOCUMENT_SUFFIXES, read_document
 
 logger = logging.getLogger(__name__)
 
@@ -110,6 +111,8 @@ class RunConfig:
         reference_tables: inputs that rules refer to by name.
         custom_metrics: SQL aggregates over the checked rows, by metric name.
         strict_split: keep rows with only warnings out of the output too.
+        cache_checked: keep the checked rows between writing output and quarantine. That pays where
+            several rules have lookups too large to broadcast; otherwise reading twice is cheaper.
         data_domain: the business domain that the table's scores roll up to.
     """
 
@@ -123,14 +126,14 @@ class RunConfig:
     reference_tables: Mapping[str, InputConfig] = field(default_factory=dict)
     custom_metrics: Mapping[str, str] = field(default_factory=dict)
     strict_split: bool = False
+    cache_checked: bool = False
     data_domain: str | None = None
 
     def require(self, *settings: str) -> None:
         """Raise unless these settings are given, and every dataset that is given has a location."""
         missing = [name for name in settings if not getattr(self, name)]
-        missing += [
-            f"{name}.location" for name, value in vars(self).items() if isinstance(value, Dataset) and not value.location
-        ]
+        datasets = {name: value for name, value in vars(self).items() if isinstance(value, Dataset)}
+        missing += [f"{name}.location" for name, dataset in datasets.items() if not dataset.location]
         if missing:
             raise ConfigError(f"run configuration '{self.name}' lacks {', '.join(missing)}")
 
@@ -161,9 +164,12 @@ _RUN_SECTIONS = {
 
 
 def load_settings(spark: SparkSession, location: str, variables: Mapping[str, str] | None = None) -> Settings:
-    """Read a configuration file, filling each ``${name}`` in its texts from ``variables``."""
+    """Read a configuration file, filling each ``${name}`` in its texts from ``variables``.
+
+    A rule or statistics file that is named without a folder lies beside the configuration file.
+    """
     content = fill_variables(read_document(spark, location) or {}, variables or {})
-    run_configs = [_run_config(entry) for entry in content.get("run_configs") or []]
+    run_configs = [_beside(location, _run_config(entry)) for entry in content.get("run_configs") or []]
     return build_section(Settings, {**content, "run_configs": run_configs})
 
 
@@ -197,3 +203,12 @@ def _run_config(entry: Mapping[str, Any]) -> RunConfig:
     references = {name: build_section(InputConfig, each) for name, each in entry.get("reference_tables", {}).items()}
     plain = {key: value for key, value in entry.items() if key not in _RUN_SECTIONS}
     return build_section(RunConfig, {**plain, **sections, "reference_tables": references})
+
+
+def _beside(config_file: str, config: RunConfig) -> RunConfig:
+    def locate(location: str | None) -> str | None:
+        is_bare_file = location and location.endswith(DOCUMENT_SUFFIXES) and "/" not in location
+        return posixpath.join(posixpath.dirname(config_file), location) if is_bare_file else location
+
+    profiler = replace(config.profiler_config, summary_stats_file=locate(config.profiler_config.summary_stats_file))
+    return replace(config, checks_location=locate(config.checks_location), profiler_config=profiler)

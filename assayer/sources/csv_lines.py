@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayer.functions.columns import any_of, named
+from assayer.functions.columns import any_of, computed_once
 from assayer.functions.formats import PLAIN_DECIMAL, PLAIN_INTEGER, matches_whole, parse_text
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
@@ -31,16 +31,18 @@ def parse_lines(lines: DataFrame, schema: str, *, allow_nan: bool = True) -> Dat
     """
     fields = T.StructType.fromDDL(schema).fields
     texts = [F.nullif(F.get("_fields", index), F.lit("")) for index in range(len(fields))]
+    values = [parse_text(text, f.dataType, allow_nan=allow_nan).alias(f.name) for f, text in zip(fields, texts)]
     typed = (
         lines.where((F.col("line_no") > HEADER_LINE) & (F.col("line_text") != ""))
         .select(*LINE_COLUMNS, _fields().alias("_fields"))
-        .withColumns({f.name: parse_text(text, f.dataType, allow_nan=allow_nan) for f, text in zip(fields, texts)})
+        .withColumn("_record", computed_once(F.struct(*values)))
     )
-    misfit = any_of(text.isNotNull() & named(field.name).isNull() for field, text in zip(fields, texts))
+    record = F.col("_record")
+    misfit = any_of(text.isNotNull() & record[field.name].isNull() for field, text in zip(fields, texts))
     status = F.when(F.size("_fields") != len(fields), FIELD_COUNT).when(misfit, BAD_VALUE).otherwise(LOADED)
     is_loaded = F.col("status") == LOADED
     return typed.withColumn("status", status).select(
-        *LINE_COLUMNS, "status", *(F.when(is_loaded, named(field.name)).alias(field.name) for field in fields)
+        *LINE_COLUMNS, "status", *(F.when(is_loaded, record[field.name]).alias(field.name) for field in fields)
     )
 
 

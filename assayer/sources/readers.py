@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from assayer.runtime import local_frame
 from assayer.sources import files
 from assayer.sources.catalog import new_fields
 from assayer.sources.config import Dataset, InputConfig
@@ -32,6 +33,11 @@ def read_stored(spark: SparkSession, dataset: Dataset, schema: T.StructType | st
     return spark.read.load(dataset.location, format=dataset.format, schema=schema, **dataset.options)
 
 
+def read_if_stored(spark: SparkSession, dataset: Dataset, schema: str) -> DataFrame:
+    """`read_stored`, or no rows if nothing has been written there yet."""
+    return read_stored(spark, dataset, schema) if is_stored(spark, dataset) else local_frame(spark, [], schema)
+
+
 def is_stored(spark: SparkSession, dataset: Dataset) -> bool:
     """Whether the table or folder exists."""
     return spark.catalog.tableExists(dataset.location) if dataset.is_table else files.exists(spark, dataset.location)

@@ -115,6 +115,15 @@ def load_checks(spark: SparkSession, location: str, rule_set: str = DEFAULT_RULE
     return [_to_declaration(row) for row in sorted(rows, key=lambda row: (row.position or 0, row.rule_name or ""))]
 
 
+def export_checks(spark: SparkSession, table: str, target: str, rule_set: str = DEFAULT_RULE_SET) -> None:
+    """Export a rule set from a rule table to a file or folder, and make sure that it loads from there unchanged."""
+    checks = load_checks(spark, table, rule_set)
+    save_checks(spark, checks, target, rule_set)
+    # As JSON text, because a limit of NaN doesn't equal itself.
+    if json.dumps(load_checks(spark, target, rule_set), sort_keys=True) != json.dumps(checks, sort_keys=True):
+        raise OSError(f"rule set {rule_set} reads back differently from {target}")
+
+
 def rules_frame(spark: SparkSession, checks: Iterable[Declaration], rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
     """Declared rules as a table with `RULE_COLUMNS`, one row per rule and column, with the arguments as JSON."""
     declarations = [single for declaration in checks for single in expand(declaration)]
@@ -138,9 +147,8 @@ def rules_frame(spark: SparkSession, checks: Iterable[Declaration], rule_set: st
 
 def as_rule_columns(rules: DataFrame) -> DataFrame:
     """Exactly `RULE_COLUMNS`, null where ``rules`` lacks one."""
-    return rules.selectExpr(
-        *(f"CAST({name if name in rules.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in RULE_COLUMNS.items())
-    )
+    sources = {name: name if name in rules.columns else "NULL" for name in RULE_COLUMNS}
+    return rules.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in RULE_COLUMNS.items()))
 
 
 def _to_declaration(row: Row) -> dict[str, Any]:

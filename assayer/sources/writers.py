@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import all_of, named, quote, sql_literal
+from assayer.functions.columns import all_of, any_of, literal, named, quote, sql_literal
 from assayer.runtime import materialize
 from assayer.sources import files
 from assayer.sources.catalog import ensure_schema_of, ensure_table, widen_table
@@ -54,8 +54,8 @@ def replace_partition(df: DataFrame, output: OutputConfig, column: str, value: s
 
 def replace_partitions(df: DataFrame, folder: str, column: str) -> DataFrame:
     """Replace just those partitions of a Parquet folder that ``df`` has rows for, and return all of the folder."""
-    output = OutputConfig(folder, mode="overwrite", options={"partitionOverwriteMode": "dynamic"}, partition_by=[column])
-    return write(df, output)
+    options = {"partitionOverwriteMode": "dynamic"}
+    return write(df, OutputConfig(folder, mode="overwrite", options=options, partition_by=[column]))
 
 
 def upsert_by_month(df: DataFrame, folder: str, keys: Sequence[str], date_column: str) -> DataFrame:
@@ -69,7 +69,10 @@ def upsert_by_month(df: DataFrame, folder: str, keys: Sequence[str], date_column
     if files.exists(spark, folder):
         incoming = materialize(rows)
         months = [row[0] for row in incoming.select(MONTH_COLUMN).distinct().collect()]
-        stored = spark.read.schema(incoming.schema).parquet(folder).where(F.col(MONTH_COLUMN).isin(months))
-        same_key = all_of(stored[key].eqNullSafe(incoming[key]) for key in keys)
-        rows = stored.join(incoming, same_key, "left_anti").unionByName(incoming)
+        stored = spark.read.schema(incoming.schema).parquet(folder)
+        if not months:
+            return stored.drop(MONTH_COLUMN)
+        touched = stored.where(any_of(F.col(MONTH_COLUMN).eqNullSafe(literal(month)) for month in months))
+        same_key = all_of(touched[key].eqNullSafe(incoming[key]) for key in keys)
+        rows = touched.join(incoming, same_key, "left_anti").unionByName(incoming)
     return replace_partitions(rows.hint("rebalance", MONTH_COLUMN), folder, MONTH_COLUMN).drop(MONTH_COLUMN)

@@ -28,15 +28,14 @@ def start_checks(
     first sink's checkpoint, and it checks each micro-batch as a batch of its own.
     """
     sinks = sinks_of(config)
-    per_batch = need_other_rows(rules)
-    if not per_batch and config.metrics_config is None:
+    if not need_other_rows(rules) and config.metrics_config is None:
         require_streamable(*sinks)
         checked = apply_checks(stream, rules, run=run, **settings)
         queries = [start_sink(rows_for(sink, checked, config, run), sink) for sink in sinks]
         return queries, SavedResults(stream.sparkSession, config, run, checked)
 
     def check_batch(batch: DataFrame, batch_run: Run) -> None:
-        save_results(apply_checks(batch, rules, run=batch_run, **settings), config, batch_run, cache=per_batch)
+        save_results(apply_checks(batch, rules, run=batch_run, **settings), config, batch_run)
 
     # Planning on no rows raises here, and not inside the query, if the rules don't fit the stream.
     planned = apply_checks(empty_like(stream), rules, run=run, **settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,7 +47,7 @@ def start_batches(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        handle(batch, replace(run, id=f"{query_id}-{batch_no}", batch_no=batch_no, started_at=datetime.now(timezone.utc)))
+        handle(batch, replace(run, id=f"{query_id}-{batch_no}", batch_no=batch_no, started_at=datetime.now(UTC)))
 
     return _writer(stream, output).outputMode(output_mode).foreachBatch(on_batch).start()
 

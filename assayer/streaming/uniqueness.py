@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayer.checks.base import Condition
 from assayer.functions.columns import all_of, helper_name, named, slug
+from assayer.operators.lookup import attach
 from assayer.plans.annotation import apply_checks
 from assayer.plans.rules import rule
 from assayer.plans.run import Run
 from assayer.runtime import empty_like, materialize
 from assayer.sources.config import RunConfig
-from assayer.sources.readers import is_stored, read_stored
+from assayer.sources.readers import read_if_stored
 from assayer.streaming.sinks import BATCH_COLUMN, start_batches
 from assayer.workflows.saving import SavedResults, save_results
 
@@ -32,13 +33,11 @@ def start_admitting_first(
     run = run or Run(config.name)
 
     def admit(batch: DataFrame, batch_run: Run) -> None:
-        admitted = empty_like(batch)
-        if is_stored(batch.sparkSession, config.output_config):
-            schema = f"{batch.schema.toDDL()}, {BATCH_COLUMN} string"
-            stored = read_stored(batch.sparkSession, config.output_config, schema)
-            # Rows that a failed attempt at this very batch left behind don't count.
-            admitted = stored.where(F.col(BATCH_COLUMN) != batch_run.id)
-        save_results(mark_redeliveries(batch, admitted, keys, batch_run), config, batch_run, cache=True)
+        schema = f"{batch.schema.toDDL()}, {BATCH_COLUMN} string"
+        stored = read_if_stored(batch.sparkSession, config.output_config, schema)
+        # Rows that a failed attempt at this very batch left behind don't count.
+        admitted = stored.where(F.col(BATCH_COLUMN) != batch_run.id)
+        save_results(mark_redeliveries(batch, admitted, keys, batch_run), config, batch_run)
 
     planned = apply_checks(empty_like(stream), [], run=run)
     query = start_batches(stream, config.output_config, run, admit)
@@ -48,21 +47,26 @@ def start_admitting_first(
 def mark_redeliveries(batch: DataFrame, admitted: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
     """Give an error to each row whose key is in ``admitted`` or came earlier in the batch.
 
-    The first rows are chosen by aggregation and joined back by row number, so copies of a key never meet in one task.
+    Each key's first row is chosen by aggregation, so its copies never meet in one task, and only
+    the keys that repeat are joined back to the rows.
     """
-    number, is_first = helper_name("number"), helper_name("is_first")
+    number, first = helper_name("number"), helper_name("first")
+    columns = [named(name) for name in keys]
     numbered = materialize(batch.withColumn(number, F.monotonically_increasing_id()))
-    firsts = (
-        numbered.groupBy(*map(named, keys))
-        .agg(F.min(number).alias(number))
-        .join(admitted, list(keys), "left_anti")
-        .select(number, F.lit(True).alias(is_first))
+    arriving = numbered.select(*columns, number)
+    # Joined first, so that a small batch is sent to the long history and not the other way round.
+    earlier = admitted.join(arriving.select(*columns).distinct(), list(keys), "left_semi").select(*columns, F.lit(-1))
+    repeated = (
+        arriving.union(earlier)
+        .groupBy(*columns)
+        .agg(F.when(F.count("*") > 1, F.min(number)).alias(first))
+        .where(F.col(first).isNotNull())
     )
-    marked = numbered.join(firsts, number, "left")
-    return apply_checks(marked, [rule(is_first_delivery, keys, F.col(is_first))], run=run).drop(number, is_first)
+    redelivered = rule(is_first_delivery, keys, F.col(number) > F.col(first))
+    return apply_checks(attach(numbered, repeated, keys), [redelivered], run=run).drop(number, first)
 
 
-def is_first_delivery(columns: Sequence[str], is_first: Column) -> Condition:
-    """Fail rows with a complete key that aren't marked as its first delivery."""
-    failed = all_of(named(name).isNotNull() for name in columns) & is_first.isNull()
+def is_first_delivery(columns: Sequence[str], is_repeat: Column) -> Condition:
+    """Fail the rows that are marked as repeats, unless their key has a null."""
+    failed = all_of(named(name).isNotNull() for name in columns) & is_repeat
     return Condition(failed, f"this {', '.join(columns)} was delivered before", slug(*columns, "redelivered"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.checks.base import Check
 from assayer.plans.annotation import apply_checks
 from assayer.plans.declared import Checks, to_rules
-from assayer.plans.evaluation import need_other_rows
 from assayer.plans.run import Run
 from assayer.runtime import DEFAULT_PARALLELISM, map_concurrently
 from assayer.sources.catalog import find_tables
@@ -54,7 +53,7 @@ def check_and_save(
         await_all(queries)
         return saved
     checked = apply_checks(df, rules, ref_dfs=ref_dfs, run=run, on_unusable=on_unusable)
-    return save_results(checked, config, run, cache=need_other_rows(rules))
+    return save_results(checked, config, run)
 
 
 def check_tables(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.plans.annotation import apply_checks
 from assayer.plans.declared import Checks, to_rules
-from assayer.plans.evaluation import need_other_rows
 from assayer.plans.run import Run
 from assayer.sources.config import RunConfig
 from assayer.sources.readers import read_input
@@ -33,4 +32,4 @@ def refresh_layers(
     bronze.createOrReplaceTempView(f"{config.name}_bronze")
     checked = apply_checks(transform(bronze) if transform else bronze, rules, run=run)
     checked.createOrReplaceTempView(f"{config.name}_checked")
-    return save_results(checked, config, run, cache=need_other_rows(rules))
+    return save_results(checked, config, run)

@@ -56,7 +56,9 @@ def profile_tables(
     return map_concurrently(spark, lambda config: profile_and_save(spark, config), configs, max_parallelism)
 
 
-def store_profile(spark: SparkSession, source: InputConfig, profiles: OutputConfig, *, exact: bool = False) -> DataFrame:
+def store_profile(
+    spark: SparkSession, source: InputConfig, profiles: OutputConfig, *, exact: bool = False
+) -> DataFrame:
     """Profile all rows of an input into a table of profiles, and return that table."""
     df = read_input(spark, source)
     return write(labelled_profile(exact_profile(df) if exact else profile(df), source.location), profiles)

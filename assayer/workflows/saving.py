@@ -60,15 +60,15 @@ def rows_for(sink: OutputConfig, checked: DataFrame, config: RunConfig, run: Run
     return get_valid(checked, run.columns, strict=config.strict_split)
 
 
-def save_results(checked: DataFrame, config: RunConfig, run: Run, *, cache: bool = False) -> SavedResults:
+def save_results(checked: DataFrame, config: RunConfig, run: Run) -> SavedResults:
     """Write a checked batch to its sinks side by side, then append the metrics of all its rows.
 
-    Each sink evaluates the rules itself, which for row rules is cheaper than keeping the rows.
-    Set ``cache`` where the rules join or shuffle; the cache keeps its lineage and so survives lost executors.
+    Each sink evaluates the rules itself unless the configuration sets ``cache_checked``. That cache
+    keeps its lineage, and so survives lost executors.
     """
     config.require()
     spark, sinks = checked.sparkSession, sinks_of(config)
-    cache = cache and len(sinks) > 1
+    cache = config.cache_checked and len(sinks) > 1
     if cache:
         checked.persist()
     try:
