@@ -56,12 +56,15 @@ def foreign_key(
     ) -> DataFrame:
         parents = reference.load(spark, ref_dfs)
         known = parents.select(*(to_column(ref).alias(name) for name, (_, ref) in pairs.items()))
+
+        def mark(distinct_keys: DataFrame, flag: str) -> DataFrame:
+            return attach(rows, distinct_keys.withColumn(flag, F.lit(True)), keys, origin=origin, null_matches=False)
+
         if rows.isStreaming or is_small(parents):
-            marked = attach(rows, known.distinct().withColumn(listed, F.lit(True)), keys, origin=origin)
-            return marked.withColumn(unknown, F.col(listed).isNull())
+            return mark(known.distinct(), listed).withColumn(unknown, F.col(listed).isNull())
         # Only keys are shuffled. The orphans are normally few, so the wide rows stay where they are.
         used = origin.where(scope).select(*(key.alias(name) for name, key in keys.items()))
-        return attach(rows, orphan_keys(used, known).withColumn(unknown, F.lit(True)), keys, origin=origin)
+        return mark(orphan_keys(used, known), unknown)
 
     return Condition(
         failed=_has_no_null(columns) & F.col(unknown),

@@ -70,7 +70,7 @@ def not_before_parent(column: str, key: str, ref_df_name: str, ref_key: str, ref
 
     def prepare(rows: DataFrame, ref_dfs: Mapping[str, DataFrame], origin: DataFrame) -> DataFrame:
         parents = ref_dfs[ref_df_name].select(ref_key, F.col(ref_column).alias(parent_time))
-        return attach(rows, parents, {ref_key: F.col(key)}, origin=origin)
+        return attach(rows, parents, {ref_key: F.col(key)}, origin=origin, null_matches=False)
 
     message = f"{column} is earlier than {ref_column} in {ref_df_name}"
     return make_condition(F.col(column) < F.col(parent_time), message, f"{column}_before_{ref_column}"), prepare

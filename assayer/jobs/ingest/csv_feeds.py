@@ -19,7 +19,7 @@ MACHINE_LOG_FIELDS = (
     "id string, product string, type string, temperature double, torque decimal(22,4), wear bigint, failure bigint"
 )
 MAINTENANCE_CYCLE_DAYS = 30
-BILL_EXPORT_OPTIONS = {"header": True, "nullValue": "NULL"}
+BILL_EXPORT_OPTIONS = {"header": True, "nullValue": "NULL", "multiLine": True}
 
 
 def feed_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

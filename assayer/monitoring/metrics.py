@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,27 +52,29 @@ def metric_columns(custom: Mapping[str, str] | None = None, columns: ResultColum
     return [*row_counts(has_errors(columns), has_warnings(columns)), *own]
 
 
+def measure(
+    checked: DataFrame, custom: Mapping[str, str] | None = None, columns: ResultColumns = DEFAULT_COLUMNS
+) -> Metrics:
+    """The metrics of all checked rows, by an aggregation of their own."""
+    return checked.agg(*metric_columns(custom, columns)).first().asDict()
+
+
 def observe_metrics(
     checked: DataFrame, custom: Mapping[str, str] | None = None, columns: ResultColumns = DEFAULT_COLUMNS
 ) -> tuple[DataFrame, Callable[[], Metrics]]:
     """Collect the metrics of all checked rows while they are being written, at no extra scan.
 
     Returns the frame to use in place of ``checked``, and a function to call once an action has read
-    all of it. Where Spark can't observe, as with a distinct count, that function runs an aggregation.
+    all of it. Where Spark can't observe, as with a distinct count, that function falls back on `measure`.
     """
-    aggregates = metric_columns(custom, columns)
-
-    def aggregate() -> Metrics:
-        return checked.agg(*aggregates).first().asDict()
-
-    observation = Observation()
+    observation, fallback = Observation(), partial(measure, checked, custom, columns)
     try:
-        observed = checked.observe(observation, *aggregates)
+        observed = checked.observe(observation, *metric_columns(custom, columns))
     except AnalysisException as error:
         if not (error.getCondition() or "").startswith("INVALID_OBSERVED_METRICS"):
             raise
-        return checked, aggregate
-    return observed, lambda: _observed_values(observation) or aggregate()
+        return checked, fallback
+    return observed, lambda: _observed_values(observation) or fallback()
 
 
 def metrics_frame(spark: SparkSession, metrics: Metrics, run: Run, config: RunConfig) -> DataFrame:

@@ -13,6 +13,7 @@ from assayer.functions.columns import all_of
 from assayer.monitoring.metrics import ERROR_ROWS, INPUT_ROWS, WARNING_ROWS
 
 TABLE_DAY = ("input_location", "run_date")
+GRAINS = ("day", "week", "month", "quarter", "year")
 # The run columns, and the metric that fills each.
 ROW_COUNTS = {"input_rows": INPUT_ROWS, "error_rows": ERROR_ROWS, "warning_rows": WARNING_ROWS}
 
@@ -39,10 +40,12 @@ def share_of_input(rows: Column, input_rows: Column) -> Column:
 
 
 def failure_rates(metrics: DataFrame, grain: str = "day") -> DataFrame:
-    """Error and warning rates per table and day, week, month, quarter or year, as ratios of sums.
+    """Error and warning rates per table and period of one of the `GRAINS`, as ratios of sums.
 
     ``run_date`` is the period's first day. Incomplete runs are counted, but feed no sum.
     """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
     period = F.col("run_date") if grain == "day" else F.trunc("run_date", grain)
     complete = is_complete()
     totals = (

@@ -33,33 +33,37 @@ def attach(
     on: Sequence[str] | Mapping[str, Column],
     *,
     origin: DataFrame | None = None,
+    null_matches: bool = True,
     repeatable: bool = True,
 ) -> DataFrame:
-    """Add the other columns of ``lookup`` to ``rows``; they are null where the key isn't listed.
+    """Add the other columns of ``lookup``, which has at most one row per key, to ``rows``; null for unlisted keys.
 
     Args:
-        lookup: has at most one row per key. A null key matches a null key.
         on: column names common to both, or the lookup's key columns mapped to expressions over
             ``rows``. Without keys, the lookup's single row goes to every row.
         origin: the frame that ``rows`` began as, if it is the outcome of earlier joins. Size and
             hot keys are then read from there, and those joins are not run again.
+        null_matches: whether a null key matches a null key. The join is faster if it needn't.
         repeatable: pass False if computing the lookup again might give other values. It is then
             stored even for small rows, so that all uses of the result agree.
     """
     lookup, keys = _with_own_key_names(lookup, on)
     origin = rows if origin is None else origin
     if rows.isStreaming or is_small(origin):
-        return _join(rows, lookup if repeatable else materialize(lookup), keys)
+        return _join(rows, lookup if repeatable else materialize(lookup), keys, null_matches)
 
     lookup = materialize(lookup)
     if not keys:
         return _join(rows, lookup, keys)
     size, limit = measured_bytes(lookup), broadcast_limit(rows.sparkSession)
     if size <= limit:
-        return _join(rows, F.broadcast(lookup), keys)
+        return _join(rows, F.broadcast(lookup), keys, null_matches)
+
+    row_salt, lookup_salt = helper_name("salt"), helper_name("salt")
+    rows, lookup = _salted(rows, lookup, keys, origin, row_salt, lookup_salt)
     # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
     strategy = "shuffle_hash" if size <= limit * _shuffle_partitions(rows) else "merge"
-    return _salted_join(rows, lookup, keys, origin, strategy)
+    return _join(rows, lookup.hint(strategy), {**keys, lookup_salt: F.col(row_salt)}, null_matches).drop(row_salt)
 
 
 def attach_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,24 +80,23 @@ def _with_own_key_names(
     return lookup.withColumnsRenamed(aliases), {aliases[name]: key for name, key in row_keys.items()}
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+def _join(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], null_matches: bool = True) -> DataFrame:
     if not keys:
         values = helper_name("values")
         return rows.withColumn(values, lookup.select(F.struct("*")).scalar()).select("*", f"{values}.*").drop(values)
-    same_key = all_of(key.eqNullSafe(F.col(name)) for name, key in keys.items())
+    same_key = all_of(key.eqNullSafe(F.col(name)) if null_matches else key == F.col(name) for name, key in keys.items())
     return rows.join(lookup, same_key, "left").drop(*keys)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], origin: DataFrame, strategy: str
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], origin: DataFrame, row_salt: str, lookup_salt: str
+) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows out over several salts, and repeat its lookup row for each of them.
 
     The sample only decides where a row meets its values, never which values it gets. The salt
     comes from the row's partition, so unlike a random one it is the same when a task is retried.
     """
-    hot_keys = {helper_name("hot_key"): key for key in keys.values()}
-    salts, row_salt, lookup_salt = map(helper_name, ("salts", "salt", "salt"))
+    hot_keys, salts = {helper_name("hot_key"): key for key in keys.values()}, helper_name("salts")
     hottest = materialize(
         origin.select(*(key.alias(name) for name, key in hot_keys.items()))
         .sample(_HOT_KEY_SAMPLE, seed=0)
@@ -105,12 +108,12 @@ def _salted_join(
     )
     ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(rows)))
 
-    salted = _join(rows, F.broadcast(hottest), hot_keys).withColumn(row_salt, F.spark_partition_id() % ways)
-    repeated = _join(lookup, F.broadcast(hottest), dict(zip(hot_keys, map(F.col, keys)))).withColumn(
-        lookup_salt, F.explode_outer(F.sequence(F.lit(0), ways - 1))
+    rows = _join(rows, F.broadcast(hottest), hot_keys)
+    lookup = _join(lookup, F.broadcast(hottest), dict(zip(hot_keys, map(F.col, keys))))
+    return (
+        rows.withColumn(row_salt, F.spark_partition_id() % ways).drop(salts),
+        lookup.withColumn(lookup_salt, F.explode_outer(F.sequence(F.lit(0), ways - 1))).drop(salts),
     )
-    salted_keys = {**keys, lookup_salt: F.col(row_salt)}
-    return _join(salted.drop(salts), repeated.drop(salts).hint(strategy), salted_keys).drop(row_salt)
 
 
 def _shuffle_partitions(df: DataFrame) -> int:

@@ -44,10 +44,9 @@ def apply_checks(
         on_unusable: what to do with a rule that doesn't fit the schema, such as one on a missing
             column: ``raise``, ``skip`` it, or ``report`` it as an issue on every row.
     """
-    run = run or Run()
+    rules, run = to_rules(checks, custom_checks), run or Run()
     df = df.drop(*run.columns)
-    rules = _fit_to_schema(df, to_rules(checks, custom_checks), ref_dfs, on_unusable)
-    rows, verdicts = evaluate(df, rules, ref_dfs, run.as_of)
+    rows, verdicts = evaluate(df, _fit_to_schema(df, rules, ref_dfs, on_unusable), ref_dfs, run.as_of)
 
     measurements = [
         F.when(verdict.rule.scope, value).alias(name)

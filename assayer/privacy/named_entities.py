@@ -3,7 +3,7 @@
 The method follows Collins and Singer, "Unsupervised Models for Named Entity Classification" (1999).
 A few cue words label some capitalized spans: "signed by X" is a person, "sent from X" a place. The
 model counts how spellings go with those labels, and so recognizes a name, or one that ends like
-it, where there is no cue. It is a table of counts: training is an aggregation, and tagging a join.
+it, without a cue or in other case. It is a table of counts: training is an aggregation, and tagging a join.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from assayer.runtime import spread
 
 PERSON, LOCATION, OTHER = LABELS = ("PERSON", "LOCATION", "OTHER")
 
-_CAPITALIZED = r"\p{Lu}\p{Ll}++"
+_CAPITALIZED_WORDS = r"\p{Lu}\p{L}++(?:(?: ++|-)\p{Lu}\p{L}++)*+"
+# The first.last of an email address, which is a cue for a person in every language.
+_MAILBOX_NAME = r"\p{L}++\.\p{L}++(?=[0-9]*+@)"
 _ENDING_LETTERS = 3
 # From the general to the specific: each feature's estimate is the next one's prior, worth this many observations.
 _FEATURES = ("ending", "last_word")
@@ -40,16 +42,17 @@ class Language:
 
     @property
     def span_pattern(self) -> str:
-        """Matches a run of capitalized words as group 2, and the cue before it, if any, as group 1."""
+        """Matches a possible name as group 2 and its cue, if any, as group 1. A lower-case word needs a cue."""
         cues, articles = "|".join([*self.person_cues, *self.location_cues]), "|".join(self.articles)
-        cue = rf"(?:((?iu:{cues}))\.? (?:(?:{articles}) )?)?"
-        return rf"(?<!\p{{L}}){cue}({_CAPITALIZED}(?:[ -]{_CAPITALIZED})*+)(?!\p{{L}})"
+        cued = rf"((?iu:{cues}))\.? (?:(?:{articles}) )?+(?!(?iu:{cues})\.? )"
+        name = f"{_MAILBOX_NAME}|{_CAPITALIZED_WORDS}"
+        return rf"(?<!\p{{L}})(?:{cued}|(?={name}))({name}|\p{{Ll}}++)(?!\p{{L}})"
 
 
 LANGUAGES = {
     "en": Language(
         person_cues="ask by call contact contractor dr engineer mr mrs ms technician with".split(),
-        location_cues="at from in near outside".split(),
+        location_cues="at from in near of outside".split(),
         articles=["the"],
     ),
     "es": Language(
@@ -111,20 +114,22 @@ class EntityModel:
 
 
 def _spans(df: DataFrame, text_column: str, language: Language) -> DataFrame:
-    """One row per capitalized span in place of the text, with its cue's label and its spelling features."""
+    """One row per possible name in place of the text, with its cue's label and its spelling features."""
     cues, names = (F.regexp_extract_all(named(text_column), F.lit(language.span_pattern), group) for group in (1, 2))
     spans = spread(df).select("*", F.inline(F.arrays_zip(cues.alias("cue"), names.alias("entity_text"))))
 
-    cue = F.lower("cue")
-    last_word = F.lower(F.substring_index("entity_text", " ", -1))
-    cue_label = F.when(cue.isin(*language.person_cues), PERSON).when(cue.isin(*language.location_cues), LOCATION)
-    return spans.withColumns(
-        {
-            "cue_label": cue_label.otherwise(OTHER),
-            "last_word": last_word,
-            "ending": F.concat(F.lit("-"), F.right(last_word, F.lit(_ENDING_LETTERS))),
-        }
-    ).drop(text_column, "cue")
+    cue, name = F.lower("cue"), F.col("entity_text")
+    last_word = F.lower(F.substring_index(F.substring_index(name, " ", -1), ".", -1))
+    cue_label = (
+        F.when(name.contains("."), PERSON)
+        .when(name == F.lower(name), OTHER)
+        .when(cue.isin(*language.person_cues), PERSON)
+        .when(cue.isin(*language.location_cues), LOCATION)
+        .otherwise(OTHER)
+    )
+    ending = F.concat(F.lit("-"), F.right(last_word, F.lit(_ENDING_LETTERS)))
+    features = {"cue_label": cue_label, "last_word": last_word, "ending": ending}
+    return spans.withColumns(features).drop(text_column, "cue")
 
 
 def _updated(prior: dict[str, Column], counts: Column) -> dict[str, Column]:

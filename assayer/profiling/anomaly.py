@@ -63,7 +63,7 @@ class AnomalyModel:
         distances = {name: helper_name("distance") for name in self.columns}
         rows = rows.withColumns(
             {
-                helper: _distance(named(name), centers[index], scales[index], allow_gaps)
+                helper: _distance(named(name), F.get(centers, index), F.get(scales, index), allow_gaps)
                 for index, (name, helper) in enumerate(distances.items())
             }
         )
@@ -112,7 +112,7 @@ def train(
     parameters = fitted.where(F.col("training_rows") >= min_rows).select(
         F.array(*fitted.columns[: len(segments)]).cast("array<string>").alias("segment"),
         "training_rows",
-        F.transform("quantiles", lambda quantiles: quantiles[_QUANTILES.index(0.5)]).alias("centers"),
+        F.transform("quantiles", _center).alias("centers"),
         F.transform("quantiles", _scale).alias("scales"),
     )
     return AnomalyModel(columns, list(segment_by), parameters)
@@ -184,6 +184,10 @@ class ModelRegistry:
         return read_stored(self.spark, self.table, _REGISTRY_SCHEMA).where(F.col("model_name") == name)
 
 
+def _center(quantiles: Column) -> Column:
+    return F.get(quantiles, _QUANTILES.index(0.5))
+
+
 def _scale(quantiles: Column) -> Column:
     """The standard deviation that the quartiles suggest, widened within bounds if the feature has long tails.
 
@@ -193,13 +197,13 @@ def _scale(quantiles: Column) -> Column:
 
     def suggested_by(share: float) -> Column:
         index = _QUANTILES.index(share)
-        return (quantiles[len(_QUANTILES) - 1 - index] - quantiles[index]) / _NORMAL_RANGES[share]
+        return (F.get(quantiles, len(_QUANTILES) - 1 - index) - F.get(quantiles, index)) / _NORMAL_RANGES[share]
 
     quartiles, tails, outer_tails = map(suggested_by, _NORMAL_RANGES)
     return (
         F.when(quartiles > 0, F.greatest(quartiles, F.least(tails, quartiles * _MOST_TAIL_WIDENING)))
         .when(outer_tails > 0, outer_tails)
-        .otherwise(F.greatest(F.abs(quantiles[_QUANTILES.index(0.5)]), F.lit(1.0)) * _SMALLEST_RELATIVE_SCALE)
+        .otherwise(F.greatest(F.abs(_center(quantiles)), F.lit(1.0)) * _SMALLEST_RELATIVE_SCALE)
     )
 
 

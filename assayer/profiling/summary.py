@@ -1,9 +1,14 @@
-"""Summary statistics for every column of a table."""
+"""Summary statistics for every column of a table.
+
+Counts, moments and the extremes of numbers have a fixed width, so Spark generates code for them.
+One sketch or text extreme in the same aggregation would switch that off and about double the
+work, so those get an aggregation of their own.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +49,7 @@ def profile(
     distinct: Collection[str] = ALL_KINDS,
     quartiles: Collection[str] = NUMBER_KINDS,
 ) -> DataFrame:
-    """One row of statistics per column, from a single scan that shuffles no data.
+    """One row of statistics per column, from two scans that shuffle no data.
 
     Always given are ``row_count``, ``null_count`` and ``empty_count``, and the ``finite_count``,
     ``mean`` and ``stddev`` of a number column's finite values. The rest costs more, so each argument
@@ -56,39 +61,36 @@ def profile(
         distinct: ``distinct_count``, estimated to within about 2%.
         quartiles: `QUARTILES`, each a value of the column within 0.1% of the true rank.
     """
-    described = [_describe(number, field, extremes, distinct, quartiles) for number, field in enumerate(df.schema, 1)]
-    columns = df.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
-    kind = F.col("kind")
-    derived = {"distinct_count": F.hll_sketch_estimate("distinct_sketch")}
-    for end, extreme in (("min", F.col("lowest")), ("max", F.col("highest"))):
-        to_the_second = F.substring(extreme, 1, _SECONDS_WIDTH)
-        derived[f"{end}_value"] = F.when(kind.isin(*NUMBER_KINDS), extreme.cast("double"))
-        derived[f"{end}_text"] = F.when(kind == "timestamp", to_the_second).when(kind.isin("text", "date"), extreme)
-    for name, share in QUARTILES.items():
-        quantile = F.kll_sketch_get_quantile_double("quantile_sketch", F.lit(share))
-        derived[name] = F.when(F.col("finite_count") > 0, quantile)
-    return columns.withColumns(derived).drop("distinct_sketch", "quantile_sketch")
+    def sketch(column: str, kind: str) -> dict[str, str]:
+        hashed = f"IF({column} IS NULL, NULL, xxhash64({_comparable(column, kind)}))"
+        quantiles = f"kll_sketch_agg_double(double({_finite(column, kind)}), {_QUANTILE_SKETCH_SIZE})"
+        return {
+            "first_text": _only(kind == "text" and kind in extremes, f"min({column})", "string"),
+            "last_text": _only(kind == "text" and kind in extremes, f"max({column})", "string"),
+            "distinct_count": _only(kind in distinct, f"hll_sketch_estimate(hll_sketch_agg({hashed}))", "bigint"),
+            "quantiles": _only(kind in quartiles, quantiles, "binary"),
+        }
+
+    estimated = {
+        name: F.when(F.col("finite_count") > 0, F.kll_sketch_get_quantile_double("quantiles", F.lit(share)))
+        for name, share in QUARTILES.items()
+    }
+    return _with_basics(df, extremes, _per_column(df, sketch)).withColumns(estimated).drop("quantiles")
 
 
 def exact_profile(df: DataFrame, *, quartiles: Collection[str] = NUMBER_KINDS) -> DataFrame:
     """`profile` with exact distinct counts and interpolated quartiles, at the price of shuffling distinct values."""
-    basics = profile(df, extremes=set(ORDERED_KINDS) - {"text"}, distinct=(), quartiles=())
-    text_extremes = {"lowest": "first_text", "min_text": "first_text", "highest": "last_text", "max_text": "last_text"}
-    exact = (
-        basics.drop("distinct_count")
-        .join(_describe_distinct(df), "column_no", "left")
-        .withColumns({name: F.coalesce(name, source) for name, source in text_extremes.items()})
-    )
+    described = _with_basics(df, ORDERED_KINDS, _describe_distinct(df)).fillna({"distinct_count": 0})
     numbers = {
         number: finite(named(field.name).cast("double"))
         for number, field in enumerate(df.schema, 1)
         if kind_of(field.dataType) in quartiles
     }
-    if numbers:
-        interpolated = exact_percentiles(_stacked(df, numbers), F.col("value"), QUARTILES, ["column_no"])
-        exact = exact.drop(*QUARTILES).join(interpolated, "column_no", "left")
-    return exact.fillna({"distinct_count": 0}).select(*basics.columns)
+    if not numbers:
+        return described.withColumns(dict.fromkeys(QUARTILES, F.lit(None).cast("double")))
+    interpolated = exact_percentiles(_stacked(df, numbers), F.col("value"), QUARTILES, ["column_no"])
+    return described.join(interpolated, "column_no", "left")
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
@@ -100,6 +102,45 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str
     return {name: sorted(found) for name, found in values.items()}
 
 
+def _with_basics(df: DataFrame, extremes: Collection[str], others: DataFrame) -> DataFrame:
+    """The fixed-width statistics, joined with ``others``, which hold ``first_text`` and ``last_text`` among more."""
+    fields = {quote(field.name): field for field in df.schema}
+
+    def describe(column: str, kind: str) -> dict[str, str]:
+        value, is_number, is_ranged = _finite(column, kind), kind in NUMBER_KINDS, kind in extremes and kind != "text"
+        return {
+            "column_name": sql_literal(fields[column].name),
+            "data_type": sql_literal(fields[column].dataType.simpleString()),
+            "kind": sql_literal(kind),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "empty_count": f"count_if({column} = '')" if kind == "text" else "0L",
+            "finite_count": _only(is_number, f"count({value})", "bigint"),
+            "mean": _only(is_number, f"avg(double({value}))", "double"),
+            "stddev": _only(is_number, f"stddev(double({value}))", "double"),
+            "lowest": _only(is_ranged, f"min({value})", "string"),
+            "highest": _only(is_ranged, f"max({value})", "string"),
+        }
+
+    kind, derived = F.col("kind"), {}
+    for end, name, of_text in (("min", "lowest", "first_text"), ("max", "highest", "last_text")):
+        derived[name] = extreme = F.coalesce(name, of_text)
+        to_the_second = F.substring(extreme, 1, _SECONDS_WIDTH)
+        derived[f"{end}_value"] = F.when(kind.isin(*NUMBER_KINDS), extreme.cast("double"))
+        derived[f"{end}_text"] = F.when(kind == "timestamp", to_the_second).when(kind.isin("text", "date"), extreme)
+    joined = _per_column(df, describe).join(others, "column_no", "left")
+    return joined.withColumns(derived).drop("first_text", "last_text")
+
+
+def _per_column(df: DataFrame, aggregates: Callable[[str, str], Mapping[str, str]]) -> DataFrame:
+    """One aggregation of all columns, as a row per ``column_no``. Written as SQL, which plans fast on wide tables."""
+    structs = []
+    for number, field in enumerate(df.schema, 1):
+        statistics = {"column_no": number, **aggregates(quote(field.name), kind_of(field.dataType))}
+        structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})")
+    return df.agg(F.expr(f"array({', '.join(structs)})").alias("columns")).select(F.inline_outer("columns"))
+
+
 def _describe_distinct(df: DataFrame) -> DataFrame:
     """By ``column_no``, the exact ``distinct_count`` and the extremes of text, which cost less once repeats are gone.
 
@@ -108,7 +149,7 @@ def _describe_distinct(df: DataFrame) -> DataFrame:
     """
     by_type = defaultdict(dict)
     for number, field in enumerate(df.schema, 1):
-        by_type[field.dataType][number] = F.expr(_comparable_sql(field))
+        by_type[field.dataType][number] = F.expr(_comparable(quote(field.name), kind_of(field.dataType)))
 
     def describe(data_type: T.DataType) -> DataFrame:
         first, last = (F.min("value"), F.max("value")) if kind_of(data_type) == "text" else (F.lit(None), F.lit(None))
@@ -124,38 +165,14 @@ def _stacked(df: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
     return cells.select(F.lit(list(columns))[F.col("index")].alias("column_no"), "value")
 
 
-def _describe(
-    number: int, field: T.StructField, extremes: Collection[str], distinct: Collection[str], quartiles: Collection[str]
-) -> Column:
-    """All aggregates of one column as a struct. Written as SQL, which keeps planning fast on wide tables."""
-    column, kind = quote(field.name), kind_of(field.dataType)
-    is_number = kind in NUMBER_KINDS
-    value = f"IF(abs({column}) < double('inf'), double({column}), NULL)" if kind == "floating" else column
-    distinct_sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({_comparable_sql(field)})))"
-    quantile_sketch = f"kll_sketch_agg_double(double({value}), {_QUANTILE_SKETCH_SIZE})"
-
-    def only(applies: bool, aggregate: str, data_type: str) -> str:
-        return f"CAST({aggregate if applies else 'NULL'} AS {data_type})"
-
-    statistics = {
-        "column_name": sql_literal(field.name),
-        "column_no": str(number),
-        "data_type": sql_literal(field.dataType.simpleString()),
-        "kind": sql_literal(kind),
-        "row_count": "count(*)",
-        "null_count": f"count(*) - count({column})",
-        "empty_count": f"count_if({column} = '')" if kind == "text" else "0L",
-        "finite_count": only(is_number, f"count({value})", "bigint"),
-        "mean": only(is_number, f"avg(double({value}))", "double"),
-        "stddev": only(is_number, f"stddev(double({value}))", "double"),
-        "lowest": only(kind in extremes, f"min({value})", "string"),
-        "highest": only(kind in extremes, f"max({value})", "string"),
-        "distinct_sketch": only(kind in distinct, distinct_sketch, "binary"),
-        "quantile_sketch": only(kind in quartiles, quantile_sketch, "binary"),
-    }
-    return F.expr(f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})")
+def _only(applies: bool, aggregate: str, data_type: str) -> str:
+    return f"CAST({aggregate if applies else 'NULL'} AS {data_type})"
+
+
+def _finite(column: str, kind: str) -> str:
+    return f"IF(abs({column}) < double('inf'), double({column}), NULL)" if kind == "floating" else column
 
 
-def _comparable_sql(field: T.StructField) -> str:
+def _comparable(column: str, kind: str) -> str:
     """Spark can neither hash nor compare maps and variants, so nested values count by their JSON text."""
-    return f"to_json({quote(field.name)})" if kind_of(field.dataType) == "nested" else quote(field.name)
+    return f"to_json({column})" if kind == "nested" else column

@@ -113,6 +113,8 @@ class RunConfig:
         strict_split: keep rows with only warnings out of the output too.
         cache_checked: keep the checked rows between writing output and quarantine. That pays where
             several rules have lookups too large to broadcast; otherwise reading twice is cheaper.
+        batch_wise: check a stream batch by batch from its start, so that it can later take on
+            metrics or rules that look at other rows.
         data_domain: the business domain that the table's scores roll up to.
     """
 
@@ -127,6 +129,7 @@ class RunConfig:
     custom_metrics: Mapping[str, str] = field(default_factory=dict)
     strict_split: bool = False
     cache_checked: bool = False
+    batch_wise: bool = False
     data_domain: str | None = None
 
     def require(self, *settings: str) -> None:

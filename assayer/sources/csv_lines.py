@@ -93,7 +93,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("field_index") + 1).alias("field_no"),
             value.alias("column_name"),
-            F.coalesce(F.lit(list(_TYPE_LADDER))[F.col("rung")], F.lit(_TYPE_LADDER[-1])).alias("inferred_type"),
+            F.coalesce(F.get(F.lit(list(_TYPE_LADDER)), "rung"), F.lit(_TYPE_LADDER[-1])).alias("inferred_type"),
             F.coalesce("values", F.lit(0)).alias("value_count"),
             F.coalesce("nulls", F.lit(0)).alias("null_count"),
         )

@@ -13,8 +13,8 @@ from assayer.plans.evaluation import need_other_rows
 from assayer.plans.rules import Rule
 from assayer.plans.run import Run
 from assayer.runtime import empty_like
-from assayer.sources.config import RunConfig
-from assayer.streaming.sinks import require_streamable, start_batches, start_sink
+from assayer.sources.config import ConfigError, RunConfig
+from assayer.streaming.sinks import decided_once, require_streamable, start_batches, start_sink
 from assayer.workflows.saving import SavedResults, rows_for, save_results, sinks_of
 
 
@@ -24,11 +24,15 @@ def start_checks(
     """Start checking a stream into the configured sinks; ``settings`` go to `apply_checks`.
 
     Row rules and lookups in static data need no state, and each sink is a query with its own
-    checkpoint. With metrics, or with rules that look at other rows, there is one query under the
-    first sink's checkpoint, and it checks each micro-batch as a batch of its own.
+    checkpoint. With metrics, with rules that look at other rows, or with ``batch_wise`` set, there is
+    one query under the first sink's checkpoint, and it checks each micro-batch as a batch of its own.
+    The two ways lay out their sinks differently, so a stream keeps the way that it began with.
     """
     sinks = sinks_of(config)
-    if not need_other_rows(rules) and config.metrics_config is None:
+    needs_batches = config.batch_wise or config.metrics_config is not None or need_other_rows(rules)
+    if not decided_once(stream.sparkSession, sinks[0], "batch_wise", lambda: needs_batches):
+        if needs_batches:
+            raise ConfigError(f"stream '{config.name}' didn't begin batch-wise; give it new sinks and checkpoints")
         require_streamable(*sinks)
         checked = apply_checks(stream, rules, run=run, **settings)
         queries = [start_sink(rows_for(sink, checked, config, run), sink) for sink in sinks]

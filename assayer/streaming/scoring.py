@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.profiling.anomaly import ANOMALY_THRESHOLD, AnomalyModel, ModelRegistry, split_anomalies
-from assayer.sources import files
 from assayer.sources.config import OutputConfig
-from assayer.streaming.sinks import checkpoint_of, require_streamable, start_sink
+from assayer.streaming.sinks import decided_once, require_streamable, start_sink
 
 
 def pinned_model(registry: ModelRegistry, name: str, sink: OutputConfig) -> AnomalyModel:
-    """The model version that the sink's stream began with, noted beside its checkpoint.
+    """The model version that the sink's stream began with.
 
     Retraining then doesn't change a resumed stream's scores; a new checkpoint takes the newest version.
     """
-    note = f"{checkpoint_of(sink)}/anomaly_model.json"
-    if files.exists(registry.spark, note):
-        return registry.load(name, files.read_document(registry.spark, note)["version"])
-    model = registry.load(name)
-    files.write_document(registry.spark, note, {"model_name": name, "version": model.version})
-    return model
+    version = decided_once(registry.spark, sink, "model_version", lambda: registry.load(name).version)
+    return registry.load(name, version)
 
 
 def start_diverting(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from assayer.plans.run import Run
+from assayer.sources import files
 from assayer.sources.config import ConfigError, OutputConfig
 from assayer.sources.writers import prepare_table, replace_partition
 
@@ -64,6 +66,16 @@ def checkpoint_of(output: OutputConfig) -> str:
     return output.options[_CHECKPOINT_OPTION]
 
 
+def decided_once(spark: SparkSession, output: OutputConfig, name: str, decide: Callable[[], Any]) -> Any:
+    """A choice that must hold for a stream's whole life: made at its first start, and noted beside its checkpoint."""
+    note = f"{checkpoint_of(output)}/{name}.json"
+    if files.exists(spark, note):
+        return files.read_document(spark, note)
+    choice = decide()
+    files.write_document(spark, note, choice)
+    return choice
+
+
 def require_streamable(*outputs: OutputConfig) -> None:
     """Raise unless each sink appends and has a checkpoint of its own."""
     if len(set(map(checkpoint_of, outputs))) < len(outputs):

@@ -70,7 +70,9 @@ def check_tables(
     """
     for config in configs:
         config.require("input_config", "output_config")
-    rule_sets = [to_rules(_stored_checks(spark, config), custom_checks) for config in configs]
+        sinks_of(config)
+    stored = map_concurrently(spark, lambda config: _stored_checks(spark, config), configs, max_parallelism)
+    rule_sets = [to_rules(checks, custom_checks) for checks in stored]
 
     def check(index: int) -> SavedResults:
         return check_and_save(spark, configs[index], rule_sets[index], run=Run(configs[index].name, as_of=as_of))

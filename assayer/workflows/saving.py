@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assayer.monitoring.metrics import observe_metrics, save_metrics
+from assayer.functions.columns import named
+from assayer.monitoring.metrics import measure, observe_metrics, save_metrics
 from assayer.plans.results import get_invalid, get_valid
 from assayer.plans.run import Run
 from assayer.runtime import map_concurrently
@@ -72,9 +75,10 @@ def save_results(checked: DataFrame, config: RunConfig, run: Run) -> SavedResult
     if cache:
         checked.persist()
     try:
-        sources = [checked] * len(sinks)
-        if config.metrics_config:
-            sources[0], read_metrics = observe_metrics(checked, config.custom_metrics, run.columns)
+        sources, custom = [checked] * len(sinks), config.custom_metrics
+        read_metrics = partial(measure, checked, custom, run.columns)
+        if config.metrics_config and sinks[0].mode != "ignore":  # such a write may read no row
+            sources[0], read_metrics = observe_metrics(_to_observe(checked, config, run), custom, run.columns)
         shares = [(rows_for(sink, source, config, run), sink) for sink, source in zip(sinks, sources)]
         map_concurrently(spark, lambda share: _write_once(*share, run), shares)
         if config.metrics_config:
@@ -85,6 +89,13 @@ def save_results(checked: DataFrame, config: RunConfig, run: Run) -> SavedResult
     return SavedResults(spark, config, run, checked)
 
 
+def _to_observe(checked: DataFrame, config: RunConfig, run: Run) -> DataFrame:
+    """Observing keeps every column alive, so issues that neither the metrics nor the first sink read become flags."""
+    if config.custom_metrics or len(sinks_of(config)) == 1:
+        return checked
+    return checked.withColumns({name: F.when(named(name).isNotNull(), True) for name in run.columns})
+
+
 def _write_once(rows: DataFrame, sink: OutputConfig, run: Run) -> None:
     if run.batch_no is None:
         write(rows, sink)
