@@ -1,18 +1,63 @@
-"""Helpers for comparing results: the sample tables in DuckDB, and row comparison that ignores order."""
+"""Helpers for building small inputs, reading the sample tables, and comparing rows in any order."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from assayer import apply_checks
 from assayer.plans.results import failed_rule_names
 
+NAN, INF = float("nan"), float("inf")
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given tuples. Built through Arrow, so that Spark knows its size."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def numbered(spark: SparkSession, data_type: str, values: Iterable) -> DataFrame:
+    """A frame with the column ``value``, and each value's place in the list as ``id``."""
+    return frame(spark, f"id int, value {data_type}", enumerate(values))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def records(data_dir: str, table: str) -> list[dict]:
+    """All rows of a table of a data folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def column(df: DataFrame, name: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    return sorted((row[0] for row in df.select(name).collect()), key=lambda value: (value is not None, value))
+
 
 def sample_folder(name: str) -> str:
     """A folder of sample tables under TEST_DATA_DIR."""
@@ -45,12 +90,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def errors_by(df: DataFrame, key: str, checks: Iterable, **settings: object) -> dict:
+def errors_by(df: DataFrame, key: str, checks: Iterable, **options: object) -> dict:
     """Check the frame, and map each ``key`` value that has errors to their names."""
-    checked = apply_checks(df, checks, **settings).select(key, *failed_rule_names())
+    checked = apply_checks(df, checks, **options).select(key, *failed_rule_names())
     return {row[key]: row.errors for row in checked.collect() if row.errors}
 
 
+def failing(df: DataFrame, *checks: object, **options: object) -> list:
+    """Check the frame, and list the ``id`` of each row with an error."""
+    rows = apply_checks(df, checks, **options).where("_errors IS NOT NULL").select("id").collect()
+    return sorted(row.id for row in rows)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; the final one if the frame has been collected."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
