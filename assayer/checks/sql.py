@@ -29,6 +29,7 @@ _WHOLE_PARTITION_WINDOW = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 _ANY_WINDOW = re.compile(r"\bOVER\s*\(", re.IGNORECASE)
+_SUBQUERY = re.compile(r"\(\s*(?:SELECT|WITH|FROM)\b", re.IGNORECASE)
 
 
 @register_rule("row")
@@ -108,6 +109,8 @@ def run_query(spark: SparkSession, query: str, inputs: Mapping[str, DataFrame])
 def _windows_as_aggregates(expression: str) -> tuple[str, list[GroupAggregate]]:
     """Replace each whole-partition window by a helper column, and list the aggregates that fill them."""
     aggregates = []
+    if _SUBQUERY.search(expression):  # a window in there ranges over another table
+        return expression, aggregates
 
     def replace(found: re.Match) -> str:
         if found["function"] is None:

@@ -1,4 +1,7 @@
-WITH verdicts AS (
+-- The row without a record_id counts for nothing, but keeps every constraint in the result of an empty table.
+WITH accounts AS (
+    FROM user_accounts UNION ALL BY NAME SELECT NULL AS record_id
+), verdicts AS (
     SELECT record_id,
         unnest(['user_id', 'user_id', 'full_name', 'full_name', 'email', 'email',
                 'age', 'country_code', 'created_on', 'last_login']) AS field,
@@ -14,8 +17,8 @@ WITH verdicts AS (
                 OR strftime(try_strptime(last_login, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
                     IS DISTINCT FROM last_login
         ]) AS failed
-    FROM (SELECT *, count(user_id) OVER (PARTITION BY user_id) AS copies FROM user_accounts)
+    FROM (SELECT *, count(user_id) OVER (PARTITION BY user_id) AS copies FROM accounts)
 )
-SELECT field, constraint_kind, count(*) FILTER (failed) AS failed_rows,
+SELECT field, constraint_kind, count(record_id) FILTER (failed) AS failed_rows,
        (SELECT count(DISTINCT record_id) FROM verdicts WHERE failed) AS bad_records
 FROM verdicts GROUP BY field, constraint_kind

@@ -45,6 +45,8 @@ def evaluate(
         keep_generated_code_compilable(df.sparkSession)
     conditions = [rule.condition(as_of) for rule in rules]
     pairs = list(zip(rules, conditions))
+    if df.isStreaming and any(condition.needs_other_rows for condition in conditions):
+        raise ValueError("rules that look at other rows need a batch; give the stream to check_and_save instead")
 
     rows = with_aggregates(df, [_scoped(each, rule) for rule, condition in pairs for each in condition.aggregates])
     is_input = helper_name("is_input") if any(condition.adds_rows for condition in conditions) else None

@@ -132,6 +132,7 @@ def test_a_whole_partition_window_runs_without_a_window(readings, every_scale):
         "sensor <> 'max(value) over ()' AND count(value) OVER (PARTITION BY sensor) > 0",
         "sum(value) OVER (PARTITION BY id % 2) < 115",
         "value < lag(value) OVER (PARTITION BY sensor ORDER BY id)",
+        "id IN (SELECT max(id) OVER () FROM range(3))",
     ],
 )
 def test_window_expressions_mean_what_they_mean_in_sql(readings, expression):

@@ -108,7 +108,10 @@ def test_a_crash_repeats_neither_rows_nor_metrics(spark, workspace, config, land
 def test_dataset_rules_see_one_micro_batch_at_a_time(spark, config, land):
     land([(1, 7), (2, 7), (3, 8)])
     land([(4, 8)])
-    assert column(check_and_save(spark, config, [rule(checks.is_unique, ["value"])]).quarantine, "id") == [1, 2]
+    rules = [rule(checks.is_unique, ["value"])]
+    assert column(check_and_save(spark, config, rules).quarantine, "id") == [1, 2]
+    with pytest.raises(ValueError, match="need a batch"):
+        apply_checks(read_input(spark, config.input_config), rules)
 
 
 @pytest.mark.parametrize("as_tables", [False, True])
