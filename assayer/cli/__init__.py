@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,11 @@ from assayer.runtime import get_session
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command in the given session, or else in the active or a new one, and return its exit status."""
     parser = argparse.ArgumentParser(prog="assayer", description="Profile, check and monitor data with Spark.")
+    parser.add_argument("--checks", action="append", default=[], metavar="MODULE", help="registers your own checks")
     commands = Commands(parser)
     for group in (runs, rules, monitoring):
         group.add_commands(commands)
     arguments = parser.parse_args(argv)
+    for module in arguments.checks:
+        importlib.import_module(module)
     return arguments.command(spark or get_session(), arguments) or 0

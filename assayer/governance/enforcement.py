@@ -6,6 +6,7 @@ reported, and never stops the others.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
@@ -19,18 +20,16 @@ from assayer.governance.history import REQUIRED_ARGUMENTS, in_force, with_proble
 from assayer.monitoring.metrics import row_counts, save_metrics
 from assayer.plans.evaluation import evaluate, fails_any, need_other_rows
 from assayer.plans.rules import ERROR, WARN, Rule
-from assayer.plans.run import Run
 from assayer.plans.usability import UnusableRule, split_by_trial, with_usable_rules
 from assayer.runtime import DEFAULT_PARALLELISM, local_frame, map_concurrently
 from assayer.sources.config import RunConfig
 from assayer.sources.readers import read_input
+from assayer.streaming.sinks import decided_once
 from assayer.workflows.checking import check_and_save
 from assayer.workflows.saving import SavedResults
 
 logger = logging.getLogger(__name__)
 
-# A stream has no end to try rules on, so they are tried on the start of what it holds now.
-_STREAM_TRIAL_ROWS = 10_000
 _RULE_SCHEMA = "rule_set string, rule_name string, rule_version int, criticality string, skip_reason string"
 
 
@@ -72,16 +71,24 @@ def enforce_in_transit(
 ) -> tuple[SavedResults, DataFrame]:
     """Split a batch or stream by the rule set of the configuration's name; also returns the skipped rules.
 
-    On a stream, rules that look at other rows are skipped too, as their verdicts would depend on how it is cut.
+    The rules are first tried on all rows, so that one which raises is skipped before anything is
+    written. A stream tries them on what it holds when it first meets them, and remembers the outcome.
+    It also skips rules that look at other rows, as their verdicts would depend on how it is cut.
     """
     config.require("input_config", "output_config", "quarantine_config")
     stored = load_rules(history, env, [config.name])[config.name]
-    trial_rows = read_input(spark, replace(config.input_config, is_streaming=False))
+    rows_now = read_input(spark, replace(config.input_config, is_streaming=False))
+
+    def trial() -> dict[str, str]:
+        return _reasons(split_by_trial(rows_now, runnable(stored))[1])
+
     if config.input_config.is_streaming:
-        trial_rows = trial_rows.limit(_STREAM_TRIAL_ROWS)
-        stateful = [UnusableRule(rule, "needs other rows") for rule in runnable(stored) if need_other_rows([rule])]
-        stored = _skipping(stored, stateful)
-    stored = _skipping(stored, split_by_trial(trial_rows, runnable(stored))[1])
+        stateful = [rule.name for rule in runnable(stored) if need_other_rows([rule])]
+        stored = _skipping(stored, dict.fromkeys(stateful, "needs other rows"))
+        reasons = decided_once(spark, config.output_config, f"trial_{_fingerprint(rows_now, stored)}", trial)
+    else:
+        reasons = trial()
+    stored = _skipping(stored, reasons)
 
     skipped = local_frame(spark, [entry.record() for entry in stored if entry.rule is None], _RULE_SCHEMA)
     return check_and_save(spark, config, runnable(stored)), skipped
@@ -121,8 +128,8 @@ def _audit(spark: SparkSession, config: RunConfig, stored: Sequence[StoredRule])
 
     (metrics, counts), unusable = with_usable_rules(df, runnable(stored), count)
     if config.metrics_config:
-        save_metrics(spark, metrics.asDict(), Run(config.name), config)
-    return [{**entry.record(), **counts.get(entry.rule_name, {})} for entry in _skipping(stored, unusable)]
+        save_metrics(spark, metrics.asDict(), config.new_run(), config)
+    return [{**entry.record(), **counts.get(entry.rule_name, {})} for entry in _skipping(stored, _reasons(unusable))]
 
 
 def _to_rule(row: Row) -> Rule:
@@ -134,8 +141,17 @@ def _to_rule(row: Row) -> Rule:
     return Rule(find_check(row.check_function), arguments, row.rule_name, row.criticality, row.row_filter)
 
 
-def _skipping(stored: Iterable[StoredRule], unusable: Iterable[UnusableRule]) -> list[StoredRule]:
-    reasons = {rule.name: reason for rule, reason in unusable}
+def _fingerprint(df: DataFrame, stored: Iterable[StoredRule]) -> str:
+    """Changes whenever the columns or a definition do."""
+    definitions = [(rule.name, rule.check.__name__, rule.arguments, rule.filter) for rule in runnable(stored)]
+    return hashlib.sha256(json.dumps([df.dtypes, definitions]).encode()).hexdigest()
+
+
+def _reasons(unusable: Iterable[UnusableRule]) -> dict[str, str]:
+    return {rule.name: reason for rule, reason in unusable}
+
+
+def _skipping(stored: Iterable[StoredRule], reasons: Mapping[str, str]) -> list[StoredRule]:
     return [
         replace(entry, rule=None, skip_reason=reasons[entry.rule_name]) if entry.rule_name in reasons else entry
         for entry in stored

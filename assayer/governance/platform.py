@@ -17,7 +17,7 @@ from assayer.plans.run import Run
 from assayer.sources.catalog import ensure_table
 from assayer.sources.config import ConfigError, OutputConfig
 from assayer.sources.rule_store import RuleTable
-from assayer.sources.writers import write
+from assayer.sources.writers import store
 
 DEV, TEST, PROD = ENVIRONMENTS = ("dev", "test", "prod")
 
@@ -66,7 +66,7 @@ class Platform:
     def quarantine(self, checked: Mapping[str, DataFrame], run: Run) -> DataFrame:
         """Append the invalid rows of checked inputs, by location, to the shared quarantine; returns this run's rows."""
         rows = union_all(_as_records(df, location, run) for location, df in checked.items())
-        return write(rows, OutputConfig(self.quarantine_table)).where(F.col("run_id") == run.id)
+        return store(rows, OutputConfig(self.quarantine_table)).where(F.col("run_id") == run.id)
 
 
 def _as_records(checked: DataFrame, input_location: str, run: Run) -> DataFrame:

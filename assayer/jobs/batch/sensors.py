@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer import Run, RunConfig, check_and_save, save_checks
+from assayer import RunConfig, check_and_save, save_checks
 from assayer.jobs.common import AS_OF, packaged_rules, read_table, table_input
 from assayer.jobs.custom_checks import starts_with
 from assayer.monitoring.series import ROW_COUNTS
@@ -34,7 +34,7 @@ def sensor_quarantine(spark: SparkSession, data_dir: str, workspace: Workspace |
     to_rules(declared, custom_checks)  # raises before a malformed rule is published
     save_checks(spark, declared, config.checks_location)
 
-    saved = check_and_save(spark, config, custom_checks=custom_checks, run=Run(config.name, as_of=AS_OF))
+    saved = check_and_save(spark, config, custom_checks=custom_checks, run=config.new_run(AS_OF))
     return saved.quarantine.select("measurement_id", "sensor_id", "machine_id", *failed_rule_names())
 
 

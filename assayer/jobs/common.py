@@ -15,6 +15,7 @@ from assayer.governance.data_contracts import DataContract
 from assayer.governance.platform import ENV_SETTING, TEST, Platform
 from assayer.operators.feeds import union_feeds
 from assayer.plans.results import failed_rule_names
+from assayer.runtime import map_concurrently
 from assayer.sources import files
 from assayer.sources.config import InputConfig, RunConfig
 from assayer.sources.readers import read_input
@@ -42,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables by name."""
-    return {table: read_table(spark, data_dir, table) for table in tables}
+    names = list(tables)
+    return dict(zip(names, map_concurrently(spark, lambda table: read_table(spark, data_dir, table), names)))
 
 
 def register_table(workspace: Workspace, data_dir: str, table: str) -> str:

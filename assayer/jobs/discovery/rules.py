@@ -134,7 +134,7 @@ def text_rule_generation(spark: SparkSession, data_dir: str, workspace: Workspac
     """
     bills = read_table(spark, data_dir, "dining_bills")
     requirements = [BILL_REQUIREMENTS, *packaged_contract("bills").rules().prose]
-    generated = rules_from_text(requirements, bills, exact_profile(bills).collect())
+    generated = rules_from_text(requirements, bills, exact_profile(bills.select("total_bill", "tip")).collect())
     save_checks(spark, generated.rules, (workspace or Workspace(spark)).path("proposed_rules.yml"))
 
     tried = failures_per_rule(apply_checks(bills, generated.rules), generated.rules).select(

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer import WARN, InputConfig, Run, RunConfig, apply_checks, check_and_save, checks, for_each_column, rule
+from assayer import WARN, InputConfig, RunConfig, apply_checks, check_and_save, checks, for_each_column, rule
 from assayer.functions.times import days_late
 from assayer.governance.enforcement import enforce_in_transit
 from assayer.governance.platform import PROD
 from assayer.jobs.common import packaged_rules, read_tables, stored_rows, stream_config, stream_input
 from assayer.jobs.custom_checks import with_sensor_limit
 from assayer.plans.results import failed_rule_names
-from assayer.sources.readers import read_input, read_stored
+from assayer.sources.readers import read_stored
 from assayer.sources.workspace import Workspace
-from assayer.streaming.checking import start_checks
 from assayer.streaming.rates import HourlyRates
 from assayer.streaming.sinks import await_all
 
@@ -38,21 +39,18 @@ def stream_late_readings(spark: SparkSession, data_dir: str, workspace: Workspac
 
     Lateness is measured against each reading's own arrival date, so it doesn't depend on other rows.
     """
-    readings = read_input(spark, stream_input(data_dir, "sensor_readings"))
-    timed = readings.withColumn("days_late", days_late(F.col("reading_timestamp"), F.col("ingest_date")))
-    config = stream_config(workspace or Workspace(spark), "sensor_timeliness", None)
-    queries, saved = start_checks(timed, TIMELINESS_RULES, config, Run(config.name))
-    await_all(queries)
+    config = stream_config(workspace or Workspace(spark), "timeliness", stream_input(data_dir, "sensor_readings"))
+    delay = days_late(F.col("reading_timestamp"), F.col("ingest_date"))
+    saved = check_and_save(spark, config, TIMELINESS_RULES, transform=lambda rows: rows.withColumn("days_late", delay))
     return stored_rows(saved, "valid").select("measurement_id", "days_late", F.col("errors").alias("reason"), "target")
 
 
 def stream_reference_checks(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Check streamed readings against the static sensor register; returns the quarantine."""
     ref_dfs = read_tables(spark, data_dir, ["sensor_specs"])
-    readings = with_sensor_limit(read_input(spark, stream_input(data_dir, "sensor_readings")), ref_dfs["sensor_specs"])
-    config = stream_config(workspace or Workspace(spark), "sensor_register", None)
-    queries, saved = start_checks(readings, REGISTER_RULES, config, Run(config.name), ref_dfs=ref_dfs)
-    await_all(queries)
+    config = stream_config(workspace or Workspace(spark), "sensor_register", stream_input(data_dir, "sensor_readings"))
+    add_limit = partial(with_sensor_limit, register=ref_dfs["sensor_specs"])
+    saved = check_and_save(spark, config, REGISTER_RULES, transform=add_limit, ref_dfs=ref_dfs)
     return saved.quarantine.select("measurement_id", "sensor_id", "effective_threshold", *failed_rule_names())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer import WARN, InputConfig, Run, RunConfig, check_and_save, checks, rule
+from assayer import WARN, InputConfig, RunConfig, check_and_save, checks, rule
 from assayer.jobs.batch.trips import tipped_trip_rules
 from assayer.jobs.common import AS_OF, read_table, stream_input
 from assayer.monitoring.metrics import METRICS_SCHEMA
@@ -30,7 +30,7 @@ def measure_trip_batches(source: InputConfig, workspace: Workspace) -> DataFrame
         custom_metrics={"refund_row_count": "count_if(total_amount < 0)"},
     )
     rules = [*tipped_trip_rules(min_distance=1), rule(checks.is_not_in_future, "pickup_datetime", criticality=WARN)]
-    check_and_save(workspace.spark, config, rules, run=Run(config.name, as_of=AS_OF))
+    check_and_save(workspace.spark, config, rules, run=config.new_run(AS_OF))
     return (
         read_stored(workspace.spark, config.metrics_config, METRICS_SCHEMA)
         .where(F.col("run_name") == config.name)

@@ -17,15 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, helper_name, named
+from assayer.operators.salting import salted_left_join, shuffle_partitions
 from assayer.runtime import broadcast_limit, is_small, materialize, measured_bytes
 
-# With this many keys salted, no other key holds more than about a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
-_ROWS_PER_SALT = 10_000
-# Hashing this many salts to each shuffle partition fills them evenly; more would only repeat lookup rows.
-_SALTS_PER_PARTITION = 8
-_HOT_KEY_SAMPLE = 0.01
-
 
 def attach(
     rows: DataFrame,
@@ -59,11 +53,9 @@ def attach(
     if size <= limit:
         return _join(rows, F.broadcast(lookup), keys, null_matches)
 
-    row_salt, lookup_salt = helper_name("salt"), helper_name("salt")
-    rows, lookup = _salted(rows, lookup, keys, origin, row_salt, lookup_salt)
     # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
-    strategy = "shuffle_hash" if size <= limit * _shuffle_partitions(rows) else "merge"
-    return _join(rows, lookup.hint(strategy), {**keys, lookup_salt: F.col(row_salt)}, null_matches).drop(row_salt)
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
+    return salted_left_join(rows, lookup, keys, _same_key(keys, null_matches), origin, strategy).drop(*keys)
 
 
 def attach_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -84,37 +76,8 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], null_m
     if not keys:
         values = helper_name("values")
         return rows.withColumn(values, lookup.select(F.struct("*")).scalar()).select("*", f"{values}.*").drop(values)
-    same_key = all_of(key.eqNullSafe(F.col(name)) if null_matches else key == F.col(name) for name, key in keys.items())
-    return rows.join(lookup, same_key, "left").drop(*keys)
-
+    return rows.join(lookup, _same_key(keys, null_matches), "left").drop(*keys)
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], origin: DataFrame, row_salt: str, lookup_salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal each hot key's rows out over several salts, and repeat its lookup row for each of them.
 
-    The sample only decides where a row meets its values, never which values it gets. The salt
-    comes from the row's partition, so unlike a random one it is the same when a task is retried.
-    """
-    hot_keys, salts = {helper_name("hot_key"): key for key in keys.values()}, helper_name("salts")
-    hottest = materialize(
-        origin.select(*(key.alias(name) for name, key in hot_keys.items()))
-        .sample(_HOT_KEY_SAMPLE, seed=0)
-        .groupBy(*hot_keys)
-        .agg(F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT)).alias(salts))
-        .where(F.col(salts) > 1)
-        .orderBy(F.desc(salts))
-        .limit(_MAX_HOT_KEYS)
-    )
-    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(rows)))
-
-    rows = _join(rows, F.broadcast(hottest), hot_keys)
-    lookup = _join(lookup, F.broadcast(hottest), dict(zip(hot_keys, map(F.col, keys))))
-    return (
-        rows.withColumn(row_salt, F.spark_partition_id() % ways).drop(salts),
-        lookup.withColumn(lookup_salt, F.explode_outer(F.sequence(F.lit(0), ways - 1))).drop(salts),
-    )
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _same_key(keys: Mapping[str, Column], null_matches: bool) -> Column:
+    return all_of(key.eqNullSafe(F.col(name)) if null_matches else key == F.col(name) for name, key in keys.items())

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ Result = TypeVar("Result")
 # SQLSTATE classes that blame the rule: bad data, bad syntax, and raise_error. Anything else, such as
 # a lost executor or an unreadable file, must fail the job instead of switching a rule off.
 _RULE_FAULT_STATES = ("22", "42", "P0")
+# A broken regular expression fails its tasks without any SQLSTATE.
+_BAD_PATTERN = "java.util.regex.PatternSyntaxException"
 
 
 class UnusableRule(NamedTuple):
@@ -34,8 +37,15 @@ def split_by_schema(
     df: DataFrame, rules: Sequence[Rule], ref_dfs: Mapping[str, DataFrame] | None = None
 ) -> tuple[list[Rule], list[UnusableRule]]:
     """Set aside rules with an unknown column, broken SQL or arguments of the wrong kind. Reads no data."""
-    blank = empty_like(df)
-    return _split(rules, lambda some: _failure_counts(blank, some, ref_dfs))
+    blank, known = empty_like(df), {name.lower() for name in df.columns}
+    # Trying the likely misfits apart from the rest spares most of the halving.
+    likely = [rule for rule in rules if any(name.isidentifier() and name.lower() not in known for name in rule.columns)]
+    unusable = [
+        misfit
+        for group in (likely, _without(rules, likely))
+        for misfit in _find_unusable(group, lambda some: _failure_counts(blank, some, ref_dfs))
+    ]
+    return _without(rules, [misfit.rule for misfit in unusable]), unusable
 
 
 def split_by_trial(
@@ -43,8 +53,8 @@ def split_by_trial(
 ) -> tuple[list[Rule], list[UnusableRule]]:
     """Also set aside rules that raise on the rows of ``df``, as a bad cast does. Takes one pass if none does."""
     fitting, misfits = split_by_schema(df, rules, ref_dfs)
-    usable, raising = _split(fitting, lambda some: _failure_counts(df, some, ref_dfs).first())
-    return usable, misfits + raising
+    raising = _find_unusable(fitting, lambda some: _failure_counts(df, some, ref_dfs).first())
+    return _without(fitting, [entry.rule for entry in raising]), misfits + raising
 
 
 def with_usable_rules(
@@ -54,7 +64,7 @@ def with_usable_rules(
     usable, unusable = split_by_schema(df, rules)
     try:
         return action(usable), unusable
-    except PySparkException as error:
+    except (PySparkException, Py4JJavaError) as error:
         if not is_rule_fault(error):
             raise
     usable, raising = split_by_trial(df, usable)
@@ -63,7 +73,7 @@ def with_usable_rules(
 
 def is_rule_fault(error: Exception) -> bool:
     """Whether a rule caused this error, as opposed to the cluster or the storage."""
-    if isinstance(error, (AnalysisException, TypeError, ValueError)):
+    if isinstance(error, (AnalysisException, TypeError, ValueError)) or _BAD_PATTERN in str(error):
         return True
     return isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(_RULE_FAULT_STATES)
 
@@ -73,25 +83,27 @@ def _failure_counts(df: DataFrame, rules: Sequence[Rule], ref_dfs: Mapping[str,
     return rows.agg(*(F.count_if(verdict.failed) for verdict in verdicts))
 
 
-def _split(
-    rules: Sequence[Rule], attempt: Callable[[Sequence[Rule]], object]
-) -> tuple[list[Rule], list[UnusableRule]]:
+def _without(rules: Sequence[Rule], others: Sequence[Rule]) -> list[Rule]:
+    """By identity, because comparing rules would compare the Columns among their arguments."""
+    excluded = set(map(id, others))
+    return [rule for rule in rules if id(rule) not in excluded]
+
+
+def _find_unusable(rules: Sequence[Rule], attempt: Callable[[Sequence[Rule]], object]) -> list[UnusableRule]:
     """Try all rules together, and halve the set until each failure is pinned to one rule."""
     if not rules:
-        return [], []
+        return []
     try:
         attempt(rules)
-    except (PySparkException, TypeError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, TypeError, ValueError) as error:
         if not is_rule_fault(error):
             raise
         reason = str(error).strip().partition("\n")[0]
     else:
-        return list(rules), []
+        return []
 
     if len(rules) == 1:
         logger.warning("rule %s can't be evaluated: %s", rules[0].name or rules[0].check.__name__, reason)
-        return [], [UnusableRule(rules[0], reason)]
+        return [UnusableRule(rules[0], reason)]
     middle = len(rules) // 2
-    usable, unusable = _split(rules[:middle], attempt)
-    more_usable, more_unusable = _split(rules[middle:], attempt)
-    return usable + more_usable, unusable + more_unusable
+    return _find_unusable(rules[:middle], attempt) + _find_unusable(rules[middle:], attempt)

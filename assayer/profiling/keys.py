@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import Any
@@ -14,12 +14,15 @@ from assayer.functions.columns import named, quote
 from assayer.operators.feeds import union_all
 from assayer.plans.declared import PROPOSED, declare
 from assayer.profiling.summary import kind_of
+from assayer.runtime import is_small
 
 Key = tuple[str, ...]
 
 MAX_KEY_WIDTH = 3
 _SCREENING_ROWS = 10_000
-_CANDIDATES_PER_JOB = 32
+_CANDIDATES_PER_JOB = 16
+# The sketch's standard error is 1.6%, so it puts a real key's distinct count far above this share of the rows.
+_PLAUSIBLE_DISTINCT_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ def find_keys(df: DataFrame, max_width: int = MAX_KEY_WIDTH, *, narrowest_only:
     """Every minimal set of up to ``max_width`` flat columns that has no null and no value twice.
 
     The search widens one column at a time and skips supersets of keys. A repeat among the first
-    rows disproves a candidate for free, which removes most; all others are verified on every row.
+    rows disproves most candidates for free, and on a large table a sketch rules out more without a
+    shuffle. Whatever is left is verified exactly, on every row.
     """
     columns = [field.name for field in df.schema if kind_of(field.dataType) != "nested"]
     rows, *filled = df.agg(F.count("*"), *(F.count(named(name)) for name in columns)).first()
@@ -62,8 +66,10 @@ def find_keys(df: DataFrame, max_width: int = MAX_KEY_WIDTH, *, narrowest_only:
             candidate
             for candidate in combinations(complete, width)
             if not any(set(key) <= set(candidate) for key in keys)
-            and len(set(zip(*(first_values[name] for name in candidate)))) == len(head)
+            and not _has_repeat(zip(*(first_values[name] for name in candidate)))
         ]
+        if len(candidates) > 1 and not is_small(df):
+            candidates = _plausible(df, candidates, rows)
         keys += _verified(df, candidates)
         if keys and narrowest_only:
             break
@@ -73,8 +79,29 @@ def find_keys(df: DataFrame, max_width: int = MAX_KEY_WIDTH, *, narrowest_only:
     return KeySearch([], f"every set of up to {max_width} columns has a null or a value twice in {rows} rows")
 
 
+def _has_repeat(values: Iterable[tuple]) -> bool:
+    seen = set()
+    for value in values:
+        if value in seen:
+            return True
+        seen.add(value)
+    return False
+
+
+def _plausible(df: DataFrame, candidates: Sequence[Key], rows: int) -> list[Key]:
+    """The candidates with about as many distinct values as there are rows, from one scan."""
+    sketches = [F.hll_sketch_agg(F.xxhash64(*map(named, candidate))) for candidate in candidates]
+    estimates = df.agg(*map(F.hll_sketch_estimate, sketches)).first()
+    return [each for each, distinct in zip(candidates, estimates) if distinct >= _PLAUSIBLE_DISTINCT_SHARE * rows]
+
+
 def _verified(df: DataFrame, candidates: Sequence[Key]) -> Iterator[Key]:
     """The candidates without a repeated value. Each scans and shuffles only its own columns."""
+    if len(candidates) > _CANDIDATES_PER_JOB:
+        # Many candidates usually fail for one reason, a repeated row, and one shuffle can show that.
+        all_together = tuple(dict.fromkeys(name for candidate in candidates for name in candidate))
+        if not any(_verified(df, [all_together])):
+            return
     for start in range(0, len(candidates), _CANDIDATES_PER_JOB):
         batch = candidates[start : start + _CANDIDATES_PER_JOB]
         repeats = union_all(

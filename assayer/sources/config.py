@@ -6,12 +6,14 @@ import logging
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
+from datetime import datetime
 from string import Template
 from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
 from assayer.operators.sampling import DEFAULT_SEED
+from assayer.plans.run import ResultColumns, Run
 from assayer.runtime import DEFAULT_PARALLELISM
 from assayer.sources.files import DOCUMENT_SUFFIXES, read_document
 
@@ -20,6 +22,7 @@ logger = logging.getLogger(__name__)
 Section = TypeVar("Section")
 
 SAVE_MODES = ("append", "overwrite", "error", "errorifexists", "ignore")
+_PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
 
 
 class ConfigError(ValueError):
@@ -38,13 +41,18 @@ class Dataset:
     def is_table(self) -> bool:
         return "/" not in self.location
 
+    @property
+    def is_plain_files(self) -> bool:
+        """False for table formats and other sources that know their own schema, and may refuse to be given one."""
+        return self.format.lower() in _PLAIN_FILE_FORMATS
+
 
 @dataclass(frozen=True)
 class InputConfig(Dataset):
     """A batch or streaming input.
 
     Attributes:
-        schema: the files' columns as DDL; without it they are inferred.
+        schema: the files' columns as DDL; without it they are inferred from all files at every start.
         schema_location: a file in which a stream remembers its inferred schema between runs.
         filter: a SQL condition; other rows are neither checked nor saved.
         limit: the most rows to read, for previews.
@@ -59,10 +67,16 @@ class InputConfig(Dataset):
 
 @dataclass(frozen=True)
 class OutputConfig(Dataset):
-    """A sink. A streaming one needs the option ``checkpointLocation``; ``mergeSchema`` lets a table gain columns."""
+    """A sink. A streaming one needs the option ``checkpointLocation``; ``mergeSchema`` lets a table gain columns.
+
+    Attributes:
+        rebalance: shuffle a batch into files of even size. Without it each input split writes a file
+            of its own, however few of its rows the sink gets. By default only a quarantine is rebalanced.
+    """
 
     mode: str = "append"
     partition_by: Sequence[str] = ()
+    rebalance: bool | None = None
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
 
     def __post_init__(self) -> None:
@@ -110,6 +124,8 @@ class RunConfig:
         checks_location: a rule table, a YAML or JSON file, or a folder of ``NAME.yml`` files.
         reference_tables: inputs that rules refer to by name.
         custom_metrics: SQL aggregates over the checked rows, by metric name.
+        result_column_names: other names for the ``errors`` and ``warnings`` columns.
+        user_metadata: added to every issue and metric.
         strict_split: keep rows with only warnings out of the output too.
         cache_checked: keep the checked rows between writing output and quarantine. That pays where
             several rules have lookups too large to broadcast; otherwise reading twice is cheaper.
@@ -127,11 +143,17 @@ class RunConfig:
     profiler_config: ProfilerConfig = ProfilerConfig()
     reference_tables: Mapping[str, InputConfig] = field(default_factory=dict)
     custom_metrics: Mapping[str, str] = field(default_factory=dict)
+    result_column_names: Mapping[str, str] = field(default_factory=dict)
+    user_metadata: Mapping[str, str] = field(default_factory=dict)
     strict_split: bool = False
     cache_checked: bool = False
     batch_wise: bool = False
     data_domain: str | None = None
 
+    def new_run(self, as_of: datetime | None = None) -> Run:
+        """A run with this configuration's name, result columns and metadata."""
+        return Run(self.name, ResultColumns(**self.result_column_names), self.user_metadata, as_of)
+
     def require(self, *settings: str) -> None:
         """Raise unless these settings are given, and every dataset that is given has a location."""
         missing = [name for name in settings if not getattr(self, name)]

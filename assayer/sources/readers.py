@@ -18,7 +18,8 @@ def read_input(spark: SparkSession, config: InputConfig) -> DataFrame:
     if config.is_table:
         df = reader.table(config.location)
     else:
-        schema = config.schema or (track_schema(spark, config) if config.is_streaming else None)
+        needs_schema = config.is_streaming and config.is_plain_files
+        schema = config.schema or (track_schema(spark, config) if needs_schema else None)
         df = reader.load(config.location, format=config.format, schema=schema)
     if config.filter is not None:
         df = df.where(config.filter)
@@ -30,6 +31,7 @@ def read_stored(spark: SparkSession, dataset: Dataset, schema: T.StructType | st
     if dataset.is_table:
         spark.catalog.refreshTable(dataset.location)
         return spark.table(dataset.location)
+    schema = schema if dataset.is_plain_files else None
     return spark.read.load(dataset.location, format=dataset.format, schema=schema, **dataset.options)
 
 

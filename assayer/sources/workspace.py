@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.functions.columns import sql_literal
 from assayer.runtime import map_concurrently, shared_folder
 from assayer.sources.config import OutputConfig
-from assayer.sources.writers import write
+from assayer.sources.writers import store
 
 
 class Workspace:
@@ -48,7 +48,7 @@ class Workspace:
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite the folder ``name``, and return its rows."""
-        return write(df, self.output(name))
+        return store(df, self.output(name))
 
     def store_all(self, **frames: DataFrame) -> list[DataFrame]:
         """`store` several frames side by side, each under its keyword."""

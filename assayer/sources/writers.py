@@ -17,10 +17,9 @@ from assayer.sources.readers import read_stored
 MONTH_COLUMN = "month_start"
 
 
-def write(df: DataFrame, output: OutputConfig) -> DataFrame:
-    """Write to a table or folder in the configured format and mode, and return what it then holds."""
-    spark = df.sparkSession
-    writer = df.write.format(output.format).mode(output.mode).options(**output.options)
+def write(df: DataFrame, output: OutputConfig) -> None:
+    """Write to a table or folder in the configured format and mode."""
+    writer = _laid_out(df, output).write.format(output.format).mode(output.mode).options(**output.options)
     if output.partition_by:
         writer = writer.partitionBy(*output.partition_by)
     if output.is_table:
@@ -28,7 +27,12 @@ def write(df: DataFrame, output: OutputConfig) -> DataFrame:
         writer.saveAsTable(output.location)
     else:
         writer.save(output.location)
-    return read_stored(spark, output, df.schema)
+
+
+def store(df: DataFrame, output: OutputConfig) -> DataFrame:
+    """`write`, and return all that the table or folder then holds."""
+    write(df, output)
+    return read_stored(df.sparkSession, output, df.schema)
 
 
 def prepare_table(df: DataFrame, output: OutputConfig) -> None:
@@ -40,6 +44,7 @@ def prepare_table(df: DataFrame, output: OutputConfig) -> None:
 
 def replace_partition(df: DataFrame, output: OutputConfig, column: str, value: str | int) -> None:
     """Make ``df``, which lacks ``column``, the content of one partition. It may be empty; other partitions stay."""
+    df = _laid_out(df, output)
     if not output.is_table:
         writer = df.write.format(output.format).options(**output.options).partitionBy(*output.partition_by)
         writer.save(f"{output.location}/{column}={value}", mode="overwrite")
@@ -55,7 +60,7 @@ def replace_partition(df: DataFrame, output: OutputConfig, column: str, value: s
 def replace_partitions(df: DataFrame, folder: str, column: str) -> DataFrame:
     """Replace just those partitions of a Parquet folder that ``df`` has rows for, and return all of the folder."""
     options = {"partitionOverwriteMode": "dynamic"}
-    return write(df, OutputConfig(folder, mode="overwrite", options=options, partition_by=[column]))
+    return store(df, OutputConfig(folder, mode="overwrite", options=options, partition_by=[column]))
 
 
 def upsert_by_month(df: DataFrame, folder: str, keys: Sequence[str], date_column: str) -> DataFrame:
@@ -76,3 +81,7 @@ def upsert_by_month(df: DataFrame, folder: str, keys: Sequence[str], date_column
         same_key = all_of(touched[key].eqNullSafe(incoming[key]) for key in keys)
         rows = touched.join(incoming, same_key, "left_anti").unionByName(incoming)
     return replace_partitions(rows.hint("rebalance", MONTH_COLUMN), folder, MONTH_COLUMN).drop(MONTH_COLUMN)
+
+
+def _laid_out(df: DataFrame, output: OutputConfig) -> DataFrame:
+    return df.hint("rebalance", *map(named, output.partition_by)) if output.rebalance else df

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.plans.annotation import apply_checks
@@ -19,29 +19,43 @@ from assayer.workflows.saving import SavedResults, rows_for, save_results, sinks
 
 
 def start_checks(
-    stream: DataFrame, rules: Sequence[Rule], config: RunConfig, run: Run, **settings: Any
+    stream: DataFrame,
+    rules: Sequence[Rule],
+    config: RunConfig,
+    run: Run,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    **settings: Any,
 ) -> tuple[list[StreamingQuery], SavedResults]:
-    """Start checking a stream into the configured sinks; ``settings`` go to `apply_checks`.
+    """Start checking a stream into the configured sinks, after ``transform``; ``settings`` go to `apply_checks`.
 
-    Row rules and lookups in static data need no state, and each sink is a query with its own
-    checkpoint. With metrics, with rules that look at other rows, or with ``batch_wise`` set, there is
-    one query under the first sink's checkpoint, and it checks each micro-batch as a batch of its own.
+    With row rules alone, each sink is a query with its own checkpoint. With dataset rules, metrics
+    or ``batch_wise``, there is one query under the first sink's checkpoint. It treats each
+    micro-batch as a batch of its own, which lets rules aggregate it and lets joins find its hot keys.
     The two ways lay out their sinks differently, so a stream keeps the way that it began with.
     """
-    sinks = sinks_of(config)
-    needs_batches = config.batch_wise or config.metrics_config is not None or need_other_rows(rules)
-    if not decided_once(stream.sparkSession, sinks[0], "batch_wise", lambda: needs_batches):
-        if needs_batches:
-            raise ConfigError(f"stream '{config.name}' didn't begin batch-wise; give it new sinks and checkpoints")
+    spark, sinks = stream.sparkSession, sinks_of(config)
+
+    def check(rows: DataFrame, this_run: Run) -> DataFrame:
+        return apply_checks(transform(rows) if transform else rows, rules, run=this_run, **settings)
+
+    def save_batch(batch: DataFrame, batch_run: Run) -> None:
+        save_results(check(batch, batch_run), config, batch_run)
+
+    if _is_batch_wise(spark, rules, config):
+        # Planning on no rows raises here, and not inside the query, if the rules don't fit the stream.
+        checked = check(empty_like(stream), run)
+        queries = [start_batches(stream, sinks[0], run, save_batch)]
+    else:
         require_streamable(*sinks)
-        checked = apply_checks(stream, rules, run=run, **settings)
+        checked = check(stream, run)
         queries = [start_sink(rows_for(sink, checked, config, run), sink) for sink in sinks]
-        return queries, SavedResults(stream.sparkSession, config, run, checked)
+    return queries, SavedResults(spark, config, run, checked)
 
-    def check_batch(batch: DataFrame, batch_run: Run) -> None:
-        save_results(apply_checks(batch, rules, run=batch_run, **settings), config, batch_run)
 
-    # Planning on no rows raises here, and not inside the query, if the rules don't fit the stream.
-    planned = apply_checks(empty_like(stream), rules, run=run, **settings)
-    query = start_batches(stream, sinks[0], run, check_batch)
-    return [query], SavedResults(stream.sparkSession, config, run, planned)
+def _is_batch_wise(spark: SparkSession, rules: Sequence[Rule], config: RunConfig) -> bool:
+    required = config.batch_wise or config.metrics_config is not None or need_other_rows(rules)
+    has_joins = any(rule.condition().prepare is not None for rule in rules)
+    batch_wise = decided_once(spark, sinks_of(config)[0], "batch_wise", lambda: required or has_joins)
+    if required and not batch_wise:
+        raise ConfigError(f"stream '{config.name}' didn't begin batch-wise; give it new sinks and checkpoints")
+    return batch_wise

@@ -30,7 +30,7 @@ def start_admitting_first(
     is caught however late it comes; the price is a scan of the output's key columns per batch.
     """
     config.require("output_config", "quarantine_config")
-    run = run or Run(config.name)
+    run = run or config.new_run()
 
     def admit(batch: DataFrame, batch_run: Run) -> None:
         schema = f"{batch.schema.toDDL()}, {BATCH_COLUMN} string"
@@ -54,10 +54,12 @@ def mark_redeliveries(batch: DataFrame, admitted: DataFrame, keys: Sequence[str]
     columns = [named(name) for name in keys]
     numbered = materialize(batch.withColumn(number, F.monotonically_increasing_id()))
     arriving = numbered.select(*columns, number)
-    # Joined first, so that a small batch is sent to the long history and not the other way round.
-    earlier = admitted.join(arriving.select(*columns).distinct(), list(keys), "left_semi").select(*columns, F.lit(-1))
+    lowest, highest = (arriving.agg(end(columns[0])).scalar() for end in (F.min, F.max))
+    # Where keys grow over time, the range lets the scan skip nearly all of the history.
+    nearby = admitted.where(columns[0].between(lowest, highest))
+    earlier = nearby.join(arriving.select(*columns).distinct(), list(keys), "left_semi")
     repeated = (
-        arriving.union(earlier)
+        arriving.union(earlier.select(*columns, F.lit(-1)))
         .groupBy(*columns)
         .agg(F.when(F.count("*") > 1, F.min(number)).alias(first))
         .where(F.col(first).isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -30,6 +30,7 @@ def check_and_save(
     config: RunConfig,
     checks: Checks | None = None,
     *,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
     ref_dfs: Mapping[str, DataFrame] | None = None,
     custom_checks: Mapping[str, Check] | None = None,
     run: Run | None = None,
@@ -38,21 +39,22 @@ def check_and_save(
     """Check the configured batch or stream, and write its output, quarantine and metrics.
 
     Without ``checks``, the rule set of the configuration's name is loaded from its checks location.
+    ``transform`` is the business logic between reading and checking; on a stream it must keep no state.
     Settings and rules are validated before any data is read. For a stream, the call returns when
     the stream ends, which under the default trigger is when the available input is used up.
     """
     config.require("input_config")
     sinks_of(config)
     rules = to_rules(_stored_checks(spark, config) if checks is None else checks, custom_checks)
-    run = run or Run(config.name)
+    run = run or config.new_run()
     ref_dfs = {**{name: read_input(spark, each) for name, each in config.reference_tables.items()}, **(ref_dfs or {})}
 
     df = read_input(spark, config.input_config)
     if df.isStreaming:
-        queries, saved = start_checks(df, rules, config, run, ref_dfs=ref_dfs, on_unusable=on_unusable)
+        queries, saved = start_checks(df, rules, config, run, transform, ref_dfs=ref_dfs, on_unusable=on_unusable)
         await_all(queries)
         return saved
-    checked = apply_checks(df, rules, ref_dfs=ref_dfs, run=run, on_unusable=on_unusable)
+    checked = apply_checks(transform(df) if transform else df, rules, ref_dfs=ref_dfs, run=run, on_unusable=on_unusable)
     return save_results(checked, config, run)
 
 
@@ -75,7 +77,7 @@ def check_tables(
     rule_sets = [to_rules(checks, custom_checks) for checks in stored]
 
     def check(index: int) -> SavedResults:
-        return check_and_save(spark, configs[index], rule_sets[index], run=Run(configs[index].name, as_of=as_of))
+        return check_and_save(spark, configs[index], rule_sets[index], run=configs[index].new_run(as_of))
 
     return map_concurrently(spark, check, range(len(configs)), max_parallelism)
 

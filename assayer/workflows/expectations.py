@@ -17,7 +17,7 @@ from assayer.plans.declared import Checks, to_rules
 from assayer.plans.rules import ERROR, Rule
 from assayer.runtime import local_frame
 from assayer.sources.config import OutputConfig
-from assayer.sources.writers import write
+from assayer.sources.writers import store
 
 KEEP, DROP, FAIL = ACTIONS = ("keep", "drop", "fail")
 
@@ -73,7 +73,7 @@ def enforce(df: DataFrame, expectations: Sequence[Expectation], target: OutputCo
     if any(fatal.values()):
         raise ExpectationFailed(f"nothing was written; violating rows: {fatal}")
 
-    written = write(df.where(all_of(each.holds for each in expectations if each.action == DROP)), target)
+    written = store(df.where(all_of(each.holds for each in expectations if each.action == DROP)), target)
     report = local_frame(
         df.sparkSession, counts, "expectation string, action string, passed_rows bigint, violated_rows bigint"
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.plans.annotation import apply_checks
 from assayer.plans.declared import Checks, to_rules
-from assayer.plans.run import Run
 from assayer.sources.config import RunConfig
 from assayer.sources.readers import read_input
 from assayer.workflows.saving import SavedResults, save_results
@@ -26,7 +25,7 @@ def refresh_layers(
     nothing; they let anyone query what the tables were made from.
     """
     config.require("input_config", "output_config", "quarantine_config")
-    rules, run = to_rules(checks), Run(config.name)
+    rules, run = to_rules(checks), config.new_run()
 
     bronze = read_input(spark, config.input_config)
     bronze.createOrReplaceTempView(f"{config.name}_bronze")

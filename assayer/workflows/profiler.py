@@ -18,7 +18,7 @@ from assayer.sources.config import InputConfig, OutputConfig, ProfilerConfig, Ru
 from assayer.sources.files import write_document
 from assayer.sources.readers import read_input
 from assayer.sources.rule_store import save_checks
-from assayer.sources.writers import write
+from assayer.sources.writers import store
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def store_profile(
 ) -> DataFrame:
     """Profile all rows of an input into a table of profiles, and return that table."""
     df = read_input(spark, source)
-    return write(labelled_profile(exact_profile(df) if exact else profile(df), source.location), profiles)
+    return store(labelled_profile(exact_profile(df) if exact else profile(df), source.location), profiles)
 
 
 def labelled_profile(statistics: DataFrame, table_name: str) -> DataFrame:
@@ -75,5 +75,5 @@ def _sample(df: DataFrame, options: ProfilerConfig) -> DataFrame:
         return df
     sample = sample_rows(df, options.sample_fraction, options.limit, keys=options.sample_keys, seed=options.sample_seed)
     if options.sample_location:
-        return write(sample, OutputConfig(options.sample_location, mode="overwrite"))
+        return store(sample, OutputConfig(options.sample_location, mode="overwrite"))
     return materialize(sample)

@@ -31,7 +31,7 @@ def recheck_quarantine(
     rules = to_rules(checks)
     if need_other_rows(rules):
         raise ValueError("rules that look at other rows can't be judged on the quarantine alone; check the whole input")
-    run = run or Run(config.name)
+    run = run or config.new_run()
 
     rechecked = materialize(apply_checks(read_stored(spark, config.quarantine_config), rules, run=run))
     valid, invalid = split(rechecked, run.columns, strict=config.strict_split)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,24 +73,37 @@ def save_results(checked: DataFrame, config: RunConfig, run: Run) -> SavedResult
     """
     config.require()
     spark, sinks = checked.sparkSession, sinks_of(config)
-    cache = config.cache_checked and len(sinks) > 1
-    if cache:
-        checked.persist()
-    try:
+    outputs = [_with_default_layout(sink, config) for sink in sinks]
+    with _cached(checked) if config.cache_checked and len(sinks) > 1 else nullcontext():
         sources, custom = [checked] * len(sinks), config.custom_metrics
         read_metrics = partial(measure, checked, custom, run.columns)
-        if config.metrics_config and sinks[0].mode != "ignore":  # such a write may read no row
+        if config.metrics_config and _reads_each_row_once(outputs[0]):
             sources[0], read_metrics = observe_metrics(_to_observe(checked, config, run), custom, run.columns)
-        shares = [(rows_for(sink, source, config, run), sink) for sink, source in zip(sinks, sources)]
-        map_concurrently(spark, lambda share: _write_once(*share, run), shares)
+        shares = [rows_for(sink, source, config, run) for sink, source in zip(sinks, sources)]
+        map_concurrently(spark, lambda pair: _write_once(*pair, run), zip(shares, outputs))
         if config.metrics_config:
             save_metrics(spark, read_metrics(), run, config)
-    finally:
-        if cache:
-            checked.unpersist()
     return SavedResults(spark, config, run, checked)
 
 
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[None]:
+    df.persist()
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
+def _with_default_layout(sink: OutputConfig, config: RunConfig) -> OutputConfig:
+    return replace(sink, rebalance=sink is config.quarantine_config) if sink.rebalance is None else sink
+
+
+def _reads_each_row_once(output: OutputConfig) -> bool:
+    """An ignored write reads no row, and tasks ahead of a shuffle are counted again if their executor is lost."""
+    return output.mode != "ignore" and not output.rebalance
+
+
 def _to_observe(checked: DataFrame, config: RunConfig, run: Run) -> DataFrame:
     """Observing keeps every column alive, so issues that neither the metrics nor the first sink read become flags."""
     if config.custom_metrics or len(sinks_of(config)) == 1:

@@ -157,5 +157,6 @@ def test_a_rule_on_a_missing_column_raises_is_skipped_or_is_reported(people):
 
 def test_a_trial_sets_aside_rules_that_raise_on_the_data(people, every_scale):
     raising = [rule(checks.is_not_less_than, "name", 1), rule(checks.is_unique, ["id"], filter="int(name) > 0")]
-    usable, unusable = split_by_trial(people.repartition(2), [raising[0], RULES[0], raising[1]])
+    raising += [rule(checks.regex_match, "name", "(unclosed"), rule(checks.is_valid_date, "name", "no format")]
+    usable, unusable = split_by_trial(people.repartition(2), [raising[0], RULES[0], *raising[1:]])
     assert (usable, [entry.rule for entry in unusable]) == (RULES[:1], raising)

@@ -81,6 +81,18 @@ def test_check_days_takes_a_range(run, workspace, document, config_file):
     assert workspace.read("metrics").select("day", "error_row_count").collect() == [(date(2025, 4, 2), 1)]
 
 
+def test_a_run_takes_your_own_checks_result_columns_and_metadata(spark, run, workspace, document, config_file):
+    (settings,) = read_document(spark, config_file)["run_configs"]
+    own = {"result_column_names": {"errors": "faults"}, "user_metadata": {"team": "depot"}}
+    document("config.yml", {"run_configs": [{**settings, **own}]})
+    document("checks.yml", [declare("avoids_suffix", {"column": "value", "suffix": "2"})])
+
+    assert run("--checks", "assayer.jobs.custom_checks", "apply-checks", "--config", config_file) == 0
+    assert column(workspace.read("output").dropna(subset="faults"), "faults.user_metadata") == [[{"team": "depot"}]]
+    with pytest.raises(ModuleNotFoundError):
+        run("--checks", "no_such_module", "apply-checks", "--config", config_file)
+
+
 def test_validate_fails_on_a_malformed_rule(run, document):
     assert run("validate", document("good.yml", [KNOWN])) == 0
     assert run("validate", document("bad.yml", [{**KNOWN, "criticality": "fatal"}])) == 1

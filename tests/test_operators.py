@@ -40,6 +40,19 @@ def test_attach_matches_null_and_nan_and_keeps_unlisted_rows(spark, every_scale)
     assert [row.word for row in sorted(attached.collect())] == ["one", "one", "null", "nan", "zero", None]
 
 
+@pytest.mark.parametrize("other_type", ["bigint", "decimal(20,2)", "double", "string"])
+def test_attach_matches_equal_keys_of_different_types(spark, every_scale, other_type):
+    rows = numbered(spark, "int", range(20))
+    lookup = rows.select(F.col("value").cast(other_type), F.col("id").alias("found"))
+    assert attach(rows, lookup, ["value"]).where("id = found").count() == 20
+
+
+def test_attach_honours_a_keys_collation(spark, every_scale):
+    rows = numbered(spark, "string", "abcdefghij").withColumn("value", F.collate("value", "UTF8_LCASE"))
+    lookup = rows.select(F.upper("value").alias("value"), F.col("id").alias("found"))
+    assert column(attach(rows, lookup, ["value"]), "found") == list(range(10))
+
+
 def test_attach_copes_with_an_empty_lookup(spark, every_scale):
     attached = attach(numbered(spark, "int", [1]), frame(spark, "value int, word string", []), ["value"])
     assert_same_rows(attached.collect(), [(0, 1, None)])

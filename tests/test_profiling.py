@@ -97,11 +97,16 @@ def test_only_minimal_keys_without_nulls_are_found(spark):
     assert find_keys(df.union(df)).uniqueness_rules() == []
 
 
-def test_a_key_is_verified_on_all_rows(spark):
-    df = spark.range(50_000, numPartitions=2).selectExpr("least(id, 49998) AS nearly", "id")
+def test_a_key_is_verified_on_all_rows(spark, every_scale):
+    df = spark.range(50_000, numPartitions=2).selectExpr("least(id, 49998) AS nearly", "least(id, 30000) AS far", "id")
     assert find_keys(df).keys == [("id",)]
 
 
+def test_one_repeated_row_late_in_a_wide_table_rules_out_every_key(spark):
+    df = spark.range(20_000, numPartitions=2).selectExpr(*(f"least(id, 19998) + {n} AS c{n}" for n in range(8)))
+    assert find_keys(df).keys == []
+
+
 @pytest.fixture
 def sales(spark):
     rows = [(0, 10.0, 1, "EU"), (1, -1.0, 2, "us"), (2, 20000.0, 0, "APAC"), (3, None, 2, None)]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from assayer import apply_checks, checks, get_valid, rule
+from assayer import InputConfig, RunConfig, apply_checks, check_and_save, checks, get_valid, rule
 from assayer.jobs.batch.line_items import lineitem_row_checks, lineitem_rule_failures
 from assayer.operators.integrity import orphan_keys
 from assayer.operators.ordering import with_row_ids
@@ -21,7 +22,7 @@ from assayer.runtime import (
     shared_folder,
 )
 from tests.conftest import SCALES
-from tests.support import numbered, plan_of, sample_folder, settings
+from tests.support import column, numbered, plan_of, sample_folder, settings
 
 ROWS = 600_000
 
@@ -71,12 +72,25 @@ def test_large_rows_are_not_shuffled_when_few_keys_fail(spark, skewed):
 
 def test_a_hot_key_is_spread_over_tasks_when_nothing_may_be_broadcast(spark, skewed):
     with settings(spark, SCALES["shuffled"]):
-        checked = materialize(apply_checks(skewed, [rule(checks.is_unique, ["key"], report_as="n")]).drop("_errors"))
+        planned = apply_checks(skewed, [rule(checks.is_unique, ["key"], report_as="n")]).drop("_errors")
+    checked = materialize(planned)
+    assert len(re.findall(r"\bExchange", plan_of(planned))) == 2  # each side is shuffled once
     assert largest_share(skewed.repartition("key")) > 0.4
     assert largest_share(checked) < 0.2
     assert dict(checked.groupBy("n").count().collect()) == {ROWS // 3: ROWS // 3, 1: 2 * ROWS // 3}
 
 
+@pytest.mark.parametrize("scale", ["broadcast", "shuffled"])
+def test_a_hot_key_in_a_stream_is_spread_over_tasks(spark, workspace, skewed, scale):
+    workspace.store("in", skewed)
+    config = RunConfig("hot", InputConfig(workspace.path("in"), is_streaming=True), workspace.stream_output("out"))
+    with settings(spark, SCALES[scale]):
+        known = rule(checks.foreign_key, ["key"], ["id"], "parents")
+        saved = check_and_save(spark, config, [known], ref_dfs={"parents": spark.range(1, ROWS)})
+    assert saved.output.dropna(subset="_errors").count() == ROWS // 3
+    assert max(column(saved.output.groupBy(F.input_file_name()).count(), "count")) < 0.2 * ROWS
+
+
 def test_a_flood_of_ties_is_numbered_by_many_tasks(skewed):
     numbered_rows = with_row_ids(skewed.select("key"), ["key"])
     assert largest_share(numbered_rows) < 0.2

@@ -16,7 +16,7 @@ from assayer.sources.config import load_settings
 from assayer.sources.csv_lines import infer_schemas, parse_lines
 from assayer.sources.readers import read_input
 from assayer.sources.rule_store import RuleTable, export_checks, rules_frame
-from assayer.sources.writers import upsert_by_month, write
+from assayer.sources.writers import store, upsert_by_month, write
 from tests.support import assert_same_rows, column, frame, numbered
 
 RULES = [
@@ -50,7 +50,7 @@ def test_a_table_gains_columns_only_with_merge_schema(spark, workspace):
     wider = numbered(spark, "string", ["new"])
     with pytest.raises(AnalysisException):
         write(wider, OutputConfig(workspace.table("growing")))
-    stored = write(wider, OutputConfig(workspace.table("growing"), options={"mergeSchema": True}))
+    stored = store(wider, OutputConfig(workspace.table("growing"), options={"mergeSchema": True}))
     assert_same_rows(stored.collect(), [(7, None), (0, "new")])
 
 

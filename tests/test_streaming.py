@@ -21,6 +21,8 @@ from assayer import (
     get_valid,
     rule,
 )
+from assayer.governance.enforcement import enforce_in_transit
+from assayer.governance.history import HISTORY_SCHEMA
 from assayer.profiling.anomaly import ModelRegistry, train
 from assayer.sources.readers import read_input
 from assayer.sources.writers import write
@@ -154,6 +156,23 @@ def test_the_sink_grows_with_the_source_and_a_rule_waits_for_its_column(spark, w
     assert_same_rows(stored.select("id", "extra", "_errors.name").collect(), expected)
 
 
+def test_stored_rules_that_cannot_run_on_a_stream_are_skipped_at_every_restart(spark, config, land):
+    definitions = {
+        "usable": ("is_not_less_than", '{"column": "value", "limit": 0}'),
+        "stateful": ("is_unique", '{"columns": ["id"]}'),
+        "raises_on_the_last_row": ("sql_expression", '{"expression": "1 / value > 0"}'),
+    }
+    changes = [
+        (number, "prod", config.name, name, 1, "approved", None, *definition, None, datetime(2025, 4, 1))
+        for number, (name, definition) in enumerate(definitions.items())
+    ]
+    for wave in ([(1, 5)] * 20_000 + [(2, 0)], [(3, -5)]):
+        land(wave)
+        saved, skipped = enforce_in_transit(spark, frame(spark, HISTORY_SCHEMA, changes), "prod", config)
+        assert column(skipped, "rule_name") == ["raises_on_the_last_row", "stateful"]
+    assert (saved.output.count(), column(saved.quarantine, "id")) == (20_001, [3])
+
+
 def test_streaming_sinks_must_append_and_have_their_own_checkpoints(spark, workspace, config, land):
     land([(1, 5)])
     mistakes = {

@@ -88,6 +88,13 @@ def test_metrics_are_right_when_the_output_exists_and_is_left_alone(spark, works
     assert metrics_in(workspace)["input_row_count"] == 4
 
 
+def test_a_few_bad_rows_from_many_splits_make_one_quarantine_file(spark, workspace, config):
+    workspace.store("input", spark.range(800, numPartitions=8).selectExpr("id", "id % 100 - 1 AS value"))
+    saved = check_and_save(spark, replace(config, output_config=None), amount_rules())
+    assert (saved.quarantine.count(), len(saved.quarantine.inputFiles())) == (8, 1)
+    assert metrics_in(workspace)["input_row_count"] == 800
+
+
 def test_without_a_quarantine_all_rows_are_saved_with_their_issues(spark, config):
     saved = check_and_save(spark, replace(config, quarantine_config=None), amount_rules())
     assert column(saved.output.where("_errors IS NULL"), "id") == [0, 1]
