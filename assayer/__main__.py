@@ -1,6 +1,6 @@
 """Entry point for ``python -m assayer`` and ``spark-submit``."""
 
-from assayer.cli import main
+from assayer.cli import run_in_shell
 
 if __name__ == "__main__":
-    raise SystemExit(main())
+    raise SystemExit(run_in_shell())

@@ -1,16 +1,22 @@
-"""The command line: ``python -m assayer COMMAND``. A command that finds a fault ends with status 1."""
+"""The command line: ``python -m assayer COMMAND``.
+
+A command ends with status 1 if it finds the fault that it looks for, and with 2 if its settings or rules are wrong.
+"""
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from assayer.cli import monitoring, rules, runs
 from assayer.cli.options import Commands
+from assayer.plans.rules import InvalidRuleError
 from assayer.runtime import get_session
+from assayer.sources.config import ConfigError
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -24,3 +30,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for module in arguments.checks:
         importlib.import_module(module)
     return arguments.command(spark or get_session(), arguments) or 0
+
+
+def run_in_shell(argv: Sequence[str] | None = None) -> int:
+    """`main` for a terminal or a scheduler, where a mistake in the settings deserves one line and no traceback."""
+    try:
+        return main(argv)
+    except (ConfigError, InvalidRuleError, FileNotFoundError) as error:
+        print(f"assayer: {error}", file=sys.stderr)
+        return 2

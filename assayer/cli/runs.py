@@ -48,7 +48,7 @@ def check_days(spark: SparkSession, arguments: Namespace) -> None:
         config.require("input_config", "checks_location", "output_config", "metrics_config")
         checks = load_checks(spark, config.checks_location, config.name)
         folders = config.output_config.location, config.metrics_config.location
-        job = DailyChecks(checks, arguments.date_column, *folders, as_of=arguments.as_of)
+        job = DailyChecks(checks, arguments.date_column, *folders, config.new_run(arguments.as_of))
         job.run(read_input(spark, config.input_config), arguments.first, arguments.last)
 
 

@@ -28,7 +28,7 @@ def read_text(spark: SparkSession, location: str) -> str:
     """The content of a UTF-8 file."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"there is no file {location}")
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

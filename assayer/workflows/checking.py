@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -21,6 +22,8 @@ from assayer.streaming.checking import start_checks
 from assayer.streaming.sinks import await_all
 from assayer.workflows.saving import SavedResults, save_results, sinks_of
 
+logger = logging.getLogger(__name__)
+
 OUTPUT_SUFFIX = "_dq_output"
 QUARANTINE_SUFFIX = "_dq_quarantine"
 
@@ -118,4 +121,6 @@ def _stored_checks(spark: SparkSession, config: RunConfig) -> Checks:
     checks = load_checks(spark, config.checks_location, config.name)
     if not isinstance(checks, list):
         raise ConfigError(f"{config.checks_location} must hold a list of rules")
+    if not checks:
+        logger.warning("%s has no rules for '%s', so every row will pass", config.checks_location, config.name)
     return checks

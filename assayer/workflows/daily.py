@@ -6,8 +6,8 @@ the stored results. Whatever a stopped run left behind, running it again puts bo
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,7 @@ class DailyChecks:
     date_column: str
     results_folder: str
     metrics_folder: str
-    as_of: datetime | None = None
+    identity: Run = field(default_factory=Run)
 
     def run(self, df: DataFrame, first: date | None = None, last: date | None = None) -> tuple[DataFrame, DataFrame]:
         """Check these days, and return the stored results and metrics of all days."""
@@ -36,12 +36,13 @@ class DailyChecks:
 
     def save_results(self, df: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
         """Replace these days' annotated rows. Rules that look at other rows see only these days."""
-        checked = apply_checks(self._within(df, first, last), self.checks, run=Run(as_of=self.as_of))
+        checked = apply_checks(self._within(df, first, last), self.checks, run=self.identity)
         return replace_partitions(checked, self.results_folder, self.date_column)
 
     def save_metrics(self, results: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
         """Insert or replace one row of metrics for each of these days."""
-        daily = self._within(results, first, last).groupBy(named(self.date_column)).agg(*metric_columns())
+        days = self._within(results, first, last).groupBy(named(self.date_column))
+        daily = days.agg(*metric_columns(columns=self.identity.columns))
         return upsert_by_month(daily, self.metrics_folder, [self.date_column], self.date_column)
 
     def _within(self, df: DataFrame, first: date | None, last: date | None) -> DataFrame:

@@ -61,6 +61,11 @@ def test_e2e_refuses_an_incomplete_configuration_before_it_profiles(spark, run,
         run("e2e", "--config", document("config.yml", {"run_configs": [incomplete]}))
 
 
+def test_the_shell_gets_one_line_and_status_2_for_a_mistake(config_file, capsys):
+    assert cli.run_in_shell(["apply-checks", "--config", config_file, "--run-config", "trips"]) == 2
+    assert capsys.readouterr().err == "assayer: there is no run configuration named 'trips'\n"
+
+
 def test_patterns_apply_one_configuration_to_many_tables(spark, run, workspace, document):
     for name in ("user_a", "user_b", "other"):
         write(numbered(spark, "int", [7, 7]), workspace.output(name, as_table=True))
