@@ -95,7 +95,7 @@ def length_bounds(column: Target, min_length: int | None = None, max_length: int
 def is_not_in_future(column: Target, offset: int = 0, now: datetime | str | None = None) -> Condition:
     """Fail times more than ``offset`` seconds after ``now``; times without a zone mean UTC.
 
-    ``now`` defaults to the run's ``as_of`` time, and without one to the time of the query or micro-batch.
+    ``now`` defaults to the run's ``as_of`` time, and without one to the start of the run or micro-batch.
     """
     if isinstance(now, str):
         now = datetime.fromisoformat(now)

@@ -29,7 +29,7 @@ def profile_table(spark: SparkSession, data_dir: str, workspace: Workspace | Non
 
 
 def approximate_profile(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Store a profile of all line items without shuffling them, with sketched distinct counts and quartiles."""
+    """Store a profile of all line items from two scans, with sketched distinct counts and quartiles."""
     workspace = workspace or Workspace(spark)
     stored = store_profile(spark, table_input(data_dir, "lineitem"), workspace.output("profiles", as_table=True))
     estimate = F.col("distinct_count").alias("distinct_estimate")

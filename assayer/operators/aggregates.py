@@ -19,10 +19,12 @@ from assayer.functions.columns import Target, any_of, finite, helper_name, label
 from assayer.operators.feeds import union_all
 from assayer.operators.lookup import attach
 from assayer.operators.quantiles import exact_percentiles
+from assayer.runtime import for_sketching
 
 # Spark's own versions of these keep every distinct value of a group in one task's memory.
 _PERCENTILES = {"median", "percentile"}
 _MODE = "mode"
+_LARGE_SKETCHES = {"approx_percentile", "percentile_approx"}
 # These return a null they meet unless told to skip it.
 _PICKERS = {"any_value", "first", "first_value", "last", "last_value"}
 # These give the same result in whatever order rows and partial results are merged.
@@ -110,7 +112,8 @@ def _aggregate(inputs: DataFrame, keys: list[str], aggregates: Sequence[GroupAgg
         else:
             mergeable.append(_built_in(aggregate).alias(name))
     if mergeable:
-        parts.append(inputs.groupBy(*keys).agg(*mergeable))
+        has_sketch = any(aggregate.function in _LARGE_SKETCHES for aggregate in aggregates)
+        parts.append((for_sketching(inputs) if has_sketch else inputs).groupBy(*keys).agg(*mergeable))
     if len(parts) == 1:
         return parts[0]
     side_by_side = [F.first(each.output, ignorenulls=True).alias(each.output) for each in aggregates]

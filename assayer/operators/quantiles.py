@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import helper_name, named
 from assayer.operators.lookup import attach
 from assayer.operators.ordering import with_running_total
-from assayer.runtime import is_small
+from assayer.runtime import for_sketching, is_small
 
 SKETCH_ACCURACY = 10_000
 # Four times the sketch's worst rank error. In groups of more than SKETCH_ACCURACY values that also
@@ -39,7 +39,8 @@ def exact_percentiles(
     number, edges, copies, reached, total = map(helper_name, ("number", "edges", "copies", "reached", "total"))
 
     numbers = df.select(*keys, value.cast("double").alias(number)).where(F.col(number).isNotNull())
-    brackets = numbers.groupBy(*keys).agg(_bracket_edges(F.col(number), shares).alias(edges), F.count("*").alias(total))
+    groups = for_sketching(numbers).groupBy(*keys)
+    brackets = groups.agg(_bracket_edges(F.col(number), shares).alias(edges), F.count("*").alias(total))
     counted = (
         attach(numbers, brackets, group_by)
         .groupBy(*keys, total, _move_into_brackets(F.col(number), F.col(edges), len(shares)).alias(number))

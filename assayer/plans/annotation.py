@@ -46,7 +46,8 @@ def apply_checks(
     """
     rules, run = to_rules(checks, custom_checks), run or Run()
     df = df.drop(*run.columns)
-    rows, verdicts = evaluate(df, _fit_to_schema(df, rules, ref_dfs, on_unusable), ref_dfs, run.as_of)
+    now = run.as_of or (None if df.isStreaming else run.started_at)
+    rows, verdicts = evaluate(df, _fit_to_schema(df, rules, ref_dfs, on_unusable), ref_dfs, now)
 
     measurements = [
         F.when(verdict.rule.scope, value).alias(name)

@@ -51,12 +51,15 @@ class Rule:
         """True for the rows that the rule applies to."""
         return F.lit(True) if self.filter is None else is_true(F.expr(self.filter))
 
+    @property
+    def reads_clock(self) -> bool:
+        """Whether the check has a ``now`` parameter that the rule leaves to the run."""
+        return "now" in inspect.signature(self.check).parameters and "now" not in self.arguments
+
     def condition(self, as_of: datetime | None = None) -> Condition:
-        """Call the check. One that has a ``now`` parameter gets ``as_of``, unless the rule sets its own."""
-        arguments = dict(self.arguments)
-        if as_of is not None and "now" in inspect.signature(self.check).parameters:
-            arguments.setdefault("now", as_of)
-        match self.check(**arguments):
+        """Call the check, with ``as_of`` as now if it `reads_clock`."""
+        clock = {"now": as_of} if as_of is not None and self.reads_clock else {}
+        match self.check(**self.arguments, **clock):
             case Condition() as condition:
                 return condition
             case (Condition() as condition, prepare):

@@ -25,7 +25,7 @@ class Run:
 
     Attributes:
         user_metadata: added to every issue; a rule's own metadata wins over it.
-        as_of: the time that checks take as now. Set it to make a backfill repeatable.
+        as_of: the time that checks take as now, in place of ``started_at``. Set it to make a backfill repeatable.
         batch_no: the micro-batch's number, if the run is one batch of a stream.
     """
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import all_of, computed_once, finite, helper_name, named
 from assayer.operators.lookup import attach
 from assayer.profiling.summary import NUMBER_KINDS, kind_of, profile
+from assayer.runtime import for_sketching
 from assayer.sources.config import OutputConfig
 from assayer.sources.readers import is_stored, read_stored
 from assayer.sources.writers import write
@@ -108,7 +109,7 @@ def train(
 
     segments = [named(name).cast("string").alias(f"segment_{index}") for index, name in enumerate(segment_by)]
     sketches = F.array(*(F.approx_percentile(value, list(_QUANTILES), _SKETCH_ACCURACY) for value in values))
-    fitted = df.groupBy(*segments).agg(F.count("*").alias("training_rows"), sketches.alias("quantiles"))
+    fitted = for_sketching(df).groupBy(*segments).agg(F.count("*").alias("training_rows"), sketches.alias("quantiles"))
     parameters = fitted.where(F.col("training_rows") >= min_rows).select(
         F.array(*fitted.columns[: len(segments)]).cast("array<string>").alias("segment"),
         "training_rows",

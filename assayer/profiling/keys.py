@@ -14,7 +14,7 @@ from assayer.functions.columns import named, quote
 from assayer.operators.feeds import union_all
 from assayer.plans.declared import PROPOSED, declare
 from assayer.profiling.summary import kind_of
-from assayer.runtime import is_small
+from assayer.runtime import for_sketching, is_small
 
 Key = tuple[str, ...]
 
@@ -91,7 +91,7 @@ def _has_repeat(values: Iterable[tuple]) -> bool:
 def _plausible(df: DataFrame, candidates: Sequence[Key], rows: int) -> list[Key]:
     """The candidates with about as many distinct values as there are rows, from one scan."""
     sketches = [F.hll_sketch_agg(F.xxhash64(*map(named, candidate))) for candidate in candidates]
-    estimates = df.agg(*map(F.hll_sketch_estimate, sketches)).first()
+    estimates = for_sketching(df).agg(*map(F.hll_sketch_estimate, sketches)).first()
     return [each for each, distinct in zip(candidates, estimates) if distinct >= _PLAUSIBLE_DISTINCT_SHARE * rows]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from assayer.functions.columns import finite, named, quote, sql_literal
 from assayer.operators.feeds import union_all
 from assayer.operators.quantiles import exact_percentiles
+from assayer.runtime import for_sketching, spread
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 NUMBER_KINDS = ("integer", "floating", "decimal")
@@ -49,7 +50,7 @@ def profile(
     distinct: Collection[str] = ALL_KINDS,
     quartiles: Collection[str] = NUMBER_KINDS,
 ) -> DataFrame:
-    """One row of statistics per column, from two scans that shuffle no data.
+    """One row of statistics per column, from two scans; a large table's rows are never shuffled.
 
     Always given are ``row_count``, ``null_count`` and ``empty_count``, and the ``finite_count``,
     ``mean`` and ``stddev`` of a number column's finite values. The rest costs more, so each argument
@@ -76,7 +77,8 @@ def profile(
         name: F.when(F.col("finite_count") > 0, F.kll_sketch_get_quantile_double("quantiles", F.lit(share)))
         for name, share in QUARTILES.items()
     }
-    return _with_basics(df, extremes, _per_column(df, sketch)).withColumns(estimated).drop("quantiles")
+    sketched = _per_column(for_sketching(spread(df) if quartiles else df), sketch)
+    return _with_basics(df, extremes, sketched).withColumns(estimated).drop("quantiles")
 
 
 def exact_profile(df: DataFrame, *, quartiles: Collection[str] = NUMBER_KINDS) -> DataFrame:

@@ -28,6 +28,8 @@ DEFAULT_PARALLELISM = 4
 _MEBIBYTE = 1024 * 1024
 _DEFAULT_BYTES = {SMALL_DATA_SETTING: 16 * _MEBIBYTE, BROADCAST_SETTING: 32 * _MEBIBYTE}
 _ROW_GROUP_BYTES = 128 * _MEBIBYTE
+_BYTES_WORTH_A_TASK = 64 * 1024
+_MAX_SKETCHING_TASKS = 4096
 _FIELD_BYTES = 8
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -92,10 +94,16 @@ def measured_bytes(df: DataFrame) -> int:
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal a few small files out to all cores ahead of costly per-row work. Other inputs have enough splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or _estimated_bytes(df) > _ROW_GROUP_BYTES or len(df.inputFiles()) >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    size = _estimated_bytes(df)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(tasks) if size <= _ROW_GROUP_BYTES and tasks > max(len(df.inputFiles()), 1) else df
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of splits. Each split's sketch of a group goes to the task that merges it."""
+    return df if is_small(df) else df.coalesce(_MAX_SKETCHING_TASKS)
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

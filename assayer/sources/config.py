@@ -127,8 +127,9 @@ class RunConfig:
         result_column_names: other names for the ``errors`` and ``warnings`` columns.
         user_metadata: added to every issue and metric.
         strict_split: keep rows with only warnings out of the output too.
-        cache_checked: keep the checked rows between writing output and quarantine. That pays where
-            several rules have lookups too large to broadcast; otherwise reading twice is cheaper.
+        cache_checked: keep the checked rows between writing output and quarantine. Reading twice is
+            cheaper, unless several lookups are too large to broadcast. Also set it if your own SQL or
+            code depends on the clock or on chance, so that both sinks see the same verdicts.
         batch_wise: check a stream batch by batch from its start, so that it can later take on
             metrics or rules that look at other rows.
         data_domain: the business domain that the table's scores roll up to.

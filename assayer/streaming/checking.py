@@ -28,9 +28,9 @@ def start_checks(
 ) -> tuple[list[StreamingQuery], SavedResults]:
     """Start checking a stream into the configured sinks, after ``transform``; ``settings`` go to `apply_checks`.
 
-    With row rules alone, each sink is a query with its own checkpoint. With dataset rules, metrics
-    or ``batch_wise``, there is one query under the first sink's checkpoint. It treats each
-    micro-batch as a batch of its own, which lets rules aggregate it and lets joins find its hot keys.
+    With row rules alone, each sink is a query with its own checkpoint. With dataset rules, rules
+    that read the clock, metrics or ``batch_wise``, there is one query under the first sink's checkpoint.
+    It treats each micro-batch as a batch of its own, which rules can aggregate and joins can sample.
     The two ways lay out their sinks differently, so a stream keeps the way that it began with.
     """
     spark, sinks = stream.sparkSession, sinks_of(config)
@@ -54,8 +54,9 @@ def start_checks(
 
 def _is_batch_wise(spark: SparkSession, rules: Sequence[Rule], config: RunConfig) -> bool:
     required = config.batch_wise or config.metrics_config is not None or need_other_rows(rules)
-    has_joins = any(rule.condition().prepare is not None for rule in rules)
-    batch_wise = decided_once(spark, sinks_of(config)[0], "batch_wise", lambda: required or has_joins)
+    # Two queries would each read the clock, and a row near the limit could end up in neither sink.
+    preferred = any(rule.reads_clock or rule.condition().prepare is not None for rule in rules)
+    batch_wise = decided_once(spark, sinks_of(config)[0], "batch_wise", lambda: required or preferred)
     if required and not batch_wise:
         raise ConfigError(f"stream '{config.name}' didn't begin batch-wise; give it new sinks and checkpoints")
     return batch_wise

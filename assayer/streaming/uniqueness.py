@@ -20,6 +20,9 @@ from assayer.sources.readers import read_if_stored
 from assayer.streaming.sinks import BATCH_COLUMN, start_batches
 from assayer.workflows.saving import SavedResults, save_results
 
+# The row number given to keys that were admitted earlier.
+_BEFORE_THE_BATCH = -1
+
 
 def start_admitting_first(
     stream: DataFrame, keys: Sequence[str], config: RunConfig, run: Run | None = None
@@ -59,7 +62,7 @@ def mark_redeliveries(batch: DataFrame, admitted: DataFrame, keys: Sequence[str]
     nearby = admitted.where(columns[0].between(lowest, highest))
     earlier = nearby.join(arriving.select(*columns).distinct(), list(keys), "left_semi")
     repeated = (
-        arriving.union(earlier.select(*columns, F.lit(-1)))
+        arriving.union(earlier.select(*columns, F.lit(_BEFORE_THE_BATCH)))
         .groupBy(*columns)
         .agg(F.when(F.count("*") > 1, F.min(number)).alias(first))
         .where(F.col(first).isNotNull())

@@ -13,7 +13,7 @@ from assayer.checks.base import Check
 from assayer.plans.annotation import apply_checks
 from assayer.plans.declared import Checks, to_rules
 from assayer.plans.run import Run
-from assayer.runtime import DEFAULT_PARALLELISM, map_concurrently
+from assayer.runtime import DEFAULT_PARALLELISM, map_concurrently, materialize
 from assayer.sources.catalog import find_tables
 from assayer.sources.config import ConfigError, InputConfig, OutputConfig, RunConfig
 from assayer.sources.readers import read_input
@@ -57,6 +57,8 @@ def check_and_save(
         queries, saved = start_checks(df, rules, config, run, transform, ref_dfs=ref_dfs, on_unusable=on_unusable)
         await_all(queries)
         return saved
+    if config.input_config.limit is not None:
+        df = materialize(df)  # or each sink might be given other rows
     checked = apply_checks(transform(df) if transform else df, rules, ref_dfs=ref_dfs, run=run, on_unusable=on_unusable)
     return save_results(checked, config, run)
 

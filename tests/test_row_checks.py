@@ -87,6 +87,12 @@ def test_the_future_begins_after_the_offset_in_any_session_zone(spark, data_type
         assert failing(df, rule(checks.is_not_in_future, "value")) == [3]
 
 
+def test_now_is_the_start_of_the_run_however_much_later_its_rows_are_read(spark):
+    df = numbered(spark, "timestamp_ntz", [datetime(2020, 1, 1), datetime(2020, 1, 2)])
+    run = Run(started_at=datetime(2020, 1, 1, tzinfo=UTC))
+    assert failing(df, rule(checks.is_not_in_future, "value"), run=run) == [1]
+
+
 def test_an_expression_states_what_must_hold_and_null_passes_either_way(spark):
     df = numbered(spark, "int", [1, -1, None])
     assert failing(df, rule(checks.sql_expression, "value > 0")) == [1]

@@ -13,6 +13,8 @@ from assayer import InputConfig, RunConfig, apply_checks, check_and_save, checks
 from assayer.jobs.batch.line_items import lineitem_row_checks, lineitem_rule_failures
 from assayer.operators.integrity import orphan_keys
 from assayer.operators.ordering import with_row_ids
+from assayer.profiling.anomaly import train
+from assayer.profiling.summary import profile
 from assayer.runtime import (
     SHARED_FOLDER_SETTING,
     SMALL_DATA_SETTING,
@@ -108,6 +110,12 @@ def test_rules_with_the_same_grouping_share_one_aggregation(spark):
     assert plan_of(apply_checks(numbered(spark, "int", [1, 2]), rules)).count("Exchange hashpartitioning") == 1
 
 
+def test_the_number_of_sketches_to_merge_does_not_grow_with_the_table(spark):
+    huge = spark.range(10**12, numPartitions=100_000)
+    assert "Coalesce 4096" in plan_of(profile(huge))
+    assert "Coalesce 4096" in plan_of(train(huge, ["id"]).parameters)
+
+
 def test_a_narrow_projection_of_a_large_table_is_not_small(spark):
     file = Path(sample_folder("sf0.001")) / "lineitem.parquet"
     keys = spark.read.parquet(str(file)).select("l_orderkey")

@@ -134,6 +134,14 @@ def test_any_other_stream_refuses_a_dataset_rule_and_loses_no_row(spark, config,
     assert column(check_and_save(spark, config, RULES).output, "id") == [1, 2]
 
 
+def test_a_rule_that_reads_the_clock_feeds_both_sinks_from_one_query(spark, config, land):
+    land([(1, datetime(2020, 1, 1)), (2, datetime(2999, 1, 1))], "id int, at timestamp_ntz")
+    stream = read_input(spark, config.input_config)
+    queries, saved = checking.start_checks(stream, [rule(checks.is_not_in_future, "at")], config, Run())
+    await_all(queries)
+    assert (len(queries), column(saved.output, "id"), column(saved.quarantine, "id")) == (1, [1], [2])
+
+
 def test_a_stream_is_checked_against_static_reference_data(spark, config, land):
     land([(1, 7), (2, 9), (3, None)])
     known = rule(checks.foreign_key, ["value"], ["value"], "register")

@@ -95,6 +95,13 @@ def test_a_few_bad_rows_from_many_splits_make_one_quarantine_file(spark, workspa
     assert metrics_in(workspace)["input_row_count"] == 800
 
 
+def test_a_limited_input_is_drawn_once_for_both_sinks(spark, workspace, config):
+    workspace.store("input", spark.range(800, numPartitions=8).selectExpr("id", "id % 3 - 1 AS value"))
+    saved = check_and_save(spark, replace(config, input_config=replace(config.input_config, limit=50)), amount_rules())
+    assert len({*column(saved.output, "id"), *column(saved.quarantine, "id")}) == 50
+    assert not saved.checked.inputFiles()
+
+
 def test_without_a_quarantine_all_rows_are_saved_with_their_issues(spark, config):
     saved = check_and_save(spark, replace(config, quarantine_config=None), amount_rules())
     assert column(saved.output.where("_errors IS NULL"), "id") == [0, 1]
