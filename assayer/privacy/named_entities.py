@@ -1,6 +1,6 @@
 """Recognize people and places that no register lists, with a model learned from the texts themselves.
 
-The method follows Collins and Singer, "Unsupervised Models for Named Entity Classification" (1999).
+The idea is from Collins and Singer, "Unsupervised Models for Named Entity Classification" (1999).
 A few cue words label some capitalized spans: "signed by X" is a person, "sent from X" a place. The
 model counts how spellings go with those labels, and so recognizes a name, or one that ends like
 it, without a cue or in other case. It is a table of counts: training is an aggregation, and tagging a join.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import named
+from assayer.functions.columns import computed_once, named
 from assayer.functions.pii import DEFAULT_THRESHOLD
 from assayer.operators.lookup import attach
 from assayer.runtime import spread
@@ -103,8 +103,9 @@ class EntityModel:
 
         for label in (PERSON, LOCATION):
             belief[label] *= F.when(F.col("cue_label") == label, _CUE_ODDS).otherwise(1.0)
-        person, location, other = map(F.col, LABELS)
-        tagged = rows.withColumns(belief).select(
+        beliefs = F.struct(*(value.alias(label) for label, value in belief.items()))
+        person, location, other = (F.col("belief")[label] for label in LABELS)
+        tagged = rows.withColumn("belief", computed_once(beliefs)).select(
             named(key),
             F.when(person >= location, PERSON).otherwise(LOCATION).alias("entity_type"),
             "entity_text",
