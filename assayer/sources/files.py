@@ -1,4 +1,4 @@
-"""Small text files, such as rules and settings, on any file system that Spark can reach."""
+"""Small files, such as rules and settings, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -14,19 +14,19 @@ DOCUMENT_SUFFIXES = (".yml", ".yaml", ".json")
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its file system's scheme."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a UTF-8 file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         raise FileNotFoundError(f"there is no file {location}")
     with closing(file_system.open(path)) as stream:
@@ -35,9 +35,20 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a UTF-8 file, creating its folder if needed."""
-    file_system, path = _resolve(spark, location)
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a file, creating its folder if needed."""
+    file_system, path = resolve(spark, location)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
 
 
 def read_document(spark: SparkSession, location: str) -> Any:
@@ -54,7 +65,8 @@ def write_document(spark: SparkSession, location: str, content: Any) -> None:
     write_text(spark, location, text)
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     # Hadoop keeps a checksum beside each local file, and would refuse one that a person has since edited.
