@@ -9,22 +9,27 @@ much lookahead has been read after it.
 from __future__ import annotations
 
 import codecs
-import heapq
+import re
+import sys
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import repeat
+from functools import cache
+from itertools import chain, repeat
 from typing import Any
 
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 # The pattern by which byte-level tokenizers split text into words, across which nothing merges.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # The pattern looks at most this many characters past the end of a word.
 _WORD_LOOKAHEAD = 2
 _LONGEST_CHARACTER = 4
+_LAST_BASIC_CHARACTER = 0xFFFF
+_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
 _NO_MERGE = 2**30 - 1
-_SHORT_WORD = 48
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 48
 
 
 class BytePairModel:
@@ -34,14 +39,16 @@ class BytePairModel:
         _require_plain_byte_level(definition)
         vocabulary, byte_of = definition["model"]["vocab"], _byte_alphabet()
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-        self.lookahead = sufficient_lookahead(pairs)
+        self.lookahead = max(sufficient_lookahead(pairs), _WORD_LOOKAHEAD * _LONGEST_CHARACTER)
+        self._window = 2 * self.lookahead + max(map(len, vocabulary))
+        self._basic_words, self._any_words = _word_patterns()
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged = [vocabulary[left + right] for left, right in pairs]
         self._byte_ids = [vocabulary[character] for character in sorted(byte_of, key=byte_of.get)]
 
         self._specials = {token["content"]: token["id"] for token in definition.get("added_tokens") or []}
         longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._special_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._special_lookahead = len(longest_first[0]) - 1 if longest_first else 0
         self._bytes = {
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
@@ -51,21 +58,19 @@ class BytePairModel:
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Token ids, packed as 32-bit integers, for a text that arrives in chunks cut anywhere."""
-        margin = max(self.lookahead, _WORD_LOOKAHEAD * _LONGEST_CHARACTER)
         held, emitted_bytes = "", 0
         for text, closing in self._between_specials(chunks):
-            words, held = _WORDS.findall(held + text), ""
+            words, held = self._split(held + text), ""
             while closing is None and words and len(held) < _WORD_LOOKAHEAD:
                 held = words.pop() + held
             if emitted_bytes and words:
-                yield _packed(self._merge(words.pop(0).encode()[emitted_bytes:]))
+                yield self._word_ids(words.pop(0), emitted_bytes)
                 emitted_bytes = 0
             yield b"".join(map(self._words.__getitem__, words)) + (closing or b"")
 
-            if len(held) > 2 * margin:
-                stable = self._stable_tokens(held[:-_WORD_LOOKAHEAD].encode()[emitted_bytes:], margin)
+            if len(held) > self._window:
+                stable, emitted_bytes = self._stable_tokens(held[:-_WORD_LOOKAHEAD].encode(), emitted_bytes)
                 yield _packed(stable)
-                emitted_bytes += sum(len(self._bytes[token]) for token in stable)
                 # A token may end inside a character, which then stays, with a count of its emitted bytes.
                 done = held.encode()[:emitted_bytes].decode(errors="ignore")
                 held, emitted_bytes = held[len(done) :], emitted_bytes - len(done.encode())
@@ -95,22 +100,30 @@ class BytePairModel:
             yield held[start:decided], b"" if chunk is None else None
             held = held[decided:]
 
-    def _stable_tokens(self, beginning: bytes, margin: int) -> list[int]:
-        """The tokens of a word's beginning that have at least ``margin`` bytes after them."""
-        tokens = self._merge(beginning)
-        while tokens and margin > 0:
-            margin -= len(self._bytes[tokens.pop()])
-        return tokens
-
-    def _word_ids(self, word: str) -> bytes:
-        return _packed(self._merge(word.encode()))
+    def _split(self, text: str) -> list[str]:
+        is_basic = text.isascii() or not _BEYOND_BASIC.search(text)
+        return (self._basic_words if is_basic else self._any_words).findall(text)
+
+    def _word_ids(self, word: str, start: int = 0) -> bytes:
+        """The tokens of a word that has ended, from a byte at which one begins."""
+        data = word.encode()
+        stable, start = self._stable_tokens(data, start)
+        return _packed(stable + self._merge(data[start:]))
+
+    def _stable_tokens(self, data: bytes, start: int) -> tuple[list[int], int]:
+        """Slide the window along a word for as long as it is full; gives the tokens that are final, and their end."""
+        tokens = []
+        while (end := start + self._window) < len(data):
+            tokens += self._merge(data[start:end])
+            start = end
+            while end - start < self.lookahead:
+                start -= len(self._bytes[tokens.pop()])
+        return tokens, start
 
     def _merge(self, word: bytes) -> list[int]:
         """Apply the earliest merge that fits, leftmost first, until none does."""
         tokens, rank_of = [self._byte_ids[byte] for byte in word], self._ranks.get
         ranks = list(map(rank_of, zip(tokens, tokens[1:]), repeat(_NO_MERGE)))
-        if len(word) > _SHORT_WORD:
-            return self._merge_by_queue(tokens, ranks)
         while ranks and (rank := min(ranks)) != _NO_MERGE:
             at = ranks.index(rank)
             tokens[at] = token = self._merged[rank]
@@ -121,22 +134,6 @@ class BytePairModel:
                 ranks[at] = rank_of((token, tokens[at + 1]), _NO_MERGE)
         return tokens
 
-    def _merge_by_queue(self, tokens: list[int], ranks: list[int]) -> list[int]:
-        """The same on a linked list with a priority queue, since searching a long word for each merge is quadratic."""
-        slots = [*tokens, None]
-        after, before = list(range(1, len(slots) + 1)), list(range(-1, len(tokens)))
-        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE)
-        while queue:
-            rank, at = heapq.heappop(queue)
-            if self._ranks.get((slots[at], slots[after[at]])) == rank:
-                slots[at], slots[after[at]] = self._merged[rank], None
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                for left, right in ((before[at], at), (at, after[at])):
-                    if (rank := self._ranks.get((slots[left], slots[right]))) is not None:
-                        heapq.heappush(queue, (rank, left))
-        return [token for token in slots if token is not None]
-
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     """How many symbols must follow a token before no continuation of the text can change it.
@@ -166,7 +163,7 @@ class _WordMemo(dict):
         ids = self._compute(word)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        if len(word) <= _SHORT_WORD:
+        if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
@@ -175,6 +172,27 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
+@cache
+def _word_patterns() -> list[re.Pattern]:
+    """The word pattern for text within Unicode's basic plane, which is much faster, and for any text.
+
+    What counts as a letter depends on the version of Unicode, so the classes are those of the ``tokenizers`` library.
+    """
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    runs = {
+        name: [run for run, _ in Split(Regex(f"{kind}+"), "removed", invert=True).pre_tokenize_str(everything)]
+        for name, kind in _CLASSES.items()
+    }
+
+    def ranges(name: str, last: int) -> str:
+        return "".join(f"{run[0]}-{run[-1]}" for run in runs[name] if ord(run[0]) <= last)
+
+    return [
+        re.compile(_WORDS.format_map({name: ranges(name, last) for name in _CLASSES}))
+        for last in (_LAST_BASIC_CHARACTER, sys.maxunicode)
+    ]
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte: itself if visible in Latin-1, else the next one from U+0100."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
