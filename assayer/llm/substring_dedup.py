@@ -4,11 +4,13 @@ Comparing every shard with every other would take quadratic time, so shards are
 
 1. Texts are cut into passages, whose windows of ``min_bytes`` share an anchor. A window can only
    equal one with the same anchor, so a passage whose anchor occurs once in the corpus is left alone.
-2. The other passages are sorted by anchor and cut into shards of a fixed size, however common an
-   anchor is. A shard's suffix array and common prefixes show its groups of equal windows, of which all
-   but the earliest are repeats.
-3. The anchors at a shard's two ends may go on in other shards. Their earliest windows leave the shard
-   as a sorted run. The runs are sliced alike by content, and merged by binary search.
+2. The other passages are joined into stretches, which are sorted by their smallest anchor and cut
+   into shards of a fixed size, however common an anchor is. A shard's suffix array and common prefixes
+   show its groups of equal windows, of which all but the earliest are repeats. That settles most copies.
+3. What is left is sharded and searched again, now passage by passage, so that no two equal windows
+   are kept apart unless their anchor lies at the border of a shard.
+4. The windows of those anchors leave each shard as a sorted run. The runs are sliced alike by
+   content, and merged by binary search.
 
 Hashes only decide where windows meet. Whether they are equal is always decided on their bytes.
 
@@ -20,25 +22,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import named
 from assayer.llm.anchors import find_passages
 from assayer.llm.frames import whole_text
-from assayer.llm.suffix_arrays import MAX_TEXT_BYTES, common_prefixes, merge_sorted_runs, suffix_array
-from assayer.llm.tasks import batch_function, flat_bytes, map_batches
+from assayer.llm.suffix_arrays import MAX_TEXT_BYTES, merge_sorted_runs
+from assayer.llm.tasks import batch_function, flat_bytes, map_batches, slices_of
+from assayer.llm.text_shards import END_MARK_BYTES, PIECES, TextShard, cut_windows, pieces
 from assayer.operators.salting import shuffle_partitions
 
 _OFFSET_BITS = 32
 _ADDRESSED = "doc bigint, place bigint, windows bigint"
-# Each passage of a shard ends in its own number, written in octal with the bytes that UTF-8 never uses.
-_END_DIGITS, _ZERO_DIGIT = 6, 0xF8
+# One anchor in so many starts a new stretch, so copies are cut alike. No stretch is much longer than the limit.
+_PASSAGES_PER_STRETCH, _LONGEST_STRETCH = 13, 2048
 _SLICES_PER_PARTITION = 4
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 
@@ -61,8 +64,8 @@ def remove_repeated_substrings(
     Null ids come first, and rows that share an id follow each other in the order of their texts. So a
     repeated row is a copy like any other. Texts shorter than ``min_bytes`` stay whole.
     """
-    if not (min_bytes > 0 and 0 < shard_bytes <= MAX_TEXT_BYTES - 2 * min_bytes - _END_DIGITS):
-        raise ValueError(f"sizes must be positive, and a shard with two more windows at most {MAX_TEXT_BYTES} bytes")
+    if not (0 < min_bytes <= MAX_TEXT_BYTES // 8 and 0 < shard_bytes <= MAX_TEXT_BYTES // 2):
+        raise ValueError("min_bytes must be from 1 byte to under 256 KiB, and shard_bytes to under 1 MiB")
     spark, own_id = docs.sparkSession, named(id_column).cast("bigint")
     rows = docs.select(
         own_id.alias("id"),
@@ -73,18 +76,8 @@ def remove_repeated_substrings(
     earlier_rows = F.row_number().over(Window.partitionBy("doc").orderBy("id", "text")).cast("bigint") - 1
     texts = rows.withColumn("origin", F.shiftleft(earlier_rows, _OFFSET_BITS))
 
-    passages = _shared_passages(texts, min_bytes)
-    order = ["anchor", "doc", "place"]
-    sharded = passages.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    search = partial(_search_shards, min_bytes, shard_bytes)
-    findings = map_batches(sharded, search, f"{_ADDRESSED}, window binary, rank bigint")
-
-    # A repeat has no window, and just passes through the merge.
-    content = F.when(F.col("window").isNull(), F.xxhash64("doc", "place")).otherwise(F.xxhash64("window"))
-    sliced = findings.withColumns(
-        {"slice": F.pmod(content, shuffle_partitions(spark) * _SLICES_PER_PARTITION), "task": F.spark_partition_id()}
-    )
-    repeats = sliced.groupBy("slice").applyInArrow(_merge_shards, _ADDRESSED)
+    passages = _searched(_shared_stretches(texts, min_bytes), min_bytes, shard_bytes, is_last=False)
+    repeats = _merged(_searched(passages, min_bytes, shard_bytes, is_last=True))
 
     per_document = repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "windows")).alias("repeats"))
     cut = batch_function(spark, partial(_cut_out, min_bytes), "removed array<struct<start int, end int>>, kept binary")
@@ -92,17 +85,31 @@ def remove_repeated_substrings(
     return cleaned.select(F.col("id").alias(id_column), F.length("text").cast("bigint").alias("n_bytes"), "cut.*")
 
 
-def _shared_passages(texts: DataFrame, width: int) -> DataFrame:
-    """The passages whose anchor occurs more than once, with their ``bytes``.
+def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """Pieces that cover the passages whose anchor occurs more than once.
 
     A batch sends at most two passages to an anchor's count. Surplus ones are scattered, so no anchor is hot.
     """
     passages = map_batches(texts, partial(_list_passages, width), f"{_ADDRESSED}, anchor bigint, scatter bigint")
     counted = passages.withColumn("uses", F.count("*").over(Window.partitionBy("anchor", "scatter")))
     shared = counted.where((F.col("uses") > 1) | (F.col("scatter") > 0))
-    wanted = shared.groupBy("doc").agg(F.collect_list(F.struct("place", "windows", "anchor")).alias("passages"))
-    fetch = partial(_fetch_passages, width)
-    return map_batches(texts.join(wanted, "doc"), fetch, "anchor bigint, doc bigint, place bigint, bytes binary")
+    wanted = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "windows", "anchor"))).alias("shared"))
+    return map_batches(texts.join(wanted, "doc"), partial(_cut_stretches, width), PIECES)
+
+
+def _searched(found: DataFrame, width: int, shard_bytes: int, *, is_last: bool) -> DataFrame:
+    """Shard the open pieces by key and search each shard. Ranges can end within a key, so none is hot."""
+    order = ["key", "doc", "place"]
+    ranged = found.repartitionByRange(shuffle_partitions(found.sparkSession), *order).sortWithinPartitions(*order)
+    return map_batches(ranged, partial(_search_shards, width, shard_bytes, is_last), PIECES)
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """All repeats: the known ones, and the windows of the shards' runs that another shard holds earlier."""
+    content = F.when(F.col("bytes").isNull(), F.xxhash64("doc", "place")).otherwise(F.xxhash64("bytes"))
+    slices = shuffle_partitions(found.sparkSession) * _SLICES_PER_PARTITION
+    sliced = found.withColumns({"slice": F.pmod(content, slices), "task": F.spark_partition_id()})
+    return sliced.groupBy("slice").applyInArrow(_merge_slice, _ADDRESSED)
 
 
 def _list_passages(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,79 +126,43 @@ def _list_passages(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _fetch_passages(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
-        rows = pc.list_parent_indices(batch["passages"]).to_numpy()
-        places, windows, anchors = (field.to_numpy() for field in batch["passages"].flatten().flatten())
+        rows = pc.list_parent_indices(batch["shared"]).to_numpy()
+        places, windows, anchors = (field.to_numpy() for field in batch["shared"].flatten().flatten())
         offsets = places - batch["origin"].to_numpy()[rows]
         own = offsets >> _OFFSET_BITS == 0
-        starts, content = (bounds[rows] + offsets)[own], data.tobytes()
-        pieces = [content[a:b] for a, b in zip(starts.tolist(), (starts + windows[own] + width - 1).tolist())]
-        addresses = {"anchor": anchors[own], "doc": batch["doc"].to_numpy()[rows[own]], "place": places[own]}
-        yield pa.record_batch({**addresses, "bytes": pa.array(pieces, pa.binary())})
-
-
-def _search_shards(width: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def shards() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["bytes"]).to_numpy() + _END_DIGITS) // shard_bytes
-            _, firsts, lengths = np.unique(filled, return_index=True, return_counts=True)
-            yield from map(batch.slice, firsts, lengths)
-
-    for number, shard in enumerate(shards()):
-        yield from _search_shard(shard, number, width)
-
+        rows, places, windows, anchors, offsets = (each[own] for each in (rows, places, windows, anchors, offsets))
 
-def _search_shard(shard: pa.RecordBatch, number: int, width: int) -> Iterator[pa.RecordBatch]:
-    """The shard's runs of repeated windows, and then the sorted windows that other shards may also hold."""
-    text, bounds = _shard_text(shard["bytes"])
-    windows = np.diff(bounds) - _END_DIGITS - width + 1
-    stretches = np.column_stack([windows, np.diff(bounds) - windows]).ravel()
-    is_window = np.repeat(np.tile([True, False], len(windows)), stretches)
+        continues = np.zeros(len(rows), bool)
+        continues[1:] = (np.diff(rows) | np.diff(offsets // _LONGEST_STRETCH) == 0) & (np.diff(offsets) == windows[:-1])
+        heads = np.flatnonzero(~continues | (anchors % _PASSAGES_PER_STRETCH == 0))
+        rows, windows = rows[heads], np.add.reduceat(windows, heads)
+        content = cut_windows(data, bounds[rows] + offsets[heads], windows, width)
+        yield pieces(np.minimum.reduceat(anchors, heads), batch["doc"].take(rows), places[heads], windows, content)
 
-    order = suffix_array(text)
-    groups = np.cumsum(common_prefixes(text, order) < width, dtype=np.int32)
-    counted = np.flatnonzero(is_window[order])
-    # Equal windows have one anchor, and an anchor's passages lie in corpus order.
-    earliest = np.minimum.reduceat(order[counted], np.flatnonzero(np.diff(groups[counted], prepend=-1)))
 
-    def findings(starts: np.ndarray, counts: np.ndarray, window: pa.Array, rank: np.ndarray) -> pa.RecordBatch:
-        rows = np.searchsorted(bounds, starts, side="right") - 1
-        docs, places = shard["doc"].to_numpy()[rows], shard["place"].to_numpy()[rows] + starts - bounds[rows]
-        return pa.record_batch({"doc": docs, "place": places, "windows": counts, "window": window, "rank": rank})
-
-    is_repeat = is_window.copy()
-    is_repeat[earliest] = False
-    starts, stops = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
-    yield findings(starts, stops - starts, pa.nulls(len(starts), pa.binary()), np.zeros_like(starts))
-
-    anchors = shard["anchor"].to_numpy()
-    inner_start, inner_stop = bounds[np.searchsorted(anchors, anchors[0], "right")], bounds[anchors.searchsorted(anchors[-1])]
-    run = earliest[(earliest < inner_start) | (earliest >= inner_stop)]
-    ranks = (number << _OFFSET_BITS) + np.arange(len(run))
-    yield findings(run, np.ones_like(run), _binaries(sliding_window_view(text, width)[run]), ranks)
-
-
-def _shard_text(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The passages end to end, each closed by a mark of its own at which matches stop, and their bounds."""
-    digits = np.arange(len(passages))[:, None] >> 3 * np.arange(_END_DIGITS) & 7
-    marks = _binaries((digits + _ZERO_DIGIT).astype(np.uint8))
-    return flat_bytes(pc.binary_join_element_wise(passages.cast(pa.binary()), marks, b""))
-
-
-def _binaries(matrix: np.ndarray) -> pa.Array:
-    count, width = matrix.shape
-    return pa.Array.from_buffers(pa.binary(width), count, [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
-
-
-def _merge_shards(findings: pa.Table) -> pa.Table:
-    """The repeats of one slice: those found within shards, and the windows that another shard holds earlier."""
-    repeats = findings.filter(pc.field("window").is_null())
-    contenders = findings.filter(pc.field("window").is_valid()).sort_by([("task", "ascending"), ("rank", "ascending")])
+def _search_shards(
+    width: int, shard_bytes: int, is_last: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    first_ranks = count(step=1 << _OFFSET_BITS)
+    for batch in batches:
+        yield batch.filter(batch["bytes"].is_null())
+        still_open = batch.drop_null()
+        sizes = pc.binary_length(still_open["bytes"]).to_numpy() + END_MARK_BYTES
+        for rows in slices_of(still_open, sizes, shard_bytes):
+            shard = TextShard(rows, width)
+            yield shard.repeats()
+            yield shard.border_run(next(first_ranks)) if is_last else shard.passages()
+
+
+def _merge_slice(found: pa.Table) -> pa.Table:
+    repeats = found.filter(found["bytes"].is_null())
+    contenders = found.drop_null().sort_by([("task", "ascending"), ("key", "ascending")])
     if len(contenders):
-        data, bounds = flat_bytes(contenders["window"].combine_chunks())
-        docs, places, tasks, ranks = (contenders[name].to_numpy() for name in ("doc", "place", "task", "rank"))
+        data, bounds = flat_bytes(contenders["bytes"].combine_chunks())
+        docs, places, tasks, ranks = (contenders[name].to_numpy() for name in ("doc", "place", "task", "key"))
         seniority = np.argsort(np.lexsort([places, docs]))
         run_starts = np.flatnonzero(np.diff(tasks) | np.diff(ranks >> _OFFSET_BITS)) + 1
         runs = zip(np.split(data.view(f"S{bounds[1]}"), run_starts), np.split(seniority, run_starts))

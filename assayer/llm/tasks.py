@@ -64,6 +64,12 @@ def map_batches(
     return df.mapInArrow(kernel, schema)
 
 
+def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch in successive slices, whose rows' ``sizes`` add up to less than ``limit`` plus that of their first."""
+    _, firsts, lengths = np.unique(np.cumsum(sizes) // limit, return_index=True, return_counts=True)
+    return map(batch.slice, firsts, lengths)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binaries without nulls, end to end, and where each begins; the last bound is the end."""
     values = values.cast(pa.large_binary())

@@ -30,7 +30,16 @@ from xxhash import xxh64_intdigest
 
 from assayer.functions.columns import named
 from assayer.llm.frames import broadcast_if_small, stored, whole_text
-from assayer.llm.tasks import BATCH_BYTES, RangeReader, bounds_of, int_lists, map_batches, new_file, new_folder
+from assayer.llm.tasks import (
+    BATCH_BYTES,
+    RangeReader,
+    bounds_of,
+    int_lists,
+    map_batches,
+    new_file,
+    new_folder,
+    slices_of,
+)
 from assayer.llm.tokenizing import BatchTokenizer
 from assayer.sources import files
 
@@ -168,9 +177,7 @@ def _seek_table(file: RangeReader, path: str) -> np.ndarray:
 
 def _read_frames(packed: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        filled = np.cumsum(batch["n_tokens"].to_numpy()) * 4 // BATCH_BYTES
-        _, firsts, lengths = np.unique(filled, return_index=True, return_counts=True)
-        for part in map(batch.slice, firsts, lengths):
+        for part in slices_of(batch, 4 * batch["n_tokens"].to_numpy(), BATCH_BYTES):
             ids = list(_decompressed(part.to_pylist()))
             column = pa.array(ids, pa.binary()) if packed else int_lists(ids)
             yield part.select(["doc_id", "start", "n_tokens"]).append_column("token_ids", column)
