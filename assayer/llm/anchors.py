@@ -13,7 +13,6 @@ import numpy as np
 
 from assayer.llm.tasks import eight_byte_words
 
-_LONGEST_ANCHOR = 32
 _WINDOWS_AT_ONCE = 2**15
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,14 +27,15 @@ class Passages(NamedTuple):
     is_surplus: np.ndarray
 
 
-def find_passages(data: np.ndarray, bounds: np.ndarray, width: int) -> Passages:
+def find_passages(data: np.ndarray, bounds: np.ndarray, width: int, anchor_share: float) -> Passages:
     """The passages of the texts that lie between ``bounds`` in ``data``, each with at most ``width`` windows.
 
+    Anchors hash up to ``anchor_share`` of a window. Longer ones are rarer by chance, but make more passages.
     A passage is surplus if two earlier ones of this call have its anchor, which is then known to repeat.
     """
     firsts = bounds[:-1]
     stops = np.maximum(bounds[1:] - width + 1, firsts)
-    changes, anchors = _anchor_changes(data, width)
+    changes, anchors = _anchor_changes(data, width, 1 << max(int(anchor_share * width), 1).bit_length() - 1)
     cuts = np.sort(np.concatenate([changes, firsts, stops]))
     starts, windows = cuts[:-1], np.diff(cuts)
     rows = np.searchsorted(firsts, starts, side="right") - 1
@@ -43,9 +43,12 @@ def find_passages(data: np.ndarray, bounds: np.ndarray, width: int) -> Passages:
     rows, starts, windows = rows[inside], starts[inside], windows[inside]
     anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
 
-    by_anchor = np.argsort(anchors, kind="stable")
+    # Sorting numbers is far faster than sorting indices. Anchors that get mixed up this way just aren't marked.
+    index_bits = (1 << len(anchors).bit_length()) - 1
+    by_anchor = np.sort(anchors.view(np.int64) & ~index_bits | np.arange(len(anchors))) & index_bits
+    is_repeated = np.diff(anchors[by_anchor]) == 0
     is_surplus = np.zeros(len(anchors), bool)
-    is_surplus[by_anchor[2:]] = anchors[by_anchor[2:]] == anchors[by_anchor[:-2]]
+    is_surplus[by_anchor[2:]] = is_repeated[1:] & is_repeated[:-1]
 
     # In periodic text the same anchor turns up again every few bytes. Joining those passages keeps them few.
     continues = np.zeros(len(anchors), bool)
@@ -55,9 +58,8 @@ def find_passages(data: np.ndarray, bounds: np.ndarray, width: int) -> Passages:
     return Passages(rows, starts[heads] - firsts[rows], windows, anchors[heads].view(np.int64), is_surplus[heads])
 
 
-def _anchor_changes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_changes(data: np.ndarray, width: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor lies elsewhere than that of the window before, and those anchors."""
-    anchor_bytes = min(_LONGEST_ANCHOR, 1 << max(width // 2, 1).bit_length() - 1)
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for base in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
         hashes = _string_hashes(data[base : base + _WINDOWS_AT_ONCE + width - 1], anchor_bytes)
@@ -85,7 +87,7 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def _smallest_places(hashes: np.ndarray, span: int) -> np.ndarray:
-    """Where the smallest of each ``span`` successive hashes lies, going by their high bits; the first if several tie."""
+    """Where the smallest of each ``span`` successive hashes lies, going by their high bits; the first on a tie."""
     low_bits = np.uint64((1 << (_WINDOWS_AT_ONCE + span).bit_length()) - 1)
     smallest, covered = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < span:

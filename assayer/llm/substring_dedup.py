@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import named
-from assayer.llm.anchors import find_passages
 from assayer.llm.frames import whole_text
+from assayer.llm.shared_passages import shared_passages
 from assayer.llm.suffix_arrays import MAX_TEXT_BYTES, merge_sorted_runs
 from assayer.llm.tasks import batch_function, flat_bytes, map_batches, slices_of
 from assayer.llm.text_shards import END_MARK_BYTES, PIECES, TextShard, cut_windows, pieces
@@ -41,8 +41,9 @@ from assayer.operators.salting import shuffle_partitions
 _OFFSET_BITS = 32
 _ADDRESSED = "doc bigint, place bigint, windows bigint"
 # One anchor in so many starts a new stretch, so copies are cut alike. No stretch is much longer than the limit.
-_PASSAGES_PER_STRETCH, _LONGEST_STRETCH = 13, 2048
-_SLICES_PER_PARTITION = 4
+_PASSAGES_PER_STRETCH, _LONGEST_STRETCH = 29, 2048
+# The hash buckets that a task holds whole each stand for at most this much text.
+_BYTES_PER_BUCKET = 8 * 1024 * 1024
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 
 
@@ -76,8 +77,11 @@ def remove_repeated_substrings(
     earlier_rows = F.row_number().over(Window.partitionBy("doc").orderBy("id", "text")).cast("bigint") - 1
     texts = rows.withColumn("origin", F.shiftleft(earlier_rows, _OFFSET_BITS))
 
-    passages = _searched(_shared_stretches(texts, min_bytes), min_bytes, shard_bytes, is_last=False)
-    repeats = _merged(_searched(passages, min_bytes, shard_bytes, is_last=True))
+    corpus_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(corpus_bytes // _BYTES_PER_BUCKET, 4 * shuffle_partitions(spark))
+    passages = _searched(_shared_stretches(texts, min_bytes, buckets), min_bytes, shard_bytes, is_last=False)
+    # Spark samples rows to choose ranges. Behind a shuffle of their own, they aren't computed twice for that.
+    repeats = _merged(_searched(passages.repartition("doc", "place"), min_bytes, shard_bytes, is_last=True), buckets)
 
     per_document = repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "windows")).alias("repeats"))
     cut = batch_function(spark, partial(_cut_out, min_bytes), "removed array<struct<start int, end int>>, kept binary")
@@ -85,15 +89,10 @@ def remove_repeated_substrings(
     return cleaned.select(F.col("id").alias(id_column), F.length("text").cast("bigint").alias("n_bytes"), "cut.*")
 
 
-def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
-    """Pieces that cover the passages whose anchor occurs more than once.
-
-    A batch sends at most two passages to an anchor's count. Surplus ones are scattered, so no anchor is hot.
-    """
-    passages = map_batches(texts, partial(_list_passages, width), f"{_ADDRESSED}, anchor bigint, scatter bigint")
-    counted = passages.withColumn("uses", F.count("*").over(Window.partitionBy("anchor", "scatter")))
-    shared = counted.where((F.col("uses") > 1) | (F.col("scatter") > 0))
-    wanted = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "windows", "anchor"))).alias("shared"))
+def _shared_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Pieces that cover the passages whose anchor occurs more than once."""
+    listed = F.collect_list(F.struct("place", "windows", "anchor")).alias("shared")
+    wanted = shared_passages(texts, width, buckets).groupBy("doc").agg(listed)
     return map_batches(texts.join(wanted, "doc"), partial(_cut_stretches, width), PIECES)
 
 
@@ -104,35 +103,21 @@ def _searched(found: DataFrame, width: int, shard_bytes: int, *, is_last: bool)
     return map_batches(ranged, partial(_search_shards, width, shard_bytes, is_last), PIECES)
 
 
-def _merged(found: DataFrame) -> DataFrame:
+def _merged(found: DataFrame, slices: int) -> DataFrame:
     """All repeats: the known ones, and the windows of the shards' runs that another shard holds earlier."""
     content = F.when(F.col("bytes").isNull(), F.xxhash64("doc", "place")).otherwise(F.xxhash64("bytes"))
-    slices = shuffle_partitions(found.sparkSession) * _SLICES_PER_PARTITION
     sliced = found.withColumns({"slice": F.pmod(content, slices), "task": F.spark_partition_id()})
     return sliced.groupBy("slice").applyInArrow(_merge_slice, _ADDRESSED)
 
 
-def _list_passages(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = find_passages(*flat_bytes(batch["text"]), width)
-        yield pa.record_batch(
-            {
-                "doc": batch["doc"].to_numpy()[found.row],
-                "place": batch["origin"].to_numpy()[found.row] + found.start,
-                "windows": found.windows,
-                "anchor": found.anchor,
-                "scatter": np.cumsum(found.is_surplus) * found.is_surplus,
-            }
-        )
-
-
 def _cut_stretches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
         rows = pc.list_parent_indices(batch["shared"]).to_numpy()
         places, windows, anchors = (field.to_numpy() for field in batch["shared"].flatten().flatten())
         offsets = places - batch["origin"].to_numpy()[rows]
-        own = offsets >> _OFFSET_BITS == 0
+        own = np.flatnonzero(offsets >> _OFFSET_BITS == 0)
+        own = own[np.argsort((bounds[rows] + offsets)[own])]
         rows, places, windows, anchors, offsets = (each[own] for each in (rows, places, windows, anchors, offsets))
 
         continues = np.zeros(len(rows), bool)

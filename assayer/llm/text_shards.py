@@ -20,6 +20,8 @@ PIECES = "key bigint, doc bigint, place bigint, windows bigint, bytes binary"
 # Each piece of a shard ends in its own number, written in octal with the bytes that UTF-8 never uses.
 END_MARK_BYTES = 6
 _ZERO_DIGIT = 0xF8
+# Neighbouring passages overlap by a window, so short anchors, which make few of them, keep the shuffle small.
+_ANCHOR_SHARE = 1 / 3
 
 
 class TextShard:
@@ -48,7 +50,8 @@ class TextShard:
     def passages(self) -> pa.RecordBatch:
         """All other windows, cut into passages and keyed by their anchors."""
         starts, counts = _runs(self._is_earliest)
-        found = find_passages(*flat_bytes(cut_windows(self._text, starts, counts, self._width)), self._width)
+        data, bounds = flat_bytes(cut_windows(self._text, starts, counts, self._width))
+        found = find_passages(data, bounds, self._width, _ANCHOR_SHARE)
         starts = starts[found.row] + found.start
         content = cut_windows(self._text, starts, found.windows, self._width)
         return self._pieces(found.anchor, starts, found.windows, content)

@@ -56,7 +56,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data):
 @hypothesis_settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(REPETITIVE, min_size=1, max_size=4), width=st.integers(1, 70))
 def test_passages_cover_each_window_once_and_equal_windows_share_an_anchor(texts, width):
-    found = find_passages(np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts))), width)
+    found = find_passages(np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts))), width, 0.5)
     covered, anchors = [], {}
     for row, start, windows, anchor, _ in zip(*found):
         assert windows <= width
