@@ -12,6 +12,9 @@ condition reads. It receives the rows as its first argument and may ask for more
     the input before any rule added to it, and the rule's filter as a condition. Aggregating
     ``origin`` avoids running the joins of earlier rules again. A function that doesn't ask for
     ``scope`` is handed only the rows that the filter admits.
+
+A check that just needs values by key should set `Condition.lookup` instead, so that it can share
+its join with other rules on the same key.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from assayer.functions.columns import Target
 from assayer.operators.aggregates import GroupAggregate
+from assayer.operators.lookup import Lookup
 
 CHECK_KINDS = ("row", "dataset")
 
@@ -34,6 +38,7 @@ class Condition:
     Attributes:
         name: the rule's name, unless the rule has one of its own.
         aggregates: per-group values that ``failed`` reads; rules with equal grouping share a pass.
+        lookup: makes a `Lookup` whose values ``failed`` reads. It asks for its arguments by name.
         prepare: adds any other helper columns, as described in this module's introduction.
         reported: measurements to keep on the checked rows, by column name.
         needs_other_rows: whether the verdict takes an aggregation of the input; a stream gets it per micro-batch.
@@ -48,6 +53,17 @@ class Condition:
     reported: Mapping[str, Column] = field(default_factory=dict)
     needs_other_rows: bool = False
     adds_rows: bool = False
+    lookup: Callable[..., Lookup] | None = None
+
+    @property
+    def is_row_rule(self) -> bool:
+        """Whether ``failed`` reads nothing but the row's own columns."""
+        return not (self.aggregates or self.lookup or self.prepare or self.needs_other_rows)
+
+    @property
+    def limits_whole_table(self) -> bool:
+        """Whether ``failed`` reads nothing but one statistic of all rows, and so has a value even without any."""
+        return len(self.aggregates) == 1 and self.aggregates[0].statistic and not self.aggregates[0].group_by
 
 
 Check = Callable[..., Condition | tuple[Condition, Callable[..., DataFrame]]]

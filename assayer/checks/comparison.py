@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.checks.base import Condition, ReferenceData, paired_keys, register_rule, target_list
-from assayer.functions.columns import helper_name, named, slug, to_column
+from assayer.functions.columns import helper_name, label, named, slug, to_column
 from assayer.operators.comparison import CHANGES_TYPE, diff_by_key
 from assayer.operators.lookup import attach
-from assayer.runtime import materialize
+from assayer.runtime import reusable
 
 DIFF_TYPE = f"struct<row_missing:boolean,row_extra:boolean,changed:{CHANGES_TYPE},source_rows:bigint,ref_rows:bigint>"
 
 
+class UnmatchedColumnsWarning(UserWarning):
+    """Only one side of a comparison has some column, which is therefore not compared."""
+
+
 @register_rule("dataset")
 def compare_datasets(
     columns: Sequence[str],
@@ -28,7 +33,8 @@ def compare_datasets(
     """Fail rows that the reference data lacks, holds with other values, or can't be paired with.
 
     Rows pair by ``columns`` and ``ref_columns``, null matching null. All other columns that both
-    sides have are compared, except ``exclude_columns``. The message is a JSON object with
+    sides have are compared, except ``exclude_columns``; names match as they do in Spark. Any other
+    column is named in an `UnmatchedColumnsWarning`. The message is a JSON object with
     ``row_missing``, ``row_extra``, ``changed`` and each side's row count for the key; a count above
     one means that the pairing is ambiguous. With ``check_missing_records``, each key that only the
     reference data has is appended as a row with nothing but that key and this issue.
@@ -44,14 +50,12 @@ def compare_datasets(
         rows: DataFrame, spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column
     ) -> DataFrame:
         ref = reference.load(spark, ref_dfs)
-        shared = set(ref.columns) - {*columns, *ref_columns, *excluded}
-        diff = diff_by_key(origin.where(scope), ref, keys, [name for name in origin.columns if name in shared])
-        unpaired = (F.col("source_rows") != 1) | (F.col("ref_rows") != 1)
-        differing = diff.where(unpaired | F.col("changed").isNotNull()).select(
+        diff = diff_by_key(origin.where(scope), ref, keys, _compared(origin, ref, [*columns, *ref_columns, *excluded]))
+        differing = diff.where(_differs()).select(
             *keys, _message().alias(message), (F.col("source_rows") == 0).alias("is_missing")
         )
         if check_missing_records:
-            differing = materialize(differing)  # read twice below
+            differing = reusable(differing)  # read twice below
 
         marked = attach(rows, differing.where("NOT is_missing").drop("is_missing"), row_keys, origin=origin)
         if not check_missing_records:
@@ -70,16 +74,55 @@ def compare_datasets(
     )
 
 
+def compare_keys(
+    source: DataFrame,
+    ref: DataFrame,
+    columns: Sequence[str],
+    ref_columns: Sequence[str],
+    *,
+    check_missing_records: bool = False,
+    exclude_columns: Sequence[str] = (),
+) -> DataFrame:
+    """`compare_datasets` as one row per key, with ``source_rows``, ``ref_rows`` and ``changed``; see `has_same_rows`.
+
+    A report per key needs nothing joined back to the rows, so each side is read and shuffled once.
+    """
+    pairs = [(to_column(column), to_column(other)) for column, other in paired_keys(columns, ref_columns)]
+    keys = dict(zip(source.select(*(column for column, _ in pairs)).columns, pairs))
+    diff = diff_by_key(source, ref, keys, _compared(source, ref, [*columns, *ref_columns, *exclude_columns]))
+    return diff if check_missing_records else diff.where(F.col("source_rows") > 0)
+
+
+def has_same_rows() -> Condition:
+    """Fail the keys of `compare_keys` that differ, with the same message as `compare_datasets`."""
+    return Condition(_differs(), _message(), "differs_from_reference")
+
+
 def parse_diffs(checked: DataFrame, result_columns: Iterable[str] = ("_errors", "_warnings")) -> DataFrame:
     """Give every issue a typed ``dataset_diffs`` field, read from its message; null for other checks' issues."""
 
     def with_diff(issue: Column) -> Column:
-        is_comparison = issue["function"] == compare_datasets.__name__
+        is_comparison = issue["function"].isin(compare_datasets.__name__, has_same_rows.__name__)
         return issue.withField("dataset_diffs", F.when(is_comparison, F.from_json(issue["message"], DIFF_TYPE)))
 
     return checked.withColumns({name: F.transform(named(name), with_diff) for name in result_columns})
 
 
+def _compared(source: DataFrame, ref: DataFrame, left_out: Sequence[str]) -> list[str]:
+    """The source's names of the columns that both sides have, other than those left out."""
+    fold = str if source.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower
+    skipped = {fold(label(name).strip("`")) for name in left_out}
+    own, other = ({fold(name): name for name in side.columns if fold(name) not in skipped} for side in (source, ref))
+    if unmatched := sorted((own | other)[name] for name in own.keys() ^ other.keys()):
+        message = f"only one side has the columns {unmatched}; list them in exclude_columns if that is intended"
+        warnings.warn(message, UnmatchedColumnsWarning, stacklevel=3)
+    return [name for folded, name in own.items() if folded in other]
+
+
+def _differs() -> Column:
+    return (F.col("source_rows") != 1) | (F.col("ref_rows") != 1) | F.col("changed").isNotNull()
+
+
 def _message() -> Column:
     return F.to_json(
         F.struct(

@@ -11,7 +11,7 @@ from assayer.checks.base import Condition, ReferenceData, paired_keys, register_
 from assayer.functions.columns import Target, all_of, helper_name, label, slug, to_column
 from assayer.operators.aggregates import GroupAggregate
 from assayer.operators.integrity import orphan_keys
-from assayer.operators.lookup import attach
+from assayer.operators.lookup import Lookup
 from assayer.runtime import is_small
 
 
@@ -49,28 +49,23 @@ def foreign_key(
     pairs = {helper_name("key"): pair for pair in paired_keys(columns, ref_columns)}
     reference = ReferenceData(ref_df_name, ref_table)
     keys = {name: to_column(column) for name, (column, _) in pairs.items()}
-    listed, unknown = helper_name("listed"), helper_name("unknown")
+    unknown = helper_name("unknown")
 
-    def prepare(
-        rows: DataFrame, spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column
-    ) -> DataFrame:
+    def lookup(spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column) -> Lookup:
         parents = reference.load(spark, ref_dfs)
         known = parents.select(*(to_column(ref).alias(name) for name, (_, ref) in pairs.items()))
-
-        def mark(distinct_keys: DataFrame, flag: str) -> DataFrame:
-            return attach(rows, distinct_keys.withColumn(flag, F.lit(True)), keys, origin=origin, null_matches=False)
-
-        if rows.isStreaming or is_small(parents):
-            return mark(known.distinct(), listed).withColumn(unknown, F.col(listed).isNull())
+        if origin.isStreaming or is_small(parents):
+            listed = known.distinct().withColumn(unknown, F.lit(False))
+            return Lookup(listed, keys, null_matches=False, defaults={unknown: True})
         # Only keys are shuffled. The orphans are normally few, so the wide rows stay where they are.
         used = origin.where(scope).select(*(key.alias(name) for name, key in keys.items()))
-        return mark(orphan_keys(used, known), unknown)
+        return Lookup(orphan_keys(used, known).withColumn(unknown, F.lit(True)), keys, null_matches=False)
 
     return Condition(
         failed=_has_no_null(columns) & F.col(unknown),
         message=f"{_listed(columns)} not found in {ref_df_name or ref_table}",
         name=slug(*columns, "not_in", ref_df_name or ref_table),
-        prepare=prepare,
+        lookup=lookup,
     )
 
 

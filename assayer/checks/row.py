@@ -8,15 +8,16 @@ data, and a constant message costs almost nothing to build or store.
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Any
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayer.checks.base import Condition, register_rule
 from assayer.functions.columns import Target, any_of, is_missing, label, literal, slug, to_column
-from assayer.functions.formats import DATE_FORMAT, TIMESTAMP_FORMAT, fits_format
-from assayer.functions.times import utc_instant
+from assayer.functions.formats import DATE_FORMAT, TIMESTAMP_FORMAT, fits_format, parse_instant
+from assayer.functions.times import as_utc, is_time, utc_instant
 
 _VALUES_NAMED_IN_MESSAGE = 10
 
@@ -92,28 +93,37 @@ def length_bounds(column: Target, min_length: int | None = None, max_length: int
 
 
 @register_rule("row")
-def is_not_in_future(column: Target, offset: int = 0, now: datetime | str | None = None) -> Condition:
+def is_not_in_future(
+    column: Target, offset: int = 0, now: datetime | str | None = None, format: str | None = None
+) -> Condition:
     """Fail times more than ``offset`` seconds after ``now``; times without a zone mean UTC.
 
     ``now`` defaults to the run's ``as_of`` time, and without one to the start of the run or micro-batch.
+    With ``format``, text is read in exactly that layout, and passes if it doesn't fit.
     """
-    if isinstance(now, str):
-        now = datetime.fromisoformat(now)
-    clock = F.current_timestamp() if now is None else F.lit(now if now.tzinfo else now.replace(tzinfo=UTC))
-    failed = utc_instant(to_column(column)) > F.timestamp_micros(F.unix_micros(clock) + int(offset * 1_000_000))
+    time = to_column(column)
+    instant = utc_instant(time)
+    if format is not None:
+        instant = F.when(is_time(time), instant).otherwise(parse_instant(time.cast("string"), format))
+    clock = F.current_timestamp() if now is None else F.lit(as_utc(now))
+    failed = instant > F.timestamp_micros(F.unix_micros(clock) + int(offset * 1_000_000))
     message = f"{label(column)} lies more than {offset} seconds in the future"
     return Condition(failed, message, slug(column, "in_future"))
 
 
 @register_rule("row")
 def is_valid_date(column: Target, format: str = DATE_FORMAT) -> Condition:
-    """Fail text that isn't a real date in exactly this layout."""
+    """Fail text that isn't a real date in exactly this layout. Values of a date or timestamp type pass."""
     message = f"{label(column)} is not a date in the layout {format}"
-    return Condition(~fits_format(to_column(column).cast("string"), format), message, slug(column, "invalid_date"))
+    return Condition(_misfits(to_column(column), format), message, slug(column, "invalid_date"))
 
 
 @register_rule("row")
 def is_valid_timestamp(column: Target, format: str = TIMESTAMP_FORMAT) -> Condition:
-    """Fail text that isn't a real date and time in exactly this layout."""
+    """Fail text that isn't a real date and time in exactly this layout. Values of a date or timestamp type pass."""
     message = f"{label(column)} is not a timestamp in the layout {format}"
-    return Condition(~fits_format(to_column(column).cast("string"), format), message, slug(column, "invalid_timestamp"))
+    return Condition(_misfits(to_column(column), format), message, slug(column, "invalid_timestamp"))
+
+
+def _misfits(value: Column, datetime_format: str) -> Column:
+    return ~is_time(value) & ~fits_format(value.cast("string"), datetime_format)

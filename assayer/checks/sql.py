@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from assayer.checks.base import Condition, register_rule, target_list
 from assayer.functions.columns import helper_name, slug, to_column
 from assayer.operators.aggregates import GroupAggregate
-from assayer.operators.lookup import attach
+from assayer.operators.lookup import Lookup
 
 _PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
 
 # An aggregate over a whole partition, such as MAX(x) OVER (PARTITION BY k). Quoted text is matched
 # first so that nothing inside it is mistaken for one.
-_NAME = r"(?:[\w.]|`[^`]*`)+"
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+# A partition key: any expression with up to two levels of brackets, up to a comma or the window's next clause.
+_INNER_BRACKETS = rf"\((?:{_QUOTED}|[^()])*+\)"
+_KEY = rf"(?:{_QUOTED}|\((?:{_QUOTED}|[^()]|{_INNER_BRACKETS})*+\)|(?!\b(?i:ORDER|SORT|ROWS|RANGE)\s)[^(),])++"
 _WHOLE_PARTITION_WINDOW = re.compile(
     rf"""
-    '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*`
+    {_QUOTED}
     | \b(?P<function>min|max|sum|avg|mean|count|count_if|stddev\w*|var_\w+|variance|median|bool_and|bool_or)
       \s*\((?P<argument>(?:[^()]|\([^()]*\))+)\)
-      \s*OVER\s*\(\s*(?:PARTITION\s+BY\s+(?P<keys>{_NAME}(?:\s*,\s*{_NAME})*))?\s*\)
+      \s*OVER\s*\(\s*(?:PARTITION\s+BY\s+(?P<keys>{_KEY}(?:,{_KEY})*))?\s*\)
     """,
     re.IGNORECASE | re.VERBOSE,
 )
@@ -37,16 +40,21 @@ def sql_expression(expression: str, msg: str | None = None, name: str | None = N
     """Fail rows where the SQL condition is false, or with ``negate`` where it is true. Null passes.
 
     The condition may use window functions. A plain aggregate over a whole partition is computed by
-    grouping, so a hot key doesn't land in one task; ordered windows run as Spark plans them.
+    grouping, so a hot key doesn't land in one task; ordered windows run as Spark plans them. Either
+    kind sees only the rows that the rule's filter admits.
     """
     text, aggregates = _windows_as_aggregates(expression)
-    holds = F.expr(text)
+    holds, prepare = F.expr(text), None
+    if _ANY_WINDOW.search(re.sub(_QUOTED, "", text)):
+        windowed = helper_name("holds")
+        holds, prepare = F.col(windowed), lambda rows: rows.withColumn(windowed, F.expr(text))
     return Condition(
         failed=holds if negate else ~holds,
         message=msg or f"{'forbidden' if negate else 'required'} condition: {expression}",
         name=name or (slug(expression) if negate else slug("not", expression)),
         aggregates=aggregates,
-        needs_other_rows=bool(_ANY_WINDOW.search(expression)),
+        prepare=prepare,
+        needs_other_rows=bool(aggregates or prepare),
     )
 
 
@@ -70,9 +78,7 @@ def sql_query(
     keys = {helper_name("key"): to_column(column) for column in merge_columns}
     failed = helper_name("failed")
 
-    def prepare(
-        rows: DataFrame, spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column
-    ) -> DataFrame:
+    def lookup(spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column) -> Lookup:
         result = run_query(spark, query, {**ref_dfs, input_placeholder: origin.where(scope)})
         verdict = to_column(condition_column)
         failing = (
@@ -80,13 +86,13 @@ def sql_query(
             .groupBy(*(key.alias(alias) for alias, key in keys.items()))
             .agg((F.count("*") > 0).alias(failed))
         )
-        return attach(rows, failing, keys, origin=origin)
+        return Lookup(failing, keys)
 
     return Condition(
         failed=F.col(failed),
         message=msg or f"the rule's query gave {condition_column} = {str(not negate).lower()}",
         name=name or slug(*merge_columns, "query", condition_column, "failed"),
-        prepare=prepare,
+        lookup=lookup,
         needs_other_rows=True,
     )
 
@@ -115,7 +121,7 @@ def _windows_as_aggregates(expression: str) -> tuple[str, list[GroupAggregate]]:
     def replace(found: re.Match) -> str:
         if found["function"] is None:
             return found.group()
-        keys = re.findall(_NAME, found["keys"] or "")
+        keys = [key.strip() for key in re.findall(_KEY, found["keys"] or "")]
         aggregate = GroupAggregate(helper_name("window"), found["function"].lower(), found["argument"].strip(), keys)
         aggregates.append(aggregate)
         return aggregate.output

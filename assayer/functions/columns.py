@@ -66,7 +66,9 @@ def literal(value: Any) -> Column:
 
 
 def sql_literal(value: Any) -> str:
-    """A number, truth value, text, date or time as Spark SQL."""
+    """Null, a number, truth value, text, date or time as Spark SQL."""
+    if value is None:
+        return "NULL"
     if isinstance(value, float):
         return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, (bool, int, Decimal)):

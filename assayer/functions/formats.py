@@ -26,6 +26,7 @@ _LAYOUTS = {
     "[": "(?:",
     "]": ")?",
 }
+_ZONE_LETTERS = "VzOXxZ"
 _FORMAT_PART = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
 
 
@@ -34,13 +35,31 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def layout_pattern(datetime_format: str) -> str:
+    """A regular expression for whole texts that look like the format, whether or not they name a real time."""
+    layout = "".join(_layout(part.group()) for part in _FORMAT_PART.finditer(datetime_format))
+    return rf"\A(?:{layout})\z"
+
+
 def fits_format(text: Column, datetime_format: str) -> Column:
     """Whether the text has exactly this layout and names a real day and time; null for null."""
-    layout = "".join(_layout(part.group()) for part in _FORMAT_PART.finditer(datetime_format))
-    has_layout = matches_whole(text, layout)
+    has_layout = text.rlike(layout_pattern(datetime_format))
     return F.when(has_layout, F.try_to_timestamp(text, F.lit(datetime_format)).isNotNull()).otherwise(has_layout)
 
 
+def zoned_format(datetime_format: str) -> tuple[str, str]:
+    """What to append to a text, and the format to read it with, so that it means UTC unless it names a zone."""
+    has_zone = any(part.group()[0] in _ZONE_LETTERS for part in _FORMAT_PART.finditer(datetime_format))
+    return ("", datetime_format) if has_zone else ("|Z", f"{datetime_format}|X")
+
+
+def parse_instant(text: Column, datetime_format: str) -> Column:
+    """The time that text in exactly this layout names, whatever the session's zone; null if it doesn't fit."""
+    suffix, zoned = zoned_format(datetime_format)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(suffix)), F.lit(zoned))
+    return F.when(text.rlike(layout_pattern(datetime_format)), parsed)
+
+
 def parse_text(text: Column, data_type: T.DataType, *, allow_nan: bool = True) -> Column:
     """Read text as ``data_type``, or null if it doesn't fit. Digits beyond a decimal's scale are cut off."""
     if isinstance(data_type, T.IntegralType):

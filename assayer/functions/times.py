@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Matches the names of the types that hold a time, as opposed to text that spells one.
+TIME_TYPES = "^(date|timestamp)"
+
+
+def is_time(value: Column) -> Column:
+    """Whether the value has a date or timestamp type. The test folds away."""
+    return F.typeof(value).rlike(TIME_TYPES)
+
+
+def as_utc(time: datetime | str) -> datetime:
+    """A time or its ISO text with a zone, which is UTC unless it has one."""
+    time = datetime.fromisoformat(time) if isinstance(time, str) else time
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
 
 def utc_instant(time: Column) -> Column:
     """A time as a ``timestamp``, the type that watermarks require. Dates and zone-less times are read as UTC."""

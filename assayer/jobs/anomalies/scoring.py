@@ -22,17 +22,14 @@ MIN_SEGMENT_ROWS = 30
 
 
 def orders_anomaly_split(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Score orders by amount and item count, and store the normal and the anomalous ones apart."""
+    """Score orders by amount and item count, and store the normal, anomalous and unscored ones apart."""
     workspace = workspace or Workspace(spark)
     orders = read_table(spark, data_dir, "user_orders")
     model = _registered(workspace, "order_amounts", train(orders, ["total_amount", "item_count"]))
 
-    normal, anomalous = split_anomalies(model.score(orders))
-    normal, anomalous = workspace.store_all(normal=normal, anomalous=anomalous)
-    bucket = F.when(F.col(SCORE).isNull(), "unscored").otherwise(F.col("stored_as"))
-    return union_feeds({"normal": normal, "anomalous": anomalous}, "stored_as").select(
-        "record_id", SCORE, exceeds(FLAG_THRESHOLD).alias("is_flagged"), bucket.alias("bucket")
-    )
+    sets = split_anomalies(model.score(orders))._asdict()
+    stored = union_feeds(dict(zip(sets, workspace.store_all(**sets))), "bucket")
+    return stored.select("record_id", SCORE, exceeds(FLAG_THRESHOLD).alias("is_flagged"), "bucket")
 
 
 def segmented_anomaly_model(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from assayer import make_condition, register_rule
 from assayer.checks.base import Condition
 from assayer.checks.sql import run_query
 from assayer.functions.columns import helper_name
-from assayer.operators.lookup import attach
+from assayer.operators.lookup import Lookup, attach
 
 DEFAULT_SENSOR_LIMIT = 100
 
@@ -23,6 +23,11 @@ def starts_with(column: str, prefix: str) -> Condition:
     return make_condition(~F.col(column).startswith(prefix), f"{column} lacks the prefix {prefix}", f"{column}_prefix")
 
 
+def has_no_capitals(column: str) -> Condition:
+    """Fail text that holds a letter from A to Z. Not registered, so a run configuration lists it."""
+    return make_condition(F.col(column).rlike("[A-Z]"), f"{column} has a capital letter", f"{column}_not_lower_case")
+
+
 @register_rule("row")
 def avoids_suffix(column: str, suffix: str) -> Condition:
     """Fail text that ends with ``suffix``."""
@@ -64,16 +69,16 @@ def sensor_within_limit_sql(default_limit: int) -> DatasetCheck:
 
 
 @register_rule("dataset")
-def not_before_parent(column: str, key: str, ref_df_name: str, ref_key: str, ref_column: str) -> DatasetCheck:
+def not_before_parent(column: str, key: str, ref_df_name: str, ref_key: str, ref_column: str) -> Condition:
     """Fail rows whose ``column`` is earlier than ``ref_column`` of their parent row; ``ref_key`` must be unique."""
     parent_time = helper_name("parent_time")
 
-    def prepare(rows: DataFrame, ref_dfs: Mapping[str, DataFrame], origin: DataFrame) -> DataFrame:
+    def lookup(ref_dfs: Mapping[str, DataFrame]) -> Lookup:
         parents = ref_dfs[ref_df_name].select(ref_key, F.col(ref_column).alias(parent_time))
-        return attach(rows, parents, {ref_key: F.col(key)}, origin=origin, null_matches=False)
+        return Lookup(parents, {ref_key: F.col(key)}, null_matches=False)
 
     message = f"{column} is earlier than {ref_column} in {ref_df_name}"
-    return make_condition(F.col(column) < F.col(parent_time), message, f"{column}_before_{ref_column}"), prepare
+    return Condition(F.col(column) < F.col(parent_time), message, f"{column}_before_{ref_column}", lookup=lookup)
 
 
 def _lowest_limits(register: DataFrame, default_limit: int) -> DataFrame:

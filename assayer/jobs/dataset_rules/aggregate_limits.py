@@ -12,11 +12,13 @@ from assayer.monitoring.reports import failures_per_rule
 from assayer.plans.declared import to_rules
 from assayer.plans.evaluation import table_verdicts
 from assayer.plans.results import all_failed_rules, has_errors, has_issues
+from assayer.runtime import fixed_inputs
 
 # The highest acceptable value of each statistic of a sensor type's readings.
 SHAPE_LIMITS = {"variance": 400, "median": 80, "mode": 80, "skewness": 2, "kurtosis": 10}
 
 
+@fixed_inputs()
 def table_aggregate_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold counts, sums, means and extremes of the bills to their limits; one row per rule."""
     bills, declared = read_table(spark, data_dir, "dining_bills"), packaged_rules("bill_totals")
@@ -26,6 +28,7 @@ def table_aggregate_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@fixed_inputs()
 def machine_stddev_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the temperature readings of unstable machines, those whose standard deviation exceeds 3."""
     temperatures = "sensor_type = 'temperature'"
@@ -34,6 +37,7 @@ def machine_stddev_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("measurement_id", "machine_id", "machine_stddev", has_errors().alias("failed"))
 
 
+@fixed_inputs()
 def country_code_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag all accounts of each country that appears with more than one country code."""
     one_code = _at_most(1, "count_distinct", "country_code", per="country", report_as="code_count")
@@ -41,6 +45,7 @@ def country_code_dependency_check(spark: SparkSession, data_dir: str) -> DataFra
     return checked.select("record_id", "country", "code_count", has_errors().alias("failed"))
 
 
+@fixed_inputs()
 def group_statistics_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the shape of each sensor type's distribution; one row per type and entry of `SHAPE_LIMITS`."""
     rules = [
@@ -62,6 +67,7 @@ def group_statistics_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_type.agg(F.array(*map(outcome, SHAPE_LIMITS)).alias("rules")).select("sensor_type", F.inline("rules"))
 
 
+@fixed_inputs()
 def latency_percentile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload service level: each day's exact 95th percentile of latency must not exceed 950 ms."""
     settings = {"aggr_params": {"percentile": 0.95}, "decimals": 6}
@@ -69,6 +75,7 @@ def latency_percentile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_group(read_table(spark, data_dir, "sensor_readings"), service_level, _latency_count(), "failed")
 
 
+@fixed_inputs()
 def latency_approx_percentile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail latency: each machine's approximate 99th percentile must not exceed 1500 ms."""
     params = {"percentile": 0.99, "accuracy": 10_000}
@@ -76,6 +83,7 @@ def latency_approx_percentile_check(spark: SparkSession, data_dir: str) -> DataF
     return _per_group(read_table(spark, data_dir, "sensor_readings"), tail, _latency_count(), "failed")
 
 
+@fixed_inputs()
 def daily_users_approx_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of days on which an estimated fewer than 60,000 users ordered."""
     busy = rule(
@@ -90,6 +98,7 @@ def daily_users_approx_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_group(read_table(spark, data_dir, "user_orders"), busy, F.count("*").alias("order_rows"), "warned")
 
 
+@fixed_inputs()
 def any_aggregate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spot check with an aggregate beyond the curated ones: warn if an arbitrary reading of a sensor is above 100."""
     spot = _at_most(100, "any_value", "reading_value", per="sensor_id", report_as="picked_value", criticality=WARN)

@@ -6,42 +6,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer import Run, apply_checks, checks, get_invalid, rule, save_results
-from assayer.checks.comparison import DIFF_TYPE, parse_diffs
+from assayer.checks.comparison import compare_keys, has_same_rows, parse_diffs
 from assayer.functions.columns import joined_or_null, quote
-from assayer.jobs.common import read_table, read_tables, split_config
+from assayer.jobs.common import read_tables, split_config
+from assayer.plans.results import has_errors
 from assayer.profiling.keys import find_keys
+from assayer.runtime import fixed_inputs
 from assayer.sources.workspace import Workspace
 
 ORDER_KEY = ["order_id", "user_id"]
+MIGRATION = {
+    "columns": ORDER_KEY,
+    "ref_columns": ["order_id_ref", "user_id_ref"],
+    "exclude_columns": ["record_id", "load_batch"],
+}
 NUMBER_COLUMNS = ["total_amount", "item_count", "discount_percentage"]
 
 
-def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the order migration: one row per key on either side, with what became of it."""
-    checked = _compared_orders(spark, data_dir, check_missing_records=True)
-    per_key = checked.select(*ORDER_KEY, F.get("_errors", 0)["message"].alias("message")).distinct()
+def compare_datasets(
+    spark: SparkSession, data_dir: str, *, check_missing_records: bool = True, with_errors: bool = False
+) -> DataFrame:
+    """Validate the order migration: one row per key on either side, with what became of it.
 
-    diff = F.col("diff")
-    source_rows, ref_rows = (F.coalesce(diff[count], F.lit(1)) for count in ("source_rows", "ref_rows"))
+    ``with_errors`` keeps each key's error, whose message states the difference as JSON.
+    """
+    sides = read_tables(spark, data_dir, ["user_orders", "migrated_orders"]).values()
+    per_key = compare_keys(*sides, **MIGRATION, check_missing_records=check_missing_records)
+    source_rows, ref_rows = F.col("source_rows"), F.col("ref_rows")
     status = (
-        F.when(diff.isNull(), "same")
-        .when(diff["row_extra"], "row_extra")
-        .when(diff["row_missing"], "row_missing")
+        F.when(~has_errors(), "same")
+        .when(ref_rows == 0, "row_extra")
+        .when(source_rows == 0, "row_missing")
         .when(source_rows + ref_rows > 2, "ambiguous")
         .otherwise("changed")
     )
-    return per_key.withColumn("diff", F.from_json("message", DIFF_TYPE)).select(
-        *ORDER_KEY,
-        source_rows.alias("source_rows"),
-        ref_rows.alias("ref_rows"),
-        status.alias("status"),
-        _changed_columns(diff),
-    )
+    report = [*ORDER_KEY, source_rows, ref_rows, status.alias("status"), _changed_columns(F.col("changed"))]
+    return apply_checks(per_key, [rule(has_same_rows)]).select(*report, *(["_errors"] if with_errors else []))
 
 
+@fixed_inputs()
 def dataset_diff_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each value that the order migration changed, as numbers or as text according to its column."""
-    differing = parse_diffs(get_invalid(_compared_orders(spark, data_dir, check_missing_records=False)))
+    tables = read_tables(spark, data_dir, ["user_orders", "migrated_orders"])
+    migrated = rule(checks.compare_datasets, **MIGRATION, ref_df_name="migrated_orders")
+    differing = parse_diffs(get_invalid(apply_checks(tables["user_orders"], [migrated], ref_dfs=tables)))
     changes = differing.select("record_id", F.explode(_diff()["changed"]).alias("column_name", "sides"))
     is_number, sides = F.col("column_name").isin(NUMBER_COLUMNS), ("source", "ref")
     return changes.select(
@@ -52,6 +60,7 @@ def dataset_diff_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@fixed_inputs()
 def quarantine_changed_customers(
     customers: DataFrame, other_version: DataFrame, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -71,29 +80,16 @@ def quarantine_changed_customers(
     return parse_diffs(saved.quarantine).select(
         "c_custkey",
         F.lit(",".join(search.primary_key)).alias("key_columns"),
-        _changed_columns(_diff()),
+        _changed_columns(_diff()["changed"]),
         "c_name",
         F.when(renamed.isNull(), F.col("c_name")).otherwise(renamed["ref"]).alias("ref_c_name"),
     )
 
 
-def _compared_orders(spark: SparkSession, data_dir: str, *, check_missing_records: bool) -> DataFrame:
-    migrated = rule(
-        checks.compare_datasets,
-        ORDER_KEY,
-        ["order_id_ref", "user_id_ref"],
-        ref_df_name="migrated_orders",
-        exclude_columns=["record_id", "load_batch"],
-        check_missing_records=check_missing_records,
-    )
-    ref_dfs = read_tables(spark, data_dir, ["migrated_orders"])
-    return apply_checks(read_table(spark, data_dir, "user_orders"), [migrated], ref_dfs=ref_dfs)
-
-
 def _diff() -> Column:
     """The typed difference of a row whose only rule is a comparison; null if the row passed."""
     return F.get("_errors", 0)["dataset_diffs"]
 
 
-def _changed_columns(diff: Column) -> Column:
-    return joined_or_null(F.sort_array(F.map_keys(diff["changed"]))).alias("changed_columns")
+def _changed_columns(changed: Column) -> Column:
+    return joined_or_null(F.sort_array(F.map_keys(changed))).alias("changed_columns")

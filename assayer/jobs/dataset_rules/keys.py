@@ -8,6 +8,7 @@ from assayer import WARN, apply_checks, checks, rule
 from assayer.jobs.common import packaged_rules, read_table, read_tables
 from assayer.operators.integrity import Link, audit_links
 from assayer.plans.results import failed_rule_names, has_errors
+from assayer.runtime import fixed_inputs
 
 SALES_LINKS = [
     Link("lineitem", "l_orderkey", "orders", "o_orderkey"),
@@ -20,6 +21,7 @@ SALES_LINKS = [
 ]
 
 
+@fixed_inputs()
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each order whose user has no account."""
     checked = apply_checks(
@@ -30,6 +32,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("record_id", "user_id", has_errors().alias("failed"))
 
 
+@fixed_inputs()
 def composite_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings of unregistered sensors, and warn of sensors that report from another machine."""
     checked = apply_checks(
@@ -40,6 +43,7 @@ def composite_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame
     return checked.select("measurement_id", "sensor_id", "machine_id", *failed_rule_names())
 
 
+@fixed_inputs()
 def composite_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag all readings that share a sensor and a time, or a measurement id; ``key_rows`` counts the former."""
     rules = [

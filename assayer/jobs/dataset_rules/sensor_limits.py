@@ -10,8 +10,10 @@ from assayer.checks.base import Check
 from assayer.jobs.common import packaged_rules, read_table, read_tables
 from assayer.jobs.custom_checks import sensor_within_limit_sql, with_sensor_limit
 from assayer.plans.results import failed_rule_names, has_errors
+from assayer.runtime import fixed_inputs
 
 
+@fixed_inputs()
 def enrich_then_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading its sensor's limit, and flag those above it."""
     readings, register = read_tables(spark, data_dir, ["sensor_readings", "sensor_specs"]).values()
@@ -21,12 +23,14 @@ def enrich_then_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@fixed_inputs()
 def window_expression_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag all readings of each sensor that ever read above 100, by a rule with a window function."""
     checked = apply_checks(read_table(spark, data_dir, "sensor_readings"), packaged_rules("sensor_peak"))
     return checked.select("measurement_id", "sensor_id", *failed_rule_names()).drop("warnings")
 
 
+@fixed_inputs()
 def sensor_limit_query_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag all readings of each sensor that ever exceeded its registered limit, by a rule written as a query."""
     issue = F.get("_errors", 0)
@@ -35,17 +39,20 @@ def sensor_limit_query_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@fixed_inputs()
 def dataset_query_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge how well the readings and the register cover each other; every reading carries the same verdicts."""
     return _check_with_register(spark, data_dir, "sensor_coverage").select("measurement_id", *failed_rule_names())
 
 
+@fixed_inputs()
 def custom_dataset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use the platform's own limit check twice: as an error, and with a stricter default limit as a warning."""
     checked = _check_with_register(spark, data_dir, "sensor_custom_limits")
     return checked.select("measurement_id", "sensor_id", *failed_rule_names())
 
 
+@fixed_inputs()
 def custom_dataset_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same rule file with the check's SQL version plugged in; counts the readings of each failing sensor."""
     checked = _check_with_register(spark, data_dir, "sensor_custom_limits", sensor_within_limit=sensor_within_limit_sql)

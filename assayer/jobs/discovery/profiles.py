@@ -10,7 +10,7 @@ from assayer.jobs.batch.trips import run_trips_command
 from assayer.jobs.common import read_table, register_table, table_input
 from assayer.operators.sampling import sample_rows
 from assayer.profiling.summary import QUARTILES
-from assayer.runtime import local_frame
+from assayer.runtime import fixed_inputs, local_frame
 from assayer.sources.files import read_document
 from assayer.sources.workspace import Workspace
 from assayer.workflows.profiler import store_profile
@@ -18,6 +18,7 @@ from assayer.workflows.profiler import store_profile
 TRIP_MEASURES = ("passenger_count", "trip_distance", "tip_amount", "total_amount")
 
 
+@fixed_inputs()
 def profile_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store exact statistics for every column of the sensor readings."""
     workspace = workspace or Workspace(spark)

@@ -17,7 +17,7 @@ from assayer.profiling.candidates import backtest, infer_rules
 from assayer.profiling.keys import find_keys
 from assayer.profiling.summary import NUMBER_KINDS, exact_profile
 from assayer.profiling.text_rules import rules_from_text
-from assayer.runtime import local_frame, map_concurrently
+from assayer.runtime import fixed_inputs, local_frame, map_concurrently
 from assayer.sources.rule_store import RuleTable, rules_frame
 from assayer.sources.workspace import Workspace
 from assayer.workflows.profiler import profile_tables
@@ -85,7 +85,7 @@ def trips_end_to_end_workflow(spark: SparkSession, data_dir: str, workspace: Wor
 def profile_and_check_by_pattern(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Learn rules for every catalog table named ``user_*``, then check each by its own; one row per rule."""
     workspace = workspace or Workspace(spark)
-    everything = ProfilerConfig(sample_fraction=None, limit=None, range_types=NUMBER_KINDS)
+    everything = ProfilerConfig(range_types=NUMBER_KINDS)
     template = replace(shop_catalog(workspace, data_dir, quarantine=False), profiler_config=everything)
     configs = user_table_configs(workspace, template)
 
@@ -127,6 +127,7 @@ def primary_key_discovery(spark: SparkSession, data_dir: str, workspace: Workspa
     )
 
 
+@fixed_inputs()
 def text_rule_generation(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Turn `BILL_REQUIREMENTS` and the prose in the bills' data contract into proposed rules, and try them out.
 

@@ -9,6 +9,7 @@ from assayer.governance.history import in_force
 from assayer.governance.platform import PROD
 from assayer.governance.schema_drift import schema_changes, tables_to_reprofile
 from assayer.jobs.common import AS_OF, read_table, read_tables
+from assayer.runtime import fixed_inputs
 from assayer.sources.workspace import Workspace
 from assayer.sources.writers import write
 from assayer.workflows.drift import reprofile_drifted
@@ -16,6 +17,7 @@ from assayer.workflows.drift import reprofile_drifted
 WATCHED_TABLES = ("dining_bills", "sensor_specs", "user_accounts", "user_orders")
 
 
+@fixed_inputs()
 def schema_drift_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store every change between successive snapshots, and the list of tables that need a new profile."""
     workspace = workspace or Workspace(spark)
@@ -37,6 +39,7 @@ def schema_drift_reprofile(spark: SparkSession, data_dir: str, workspace: Worksp
     return reprofile_drifted(spark, tables, snapshots.location, workspace.path("profiles"), AS_OF)
 
 
+@fixed_inputs()
 def rules_broken_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the prod rules whose column is not in their table's latest snapshot, before a run has to skip them."""
     history, snapshots = read_tables(spark, data_dir, ["rule_history", "schema_snapshots"]).values()

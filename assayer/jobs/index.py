@@ -29,5 +29,5 @@ def all_jobs() -> dict[str, Job]:
 
 def stated_sql(job: Job) -> str | None:
     """The DuckDB query beside a job that gives the same rows, if there is one. It reads each table as a view."""
-    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    file = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from assayer.jobs.common import AS_OF, read_table
 from assayer.operators.lookup import attach
 from assayer.operators.ordering import distinct_dimension, with_row_ids
+from assayer.runtime import fixed_inputs
 from assayer.sources.workspace import Workspace
 
 PAYER = ["sex", "smoker"]
 
 
+@fixed_inputs()
 def bills_to_users_and_orders(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Split flat bills into a ``users`` dimension and an ``orders`` table; returns the orders.
 

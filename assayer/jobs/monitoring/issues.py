@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayer import WARN, RunConfig, check_and_save, checks, rule
 from assayer.jobs.common import packaged_rules, table_input
 from assayer.monitoring.reports import issues_of_runs, issues_per_rule
+from assayer.runtime import fixed_inputs
 from assayer.sources.workspace import Workspace
 
 ORDER_RUNS = {
@@ -23,6 +24,7 @@ ORDER_RUNS = {
 BATTERY_RULE = rule(checks.is_in_range, "battery_level", 0, 100, name="battery_range", criticality=WARN)
 
 
+@fixed_inputs()
 def run_drilldown(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Let the `ORDER_RUNS` share one output and one metrics table, then trace each run's issues from its metrics."""
     workspace = workspace or Workspace(spark)

@@ -10,7 +10,7 @@ from assayer.jobs.batch.trips import tipped_trip_rules
 from assayer.jobs.common import AS_OF, read_table, stream_input
 from assayer.monitoring.metrics import METRICS_SCHEMA
 from assayer.operators.feeds import union_all
-from assayer.profiling.anomaly import SCORE, ModelRegistry, exceeds, train
+from assayer.profiling.anomaly import SCORE, AnomalySplit, ModelRegistry, exceeds, train
 from assayer.sources.readers import read_input, read_stored
 from assayer.sources.workspace import Workspace
 from assayer.streaming.scoring import pinned_model, start_diverting
@@ -47,7 +47,7 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str, workspace: Worksp
         earlier = read_table(spark, data_dir, "taxi_trips").where(TRAINING_TRIPS)
         registry.register(FARE_MODEL, train(earlier, ["trip_distance", "total_amount"]))
 
-    sinks = [workspace.stream_output("normal"), workspace.stream_output("anomalous")]
+    sinks = [workspace.stream_output(name) for name in AnomalySplit._fields]
     scored = pinned_model(registry, FARE_MODEL, sinks[0]).score(read_input(spark, stream_input(data_dir, "taxi_trips")))
     await_all(start_diverting(scored, *sinks))
     stored = union_all(read_stored(spark, sink, scored.schema) for sink in sinks)

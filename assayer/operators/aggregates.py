@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 
 from assayer.functions.columns import Target, any_of, finite, helper_name, label, to_column
 from assayer.operators.feeds import union_all
-from assayer.operators.lookup import attach
-from assayer.operators.quantiles import exact_percentiles
-from assayer.runtime import for_sketching
+from assayer.operators.lookup import Lookup
+from assayer.operators.quantiles import SKETCH_ACCURACY, exact_percentiles
+from assayer.operators.sketches import quantile_of, quantile_sketch, sketch_groups
 
 # Spark's own versions of these keep every distinct value of a group in one task's memory.
 _PERCENTILES = {"median", "percentile"}
 _MODE = "mode"
-_LARGE_SKETCHES = {"approx_percentile", "percentile_approx"}
+_APPROXIMATE_PERCENTILES = {"approx_percentile", "percentile_approx"}
 # These return a null they meet unless told to skip it.
 _PICKERS = {"any_value", "first", "first_value", "last", "last_value"}
 # These give the same result in whatever order rows and partial results are merged.
@@ -52,13 +52,13 @@ class GroupAggregate:
     as_text: str | None = None
 
 
-def with_aggregates(df: DataFrame, aggregates: Sequence[GroupAggregate]) -> DataFrame:
-    """``df`` with one more column per aggregate. Null is a group of its own."""
+def aggregate_lookups(df: DataFrame, aggregates: Sequence[GroupAggregate]) -> list[Lookup]:
+    """For each grouping, the lookup that gives the rows of ``df`` its aggregates. Null is a group of its own."""
     by_grouping = defaultdict(list)
     for aggregate in aggregates:
         by_grouping[frozenset(map(label, aggregate.group_by))].append(aggregate)
 
-    rows = df
+    lookups = []
     for sharing in by_grouping.values():
         keys = {helper_name("group"): to_column(target) for target in sharing[0].group_by}
         groups = aggregate_groups(df, keys, sharing)
@@ -66,8 +66,10 @@ def with_aggregates(df: DataFrame, aggregates: Sequence[GroupAggregate]) -> Data
             groups = groups.where(any_of(aggregate.wanted for aggregate in sharing))
         texts = {each.as_text: F.col(each.output).cast("string") for each in sharing if each.as_text}
         repeatable = all(aggregate.function in _ORDER_FREE for aggregate in sharing)
-        rows = attach(rows, groups.withColumns(texts), keys, origin=df, repeatable=repeatable)
-    return rows
+        lookup = Lookup(groups.withColumns(texts), keys, repeatable=repeatable)
+        is_scoped = all(aggregate.scope is not None for aggregate in sharing)
+        lookups.append(lookup.within(any_of(aggregate.scope for aggregate in sharing)) if is_scoped else lookup)
+    return lookups
 
 
 def aggregate_groups(df: DataFrame, keys: Mapping[str, Column], aggregates: Sequence[GroupAggregate]) -> DataFrame:
@@ -109,17 +111,25 @@ def _aggregate(inputs: DataFrame, keys: list[str], aggregates: Sequence[GroupAgg
             parts.append(exact_percentiles(inputs, F.col(name), {name: share}, keys))
         elif aggregate.function == _MODE:
             parts.append(most_frequent(inputs, name, keys, "copies").drop("copies"))
+        elif aggregate.function in _APPROXIMATE_PERCENTILES:
+            parts.append(_approximate_percentile(inputs, keys, aggregate))
         else:
             mergeable.append(_built_in(aggregate).alias(name))
     if mergeable:
-        has_sketch = any(aggregate.function in _LARGE_SKETCHES for aggregate in aggregates)
-        parts.append((for_sketching(inputs) if has_sketch else inputs).groupBy(*keys).agg(*mergeable))
+        parts.append(inputs.groupBy(*keys).agg(*mergeable))
     if len(parts) == 1:
         return parts[0]
     side_by_side = [F.first(each.output, ignorenulls=True).alias(each.output) for each in aggregates]
     return union_all(parts).groupBy(*keys).agg(*side_by_side)
 
 
+def _approximate_percentile(inputs: DataFrame, keys: list[str], aggregate: GroupAggregate) -> DataFrame:
+    """By a sketch that can be merged in levels, which that of Spark's own function can't."""
+    name, accuracy = aggregate.output, aggregate.params.get("accuracy", SKETCH_ACCURACY)
+    sketched = sketch_groups(inputs, keys, {name: quantile_sketch(name, 3 * int(accuracy))})
+    return sketched.withColumn(name, quantile_of(name, aggregate.params["percentile"]))
+
+
 def _built_in(aggregate: GroupAggregate) -> Column:
     function, value = aggregate.function, F.col(aggregate.output)
     if function == "count_distinct":

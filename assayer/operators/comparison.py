@@ -46,9 +46,10 @@ def diff_by_key(
 
 def _comparable(df: DataFrame, compared: Sequence[str]) -> Column:
     """The compared values as a struct. Spark can't compare maps, so those become their sorted entries."""
-    maps = {name for name, kind in df.dtypes if kind.startswith("map<")}
+    kinds = [kind for _, kind in df.select(*map(named, compared)).dtypes]
+    maps = {name for name, kind in zip(compared, kinds) if kind.startswith("map<")}
     return F.struct(
-        *(F.sort_array(F.map_entries(named(name))).alias(name) if name in maps else named(name) for name in compared)
+        *((F.sort_array(F.map_entries(named(name))) if name in maps else named(name)).alias(name) for name in compared)
     )
 
 

@@ -3,22 +3,54 @@
 Every dataset rule ends in such a join, and its rows are the widest and most numerous data of a
 run. So they stay where they are whenever the values can be sent to them instead:
 
-* Small rows and streams are joined lazily, in whatever way Spark chooses.
-* For large rows the lookup is first computed into shared storage and measured. Within the
-  broadcast limit it is broadcast. Spark could find that out too, but only after shuffling the rows.
-* Beyond the limit both sides are shuffled, and each hot key is salted in proportion to its rows.
+* Small rows and streams are joined in whatever way Spark chooses.
+* For large rows the lookup is first measured. Within the broadcast limit it is broadcast. Spark
+  could find that out too, but only after shuffling the rows.
+* Beyond the limit, lookups with the same key are merged so that the rows are shuffled once for all
+  of them, and each hot key is salted in proportion to its rows.
+
+Size chooses only between these joins. At every size the result is lazy, so rows and values follow
+a changing input together. Under `assayer.runtime.fixed_inputs`, a measured lookup is also kept.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import all_of, helper_name, named
+from assayer.functions.columns import all_of, helper_name, label, named
+from assayer.operators.feeds import union_all
 from assayer.operators.salting import salted_left_join, shuffle_partitions
-from assayer.runtime import broadcast_limit, is_small, materialize, measured_bytes
+from assayer.runtime import broadcast_limit, is_small, measured_bytes, reusable
+
+
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """``values`` with at most one row per key, and how rows find theirs.
+
+    Attributes:
+        keys: the key columns of ``values``, mapped to expressions over the rows. Without any, the
+            single row of values goes to every row.
+        null_matches: whether a null key matches a null key. The join is faster if it needn't.
+        repeatable: False if computing the values again might give others. Under `fixed_inputs` they
+            are then kept even for small rows, so that all uses of the result agree.
+        defaults: what rows get instead of null, by column.
+    """
+
+    values: DataFrame
+    keys: Mapping[str, Column]
+    null_matches: bool = True
+    repeatable: bool = True
+    defaults: Mapping[str, object] = field(default_factory=dict)
+
+    def within(self, scope: Column) -> Lookup:
+        """For rows of which only those in ``scope`` matter. A key that must be computed can't raise on the others."""
+        guarded = {name: key if label(key).isidentifier() else F.when(scope, key) for name, key in self.keys.items()}
+        return replace(self, keys=guarded)
 
 
 def attach(
@@ -28,34 +60,45 @@ def attach(
     *,
     origin: DataFrame | None = None,
     null_matches: bool = True,
-    repeatable: bool = True,
 ) -> DataFrame:
-    """Add the other columns of ``lookup``, which has at most one row per key, to ``rows``; null for unlisted keys.
+    """`attach_all` for one lookup. ``on`` lists the columns that both have, or is as `Lookup.keys`."""
+    keys = on if isinstance(on, Mapping) else {name: named(name) for name in on}
+    return attach_all(rows, [Lookup(lookup, keys, null_matches)], origin)
 
-    Args:
-        on: column names common to both, or the lookup's key columns mapped to expressions over
-            ``rows``. Without keys, the lookup's single row goes to every row.
-        origin: the frame that ``rows`` began as, if it is the outcome of earlier joins. Size and
-            hot keys are then read from there, and those joins are not run again.
-        null_matches: whether a null key matches a null key. The join is faster if it needn't.
-        repeatable: pass False if computing the lookup again might give other values. It is then
-            stored even for small rows, so that all uses of the result agree.
-    """
-    lookup, keys = _with_own_key_names(lookup, on)
-    origin = rows if origin is None else origin
-    if rows.isStreaming or is_small(origin):
-        return _join(rows, lookup if repeatable else materialize(lookup), keys, null_matches)
 
-    lookup = materialize(lookup)
-    if not keys:
-        return _join(rows, lookup, keys)
-    size, limit = measured_bytes(lookup), broadcast_limit(rows.sparkSession)
-    if size <= limit:
-        return _join(rows, F.broadcast(lookup), keys, null_matches)
+def attach_all(rows: DataFrame, lookups: Sequence[Lookup], origin: DataFrame | None = None) -> DataFrame:
+    """Add the lookups' values to ``rows``; null for unlisted keys.
 
-    # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
-    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
-    return salted_left_join(rows, lookup, keys, _same_key(keys, null_matches), origin, strategy).drop(*keys)
+    ``origin`` is the frame that ``rows`` began as, if they are the outcome of earlier joins. Size and
+    hot keys are then read from there, and those joins are not run again.
+    """
+    if not lookups:
+        return rows
+    origin = rows if origin is None else origin
+    is_large, limit = not (rows.isStreaming or is_small(origin)), broadcast_limit(rows.sparkSession)
+    oversized = defaultdict(list)
+    for lookup in lookups:
+        values, keys = _with_own_key_names(lookup.values, lookup.keys)
+        if is_large or not lookup.repeatable:
+            values = reusable(values)
+        if not (is_large and keys):
+            rows = _join(rows, values, keys, lookup.null_matches)
+        elif (size := measured_bytes(values)) <= limit:
+            rows = _join(rows, F.broadcast(values), keys, lookup.null_matches)
+        else:
+            keys = dict(sorted(keys.items(), key=lambda item: label(item[1])))
+            key_set = tuple((label(key), values.schema[name].dataType.simpleString()) for name, key in keys.items())
+            oversized[key_set].append((replace(lookup, values=values, keys=keys), size))
+
+    for sharing in oversized.values():
+        merged, size = _merged([lookup for lookup, _ in sharing]), sum(size for _, size in sharing)
+        # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
+        strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
+        same_key = _same_key(merged.keys, merged.null_matches)
+        rows = salted_left_join(rows, merged.values, merged.keys, same_key, origin, strategy).drop(*merged.keys)
+
+    filled = {name: F.coalesce(named(name), F.lit(value)) for each in lookups for name, value in each.defaults.items()}
+    return rows.withColumns(filled) if filled else rows
 
 
 def attach_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -63,6 +106,21 @@ def attach_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Dat
     return _join(rows, *_with_own_key_names(lookup, on))
 
 
+def _merged(lookups: Sequence[Lookup]) -> Lookup:
+    """One lookup with the values of several that have the same keys."""
+    if len(lookups) == 1:
+        return lookups[0]
+    keys = lookups[0].keys
+
+    def aligned(lookup: Lookup) -> DataFrame:
+        values = lookup.values.withColumnsRenamed(dict(zip(lookup.keys, keys)))
+        return values if lookup.null_matches else values.where(all_of(F.col(name).isNotNull() for name in keys))
+
+    stacked = union_all(map(aligned, lookups))
+    side_by_side = [F.first(named(name), ignorenulls=True).alias(name) for name in stacked.columns if name not in keys]
+    return Lookup(stacked.groupBy(*keys).agg(*side_by_side), keys, any(lookup.null_matches for lookup in lookups))
+
+
 def _with_own_key_names(
     lookup: DataFrame, on: Sequence[str] | Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Column]]:

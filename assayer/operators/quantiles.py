@@ -4,7 +4,8 @@ Spark's ``percentile`` holds all distinct values of a group in one task's memory
 first brackets each wanted rank. Values outside the brackets are then moved to a bracket's edge,
 which leaves the values at the wanted ranks unchanged, and equal values are counted before the
 shuffle. Only the distinct values inside the brackets, about a thousandth of a group for each
-percentile, are ever sorted; and where even those could be many, they are sorted across tasks.
+percentile, are ever sorted. Where even those could be many, they are stored and sorted across
+tasks, or if the result must stay lazy, the brackets are narrowed by a second sketch.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import helper_name, named
+from assayer.functions.columns import helper_name, named, sql_literal
 from assayer.operators.lookup import attach
 from assayer.operators.ordering import with_running_total
-from assayer.runtime import for_sketching, is_small
+from assayer.operators.sketches import Sketch, sketch_groups, total
+from assayer.runtime import inputs_are_fixed, is_small
 
 SKETCH_ACCURACY = 10_000
 # Four times the sketch's worst rank error. In groups of more than SKETCH_ACCURACY values that also
 # covers the two neighbouring ranks to interpolate between; smaller groups are kept as they are.
 _MARGIN = 4 / SKETCH_ACCURACY
+# A bracket is narrowed to five of this many steps, each of which is five times the sketch's worst rank error.
+_STEPS = SKETCH_ACCURACY // 5
 
 
 def exact_percentiles(
@@ -36,30 +40,61 @@ def exact_percentiles(
         raise ValueError(f"percentiles must lie between 0 and 1, got {list(percentiles.values())}")
     keys = [named(name) for name in group_by]
     shares = sorted(set(percentiles.values()))
-    number, edges, copies, reached, total = map(helper_name, ("number", "edges", "copies", "reached", "total"))
+    number, edges, copies, reached, count = map(helper_name, ("number", "edges", "copies", "reached", "count"))
 
     numbers = df.select(*keys, value.cast("double").alias(number)).where(F.col(number).isNotNull())
-    groups = for_sketching(numbers).groupBy(*keys)
-    brackets = groups.agg(_bracket_edges(F.col(number), shares).alias(edges), F.count("*").alias(total))
+    few_remain = is_small(df, share=2 * _MARGIN * len(shares))
+    brackets = _brackets(numbers, group_by, number, shares, in_teams=not few_remain).toDF(*group_by, count, edges)
+    if not (few_remain or inputs_are_fixed()):
+        bracketed = attach(numbers, brackets, group_by).groupBy(*keys, count)
+        narrower = [_narrowed(F.col(number), F.col(edges), index, share) for index, share in enumerate(shares)]
+        brackets, few_remain = bracketed.agg(F.concat(*narrower).alias(edges)), True
     counted = (
         attach(numbers, brackets, group_by)
-        .groupBy(*keys, total, _move_into_brackets(F.col(number), F.col(edges), len(shares)).alias(number))
+        .groupBy(*keys, count, _move_into_brackets(F.col(number), F.col(edges), len(shares)).alias(number))
         .agg(F.count("*").alias(copies))
     )
-    few_remain = is_small(df, share=2 * _MARGIN * len(shares))
-    ranked = with_running_total(counted, [*group_by, total], number, copies, reached, short_groups=few_remain)
+    ranked = with_running_total(counted, [*group_by, count], number, copies, reached, short_groups=few_remain)
     return ranked.groupBy(*keys).agg(
         *(
-            _interpolate(F.col(number), F.col(reached), (F.col(total) - 1) * float(share)).alias(name)
+            _interpolate(F.col(number), F.col(reached), (F.col(count) - 1) * float(share)).alias(name)
             for name, share in percentiles.items()
         )
     )
 
 
-def _bracket_edges(number: Column, shares: Sequence[float]) -> Column:
-    """Aggregate to the lower and upper edge of each bracket in turn; null for a small group."""
+def _brackets(
+    numbers: DataFrame, group_by: Sequence[str], number: str, shares: Sequence[float], in_teams: bool
+) -> DataFrame:
+    """Each group with its count, and the lower and upper edge of each bracket in turn; null for a small group.
+
+    A rank of the whole group lies between the lowest and the highest value at that rank among its teams.
+    """
     bounds = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    return F.when(F.count("*") > SKETCH_ACCURACY, F.approx_percentile(number, bounds, SKETCH_ACCURACY))
+    estimates = f"approx_percentile({number}, array({', '.join(map(sql_literal, bounds))}), {SKETCH_ACCURACY})"
+    edges = {
+        helper_name("edge"): Sketch(f"{estimates}[{index}]", "max({})" if index % 2 else "min({})")
+        for index in range(len(bounds))
+    }
+    keys, count = [named(name) for name in group_by], helper_name("count")
+    sketches = {count: total(), **edges}
+    if in_teams:
+        groups = sketch_groups(numbers, group_by, sketches)
+    else:
+        groups = numbers.groupBy(*keys).agg(*(F.expr(sketch.build).alias(name) for name, sketch in sketches.items()))
+    return groups.select(*keys, count, F.when(F.col(count) > SKETCH_ACCURACY, F.array(*edges)))
+
+
+def _narrowed(number: Column, edges: Column, index: int, share: float) -> Column:
+    """Aggregate to a tighter pair of edges for one bracket, from a sketch of just the values inside it."""
+    lower, upper = edges[2 * index], edges[2 * index + 1]
+    inside = F.when((number > lower) & (number < upper), number)
+    grid = F.from_json(F.lit(str([step / _STEPS for step in range(_STEPS + 1)])), "array<double>")
+    steps = F.when(F.count(inside) > SKETCH_ACCURACY, F.approx_percentile(inside, grid, SKETCH_ACCURACY))
+    rank_inside = (F.count("*") - 1) * float(share) - F.count_if(number <= lower)
+    step = F.floor(F.try_divide(rank_inside * _STEPS, F.count(inside))).try_cast("int")
+    pair = F.coalesce(F.get(steps, step - 2), F.min(lower)), F.coalesce(F.get(steps, step + 3), F.max(upper))
+    return F.when(F.min(lower).isNotNull(), F.array(*pair))
 
 
 def _move_into_brackets(number: Column, edges: Column, brackets: int) -> Column:

@@ -11,6 +11,9 @@ from assayer.functions.columns import helper_name, named
 
 DEFAULT_SEED = 42
 _DOUBLE_PRECISION_BITS = 53
+_SPARE_ROWS = 20
+# If keys repeat a lot, too few rows may fall under a threshold. It then grows by this factor.
+_WIDENING = 8
 
 
 def sample_rows(
@@ -25,7 +28,8 @@ def sample_rows(
 
     With ``keys`` the draw is a hash of the key: rows that share it stay together, and the sample
     is the same whatever the row order or file layout. The limit keeps the lowest draws, not the
-    first rows read, so it favours no part of the table.
+    first rows read, so it favours no part of the table. The rows are counted first, so that only
+    about twice the limit are ever gathered to pick those.
     """
     if fraction is not None and not 0 <= fraction <= 1:
         raise ValueError(f"the sample fraction must lie between 0 and 1, got {fraction}")
@@ -35,10 +39,12 @@ def sample_rows(
     else:
         uniform = F.rand(seed)
 
-    draw = helper_name("draw")
+    draw, highest = helper_name("draw"), 1.0 if fraction is None else fraction
     drawn = df.withColumn(draw, uniform)
-    if fraction is not None:
-        drawn = drawn.where(F.col(draw) < fraction)
-    if limit is not None:
-        drawn = drawn.orderBy(draw).limit(limit)
-    return drawn.drop(draw)
+    if limit is None:
+        return drawn.where(F.col(draw) < highest).drop(draw)
+
+    threshold = 2 * (limit + _SPARE_ROWS) / max(df.count(), 1)
+    while threshold < highest and drawn.where(F.col(draw) < threshold).count() < limit:
+        threshold *= _WIDENING
+    return drawn.where(F.col(draw) < min(threshold, highest)).orderBy(draw).limit(limit).drop(draw)

@@ -33,8 +33,8 @@ def apply_checks(
 ) -> DataFrame:
     """Every row of ``df`` with its errors and warnings, each an array of issues in rule order or null.
 
-    The result is lazy. Only the per-key values of dataset rules may be computed right away, so that
-    every later use of the result shares them; see `assayer.operators.lookup`.
+    The result is lazy at every size, so a view of it follows its input. For a large input, the per-key
+    values of dataset rules are measured right away to choose a join; see `assayer.operators.lookup`.
 
     Args:
         checks: rule objects, declared rules or both. Malformed ones raise before anything is read.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from assayer.checks.base import Condition
 from assayer.functions.columns import any_of, helper_name, is_true
-from assayer.operators.aggregates import GroupAggregate, aggregate_groups, with_aggregates
+from assayer.operators.aggregates import GroupAggregate, aggregate_groups, aggregate_lookups
+from assayer.operators.lookup import attach_all
 from assayer.plans.rules import Rule
 from assayer.runtime import keep_generated_code_compilable
 
@@ -39,7 +40,7 @@ def evaluate(
     """The rows of ``df`` with helper columns, and a verdict per rule that refers to them.
 
     Row rules add up to a single projection and start no job. Built-in dataset rules compute their
-    helpers from ``df`` itself, so the plan grows in proportion to the number of rules.
+    helpers from ``df`` itself, and those with the same key share the shuffle of the rows, if they need one.
     """
     if len(rules) >= _MANY_RULES:
         keep_generated_code_compilable(df.sparkSession)
@@ -48,13 +49,18 @@ def evaluate(
     if df.isStreaming and any(condition.needs_other_rows for condition in conditions):
         raise ValueError("rules that look at other rows need a batch; give the stream to check_and_save instead")
 
-    rows = with_aggregates(df, [_scoped(each, rule) for rule, condition in pairs for each in condition.aggregates])
+    lookups = aggregate_lookups(df, [_scoped(each, rule) for rule, condition in pairs for each in condition.aggregates])
+    for rule, condition in pairs:
+        if condition.lookup is not None:
+            lookup = condition.lookup(**_asked_for(condition.lookup, rule, df, ref_dfs))
+            lookups.append(lookup if rule.filter is None else lookup.within(rule.scope))
+    rows = attach_all(df, lookups)
     is_input = helper_name("is_input") if any(condition.adds_rows for condition in conditions) else None
     if is_input:
         rows = rows.withColumn(is_input, F.lit(True))
     for rule, condition in sorted(pairs, key=lambda pair: pair[1].adds_rows):
         if condition.prepare is not None:
-            rows = _prepare(condition.prepare, rule, rows, df, ref_dfs or {})
+            rows = _prepare(condition.prepare, rule, rows, _asked_for(condition.prepare, rule, df, ref_dfs))
 
     flags = {helper_name("failed"): _fails(rule, condition, is_input) for rule, condition in pairs}
     names = _distinct_names(rule.name or condition.name for rule, condition in pairs)
@@ -68,7 +74,7 @@ def table_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Issues need a row to sit on. This also reports the failures that have none, such as an empty table.
     """
     conditions = [rule.condition() for rule in rules]
-    if not all(len(each.aggregates) == 1 and not each.aggregates[0].group_by for each in conditions):
+    if not all(each.limits_whole_table for each in conditions):
         raise ValueError("every rule must limit one aggregate, without group_by")
     aggregates = [_scoped(condition.aggregates[0], rule) for rule, condition in zip(rules, conditions)]
     verdicts = [
@@ -82,6 +88,12 @@ def table_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return aggregate_groups(df, {}, aggregates).select(F.inline(F.array(*verdicts)))
 
 
+def with_distinct_names(rules: Sequence[Rule]) -> list[Rule]:
+    """The rules under the names that their issues will carry."""
+    names = _distinct_names(rule.name or rule.condition().name for rule in rules)
+    return [replace(rule, name=name) for rule, name in zip(rules, names)]
+
+
 def need_other_rows(rules: Iterable[Rule]) -> bool:
     """Whether any rule's verdict on a row depends on other rows of the same input."""
     return any(rule.condition().needs_other_rows for rule in rules)
@@ -95,14 +107,17 @@ def fails_any(verdicts: Iterable[Verdict], criticality: str) -> Column:
 def _scoped(aggregate: GroupAggregate, rule: Rule) -> GroupAggregate:
     if rule.filter is None:
         return aggregate
-    return replace(aggregate, scope=rule.scope if aggregate.scope is None else rule.scope & aggregate.scope)
+    return replace(aggregate, scope=rule.scope if aggregate.scope is None else F.when(rule.scope, aggregate.scope))
+
+
+def _asked_for(
+    function: Callable[..., object], rule: Rule, origin: DataFrame, ref_dfs: Mapping[str, DataFrame] | None
+) -> dict[str, object]:
+    offered = {"spark": origin.sparkSession, "ref_dfs": ref_dfs or {}, "origin": origin, "scope": rule.scope}
+    return {name: offered[name] for name in inspect.signature(function).parameters if name in offered}
 
 
-def _prepare(
-    prepare: Callable[..., DataFrame], rule: Rule, rows: DataFrame, origin: DataFrame, ref_dfs: Mapping[str, DataFrame]
-) -> DataFrame:
-    offered = {"spark": rows.sparkSession, "ref_dfs": ref_dfs, "origin": origin, "scope": rule.scope}
-    asked = {name: offered[name] for name in inspect.signature(prepare).parameters if name in offered}
+def _prepare(prepare: Callable[..., DataFrame], rule: Rule, rows: DataFrame, asked: Mapping[str, object]) -> DataFrame:
     if rule.filter is None or "scope" in asked:
         return prepare(rows, **asked)
     return prepare(rows.where(rule.scope), **asked).unionByName(rows.where(~rule.scope), allowMissingColumns=True)

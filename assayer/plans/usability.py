@@ -60,7 +60,7 @@ def split_by_trial(
 def with_usable_rules(
     df: DataFrame, rules: Sequence[Rule], action: Callable[[list[Rule]], Result]
 ) -> tuple[Result, list[UnusableRule]]:
-    """Run an action that writes nothing on the usable rules. There is a trial only if the action raises."""
+    """Run an action on the usable rules. There is a trial only if it raises, which must leave nothing stored."""
     usable, unusable = split_by_schema(df, rules)
     try:
         return action(usable), unusable

@@ -12,14 +12,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, computed_once, finite, helper_name, named
 from assayer.operators.lookup import attach
+from assayer.operators.sketches import quantile_of, quantile_sketch, sketch_groups, total
 from assayer.profiling.summary import NUMBER_KINDS, kind_of, profile
-from assayer.runtime import for_sketching
 from assayer.sources.config import OutputConfig
 from assayer.sources.readers import is_stored, read_stored
 from assayer.sources.writers import write
@@ -30,7 +31,7 @@ ANOMALY_THRESHOLD = 0.6
 
 _HALF_SCORE_DISTANCE = 3.5
 _QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-_SKETCH_ACCURACY = 1000
+_SKETCH_SIZE = 3000
 # How many standard deviations of a normal distribution lie between a quantile and its mirror image.
 _NORMAL_RANGES = {0.25: 1.349, 0.05: 3.290, 0.01: 4.653}
 _MOST_TAIL_WIDENING = 4
@@ -107,11 +108,14 @@ def train(
     if not allow_gaps:
         df = df.where(all_of(value.isNotNull() for value in values))
 
-    segments = [named(name).cast("string").alias(f"segment_{index}") for index, name in enumerate(segment_by)]
-    sketches = F.array(*(F.approx_percentile(value, list(_QUANTILES), _SKETCH_ACCURACY) for value in values))
-    fitted = for_sketching(df).groupBy(*segments).agg(F.count("*").alias("training_rows"), sketches.alias("quantiles"))
+    segments = {f"segment_{index}": named(name).cast("string") for index, name in enumerate(segment_by)}
+    features = {f"feature_{index}": value for index, value in enumerate(values)}
+    inputs = df.select(*(value.alias(name) for name, value in (segments | features).items()))
+    sketches = {"training_rows": total(), **{name: quantile_sketch(name, _SKETCH_SIZE) for name in features}}
+    quantiles = F.array(*(quantile_of(name, _QUANTILES) for name in features))
+    fitted = sketch_groups(inputs, list(segments), sketches).withColumn("quantiles", quantiles)
     parameters = fitted.where(F.col("training_rows") >= min_rows).select(
-        F.array(*fitted.columns[: len(segments)]).cast("array<string>").alias("segment"),
+        F.array(*segments).cast("array<string>").alias("segment"),
         "training_rows",
         F.transform("quantiles", _center).alias("centers"),
         F.transform("quantiles", _scale).alias("scales"),
@@ -138,9 +142,18 @@ def exceeds(threshold: float = ANOMALY_THRESHOLD) -> Column:
     return F.coalesce(F.col(SCORE) > threshold, F.lit(False))
 
 
-def split_anomalies(scored: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """The normal and the anomalous rows. Unscored rows stay with the normal ones, so none is lost."""
-    return scored.where(~exceeds(threshold)), scored.where(exceeds(threshold))
+class AnomalySplit(NamedTuple):
+    """Scored rows in three sets that share no row and leave none out."""
+
+    normal: DataFrame
+    anomalous: DataFrame
+    unscored: DataFrame
+
+
+def split_anomalies(scored: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> AnomalySplit:
+    """The rows at or below the threshold, those above it, and those that the model couldn't judge."""
+    score = F.col(SCORE)
+    return AnomalySplit(*map(scored.where, (score <= threshold, score > threshold, score.isNull())))
 
 
 class ModelRegistry:
@@ -220,8 +233,8 @@ def _severity(score: Column) -> Column:
 
 
 def _with_contributions(rows: DataFrame, distances: dict[str, str]) -> DataFrame:
-    total = helper_name("total")
+    whole = helper_name("whole")
     squares = [f"{helper} * {helper}" for helper in distances.values()]
-    shares = F.array(*(F.expr(f"IF({total} > 0, {square} / {total}, 0D)") for square in squares))
-    summed = rows.withColumn(total, computed_once(F.expr(" + ".join(squares))))
-    return summed.withColumn("contributions", F.map_from_arrays(F.lit(list(distances)), shares)).drop(total)
+    shares = F.array(*(F.expr(f"IF({whole} > 0, {square} / {whole}, 0D)") for square in squares))
+    summed = rows.withColumn(whole, computed_once(F.expr(" + ".join(squares))))
+    return summed.withColumn("contributions", F.map_from_arrays(F.lit(list(distances)), shares)).drop(whole)

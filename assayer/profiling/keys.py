@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from assayer.functions.columns import named, quote
 from assayer.operators.feeds import union_all
+from assayer.operators.sketches import distinct_sketch, sketch_groups
 from assayer.plans.declared import PROPOSED, declare
 from assayer.profiling.summary import kind_of
-from assayer.runtime import for_sketching, is_small
+from assayer.runtime import is_small
 
 Key = tuple[str, ...]
 
@@ -90,8 +91,9 @@ def _has_repeat(values: Iterable[tuple]) -> bool:
 
 def _plausible(df: DataFrame, candidates: Sequence[Key], rows: int) -> list[Key]:
     """The candidates with about as many distinct values as there are rows, from one scan."""
-    sketches = [F.hll_sketch_agg(F.xxhash64(*map(named, candidate))) for candidate in candidates]
-    estimates = for_sketching(df).agg(*map(F.hll_sketch_estimate, sketches)).first()
+    hashes = [f"xxhash64({', '.join(map(quote, candidate))})" for candidate in candidates]
+    sketches = {f"candidate_{index}": distinct_sketch(hashed) for index, hashed in enumerate(hashes)}
+    estimates = sketch_groups(df, [], sketches).select(*map(F.hll_sketch_estimate, sketches)).first()
     return [each for each, distinct in zip(candidates, estimates) if distinct >= _PLAUSIBLE_DISTINCT_SHARE * rows]
 
 

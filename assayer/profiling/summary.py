@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from assayer.functions.columns import finite, named, quote, sql_literal
 from assayer.operators.feeds import union_all
 from assayer.operators.quantiles import exact_percentiles
-from assayer.runtime import for_sketching, spread
+from assayer.operators.sketches import Sketch, distinct_sketch, quantile_of, quantile_sketch, sketch_groups, total
+from assayer.runtime import spread
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 NUMBER_KINDS = ("integer", "floating", "decimal")
@@ -62,23 +63,29 @@ def profile(
         distinct: ``distinct_count``, estimated to within about 2%.
         quartiles: `QUARTILES`, each a value of the column within 0.1% of the true rank.
     """
+    sketches = {"rows": total()}
 
-    def sketch(column: str, kind: str) -> dict[str, str]:
-        hashed = f"IF({column} IS NULL, NULL, xxhash64({_comparable(column, kind)}))"
-        quantiles = f"kll_sketch_agg_double(double({_finite(column, kind)}), {_QUANTILE_SKETCH_SIZE})"
+    def sketched(applies: bool, sketch: Sketch, data_type: str) -> str:
+        name = f"sketch_{len(sketches)}"
+        if applies:
+            sketches[name] = sketch
+        return _only(applies, name, data_type)
+
+    def describe(column: str, kind: str) -> dict[str, str]:
+        is_ranged_text = kind == "text" and kind in extremes
+        hashes = distinct_sketch(f"IF({column} IS NULL, NULL, xxhash64({_comparable(column, kind)}))")
+        numbers = quantile_sketch(_finite(column, kind), _QUANTILE_SKETCH_SIZE)
         return {
-            "first_text": _only(kind == "text" and kind in extremes, f"min({column})", "string"),
-            "last_text": _only(kind == "text" and kind in extremes, f"max({column})", "string"),
-            "distinct_count": _only(kind in distinct, f"hll_sketch_estimate(hll_sketch_agg({hashed}))", "bigint"),
-            "quantiles": _only(kind in quartiles, quantiles, "binary"),
+            "first_text": sketched(is_ranged_text, Sketch(f"min({column})", "min({})"), "string"),
+            "last_text": sketched(is_ranged_text, Sketch(f"max({column})", "max({})"), "string"),
+            "distinct_count": f"hll_sketch_estimate({sketched(kind in distinct, hashes, 'binary')})",
+            "quantiles": sketched(kind in quartiles, numbers, "binary"),
         }
 
-    estimated = {
-        name: F.when(F.col("finite_count") > 0, F.kll_sketch_get_quantile_double("quantiles", F.lit(share)))
-        for name, share in QUARTILES.items()
-    }
-    sketched = _per_column(for_sketching(spread(df) if quartiles else df), sketch)
-    return _with_basics(df, extremes, sketched).withColumns(estimated).drop("quantiles")
+    columns = _per_column(df, describe)
+    described = sketch_groups(spread(df) if quartiles else df, [], sketches).select(F.inline_outer(columns))
+    estimated = {name: quantile_of("quantiles", share) for name, share in QUARTILES.items()}
+    return _with_basics(df, extremes, described).withColumns(estimated).drop("quantiles")
 
 
 def exact_profile(df: DataFrame, *, quartiles: Collection[str] = NUMBER_KINDS) -> DataFrame:
@@ -130,17 +137,18 @@ def _with_basics(df: DataFrame, extremes: Collection[str], others: DataFrame) ->
         to_the_second = F.substring(extreme, 1, _SECONDS_WIDTH)
         derived[f"{end}_value"] = F.when(kind.isin(*NUMBER_KINDS), extreme.cast("double"))
         derived[f"{end}_text"] = F.when(kind == "timestamp", to_the_second).when(kind.isin("text", "date"), extreme)
-    joined = _per_column(df, describe).join(others, "column_no", "left")
+    basics = df.agg(_per_column(df, describe).alias("columns")).select(F.inline_outer("columns"))
+    joined = basics.join(others, "column_no", "left")
     return joined.withColumns(derived).drop("first_text", "last_text")
 
 
-def _per_column(df: DataFrame, aggregates: Callable[[str, str], Mapping[str, str]]) -> DataFrame:
-    """One aggregation of all columns, as a row per ``column_no``. Written as SQL, which plans fast on wide tables."""
+def _per_column(df: DataFrame, describe: Callable[[str, str], Mapping[str, str]]) -> Column:
+    """An array with each column's ``column_no`` and statistics. Written as SQL, which plans fast on wide tables."""
     structs = []
     for number, field in enumerate(df.schema, 1):
-        statistics = {"column_no": number, **aggregates(quote(field.name), kind_of(field.dataType))}
+        statistics = {"column_no": number, **describe(quote(field.name), kind_of(field.dataType))}
         structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})")
-    return df.agg(F.expr(f"array({', '.join(structs)})").alias("columns")).select(F.inline_outer("columns"))
+    return F.expr(f"array({', '.join(structs)})")
 
 
 def _describe_distinct(df: DataFrame) -> DataFrame:

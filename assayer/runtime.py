@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,13 +32,17 @@ _MEBIBYTE = 1024 * 1024
 _DEFAULT_BYTES = {SMALL_DATA_SETTING: 16 * _MEBIBYTE, BROADCAST_SETTING: 32 * _MEBIBYTE}
 _ROW_GROUP_BYTES = 128 * _MEBIBYTE
 _BYTES_WORTH_A_TASK = 64 * 1024
-_MAX_SKETCHING_TASKS = 4096
 _FIELD_BYTES = 8
 _FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
+_SHUFFLE_JOIN = re.compile("SortMergeJoin|ShuffledHashJoin")
+
+# Where intermediate results go within `fixed_inputs`; None outside.
+_store: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("store", default=None)
+
 
 def get_session(app_name: str = "assayer") -> SparkSession:
     """The active session, or a new one that reads zone-less times as UTC and serves no web page."""
@@ -64,13 +71,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def fixed_inputs(store: Callable[[DataFrame], DataFrame] | None = None) -> Iterator[None]:
+    """A promise, for a block or as a decorator, that no input changes while the frames planned under it are in use.
+
+    Results are the same with and without it. It only allows large intermediate results to be
+    computed once and kept, by ``store`` or else as checkpoints.
+    """
+    token = _store.set(store or _checkpoint)
+    try:
+        yield
+    finally:
+        _store.reset(token)
+
+
+def inputs_are_fixed() -> bool:
+    """Whether the caller is within `fixed_inputs`."""
+    return _store.get() is not None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder; later reads see the same rows even if executors are lost."""
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+    return (_store.get() or _checkpoint)(df)
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """For a frame that is read more than once: materialized under `fixed_inputs`, and otherwise left lazy."""
+    return materialize(df) if inputs_are_fixed() else df
 
 
 def is_small(df: DataFrame, share: float = 1.0) -> bool:
@@ -101,9 +128,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if size <= _ROW_GROUP_BYTES and tasks > max(len(df.inputFiles()), 1) else df
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of splits. Each split's sketch of a group goes to the task that merges it."""
-    return df if is_small(df) else df.coalesce(_MAX_SKETCHING_TASKS)
+def estimated_splits(df: DataFrame) -> int:
+    """About how many tasks it takes to read the inputs of ``df``; a huge number if their size is unknown."""
+    return sum(_input_sizes(df)) // _ROW_GROUP_BYTES + 1
+
+
+def has_large_shuffle_join(df: DataFrame) -> bool:
+    """Whether computing the batch ``df`` takes a join that shuffles more than a small input. Starts no job."""
+    is_large = max(_input_sizes(df)) > _byte_limit(df.sparkSession, SMALL_DATA_SETTING)
+    return is_large and bool(_SHUFFLE_JOIN.search(df._jdf.queryExecution().sparkPlan().toString()))
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -128,19 +161,29 @@ def map_concurrently(
     """Run independent Spark actions side by side, in the caller's job group; results keep the items' order."""
     with ThreadPoolExecutor(max_parallelism) as pool:
         # Each wrapper holds its own copy of the job properties, which Spark changes while a query runs.
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    context = df.sparkSession.sparkContext
+    folder = shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of ``df`` or of what it reads, whichever is more. PySpark has no accessor for it.
 
     An unknown size comes out huge. The inputs count because a few narrow columns can be very many rows.
     """
-    plan = df._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return max(int(plan.stats().sizeInBytes()), input_bytes)
+    return max(int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), sum(_input_sizes(df)))
+
+
+def _input_sizes(df: DataFrame) -> list[int]:
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
 
 
 def _byte_limit(spark: SparkSession, setting: str) -> int:

@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.runtime import shared_folder
+from assayer.runtime import fixed_inputs, shared_folder
 from assayer.sources import files
 
 
 class Scratch:
-    """A new folder under the session's shared folder, for results that must survive a lost executor but not the run.
+    """A new folder for results that must survive a lost executor, but not the run.
 
-    It goes when the application ends, or earlier at the end of a ``with`` block. It names and creates
-    the folder itself, so it can't remove anything that it didn't make.
+    It is made on first use under ``parent``, by default the session's shared folder, with a name
+    that Spark's readers pass over. It goes when the application ends, or earlier at the end of a
+    ``with`` block. Since it names and creates the folder itself, it can remove nothing else.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._root = f"{shared_folder(spark)}/assayer-scratch/{uuid.uuid4().hex}"
-        self._file_system, self._folder = files.resolve(spark, self._root)
-        self._file_system.mkdirs(self._folder)
-        self._file_system.deleteOnExit(self._folder)
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        self._spark, self._parent = spark, parent
+        self._root: str | None = None
 
     def path(self, name: str) -> str:
+        if self._root is None:
+            self._root = f"{self._parent or shared_folder(self._spark)}/_scratch-{uuid.uuid4().hex}"
+            file_system, folder = files.resolve(self._spark, self._root)
+            file_system.mkdirs(folder)
+            file_system.deleteOnExit(folder)
         return f"{self._root}/{name}"
 
     def store(self, df: DataFrame) -> DataFrame:
@@ -35,6 +41,15 @@ class Scratch:
     def __enter__(self) -> Scratch:
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._file_system.delete(self._folder, True)
-        self._file_system.cancelDeleteOnExit(self._folder)
+    def __exit__(self, *exception: object) -> None:
+        if self._root is not None:
+            file_system, folder = files.resolve(self._spark, self._root)
+            file_system.delete(folder, True)
+            file_system.cancelDeleteOnExit(folder)
+
+
+@contextmanager
+def single_use(spark: SparkSession) -> Iterator[None]:
+    """`fixed_inputs` for a block that is done with its frames by its end, when their intermediate results go."""
+    with Scratch(spark) as scratch, fixed_inputs(scratch.store):
+        yield

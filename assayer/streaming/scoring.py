@@ -20,9 +20,13 @@ def pinned_model(registry: ModelRegistry, name: str, sink: OutputConfig) -> Anom
 
 
 def start_diverting(
-    scored: DataFrame, normal: OutputConfig, anomalous: OutputConfig, threshold: float = ANOMALY_THRESHOLD
+    scored: DataFrame,
+    normal: OutputConfig,
+    anomalous: OutputConfig,
+    unscored: OutputConfig,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> list[StreamingQuery]:
-    """Append a scored stream to two sinks: rows above the threshold to ``anomalous``, all others to ``normal``."""
-    sinks = (normal, anomalous)
+    """Append each of the three sets that `split_anomalies` makes of a scored stream to its own sink."""
+    sinks = (normal, anomalous, unscored)
     require_streamable(*sinks)
     return [start_sink(rows, sink) for rows, sink in zip(split_anomalies(scored, threshold), sinks)]

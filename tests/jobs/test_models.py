@@ -13,9 +13,9 @@ from assayer.jobs.common import read_table
 from assayer.jobs.privacy.personal_data import NOTE, pii_known_names, pii_named_entity_model
 from assayer.jobs.streams.trips import FARE_MODEL, stream_anomaly_scoring
 from assayer.privacy.named_entities import EntityModel
-from assayer.profiling.anomaly import ModelRegistry
+from assayer.profiling.anomaly import AnomalySplit, ModelRegistry
 from tests.brute_force import finite_values, is_above, is_finite
-from tests.support import assert_same_rows, records, sample_folder
+from tests.support import assert_same_rows, column, records, sample_folder
 
 
 def percentiles(rows: list[dict], column: str, *shares: int) -> np.ndarray:
@@ -120,3 +120,10 @@ def test_pii_named_entity_model_finds_the_registers_names_in_notes_it_never_saw(
         assert len(naming & found) >= 0.8 * len(naming)
     flagged = {row.maintenance_id for row in rows if row.flagged}
     assert len(flagged & {row.maintenance_id for row in known}) >= 0.7 * len(flagged)
+
+
+def test_orders_anomaly_split_stores_unscored_orders_apart(spark, odd_dir, workspace):
+    scoring.orders_anomaly_split(spark, odd_dir, workspace)
+    normal, anomalous, unscored = (column(workspace.read(name), "anomaly_score") for name in AnomalySplit._fields)
+    assert None not in normal and max(normal) <= 0.6 < min(anomalous) and set(unscored) == {None}
+    assert len(normal + anomalous + unscored) == len(records(odd_dir, "user_orders"))

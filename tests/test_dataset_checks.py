@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayer import WARN, apply_checks, checks, make_condition, rule
 from assayer.checks.aggregates import UncuratedAggregateWarning
-from assayer.checks.comparison import parse_diffs
+from assayer.checks.comparison import UnmatchedColumnsWarning, compare_keys, has_same_rows, parse_diffs
 from assayer.plans.evaluation import table_verdicts
 from tests.support import INF, NAN, assert_same_rows, errors_by, failing, frame, numbered, plan_of
 
@@ -214,3 +215,46 @@ def test_maps_compare_by_their_entries_in_any_order(spark):
     df = numbered(spark, "map<string,int>", [{"a": 1, "b": 2}, {"a": 1}])
     earlier = numbered(spark, "map<string,int>", [{"b": 2, "a": 1}, {"a": 2}])
     assert failing(df, rule(checks.compare_datasets, ["id"], ["id"], "earlier"), ref_dfs={"earlier": earlier}) == [1]
+
+
+@pytest.mark.parametrize(
+    ("window", "is_grouped"),
+    [
+        ("max(v) OVER (PARTITION BY k)", True),
+        ("max(v) OVER (PARTITION BY lower(k))", True),
+        ("max(v) over (partition by substr(trim(k), 1, 1), k || ',)')", True),
+        ("max(v) OVER (PARTITION BY lower(k) ORDER BY id)", False),
+        ("lag(v) OVER (ORDER BY id)", False),
+    ],
+)
+def test_rows_outside_the_filter_feed_no_window(spark, window, is_grouped):
+    df = frame(spark, "id int, k string, v int", [(0, "a", 500), (1, "a", 1), (2, "a", 1)])
+    limited = rule(checks.sql_expression, f"{window} <= 100", filter="id > 0")
+    assert failing(df, limited) == []
+    assert 1 in failing(df, replace(limited, filter=None))
+    assert ("Window" not in plan_of(apply_checks(df, [limited]))) == is_grouped
+
+
+def test_a_filter_guards_keys_that_would_raise_outside_it(spark, workspace, every_scale):
+    df, key = workspace.store("texts", numbered(spark, "string", ["1", "7", "7", "x"])), ["cast(value as int)"]
+    rules = [
+        rule(checks.foreign_key, key, ["id"], "parents", filter="id < 3", name="unknown"),
+        rule(checks.is_unique, key, filter="id < 3", name="repeated"),
+    ]
+    assert errors_by(df, "id", rules, ref_dfs={"parents": spark.range(3)}) == dict.fromkeys([1, 2], "unknown,repeated")
+
+
+def test_a_comparison_matches_names_in_any_case_and_reports_columns_of_one_side(spark):
+    source = frame(spark, "id int, Amount int, Note string, loaded int", [(0, 5, "", 1), (1, 5, "", 1)])
+    ref = frame(spark, "ID int, amount int, tax int", [(0, 6, 0), (1, 5, 0)])
+    same = rule(checks.compare_datasets, ["id"], ["id"], "ref", exclude_columns=["LOADED"])
+    with pytest.warns(UnmatchedColumnsWarning, match=r"\['Note', 'tax'\]"):
+        assert failing(source, same, ref_dfs={"ref": ref}) == [0]
+
+
+def test_a_comparison_per_key_gives_the_same_messages(spark):
+    source, ref = numbered(spark, "int", [1, 2, 3]), frame(spark, "id int, value int", [(0, 1), (1, 9), (5, 5)])
+    options = {"columns": ["id"], "ref_columns": ["id"], "check_missing_records": True}
+    by_row = apply_checks(source, [rule(checks.compare_datasets, ref_df_name="ref", **options)], ref_dfs={"ref": ref})
+    by_key = apply_checks(compare_keys(source, ref, **options), [rule(has_same_rows)])
+    assert_same_rows(*(checked.select("id", "_errors.message").collect() for checked in (by_key, by_row)))

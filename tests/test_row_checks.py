@@ -116,3 +116,9 @@ def test_targets_reach_into_nested_values(spark, target):
 def test_an_empty_map_is_not_an_empty_text(spark):
     df = numbered(spark, "map<string,string>", [{}, None])
     assert failing(df, rule(checks.is_not_null_and_not_empty, "value")) == [1]
+
+
+def test_layouts_apply_to_text_and_not_to_real_times(spark):
+    df = spark.sql("SELECT 0 AS id, TIMESTAMP '2025-04-01 10:00:00.25' AS at, DATE '2025-04-01' AS day")
+    assert failing(df, rule(checks.is_valid_timestamp, "at"), rule(checks.is_valid_date, "day", "dd/MM/yyyy")) == []
+    assert failing(df, rule(checks.is_valid_date, "string(day)", "dd/MM/yyyy")) == [0]

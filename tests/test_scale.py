@@ -11,18 +11,25 @@ from pyspark.sql import functions as F
 
 from assayer import InputConfig, RunConfig, apply_checks, check_and_save, checks, get_valid, rule
 from assayer.jobs.batch.line_items import lineitem_row_checks, lineitem_rule_failures
+from assayer.jobs.common import split_config
+from assayer.jobs.custom_checks import not_before_parent
+from assayer.jobs.dataset_rules.comparisons import compare_datasets
 from assayer.operators.integrity import orphan_keys
 from assayer.operators.ordering import with_row_ids
+from assayer.operators.quantiles import exact_percentiles
+from assayer.operators.sampling import DEFAULT_SEED, sample_rows
 from assayer.profiling.anomaly import train
 from assayer.profiling.summary import profile
 from assayer.runtime import (
     SHARED_FOLDER_SETTING,
     SMALL_DATA_SETTING,
+    fixed_inputs,
     is_small,
     materialize,
     measured_bytes,
     shared_folder,
 )
+from assayer.workflows import saving
 from tests.conftest import SCALES
 from tests.support import column, numbered, plan_of, sample_folder, settings
 
@@ -66,14 +73,14 @@ def test_large_rows_are_not_shuffled_when_few_keys_fail(spark, skewed):
         rule(checks.foreign_key, ["key"], ["id"], "parents"),
         rule(checks.is_aggr_not_greater_than, "id", 0, "median", group_by=["key = 0"]),
     ]
-    with settings(spark, SCALES["broadcast"]):
+    with settings(spark, SCALES["broadcast"]), fixed_inputs():
         checked = apply_checks(skewed, rules, ref_dfs={"parents": spark.range(1, ROWS)})
         assert "Exchange hashpartitioning" not in plan_of(checked)
         assert dict(checked.groupBy(F.size("_errors")).count().collect()) == {3: ROWS // 3, 1: 2 * ROWS // 3}
 
 
 def test_a_hot_key_is_spread_over_tasks_when_nothing_may_be_broadcast(spark, skewed):
-    with settings(spark, SCALES["shuffled"]):
+    with settings(spark, SCALES["shuffled"]), fixed_inputs():
         planned = apply_checks(skewed, [rule(checks.is_unique, ["key"], report_as="n")]).drop("_errors")
     checked = materialize(planned)
     assert len(re.findall(r"\bExchange", plan_of(planned))) == 2  # each side is shuffled once
@@ -82,6 +89,13 @@ def test_a_hot_key_is_spread_over_tasks_when_nothing_may_be_broadcast(spark, ske
     assert dict(checked.groupBy("n").count().collect()) == {ROWS // 3: ROWS // 3, 1: 2 * ROWS // 3}
 
 
+@pytest.mark.parametrize(("scale", "most"), [("broadcast", 1 / 24), ("shuffled", 0.2)])
+def test_a_lazy_result_leaves_its_rows_in_place_or_spreads_a_hot_key(spark, skewed, scale, most):
+    with settings(spark, SCALES[scale]):
+        checked = apply_checks(skewed, [rule(checks.is_unique, ["key"], report_as="n")]).drop("_errors")
+    assert largest_share(materialize(checked)) <= most
+
+
 @pytest.mark.parametrize("scale", ["broadcast", "shuffled"])
 def test_a_hot_key_in_a_stream_is_spread_over_tasks(spark, workspace, skewed, scale):
     workspace.store("in", skewed)
@@ -110,10 +124,67 @@ def test_rules_with_the_same_grouping_share_one_aggregation(spark):
     assert plan_of(apply_checks(numbered(spark, "int", [1, 2]), rules)).count("Exchange hashpartitioning") == 1
 
 
-def test_the_number_of_sketches_to_merge_does_not_grow_with_the_table(spark):
+def test_sketches_are_built_by_every_split_and_merged_in_two_levels(spark):
     huge = spark.range(10**12, numPartitions=100_000)
-    assert "Coalesce 4096" in plan_of(profile(huge))
-    assert "Coalesce 4096" in plan_of(train(huge, ["id"]).parameters)
+    for plan in map(plan_of, (profile(huge), train(huge, ["id"]).parameters)):
+        assert "Coalesce" not in plan
+        assert re.search(r"(?s)kll_merge_agg_double.*Exchange hashpartitioning\(_team.*kll_sketch_agg_double", plan)
+
+
+def test_sketches_that_are_merged_in_two_levels_keep_their_bounds(spark, skewed):
+    with settings(spark, SCALES["broadcast"]):
+        ids = profile(skewed.select("id")).first()
+        assert profile(skewed.where("id < 0").withColumn("text", F.lit(""))).count() == 3
+    assert ids.distinct_count == pytest.approx(ROWS, rel=0.05)
+    assert [ids.p25, ids.p50, ids.p75] == pytest.approx([ROWS / 4, ROWS / 2, ROWS * 3 / 4], abs=ROWS / 1000)
+
+
+def test_a_lazy_percentile_of_a_huge_group_is_exact(spark):
+    count = 16_000_000
+    with settings(spark, SCALES["broadcast"]):
+        result = exact_percentiles(spark.range(count), F.col("id") * 7919 % count, {"p": 0.3})
+        assert "ExistingRDD" not in plan_of(result)
+        assert result.first().p == pytest.approx(0.3 * (count - 1), abs=1e-6)
+
+
+@pytest.mark.parametrize("key", ["id", "id % 7"])
+def test_a_limited_sample_is_the_lowest_draws_but_gathers_few_rows(spark, skewed, key):
+    rows = skewed.selectExpr(f"{key} AS key")
+    lowest = rows.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(DEFAULT_SEED), "key"), 1)).limit(100)
+    sample = sample_rows(rows, limit=100, keys=["key"])
+    assert column(sample, "key") == column(lowest, "key")
+    assert key != "id" or "< 4.0E-4)" in plan_of(sample)
+
+
+def test_rules_on_one_key_share_one_join_and_both_sinks_share_the_joins(spark, workspace, monkeypatch):
+    plans, write = [], saving.write
+
+    def note_and_write(rows, sink):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        write(rows, sink)
+
+    monkeypatch.setattr(saving, "write", note_and_write)
+    workspace.store("in", spark.range(90).withColumn("key", F.col("id") % 9))
+    config = split_config(workspace, "shared", InputConfig(workspace.path("in")))
+    rules = [
+        rule(checks.foreign_key, ["key"], ["id"], "parents"),
+        rule(not_before_parent, "id", "key", "parents", "id", "first_id"),
+        rule(checks.is_aggr_not_greater_than, "id", 88, "max", group_by=["key"]),
+    ]
+    parents = spark.range(1, 9).withColumn("first_id", F.lit(20))
+    with settings(spark, SCALES["shuffled"]):
+        saved = check_and_save(spark, config, rules, ref_dfs={"parents": parents})
+
+    assert column(saved.output, "id") == [n for n in range(20, 90) if n % 9 not in (0, 8)]
+    assert len(plans) == 2
+    for own, _, shared in (plan.partition("InMemoryRelation") for plan in plans):
+        assert "Join" not in own and shared.partition("== Initial Plan ==")[0].count("SortMergeJoin") == 1
+
+
+def test_the_comparison_report_reads_and_shuffles_each_side_once(spark):
+    with settings(spark, SCALES["shuffled"]):
+        plan = plan_of(compare_datasets(spark, sample_folder("sf0.001")))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join"), plan.count("to_json")) == (2, 1, 0, 0)
 
 
 def test_a_narrow_projection_of_a_large_table_is_not_small(spark):
