@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.checks.base import Condition, ReferenceData, register_rule
+from assayer.functions import written_numbers
 from assayer.functions.columns import Target, any_of, helper_name, label, slug, to_column
 from assayer.functions.pii import DEFAULT_THRESHOLD, RECOGNIZERS, Recognizer, select_recognizers
-from assayer.operators.lookup import attach
+from assayer.operators.lookup import Lookup
 from assayer.privacy.known_names import find_mentions, register_entries
-from assayer.privacy.named_entities import LOCATION, PERSON, EntityModel, Language, find_language
+from assayer.privacy.name_cues import LOCATION, PERSON, Language, find_language
+from assayer.privacy.named_entities import EntityModel
+
+NUMBER_SEARCHES = ("both", "whole", "embedded")
 
 
 @register_rule("row")
@@ -21,32 +25,52 @@ def does_not_contain_pii(
     threshold: float = DEFAULT_THRESHOLD,
     entities: Sequence[str | Recognizer] | None = None,
     model: Callable[[Column, str], Column] | None = None,
-    language: str = "en",
+    language: str | Language = "en",
+    numbers: str = "both",
 ) -> Condition:
     """Fail text that holds one of ``entities`` with a confidence of at least ``threshold``.
 
-    Types that no pattern finds, such as PERSON, need a ``model``: a function, typically around a
-    pandas UDF, that turns the text column and ``language`` into ``array<struct<entity_type, confidence>>``.
-    Without one, use `does_not_mention` or `does_not_name_entities` for people and places.
+    By default those are EMAIL_ADDRESS, PHONE_NUMBER, IP_ADDRESS, CREDIT_CARD and US_SSN. PERSON and
+    LOCATION cost more, and are found by the cues of ``language`` if listed; `does_not_name_entities`
+    does better with a model learned from your texts.
+
+    Args:
+        model: finds names, or any further types, in place of the cues. It is a function, typically around
+            a pandas UDF, that turns the text column and ``language`` into ``array<struct<entity_type, confidence>>``.
+        numbers: ``whole`` judges each number as it is written, with any spaces, dots and hyphens.
+            ``embedded`` looks for the most compact layouts, even inside a longer run of numbers.
     """
-    text = to_column(column).cast("string")
-    by_pattern = entities
-    if model is not None and entities is not None:
-        by_pattern = [entity for entity in entities if isinstance(entity, Recognizer) or entity in RECOGNIZERS]
+    if numbers not in NUMBER_SEARCHES:
+        raise ValueError(f"numbers must be one of {NUMBER_SEARCHES}, got {numbers!r}")
+    text, number_types = to_column(column).cast("string"), written_numbers.CONFIDENCES
+    wanted = list(RECOGNIZERS | number_types if entities is None else entities)
+    names = [entity for entity in wanted if isinstance(entity, str)]
+    by_model = [name for name in names if name not in RECOGNIZERS | number_types]
+    if model is None and (unknown := [name for name in by_model if name not in (PERSON, LOCATION)]):
+        raise ValueError(f"nothing built in recognizes {unknown}; pass a Recognizer or a model")
 
     found, notes = [], []
-    for recognizer in select_recognizers(by_pattern, threshold):
+    skipped = {*by_model, *(number_types if numbers == "whole" else [written_numbers.US_SSN])}
+    for recognizer in select_recognizers([entity for entity in wanted if entity not in skipped], threshold):
         found.append(recognizer.occurs_in(text))
-        notes.append(F.when(found[-1], _note(F.lit(recognizer.entity_type), F.lit(recognizer.confidence))))
-    if model is not None:
-        named_entities = F.filter(model(text, language), lambda entity: entity["confidence"] >= threshold)
+        notes.append(F.array(F.when(found[-1], _note(F.lit(recognizer.entity_type), F.lit(recognizer.confidence)))))
+    confident = {name: level for name, level in number_types.items() if name in names and level >= threshold}
+    if confident and numbers != "embedded":
+        written = F.array_intersect(F.lit(list(confident)), written_numbers.number_types(text))
+        levels = F.map_from_arrays(F.lit(list(confident)), F.lit(list(confident.values())))
+        found.append(F.size(written) > 0)
+        notes.append(F.transform(written, lambda name: _note(name, levels[name])))
+    if by_model or model is not None:
+        mentions = find_language(language).mentions(text) if model is None else model(text, language)
+        mentions = F.filter(mentions, lambda each: each["confidence"] >= threshold)
         if entities is not None:
-            wanted = [entity for entity in entities if isinstance(entity, str)]
-            named_entities = F.filter(named_entities, lambda entity: entity["entity_type"].isin(wanted))
-        found.append(F.size(named_entities) > 0)
-        notes.append(F.array_distinct(F.transform(named_entities, lambda e: _note(e["entity_type"], e["confidence"]))))
+            mentions = F.filter(mentions, lambda each: each["entity_type"].isin(names))
+        found.append(F.size(mentions) > 0)
+        noted = F.transform(mentions, lambda each: _note(each["entity_type"], each["confidence"]))
+        notes.append(F.coalesce(noted, F.array()))
 
-    return Condition(any_of(found), _message(column, notes), slug(column, "contains_pii"))
+    distinct_notes = [F.array_distinct(F.concat(*notes))] if notes else []
+    return Condition(any_of(found), _message(column, distinct_notes), slug(column, "contains_pii"))
 
 
 @register_rule("dataset")
@@ -56,17 +80,17 @@ def does_not_mention(
     ref_df_name: str | None = None,
     ref_table: str | None = None,
     entity_type: str = PERSON,
-    word_counts: Sequence[int] = (2,),
+    min_words: int = 2,
 ) -> Condition:
     """Fail text that mentions a value of ``ref_column`` in a register, such as an account holder's name.
 
-    Values are matched word by word, whatever their case. Only those with one of ``word_counts``
-    words are looked for, since a lone first name says little.
+    Values are matched word by word, whatever their case and however long they are. Only those with
+    at least ``min_words`` words are looked for, since a lone first name says little.
     """
 
     def find(texts: DataFrame, register: DataFrame) -> DataFrame:
-        entries = register_entries(register, ref_column, entity_type, word_counts)
-        return find_mentions(texts, "digest", "text", entries, max(word_counts)).withColumn("confidence", F.lit(1.0))
+        entries = register_entries(register, ref_column, entity_type, min_words)
+        return find_mentions(texts, "digest", "text", entries).withColumn("confidence", F.lit(1.0))
 
     register = ReferenceData(ref_df_name, ref_table)
     return _failing_texts(column, register, find, [entity_type], slug(column, "mentions", ref_column))
@@ -110,13 +134,11 @@ def _failing_texts(
     text, found = to_column(column).cast("string"), helper_name("found")
     digest = F.unhex(F.sha2(text, 256))
 
-    def prepare(
-        rows: DataFrame, spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column
-    ) -> DataFrame:
+    def lookup(spark: SparkSession, ref_dfs: Mapping[str, DataFrame], origin: DataFrame, scope: Column) -> Lookup:
         texts = origin.where(scope).select(digest.alias("digest"), text.alias("text"))
         best = [F.max(F.when(F.col("entity_type") == entity, F.col("confidence"))).alias(entity) for entity in entities]
         per_text = find(texts, reference.load(spark, ref_dfs)).groupBy("digest").agg(F.struct(*best).alias(found))
-        return attach(rows, per_text, {"digest": digest}, origin=origin)
+        return Lookup(per_text, {"digest": digest})
 
     confidences = {entity: F.col(found)[entity] for entity in entities}
     notes = [F.when(value.isNotNull(), _note(F.lit(entity), value)) for entity, value in confidences.items()]
@@ -124,7 +146,7 @@ def _failing_texts(
         failed=F.col(found).isNotNull(),
         message=_message(column, notes),
         name=name,
-        prepare=prepare,
+        lookup=lookup,
         reported={report_as: F.col(found)} if report_as else {},
         needs_other_rows=True,
     )

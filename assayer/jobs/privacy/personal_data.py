@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer import apply_checks, check_and_save, checks, rule
+from assayer.functions.columns import joined_or_null
 from assayer.functions.pii import DEFAULT_THRESHOLD, EMAIL_ADDRESS, PHONE_NUMBER, select_recognizers
 from assayer.jobs.common import packaged_rules, read_table, read_tables, split_config, table_input, whereabouts
 from assayer.operators.feeds import union_all
 from assayer.plans.results import failed_rule_names, has_errors
 from assayer.privacy.known_names import find_mentions, register_entries
-from assayer.privacy.named_entities import LOCATION, PERSON, EntityModel
-from assayer.privacy.patterns import anonymize, list_findings, scan_columns
+from assayer.privacy.name_cues import LOCATION, PERSON
+from assayer.privacy.named_entities import EntityModel
+from assayer.privacy.patterns import anonymize, anonymize_written_numbers, list_findings, scan_columns
+from assayer.runtime import fixed_inputs, spread
 from assayer.sources.workspace import Workspace
 
 NOTE_KEY, NOTE = "maintenance_id", "technician_note"
@@ -37,16 +40,43 @@ def pii_quarantine(spark: SparkSession, data_dir: str, workspace: Workspace | No
     ).drop("warnings")
 
 
+def pii_everyday_formats(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Quarantine handover notes with an email address or a personal number in any everyday layout.
+
+    A copy of all notes is stored with placeholders in their stead, and returned with what was replaced.
+    """
+    workspace = workspace or Workspace(spark)
+    config = split_config(workspace, "shift_notes", table_input(data_dir, "shift_notes"))
+    check_and_save(spark, config, packaged_rules("handover_privacy"))
+
+    notes = read_table(spark, data_dir, "shift_notes").select("note_id", F.col("note_text").alias("masked_text"))
+    return workspace.store("masked_notes", anonymize_written_numbers(notes, "masked_text", "replaced")).select(
+        "note_id",
+        "masked_text",
+        F.size("replaced").alias("findings"),
+        joined_or_null(F.sort_array(F.array_distinct("replaced"))).alias("entity_types"),
+        (F.size("replaced") > 0).alias("quarantined"),
+    )
+
+
+def pii_people_and_places(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Keep handover notes that name anybody out of the output, and warn of places, with neither register nor model."""
+    config = split_config(workspace or Workspace(spark), "shift_notes", table_input(data_dir, "shift_notes"))
+    saved = check_and_save(spark, config, packaged_rules("handover_names"), transform=spread)
+    return whereabouts(saved, "note_id", "in_output", "in_quarantine")
+
+
 def pii_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every email address, phone number, IP address and card number in the notes, with its position."""
     return list_findings(read_table(spark, data_dir, "maintenance_records"), NOTE_KEY, NOTE, select_recognizers())
 
 
+@fixed_inputs()
 def pii_known_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each note mentions an account holder's name or home town."""
+    """Count how often each note mentions an account holder's two-word name, or a home town of one or two words."""
     accounts = read_table(spark, data_dir, "user_accounts")
-    people = register_entries(accounts, "full_name", PERSON, word_counts=[2])
-    towns = register_entries(accounts, "city", LOCATION, word_counts=[1, 2])
+    people = register_entries(accounts, "full_name", PERSON, min_words=2, max_words=2)
+    towns = register_entries(accounts, "city", LOCATION, max_words=2)
     return find_mentions(read_table(spark, data_dir, "maintenance_records"), NOTE_KEY, NOTE, people.union(towns))
 
 
@@ -59,6 +89,7 @@ def pii_names_quarantine(spark: SparkSession, data_dir: str, workspace: Workspac
     return whereabouts(saved, NOTE_KEY, "in_output", "in_quarantine")
 
 
+@fixed_inputs()
 def pii_named_entity_model(
     spark: SparkSession,
     data_dir: str,

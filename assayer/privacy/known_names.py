@@ -6,50 +6,49 @@ loaded into a matcher on one machine. A word is a run of Unicode letters, compar
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import computed_once, named
 from assayer.operators.lookup import attach
-from assayer.runtime import spread
+from assayer.runtime import reusable, spread
 
 # The entries' first words are hashed into this many slots, which bounds what is broadcast of a register of any size.
 _FIRST_WORD_SLOTS = 1 << 21
 
 
-def register_entries(df: DataFrame, column: str, entity_type: str, word_counts: Collection[int]) -> DataFrame:
-    """The values of ``column`` that have one of ``word_counts`` words, as ``entity_type`` and ``entity_text``."""
-    return (
-        df.select(computed_once(_words(named(column))).alias("words"))
-        .where(F.size("words").isin(*word_counts))
-        .select(F.lit(entity_type).alias("entity_type"), F.lower(F.array_join("words", " ")).alias("entity_text"))
-    )
+def register_entries(
+    df: DataFrame, column: str, entity_type: str, min_words: int = 1, max_words: int | None = None
+) -> DataFrame:
+    """The values of ``column`` that have at least ``min_words`` words, as ``entity_type`` and ``entity_text``."""
+    entries = df.select(computed_once(_words(named(column))).alias("words")).where(F.size("words") >= max(min_words, 1))
+    if max_words is not None:
+        entries = entries.where(F.size("words") <= max_words)
+    return entries.select(F.lit(entity_type).alias("entity_type"), _phrase(F.col("words")).alias("entity_text"))
 
 
-def find_mentions(df: DataFrame, key: str, text_column: str, entries: DataFrame, max_words: int = 2) -> DataFrame:
+def find_mentions(df: DataFrame, key: str, text_column: str, entries: DataFrame) -> DataFrame:
     """The number of ``mentions`` per ``key`` and entry: places where its words follow each other, overlaps included.
 
-    Most words begin no entry. They are dropped where they are read, so only likely phrases reach the join.
+    Entries may have any number of words. Most words begin none, and are dropped where they are read.
+    The others give a phrase for each length that an entry with such a first word may have.
     """
-    entries = entries.distinct()
-    register = entries.groupBy("entity_text").agg(F.collect_set("entity_type").alias("entity_types"))
-    first_words = entries.select(_slot(F.substring_index("entity_text", " ", 1)).alias("slot")).distinct()
-
-    places = [f"word_{place}" for place in range(max_words)]
-    shifted = [F.slice("words", start, F.size("words")).alias(name) for start, name in enumerate(places, start=1)]
-    sequences = [
-        F.when(F.col(last).isNotNull(), F.lower(F.concat_ws(" ", *places[:length])))
-        for length, last in enumerate(places, start=1)
-    ]
+    register = reusable(entries.groupBy("entity_text").agg(F.collect_set("entity_type").alias("entity_types")))
+    shapes = register.select(
+        _slot(F.substring_index("entity_text", " ", 1)).alias("slot"), F.size(F.split("entity_text", " ")).alias("size")
+    )
+    size_bit = F.expr("shiftleft(1L, size % 64)")
+    first_words = shapes.groupBy("slot").agg(F.bit_or(size_bit).alias("size_bits"))
+    sizes = shapes.agg(F.collect_set("size")).scalar()
+
     phrases = (
         spread(df.select(named(key), named(text_column)))
         .select(named(key), _words(named(text_column)).alias("words"))
-        .select(named(key), F.inline(F.arrays_zip(*shifted)))
-        .join(F.broadcast(first_words), _slot(F.lower(places[0])) == F.col("slot"), "left_semi")
-        .select(named(key), F.explode(F.array(*sequences)).alias("entity_text"))
-        .where(F.col("entity_text").isNotNull())
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .join(F.broadcast(first_words), _slot(F.lower("word")) == F.col("slot"))
+        .withColumn("size", F.explode(sizes))
+        .where((F.col("size_bits").bitwiseAND(size_bit) != 0) & (F.col("place") + F.col("size") <= F.size("words")))
+        .select(named(key), _phrase(F.slice("words", F.col("place") + 1, F.col("size"))).alias("entity_text"))
     )
     return (
         attach(phrases, register, ["entity_text"])
@@ -63,5 +62,9 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
+def _phrase(words: Column) -> Column:
+    return F.lower(F.array_join(words, " "))
+
+
 def _slot(word: Column) -> Column:
     return F.pmod(F.hash(word), _FIRST_WORD_SLOTS)

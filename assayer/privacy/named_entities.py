@@ -1,14 +1,15 @@
 """Recognize people and places that no register lists, with a model learned from the texts themselves.
 
 The idea is from Collins and Singer, "Unsupervised Models for Named Entity Classification" (1999).
-A few cue words label some capitalized spans: "signed by X" is a person, "sent from X" a place. The
-model counts how spellings go with those labels, and so recognizes a name, or one that ends like
-it, without a cue or in other case. It is a table of counts: training is an aggregation, and tagging a join.
+A language's cues give every possible name a first guess. The model adds up those guesses per
+feature: a name's first and last word, its ending, and the words to its left and right. Every use
+of a word in lower case counts against its being a name. So a name that was cued elsewhere, or that
+stands where cued ones stood, is recognized without a cue. The model is a table of sums: training is
+an aggregation, and tagging a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,123 +18,82 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import computed_once, named
 from assayer.functions.pii import DEFAULT_THRESHOLD
 from assayer.operators.lookup import attach
+from assayer.privacy.name_cues import (
+    LABELS,
+    LOCATION,
+    OTHER,
+    PERSON,
+    Language,
+    find_language,
+    is_in_one_case,
+    likelier_label,
+    probabilities,
+)
 from assayer.runtime import spread
 
-PERSON, LOCATION, OTHER = LABELS = ("PERSON", "LOCATION", "OTHER")
-
-_CAPITALIZED_WORDS = r"\p{Lu}\p{L}++(?:(?: ++|-)\p{Lu}\p{L}++)*+"
-# The first.last of an email address, which is a cue for a person in every language.
-_MAILBOX_NAME = r"\p{L}++\.\p{L}++(?=[0-9]*+@)"
+_LOWER_CASE_WORD = r"(?<![\p{L}\p{N}.@'’-])\p{Ll}{3,}+(?![\p{L}\p{N}@]|\.\p{L})"
 _ENDING_LETTERS = 3
-# From the general to the specific: each feature's estimate is the next one's prior, worth this many observations.
-_FEATURES = ("ending", "last_word")
-_PRIOR_WEIGHT = 2.0
-# A cue makes its label this many times more likely than the spelling alone does.
-_CUE_ODDS = 4.0
-
-
-@dataclass(frozen=True)
-class Language:
-    """The lower-case words that announce a person or a place, and the articles that may stand in between."""
-
-    person_cues: Sequence[str]
-    location_cues: Sequence[str]
-    articles: Sequence[str]
-
-    @property
-    def span_pattern(self) -> str:
-        """Matches a possible name as group 2 and its cue, if any, as group 1. A lower-case word needs a cue."""
-        cues, articles = "|".join([*self.person_cues, *self.location_cues]), "|".join(self.articles)
-        cued = rf"((?iu:{cues}))\.? (?:(?:{articles}) )?+(?!(?iu:{cues})\.? )"
-        name = f"{_MAILBOX_NAME}|{_CAPITALIZED_WORDS}"
-        return rf"(?<!\p{{L}})(?:{cued}|(?={name}))({name}|\p{{Ll}}++)(?!\p{{L}})"
-
-
-LANGUAGES = {
-    "en": Language(
-        person_cues="ask by call contact contractor dr engineer mr mrs ms technician with".split(),
-        location_cues="at from in near of outside".split(),
-        articles=["the"],
-    ),
-    "es": Language(
-        person_cues="con contratista don doña llamar por señor señora sr sra técnico".split(),
-        location_cues="desde en hacia hasta".split(),
-        articles=["el", "la"],
-    ),
-    "fr": Language(
-        person_cues="appeler avec contacter madame mme monsieur par technicien".split(),
-        location_cues="à dans depuis en vers".split(),
-        articles=["le", "la"],
-    ),
-}
-
-
-def find_language(language: str | Language) -> Language:
-    """The cue words for a code in `LANGUAGES`; a `Language` of your own is taken as it is."""
-    if isinstance(language, str) and language not in LANGUAGES:
-        raise ValueError(f"there are no cue words for {language!r}; built in are {', '.join(LANGUAGES)}")
-    return LANGUAGES[language] if isinstance(language, str) else language
+# How much each kind of feature counts, and how far a single one can move the log-odds.
+_WEIGHTS = {"first_word": 0.5, "last_word": 1.0, "ending": 0.7, "left": 0.5, "right": 0.4}
+_STRONGEST_EVIDENCE = 3.0
 
 
 @dataclass(frozen=True, eq=False)
 class EntityModel:
-    """``counts`` has one row per spelling ``feature``, with how often it occurred under each of `LABELS`."""
+    """``counts`` has one row per ``feature``, with how often it is thought to have occurred under each of `LABELS`."""
 
     counts: DataFrame
     language: Language
 
     @classmethod
     def train(cls, df: DataFrame, text_column: str, language: str | Language = "en") -> EntityModel:
-        """Learn from unlabelled texts. A span without a cue counts as neither a person nor a place."""
-        language = find_language(language)
-        seen = _spans(df.select(named(text_column)), text_column, language).select(
-            "cue_label", F.explode(F.array(*_FEATURES)).alias("feature")
-        )
-        counts = [F.count_if(F.col("cue_label") == label).alias(label) for label in LABELS]
-        return cls(seen.groupBy("feature").agg(*counts), language)
+        """Learn from all unlabelled texts whose capitals mean something."""
+        language, text = find_language(language), named(text_column)
+        texts = spread(df.select(text)).where(~is_in_one_case(text))
+        span = F.col("span")
+        guesses = [value.alias(label) for label, value in probabilities(span[PERSON], span[LOCATION]).items()]
+        guessed = texts.select(F.explode_outer(language.spans(text)).alias("span")).where(span.isNotNull())
+        capitalized = guessed.select(F.explode(_features(span["features"])).alias("feature"), *guesses)
+
+        words = texts.select(F.explode(F.regexp_extract_all(text, F.lit(_LOWER_CASE_WORD), 0)).alias("word"))
+        ordinary = words.select(_tagged("word", F.col("word")), *(F.lit(float(label == OTHER)) for label in LABELS))
+        counts = capitalized.union(ordinary).where(F.col("feature").isNotNull()).groupBy("feature")
+        return cls(counts.agg(*(F.round(F.sum(label), 6).alias(label) for label in LABELS)), language)
 
     def tag(self, df: DataFrame, key: str, text_column: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """One row per mention with ``entity_type``, ``entity_text`` and a ``confidence`` of at least ``threshold``."""
-        spans = rows = _spans(df.select(named(key), named(text_column)), text_column, self.language)
-        belief = {label: F.lit(1 / len(LABELS)) for label in LABELS}
-        for feature in _FEATURES:
-            counts = self.counts.select(F.col("feature").alias(feature), F.struct(*LABELS).alias(f"{feature}_counts"))
-            rows = attach(rows, counts, [feature], origin=spans)
-            belief = _updated(belief, F.col(f"{feature}_counts"))
-
-        for label in (PERSON, LOCATION):
-            belief[label] *= F.when(F.col("cue_label") == label, _CUE_ODDS).otherwise(1.0)
-        beliefs = F.struct(*(value.alias(label) for label, value in belief.items()))
-        person, location, other = (F.col("belief")[label] for label in LABELS)
-        tagged = rows.withColumn("belief", computed_once(beliefs)).select(
+        """One row per ``key`` and mention, with ``entity_type``, ``entity_text`` and a high enough ``confidence``."""
+        texts, span = spread(df.select(named(key), named(text_column))), F.col("span")
+        found = self.language.spans(named(text_column))
+        spans = texts.select(named(key), F.posexplode_outer(found).alias("place", "span"))
+        features = spans.where(span.isNotNull()).select(
             named(key),
-            F.when(person >= location, PERSON).otherwise(LOCATION).alias("entity_type"),
-            "entity_text",
-            (F.greatest(person, location) / (person + location + other)).alias("confidence"),
+            "place",
+            span["features"]["name"].alias("entity_text"),
+            *(span[label].alias(f"cued_{label}") for label in (PERSON, LOCATION)),
+            F.posexplode(_features(span["features"])).alias("kind", "feature"),
         )
-        return tagged.where(F.col("confidence") >= threshold)
-
-
-def _spans(df: DataFrame, text_column: str, language: Language) -> DataFrame:
-    """One row per possible name in place of the text, with its cue's label and its spelling features."""
-    cues, names = (F.regexp_extract_all(named(text_column), F.lit(language.span_pattern), group) for group in (1, 2))
-    spans = spread(df).select("*", F.inline(F.arrays_zip(cues.alias("cue"), names.alias("entity_text"))))
-
-    cue, name = F.lower("cue"), F.col("entity_text")
-    last_word = F.lower(F.substring_index(F.substring_index(name, " ", -1), ".", -1))
-    cue_label = (
-        F.when(name.contains("."), PERSON)
-        .when(name == F.lower(name), OTHER)
-        .when(cue.isin(*language.person_cues), PERSON)
-        .when(cue.isin(*language.location_cues), LOCATION)
-        .otherwise(OTHER)
-    )
-    ending = F.concat(F.lit("-"), F.right(last_word, F.lit(_ENDING_LETTERS)))
-    features = {"cue_label": cue_label, "last_word": last_word, "ending": ending}
-    return spans.withColumns(features).drop(text_column, "cue")
-
-
-def _updated(prior: dict[str, Column], counts: Column) -> dict[str, Column]:
-    seen = {label: F.coalesce(counts[label], F.lit(0)) for label in LABELS}
-    total = sum(seen.values(), F.lit(_PRIOR_WEIGHT))
-    return {label: (seen[label] + _PRIOR_WEIGHT * prior[label]) / total for label in LABELS}
+        counted = attach(features, self.counts, ["feature"], null_matches=False)
+        odds = counted.groupBy(named(key), "place", "entity_text").agg(_odds(PERSON), _odds(LOCATION))
+        tagged = odds.withColumn("label", computed_once(likelier_label(F.col(PERSON), F.col(LOCATION))))
+        mentions = tagged.select(named(key), "label.entity_type", "entity_text", "label.confidence")
+        return mentions.where(F.col("confidence") >= threshold)
+
+
+def _features(span: Column) -> Column:
+    """A span's features in the order of `_WEIGHTS`, null for a missing neighbour."""
+    first, last = span["words"][0], F.element_at(span["words"], -1)
+    ending = F.right(last, F.lit(_ENDING_LETTERS))
+    parts = ("word", first), ("word", last), ("ending", ending), ("left", span["left"]), ("right", span["right"])
+    return F.array(*(_tagged(*part) for part in parts))
+
+
+def _tagged(kind: str, value: Column) -> Column:
+    return F.when(value != "", F.concat(F.lit(f"{kind}:"), value))
+
+
+def _odds(label: str) -> Column:
+    """Aggregate a span's counted features to the log-odds of a label. Copies of a text count once."""
+    ratio = F.coalesce(F.log((F.col(label) + 1) / (F.col(OTHER) + 1)), F.lit(0.0))
+    evidence = F.greatest(F.least(ratio, F.lit(_STRONGEST_EVIDENCE)), F.lit(-_STRONGEST_EVIDENCE))
+    learned = (weight * F.max(F.when(F.col("kind") == kind, evidence)) for kind, weight in enumerate(_WEIGHTS.values()))
+    return sum(learned, F.max(f"cued_{label}")).alias(label)

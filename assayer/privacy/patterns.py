@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import any_of, helper_name, named
-from assayer.functions.pii import Recognizer
+from assayer.functions.pii import EMAIL_ADDRESS, Recognizer
+from assayer.functions.written_numbers import mask_numbers, number_types
 from assayer.operators.feeds import union_all
 from assayer.runtime import spread
 
@@ -61,6 +62,15 @@ def anonymize(df: DataFrame, text_column: str, recognizers: Mapping[str, Recogni
     return df
 
 
+def anonymize_written_numbers(df: DataFrame, text_column: str, replaced_column: str) -> DataFrame:
+    """Replace email addresses, and then personal numbers in any everyday layout, listing each replacement's type."""
+    text = named(text_column)
+    emails = F.array_repeat(F.lit(EMAIL_ADDRESS.entity_type), EMAIL_ADDRESS.count(text))
+    without_emails = spread(df).withColumns({replaced_column: emails, text_column: EMAIL_ADDRESS.mask(text)})
+    replaced = F.concat(named(replaced_column), number_types(text))
+    return without_emails.withColumns({replaced_column: replaced, text_column: mask_numbers(text)})
+
+
 def scan_columns(tables: Mapping[str, DataFrame], recognizers: Mapping[str, Recognizer]) -> DataFrame:
     """One row per top-level text column of each table, counting the values that hold personal data.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from assayer.jobs.batch.bills import bills_summary_metrics
 from assayer.jobs.discovery.rules import KEYLESS_TABLES, primary_key_discovery, text_rule_generation
 from assayer.jobs.governance import stored_rules
 from assayer.jobs.governance.schemas import WATCHED_TABLES, schema_drift_reprofile
-from assayer.jobs.privacy.personal_data import pii_anonymize, pii_findings, pii_quarantine
+from assayer.jobs.privacy.personal_data import pii_anonymize, pii_everyday_formats, pii_findings, pii_quarantine
 from assayer.jobs.row_rules.values import issues_with_metadata, json_payload_checks
 from assayer.sources.rule_store import RuleTable, load_checks
 from tests.brute_force import (
@@ -238,3 +239,35 @@ def test_issues_with_metadata(spark, odd_dir):
     rows = issues_with_metadata(spark, odd_dir).collect()
     assert_same_rows([row[:-1] for row in rows], expected)
     assert all(row.message for row in rows)
+
+
+def test_pii_everyday_formats(spark, odd_dir, workspace):
+    def type_of(number: str) -> str | None:
+        digits = [int(character) for character in reversed(number) if character.isdigit()]
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        fits = {
+            "PHONE_NUMBER": ("+" in number and 8 <= len(digits) <= 15)
+            or re.fullmatch(r"(\(\d{3}\) |\d{3}[ .-])\d{3}[ .-]\d{4}|\d{3}-\d{4}", number),
+            "US_SSN": re.fullmatch(r"\d{3}-\d{2}-\d{4}", number),
+            "IP_ADDRESS": re.fullmatch(r"\d{1,3}(\.\d{1,3}){3}", number) and max(map(int, number.split("."))) <= 255,
+            "CREDIT_CARD": 13 <= len(digits) <= 19 and re.fullmatch(r"[\d -]+", number) and checksum % 10 == 0,
+        }
+        return next((kind for kind, is_fit in fits.items() if is_fit), None)
+
+    searches = {
+        r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}": lambda _: "EMAIL_ADDRESS",
+        r"\+?(\([0-9]+\)|[0-9]+)([ .-](\([0-9]+\)|[0-9]+))*": type_of,
+    }
+    expected = []
+    for note in records(odd_dir, "shift_notes"):
+        text, kinds = note["note_text"], []
+        for pattern, judge in searches.items():
+            for found in reversed(list(re.finditer(pattern, text or ""))):
+                if kind := judge(found.group()):
+                    text, kinds = f"{text[: found.start()]}<{kind}>{text[found.end() :]}", [*kinds, kind]
+        expected.append((note["note_id"], text, len(kinds), ",".join(sorted(set(kinds))) or None, bool(kinds)))
+
+    assert_same_rows(pii_everyday_formats(spark, odd_dir, workspace).collect(), expected)
+    messages = dict(workspace.read("quarantine").selectExpr("note_id", "_errors[0].message").collect())
+    reported = {key: ",".join(sorted(re.findall(r"([A-Z_]+) \(confidence", text))) for key, text in messages.items()}
+    assert reported == {row[0]: row[3] for row in expected if row[4]}

@@ -34,6 +34,7 @@ KEPT_COLUMNS = {
     "lineitem": [None, "l_orderkey"],
     "events": ["event_id"],
     "documents": ["doc_id"],
+    "shift_notes": ["note_id"],
 }
 FLOODED_TABLES = ("sensor_readings", "sensor_specs", "dining_bills", "migrated_orders", "run_metrics", "lineitem")
 
@@ -161,6 +162,8 @@ def _special_values(name: str, rows: list[dict]) -> list[dict]:
             return [{"technician_note": note} for note in NOTES]
         case "documents":
             return [{"text": note} for note in NOTES]
+        case "shift_notes":
+            return [{"note_text": note} for note in [*NOTES, "1 " * 20_000, "(1)(2) +(44) 20.7946-0958 1.1.1.1"]]
         case "taxi_trips":
             return [{"meter_payload": payload} for payload in PAYLOADS]
         case "user_accounts":

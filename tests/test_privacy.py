@@ -70,8 +70,8 @@ def test_a_model_of_your_own_adds_entity_types(spark):
     df = numbered(spark, "string", TEXTS).coalesce(1)
     assert failing(df, rule(checks.does_not_contain_pii, "value", entities=["PERSON"], model=model)) == [0]
     assert failing(df, rule(checks.does_not_contain_pii, "value", 0.9, ["PERSON"], model)) == []
-    with pytest.raises(ValueError, match="no pattern recognizes 'PERSON'"):
-        apply_checks(df, [rule(checks.does_not_contain_pii, "value", entities=["PERSON"])])
+    with pytest.raises(ValueError, match="nothing built in recognizes"):
+        apply_checks(df, [rule(checks.does_not_contain_pii, "value", entities=["PASSPORT"])])
 
 
 def test_masking_leaves_look_alikes_alone(spark):
@@ -87,7 +87,7 @@ def register(spark):
 
 def test_mentions_ignore_case_and_separators_and_count_overlaps(spark, register, every_scale):
     notes = numbered(spark, "string", ["ZOË-arn, arn\narn", "Zoe Arn, Solo, one two three", "Zoë", "", None])
-    mentions = find_mentions(notes, "id", "value", register_entries(register, "value", "PERSON", [2, 3]), max_words=3)
+    mentions = find_mentions(notes, "id", "value", register_entries(register, "value", "PERSON", min_words=2))
     expected = [(0, "PERSON", "zoë arn", 1), (0, "PERSON", "arn arn", 2), (1, "PERSON", "one two three", 1)]
     assert_same_rows(mentions.collect(), expected)
 
@@ -112,3 +112,19 @@ def test_a_learned_model_knows_names_without_their_cues(spark, language, person_
     assert flagged() == [0, 1, 2]
     assert flagged(entities=["LOCATION"]) == [2]
     assert flagged(threshold=0.999) == []
+
+
+def test_register_entries_of_any_length_are_found(spark, every_scale):
+    names = ["Anne-Marie Smith", "Sean O'Brien", "Juan Carlos Ruiz", "Rio de Janeiro", "Juan " + "de " * 65 + "Paz"]
+    notes = numbered(spark, "string", [*(f"Ask {name}." for name in names), "Anne-Marie", "Juan Carlos de Paz"])
+    discreet = rule(checks.does_not_mention, "value", "value", "register")
+    assert failing(notes, discreet, ref_dfs={"register": numbered(spark, "string", names)}) == [0, 1, 2, 3, 4]
+
+
+def test_the_check_knows_numbers_as_people_write_them(spark):
+    personal = ["4111 1111 1111 1111", "378282246310005", "123-45-6789", "+44 20 7946 0958", "415.555.2671"]
+    harmless = ["4111 1111 1111 1112", "2025-03-13 06:30", "963.9320", "310.4.77.900", "+1 555"]
+    df = numbered(spark, "string", [f"see {number}." for number in [*personal, "7-555-0152", *harmless]])
+    assert failing(df, rule(checks.does_not_contain_pii, "value")) == [0, 1, 2, 3, 4, 5]
+    assert failing(df, rule(checks.does_not_contain_pii, "value", numbers="whole")) == [0, 1, 2, 3, 4]
+    assert failing(df, rule(checks.does_not_contain_pii, "value", 0.8, ["US_SSN", "PHONE_NUMBER"])) == [2]
