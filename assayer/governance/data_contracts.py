@@ -13,12 +13,16 @@ from pyspark.sql import types as T
 
 from assayer.functions.columns import named, quote, slug
 from assayer.functions.formats import parse_text
+from assayer.governance.constraints import Constraint, constraints_of
 from assayer.plans.declared import declare, to_rules
 from assayer.plans.rules import ERROR
 from assayer.profiling.summary import NUMBER_KINDS, kind_of
+from assayer.profiling.text_rules import Translator, rules_from_text
+from assayer.runtime import get_session
 from assayer.sources.files import read_document
 
-PREDEFINED, EXPLICIT, TEXT = "predefined", "explicit", "text"
+# Where a rule comes from: a constraint, an embedded check, prose that wasn't turned into one, and prose that was.
+PREDEFINED, EXPLICIT, TEXT, FROM_TEXT = "predefined", "explicit", "text", "text_llm"
 
 # The Spark type of a property that gives only a logical type.
 _LOGICAL_TYPES = {
@@ -29,13 +33,11 @@ _LOGICAL_TYPES = {
     "date": "date",
     "timestamp": "timestamp",
 }
-_TIME_OF_DAY_LETTERS = re.compile("[Hhms]")
-_FINAL_DOLLAR = re.compile(r"(?<!\\)((?:\\\\)*)\$\Z")
 
 
 @dataclass(frozen=True)
 class ContractRules:
-    """The declared rules of a contract, and its expectations that can't be run as they stand.
+    """The declared rules of a contract, and its constraints and expectations that yield none.
 
     Every entry of both is tagged in ``user_metadata`` with ``contract_id``, ``contract_version``,
     ``schema``, ``rule_type`` and, where it belongs to a property, ``field``.
@@ -84,22 +86,63 @@ class DataContract:
             declared[entry["name"]] = T.StringType() if is_text else T.DataType.fromDDL(name)
         return declared
 
-    def rules(self, default_criticality: str = ERROR) -> ContractRules:
-        """Validated rules for all property constraints and embedded checks. Prose expectations are skipped."""
+    def rules(
+        self, default_criticality: str = ERROR, *, process_text: bool = False, translator: Translator | None = None
+    ) -> ContractRules:
+        """Validated rules for all constraints and embedded checks; whatever yields none is listed as skipped.
+
+        Prose expectations are skipped too, unless ``process_text`` has `rules_from_text` turn them into
+        rules. They may call a property by its business name or description.
+        """
         generated = ContractRules([], [])
         for path, owner in [*_properties(self.dataset), ((), self.dataset)]:
             field = ".".join(path)
-            for constraint, function, arguments in _constraints(".".join(map(quote, path)), owner) if path else ():
-                tags = {**self._tags(field, PREDEFINED), "constraint": constraint}
-                name = slug(field, constraint)
-                generated.rules.append(
-                    declare(function, arguments, name=name, criticality=default_criticality, user_metadata=tags)
-                )
+            for kind, function, arguments in self._constraints(path, owner):
+                tags = {**self._tags(field, PREDEFINED), "constraint": kind}
+                settings = {"name": slug(field, kind), "criticality": default_criticality, "user_metadata": tags}
+                if function is None:
+                    generated.skipped.append({**settings, "description": f"{kind}: {arguments}"})
+                else:
+                    generated.rules.append(declare(function, arguments, **settings))
             for entry in owner.get("quality") or []:
-                self._add_quality_entry(generated, entry, field, default_criticality)
+                is_prose = process_text and entry.get("type", TEXT) == TEXT
+                if is_prose and (found := self._prose_rules(entry, field, default_criticality, translator)):
+                    generated.rules.extend(found)
+                else:
+                    self._add_quality_entry(generated, entry, field, default_criticality)
         to_rules(generated.rules)
         return generated
 
+    def _constraints(self, path: tuple[str, ...], owner: Mapping) -> Iterator[Constraint]:
+        """A property's constraints, or for the empty path those of the dataset."""
+        key = [_column_of(each) for each, entry in _properties(self.dataset) if entry.get("primaryKey")]
+        if path:
+            is_whole_key = key == [_column_of(path)]
+            yield from constraints_of(_column_of(path), {**owner, "unique": True} if is_whole_key else owner)
+            return
+        if len(key) > 1:
+            yield Constraint("primary_key_unique", "is_unique", {"columns": key})
+        if owner.get("relationships"):
+            yield Constraint("relationships", None, owner["relationships"])
+
+    def _prose_rules(self, entry: Mapping, field: str, criticality: str, translator: Translator | None) -> list[dict]:
+        """The rules of one expectation, or none unless all of it is understood."""
+        columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.declared_types().items())
+        synonyms = {
+            described[key]: described["name"]
+            for described in self.dataset.get("properties") or []
+            for key in ("description", "businessName")
+            if described.get(key)
+        }
+        table, text = get_session().range(0).select(*columns), entry.get("description", "")
+        found = rules_from_text([text], table, synonyms=synonyms, translator=translator, criticality=criticality)
+        for number, rule in enumerate(found.rules, start=1):
+            del rule["status"]
+            rule["user_metadata"] = {**rule["user_metadata"], **self._tags(field, FROM_TEXT)}
+            if entry.get("name"):
+                rule["name"] = entry["name"] if len(found.rules) == 1 else f"{entry['name']}_{number}"
+        return [] if found.not_understood else found.rules
+
     def _add_quality_entry(self, generated: ContractRules, entry: Mapping, field: str, criticality: str) -> None:
         embedded = entry.get("implementation")
         if entry.get("type") == "custom" and isinstance(embedded, Mapping) and "check" in embedded:
@@ -164,33 +207,13 @@ def _fits(value: Column, actual: T.DataType, declared: T.DataType) -> Column:
     return F.lit(False)
 
 
+def _column_of(path: tuple[str, ...]) -> str:
+    return ".".join(map(quote, path))
+
+
 def _properties(owner: Mapping, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Mapping]]:
     """Every property with its path, those of nested objects included."""
     for entry in owner.get("properties") or []:
         path = (*parents, entry["name"])
         yield path, entry
         yield from _properties(entry, path)
-
-
-def _constraints(column: str, entry: Mapping) -> Iterator[tuple[str, str, dict]]:
-    """The kind, check function and arguments of each constraint on a property."""
-    options = entry.get("logicalTypeOptions") or {}
-    target = {"column": column}
-    if entry.get("required"):
-        yield "required", "is_not_null", target
-    if entry.get("unique"):
-        yield "unique", "is_unique", {"columns": [column]}
-    if "pattern" in options:
-        # In a contract $ is the very end of the text; in Java it also matches before a final line break.
-        yield "pattern", "regex_match", {**target, "regex": _FINAL_DOLLAR.sub(r"\1\\z", options["pattern"])}
-    if "minimum" in options and "maximum" in options:
-        yield "range", "is_in_range", {**target, "min_limit": options["minimum"], "max_limit": options["maximum"]}
-    elif "minimum" in options:
-        yield "minimum", "is_not_less_than", {**target, "limit": options["minimum"]}
-    elif "maximum" in options:
-        yield "maximum", "is_not_greater_than", {**target, "limit": options["maximum"]}
-    if lengths := {f"{side}_length": options[f"{side}Length"] for side in ("min", "max") if f"{side}Length" in options}:
-        yield "length", "length_bounds", {**target, **lengths}
-    if "format" in options and entry.get("logicalType") in ("date", "timestamp"):
-        function = "is_valid_timestamp" if _TIME_OF_DAY_LETTERS.search(options["format"]) else "is_valid_date"
-        yield "format", function, {**target, "format": options["format"]}

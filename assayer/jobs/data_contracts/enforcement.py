@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer import Run, apply_checks, check_and_save, load_checks, save_checks, save_results
+from assayer import ERROR, Run, apply_checks, check_and_save, explode_issues, load_checks, save_checks, save_results
+from assayer.functions.columns import joined_or_null
 from assayer.governance.data_contracts import schema_conformance
 from assayer.governance.platform import PROD
 from assayer.governance.promotion import merge_rule_set
@@ -18,6 +21,9 @@ from assayer.runtime import local_frame
 from assayer.sources.csv_lines import loaded_records, parse_lines, rejected_lines
 from assayer.sources.files import write_document
 from assayer.sources.workspace import Workspace
+from assayer.workflows.expectations import convert_rules, enforce, expectations_frame, load_expectations, violated
+
+INTAKE_TIME = datetime(2025, 4, 30)
 
 
 def flower_contract_enforcement(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -65,6 +71,51 @@ def orders_contract_explicit_rules(spark: SparkSession, data_dir: str) -> DataFr
     return report.select("rule_name", *tags, "criticality", "failed_rows")
 
 
+def contract_prose_enforcement(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    process_text: bool = True,
+    default_criticality: str = ERROR,
+) -> DataFrame:
+    """Split the orders by their contract's constraints and its sentences alike; one row per issue, with its tags.
+
+    The workspace also gets the list of whatever in the contract yields no rule.
+    """
+    workspace = workspace or Workspace(spark)
+    generated = packaged_contract("order_policy_in_prose").rules(default_criticality, process_text=process_text)
+    write_document(spark, workspace.path("skipped_expectations.yml"), generated.skipped)
+    config = split_config(workspace, "user_orders", table_input(data_dir, "user_orders"))
+    tags = F.col("issue.user_metadata")
+    return explode_issues(check_and_save(spark, config, generated.rules).quarantine).select(
+        "record_id",
+        F.col("issue.name").alias("rule_name"),
+        *(tags[tag].alias(tag) for tag in ("rule_type", "field", "contract_id", "contract_version")),
+        tags["schema"].alias("schema_name"),
+        "criticality",
+    )
+
+
+def contract_expectations(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, as_of: datetime = INTAKE_TIME
+) -> DataFrame:
+    """Store the row rules of the accounts' contract as SQL expectations, and load the accounts through those alone.
+
+    Returns what each record violates, and whether the target has it. The workspace lists the rules that were left out.
+    """
+    workspace = workspace or Workspace(spark)
+    converted, left_out = convert_rules(packaged_contract("account_intake").rules().rules, as_of=as_of)
+    write_document(spark, workspace.path("unconverted_rules.yml"), left_out)
+    expectations = load_expectations(workspace.store("expectations", expectations_frame(spark, converted)))
+
+    accounts = read_table(spark, data_dir, "user_accounts")
+    enforce(accounts, expectations, workspace.output("accounts"))
+    written = workspace.read("accounts").select("record_id", F.lit(True).alias("written"))
+    report = accounts.select("record_id", joined_or_null(violated(expectations)).alias("violated"))
+    return report.join(written, "record_id", "left").fillna({"written": False})
+
+
 def contract_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the orders' columns with those that the export contract declares."""
     declared = packaged_contract("order_export").declared_types()

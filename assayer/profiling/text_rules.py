@@ -2,8 +2,9 @@
 
 Common phrasings are understood directly: "tip should be less than total bill", "party size must
 be between 1 and 6", "for rows where tip > 20, meal time must be 'Dinner'". Anything else goes to
-an optional translator, such as a language model, or is handed back for a person to write. Nothing
-is guessed, and every rule is tried against the table's schema before it is proposed.
+an optional translator, such as a language model, or is handed back for a person to write. A column
+may go by its name, a synonym, some words of its name or its name spelled out, but only if no other
+column fits as well. Every rule is tried against the table's schema before it is proposed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -26,7 +28,12 @@ Translator = Callable[[str, T.StructType, Mapping[str, Row]], Iterable[Declarati
 
 _MODAL = r"(?:must|should|has to|needs to)"
 _SENTENCE_END = re.compile(r"[.;](?:\s+|$)|\n+")
-_IMPERATIVE = re.compile(r"(?:ensure|make sure|check) (?:that )?(.+?) (?:is|are) (not |never )?", re.IGNORECASE)
+# Other ways to open a requirement, and what they become.
+_REPHRASINGS = {
+    r"^(?:ensure|make sure|check) (?:that )?(.+?) (?:is|are) (not |never )?": r"\1 must \2be ",
+    r" (?:cannot|can't|may not|mustn't|shouldn't) ": " must not ",
+    r" (?:is|are) (?:required|mandatory)\b": " must be present",
+}
 # One requirement of a sentence: it ends where "and" is followed by another subject and its verb.
 _CLAUSE = re.compile(rf"(.+? {_MODAL} .+?)(?:,? and (?=(?:(?! and )[\w ])+ {_MODAL} )|$)", re.IGNORECASE)
 _REQUIREMENT = re.compile(
@@ -35,6 +42,11 @@ _REQUIREMENT = re.compile(
     re.IGNORECASE,
 )
 _SUBJECT_BREAK = re.compile(r",? and |, ")
+# A bare name in a SQL condition. Quoted text and function names are matched first, so as to pass over them.
+_SQL_NAME = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|\w+\s*\(|\b(?P<name>[^\W\d][\w.]*)""")
+_SQL_WORDS = set("and between date false in is like not null or rlike timestamp true".split())
+# A name such as "mktsegment" keeps at least this share of the letters of the words that it shortens.
+_SHORTEST_ABBREVIATION = 0.7
 _NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 # Each phrasing, and the SQL that holds where it does. {0} is the column; {1} and {2} are the phrase's operands.
@@ -73,14 +85,19 @@ def rules_from_text(
     df: DataFrame,
     statistics: Sequence[Row] = (),
     *,
+    synonyms: Mapping[str, str] | None = None,
     translator: Translator | None = None,
     criticality: str = ERROR,
 ) -> TextRules:
-    """Propose rules for ``df``, each tagged with its sentence. ``statistics`` are the rows of its profile."""
+    """Propose rules for ``df``, each tagged with its sentence.
+
+    ``statistics`` are the rows of its profile, and ``synonyms`` maps other names of columns to their own.
+    """
+    columns = {**(synonyms or {}), **{name: name for name in df.columns}}
     profiled = {row.column_name: row for row in statistics}
     rules, not_understood = [], []
     for sentence in dict.fromkeys(clause for text in requirements for clause in _clauses(text)):
-        found = _translate(sentence, df.columns, profiled)
+        found = _translate(sentence, columns, profiled)
         if not _fit(found, df) and translator is not None:
             found = list(translator(sentence, df.schema, profiled))
         if not _fit(found, df):
@@ -96,8 +113,8 @@ def rules_from_text(
 def _clauses(text: str) -> Iterator[str]:
     """The single requirements of a text, each in the form "X must ..." where it has one."""
     for sentence in filter(None, map(str.strip, _SENTENCE_END.split(text))):
-        if opening := _IMPERATIVE.match(sentence):
-            sentence = opening.expand(r"\1 must \2be ") + sentence[opening.end() :]
+        for opening, plain in _REPHRASINGS.items():
+            sentence = re.sub(rf"{opening}(?=[^']*(?:'[^']*'[^']*)*$)", plain, sentence, flags=re.IGNORECASE)
         yield from _CLAUSE.findall(sentence) or [sentence]
 
 
@@ -106,12 +123,13 @@ def _fit(declarations: Sequence[Declaration], df: DataFrame) -> bool:
     return bool(declarations) and not status.has_errors and not split_by_schema(df, status.rules)[1]
 
 
-def _translate(sentence: str, columns: Sequence[str], profiled: Mapping[str, Row]) -> list[Declaration]:
+def _translate(sentence: str, columns: Mapping[str, str], profiled: Mapping[str, Row]) -> list[Declaration]:
     parts = _REQUIREMENT.fullmatch(sentence)
     subjects = [_column(phrase, columns) for phrase in _SUBJECT_BREAK.split(parts["subjects"])] if parts else [None]
     if None in subjects:
         return []
-    settings, negate = {"filter": parts["scope"], "criticality": None}, bool(parts["negated"])
+    scope = parts["scope"] and _with_column_names(parts["scope"], columns)
+    settings, negate = {"filter": scope, "criticality": None}, bool(parts["negated"])
     if parts["predicate"].lower() == "be unique" and not negate:
         return [declare("is_unique", {"columns": [quote(column)]}, **settings) for column in subjects]
     conditions = [_condition(column, parts["predicate"], columns, profiled.get(column)) for column in subjects]
@@ -120,7 +138,7 @@ def _translate(sentence: str, columns: Sequence[str], profiled: Mapping[str, Row
     return [declare("sql_expression", {"expression": sql, "negate": negate}, **settings) for sql in conditions]
 
 
-def _condition(column: str, predicate: str, columns: Sequence[str], statistics: Row | None) -> str | None:
+def _condition(column: str, predicate: str, columns: Mapping[str, str], statistics: Row | None) -> str | None:
     for phrasing, template in _CONDITIONS.items():
         if found := re.fullmatch(phrasing, predicate, re.IGNORECASE):
             operands = [_operand(text, columns) for text in found.groups()]
@@ -138,7 +156,7 @@ def _condition(column: str, predicate: str, columns: Sequence[str], statistics:
     return None
 
 
-def _operand(text: str, columns: Sequence[str]) -> str | None:
+def _operand(text: str, columns: Mapping[str, str]) -> str | None:
     """SQL for a number, a quoted text or a column's name."""
     if _NUMBER.fullmatch(text):
         return text
@@ -148,6 +166,27 @@ def _operand(text: str, columns: Sequence[str]) -> str | None:
     return column and quote(column)
 
 
-def _column(phrase: str, columns: Sequence[str]) -> str | None:
-    """The column that a phrase such as "Total bill" names."""
-    return next((name for name in columns if slug(name).lower() == slug(phrase).lower()), None)
+def _with_column_names(condition: str, columns: Mapping[str, str]) -> str:
+    def resolve(found: re.Match) -> str:
+        name = found["name"]
+        column = name and "." not in name and name.lower() not in _SQL_WORDS and _column(name, columns)
+        return quote(column) if column else found.group()
+
+    return _SQL_NAME.sub(resolve, condition)
+
+
+def _column(phrase: str, columns: Mapping[str, str]) -> str | None:
+    """The one column that a phrase such as "Total bill" names, by the closest kind of match that there is."""
+    words = slug(phrase).lower().split("_")
+    matches = (words.__eq__, lambda own: sorted(own) == sorted(words), set(words).issubset, partial(_shortens, words))
+    for fits in matches:
+        if found := {column for name, column in columns.items() if fits(slug(name).lower().split("_"))}:
+            return found.pop() if len(found) == 1 else None
+    return None
+
+
+def _shortens(words: Sequence[str], own: Sequence[str]) -> bool:
+    """Whether a name, less any prefix of one or two letters, is several words with a few inner letters left out."""
+    short, full = "".join(own[1:] if len(own) > 1 and len(own[0]) <= 2 else own), "".join(words)
+    is_long_enough = len(words) > 1 and len(short) >= _SHORTEST_ABBREVIATION * len(full)
+    return is_long_enough and bool(re.fullmatch(".{0,2}".join(short), full))

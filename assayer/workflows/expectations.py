@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, is_true, label, sql_literal
+from assayer.functions.formats import DATE_FORMAT, TIMESTAMP_FORMAT, layout_pattern, zoned_format
+from assayer.functions.times import TIME_TYPES, as_utc
 from assayer.plans.declared import Checks, to_rules
+from assayer.plans.evaluation import with_distinct_names
 from assayer.plans.rules import ERROR, Rule
 from assayer.runtime import local_frame
 from assayer.sources.config import OutputConfig
@@ -43,14 +48,41 @@ class Expectation:
         return is_true(F.expr(self.condition))
 
 
-def to_expectations(checks: Checks, actions: Mapping[str, str] | None = None) -> list[Expectation]:
-    """An expectation per row rule. Errors drop and warnings keep, unless ``actions`` names the rule."""
-    expectations = []
-    for rule in to_rules(checks):
-        name = rule.name or rule.condition().name
-        failure = _failure_sql(rule) if rule.filter is None else f"({rule.filter}) AND ({_failure_sql(rule)})"
-        action = (actions or {}).get(name, DROP if rule.criticality == ERROR else KEEP)
-        expectations.append(Expectation(name, f"({failure}) IS NOT TRUE", action))
+class Conversion(NamedTuple):
+    """The expectations of a rule set, and by name the reason why each other rule has none."""
+
+    expectations: list[Expectation]
+    left_out: dict[str, str]
+
+
+def convert_rules(
+    checks: Checks, actions: Mapping[str, str] | None = None, as_of: datetime | None = None
+) -> Conversion:
+    """An expectation per built-in row rule, which rejects the rows that the rule fails.
+
+    Errors drop and warnings keep, unless ``actions`` names the rule. ``as_of`` fixes the time that
+    the conditions take as now; without it they read the clock whenever they are enforced.
+    """
+    conversion = Conversion([], {})
+    for rule in with_distinct_names(to_rules(checks)):
+        if not rule.condition().is_row_rule:
+            conversion.left_out[rule.name] = "it needs other rows or tables"
+        elif any(isinstance(each, Column) for name, each in rule.arguments.items() if name != "column"):
+            conversion.left_out[rule.name] = "a limit is a Column, whose SQL text is unknown"
+        elif (failure := _failure_sql(rule, as_of)) is None:
+            conversion.left_out[rule.name] = f"{rule.check.__name__} has no form as a SQL condition"
+        else:
+            failure = failure if rule.filter is None else f"CASE WHEN {rule.filter} THEN {failure} END"
+            action = (actions or {}).get(rule.name, DROP if rule.criticality == ERROR else KEEP)
+            conversion.expectations.append(Expectation(rule.name, f"({failure}) IS NOT TRUE", action))
+    return conversion
+
+
+def to_expectations(checks: Checks, actions: Mapping[str, str] | None = None, **settings: Any) -> list[Expectation]:
+    """`convert_rules` for a rule set that must be converted whole; raises if it can't be."""
+    expectations, left_out = convert_rules(checks, actions, **settings)
+    if left_out:
+        raise ValueError(f"some rules can't become expectations: {left_out}")
     return expectations
 
 
@@ -59,6 +91,16 @@ def expectations_frame(spark: SparkSession, expectations: Sequence[Expectation])
     return local_frame(spark, map(asdict, expectations), "name string, condition string, action string")
 
 
+def load_expectations(table: DataFrame) -> list[Expectation]:
+    """The expectations of a stored `expectations_frame`, in the order of their names."""
+    return [Expectation(*row) for row in sorted(table.select("name", "condition", "action").collect())]
+
+
+def violated(expectations: Sequence[Expectation]) -> Column:
+    """The names of the expectations that a row violates, as an array in their order."""
+    return F.array_compact(F.array(*(F.when(~each.holds, each.name) for each in expectations))).cast("array<string>")
+
+
 def enforce(df: DataFrame, expectations: Sequence[Expectation], target: OutputConfig) -> DataFrame:
     """Write the rows that no expectation drops, and return each expectation's counts over all rows.
 
@@ -80,7 +122,7 @@ def enforce(df: DataFrame, expectations: Sequence[Expectation], target: OutputCo
     return report.withColumn("written_rows", written.agg(F.count("*")).scalar())
 
 
-def _failure_sql(rule: Rule) -> str:
+def _failure_sql(rule: Rule, as_of: datetime | None) -> str | None:
     given = rule.arguments
     value = f"({label(given.get('column'))})"
     match rule.check.__name__:
@@ -101,5 +143,34 @@ def _failure_sql(rule: Rule) -> str:
             return f"{value} NOT RLIKE {sql_literal(given['regex'])}"
         case "sql_expression":
             return given["expression"] if given.get("negate") else f"NOT ({given['expression']})"
-        case other:
-            raise ValueError(f"{other} has no form as a SQL condition on one row")
+        case "length_bounds":
+            bounds = {"<": given.get("min_length"), ">": given.get("max_length")}
+            return " OR ".join(f"length{value} {side} {size:d}" for side, size in bounds.items() if size is not None)
+        case "is_valid_date":
+            return _misfit_sql(value, given.get("format", DATE_FORMAT))
+        case "is_valid_timestamp":
+            return _misfit_sql(value, given.get("format", TIMESTAMP_FORMAT))
+        case "is_not_in_future":
+            now = given.get("now") or as_of
+            clock = "current_timestamp()" if now is None else f"TIMESTAMP '{as_utc(now).isoformat()}'"
+            latest = f"timestamp_micros(unix_micros({clock}) + {int(given.get('offset', 0) * 1_000_000)})"
+            return f"{_instant_sql(value, given.get('format'))} > {latest}"
+    return None
+
+
+def _misfit_sql(value: str, datetime_format: str) -> str:
+    is_text = f"typeof{value} NOT RLIKE '{TIME_TYPES}'"
+    return f"{value} IS NOT NULL AND {is_text} AND {_parsed_sql(value, datetime_format)} IS NULL"
+
+
+def _instant_sql(value: str, datetime_format: str | None) -> str:
+    wall_clock = f"try_cast(string(try_cast({value} AS timestamp_ntz)) || 'Z' AS timestamp)"
+    instant = f"IF(typeof{value} = 'timestamp', try_cast({value} AS timestamp), {wall_clock})"
+    if datetime_format is None:
+        return instant
+    return f"IF(typeof{value} RLIKE '{TIME_TYPES}', {instant}, {_parsed_sql(value, datetime_format)})"
+
+
+def _parsed_sql(value: str, datetime_format: str) -> str:
+    layout, suffix, zoned = map(sql_literal, (layout_pattern(datetime_format), *zoned_format(datetime_format)))
+    return f"IF(string{value} RLIKE {layout}, try_to_timestamp(string{value} || {suffix}, {zoned}), NULL)"

@@ -87,3 +87,42 @@ def test_conformance_counts_the_values_that_would_not_convert(spark):
         "box": ("missing", None),
         "x": ("undeclared", None),
     }
+
+
+def test_keys_exclusive_bounds_multiples_formats_and_items_are_enforced_and_the_rest_is_listed(spark):
+    dataset = yaml.safe_load("""
+    name: lines
+    properties:
+      - {name: part, primaryKey: true}
+      - {name: line, primaryKey: true}
+      - {name: price, logicalTypeOptions: {minimum: 0, exclusiveMinimum: true, exclusiveMaximum: 9, multipleOf: 0.1}}
+      - {name: mail, logicalType: string, logicalTypeOptions: {format: email}}
+      - {name: tags, logicalTypeOptions: {minItems: 1, uniqueItems: true}, items: {required: true}}
+      - {name: photo, logicalType: string, logicalTypeOptions: {format: binary, maxPixels: 9}}
+    """)
+    generated = DataContract({**HEADER, "schema": [dataset]}).rules()
+    # The addresses are made up for the test.
+    rows = [(0, 1, 1, 0.3, "a@example.org", [1]), (1, 1, 2, 0.0, "a@", []), (2, 1, 2, 0.25, None, [1, 1])]
+    schema = "id int, part int, line int, price double, mail string, tags array<int>"
+    assert errors_by(frame(spark, schema, [*rows, (3, None, 1, 9.0, None, None)]), "id", generated.rules) == {
+        1: "price_range,mail_format,tags_items,primary_key_unique",
+        2: "price_multiple_of,tags_unique_items,primary_key_unique",
+        3: "part_required,price_range",
+    }
+    assert [entry["name"] for entry in generated.skipped] == ["tags_each_item", "photo_format", "photo_maxPixels"]
+
+
+@pytest.mark.parametrize(("limit", "errors"), [(20, {1: "light"}), (30, {})])
+def test_prose_becomes_tagged_rules_in_the_same_call(parcels, limit, errors):
+    properties = [{"name": "weight", "logicalType": "number", "description": "Gross mass"}]
+    quality = [
+        {"type": "text", "name": "light", "description": f"If gross_mass > 1, mass cannot exceed {limit}"},
+        {"type": "text", "name": "vague", "description": "Weight is required. Parcels should look nice."},
+    ]
+    contract = DataContract({**HEADER, "schema": [{"name": "parcels", "properties": properties, "quality": quality}]})
+    generated = contract.rules(process_text=True)
+
+    assert errors_by(parcels, "id", generated.rules) == errors
+    tags = {"contract_id": HEADER["id"], "contract_version": "2.1.0", "schema": "parcels", "rule_type": "text_llm"}
+    assert generated.rules[0]["user_metadata"].items() >= tags.items()
+    assert [entry["name"] for entry in generated.skipped] == ["vague"]

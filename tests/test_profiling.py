@@ -133,6 +133,21 @@ def test_requirements_in_plain_english_become_rules(sales, requirement, failed):
     assert failing(sales, *generated.rules) == failed
 
 
+def test_a_column_may_go_by_another_name_if_only_one_fits(spark):
+    schema = "id int, tip double, c_mktsegment string, discount_percentage int, net_amount int, tax_amount int"
+    df = frame(spark, schema, [(0, -1.0, "CARS", 60, 1, 1), (1, None, "Cars", 80, 1, 1)])
+    failures = {
+        "Tip cannot be negative": [0],
+        "Tip is required": [1],
+        "The market segment must be upper case": [1],
+        "Where discount > 70, discount must not exceed 75": [1],
+    }
+    for sentence, failed in failures.items():
+        assert failing(df, *rules_from_text([sentence], df).rules) == failed
+    unclear = ["Amount must be positive", "Trip must be positive"]
+    assert rules_from_text(unclear, df).not_understood == unclear
+
+
 def test_other_sentences_go_to_the_translator_whose_rules_must_fit_the_table(sales):
     answers = {"Items come in pairs": "items % 2 = 0", "Weight must be positive": "weight > 0"}
 
@@ -149,11 +164,12 @@ def test_a_model_finds_planted_outliers_in_rows_it_never_saw(spark):
     model = train(numbered(spark, "double", [*generator.lognormal(3, 0.5, 2000), *[1e6] * 20]), ["value"])
     unseen = numbered(spark, "double", [1e4, -1e4, 1.7e308, NAN, None, *generator.lognormal(3, 0.5, 1000)])
 
-    normal, anomalous = split_anomalies(model.score(unseen))
+    normal, anomalous, unscored = split_anomalies(model.score(unseen))
 
     assert column(anomalous, "id")[:3] == [0, 1, 2]
     assert anomalous.count() < 3 + 10
-    assert column(normal.where(f"{SCORE} IS NULL"), "id") == [3, 4]
+    assert column(unscored, "id") == [3, 4]
+    assert None not in column(normal, SCORE)
 
 
 def test_a_flood_of_one_usual_value_does_not_make_the_others_anomalous(spark):
