@@ -15,10 +15,10 @@ from assayer.governance.platform import ENVIRONMENTS
 from assayer.plans.rules import ERROR
 from assayer.sources.config import OutputConfig
 from assayer.sources.readers import read_input
-from assayer.sources.rule_store import load_checks
 from assayer.sources.writers import write
 from assayer.workflows.checking import check_tables
 from assayer.workflows.daily import DailyChecks
+from assayer.workflows.loads import check_and_save_loads
 from assayer.workflows.profiler import profile_tables
 
 
@@ -45,13 +45,18 @@ def e2e(spark: SparkSession, arguments: Namespace) -> None:
 def check_days(spark: SparkSession, arguments: Namespace) -> None:
     """Check a range of days, replacing just their results and metrics in the configured folders."""
     for config in selected_runs(spark, arguments)[1]:
-        config.require("input_config", "checks_location", "output_config", "metrics_config")
-        checks = load_checks(spark, config.checks_location, config.name)
-        folders = config.output_config.location, config.metrics_config.location
-        job = DailyChecks(checks, arguments.date_column, *folders, config.new_run(arguments.as_of))
+        config.require("input_config")
+        job = DailyChecks.of(spark, config, arguments.date_column, arguments.as_of)
         job.run(read_input(spark, config.input_config), arguments.first, arguments.last)
 
 
+def check_loads(spark: SparkSession, arguments: Namespace) -> None:
+    """Check some loads of the configured inputs, replacing just their partitions of output and quarantine."""
+    for config in selected_runs(spark, arguments)[1]:
+        run = config.new_run(arguments.as_of)
+        check_and_save_loads(spark, config, arguments.load_column, arguments.loads, run=run)
+
+
 def audit(spark: SparkSession, arguments: Namespace) -> int:
     """Append a result per rule in force on the configured inputs, which are only read; fails if an error rule does."""
     settings, configs = selected_runs(spark, arguments)
@@ -63,12 +68,15 @@ def audit(spark: SparkSession, arguments: Namespace) -> int:
 
 def add_commands(commands: Commands) -> None:
     """Declare this module's commands and their options."""
-    parsers = {command: commands.add_configured(command) for command in (profile, apply_checks, e2e, check_days)}
+    configured = (profile, apply_checks, e2e, check_days, check_loads)
+    parsers = {command: commands.add_configured(command) for command in configured}
     for parser in parsers.values():
         parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time that checks take as now")
     parsers[check_days].add_argument("--date-column", required=True)
     parsers[check_days].add_argument("--first", type=date.fromisoformat, help="the first day, as yyyy-mm-dd")
     parsers[check_days].add_argument("--last", type=date.fromisoformat, help="the last day, inclusive")
+    parsers[check_loads].add_argument("--load-column", required=True)
+    parsers[check_loads].add_argument("--loads", nargs="+", required=True, help="the values of that column to check")
 
     parser = commands.add_configured(audit)
     parser.add_argument("--history", required=True, help="the table or folder with the rule history")

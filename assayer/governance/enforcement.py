@@ -20,12 +20,16 @@ from assayer.governance.history import REQUIRED_ARGUMENTS, in_force, with_proble
 from assayer.monitoring.metrics import row_counts, save_metrics
 from assayer.plans.evaluation import evaluate, fails_any, need_other_rows
 from assayer.plans.rules import ERROR, WARN, Rule
-from assayer.plans.usability import UnusableRule, split_by_trial, with_usable_rules
-from assayer.runtime import DEFAULT_PARALLELISM, local_frame, map_concurrently
-from assayer.sources.config import RunConfig
+from assayer.plans.run import Run
+from assayer.plans.usability import UnusableRule, split_by_schema, with_usable_rules
+from assayer.runtime import DEFAULT_PARALLELISM, empty_like, local_frame, map_concurrently, materialize
+from assayer.sources import files
+from assayer.sources.config import ConfigError, RunConfig
 from assayer.sources.readers import read_input
-from assayer.streaming.sinks import decided_once
-from assayer.workflows.checking import check_and_save
+from assayer.sources.scratch import single_use
+from assayer.streaming.checking import is_batch_wise, read_stream
+from assayer.streaming.sinks import await_all, checkpoint_of, start_batches
+from assayer.workflows.checker import Checker
 from assayer.workflows.saving import SavedResults
 
 logger = logging.getLogger(__name__)
@@ -71,27 +75,23 @@ def enforce_in_transit(
 ) -> tuple[SavedResults, DataFrame]:
     """Split a batch or stream by the rule set of the configuration's name; also returns the skipped rules.
 
-    The rules are first tried on all rows, so that one which raises is skipped before anything is
-    written. A stream tries them on what it holds when it first meets them, and remembers the outcome.
-    It also skips rules that look at other rows, as their verdicts would depend on how it is cut.
+    The rules are simply applied. Only if that raises, which it does before anything is stored, are
+    they tried to find the culprits, and the batch is done again without those. A stream remembers
+    them, and skips them from that micro-batch on, until their definitions or its columns change. It
+    also skips rules that look at other rows, as their verdicts would depend on how it is cut.
     """
     config.require("input_config", "output_config", "quarantine_config")
-    stored = load_rules(history, env, [config.name])[config.name]
-    rows_now = read_input(spark, replace(config.input_config, is_streaming=False))
-
-    def trial() -> dict[str, str]:
-        return _reasons(split_by_trial(rows_now, runnable(stored))[1])
-
+    if config.quarantine_config.mode not in ("append", "overwrite"):
+        raise ConfigError(f"the quarantine of '{config.name}' must have mode append or overwrite")
+    stored, run = load_rules(history, env, [config.name])[config.name], config.new_run()
     if config.input_config.is_streaming:
         stateful = [rule.name for rule in runnable(stored) if need_other_rows([rule])]
         stored = _skipping(stored, dict.fromkeys(stateful, "needs other rows"))
-        reasons = decided_once(spark, config.output_config, f"trial_{_fingerprint(rows_now, stored)}", trial)
+        saved, reasons = _enforce_on_stream(read_stream(spark, config), stored, config, run)
     else:
-        reasons = trial()
-    stored = _skipping(stored, reasons)
-
-    skipped = local_frame(spark, [entry.record() for entry in stored if entry.rule is None], _RULE_SCHEMA)
-    return check_and_save(spark, config, runnable(stored)), skipped
+        saved, reasons = _enforce_on_batch(read_input(spark, config.input_config), stored, config, run)
+    skipped = [entry.record() for entry in _skipping(stored, reasons) if entry.rule is None]
+    return saved, local_frame(spark, skipped, _RULE_SCHEMA)
 
 
 def audit_at_rest(
@@ -113,6 +113,35 @@ def audit_at_rest(
     return results.withColumn("outcome", F.when(failed > 0, "failed").when(failed == 0, "passed").otherwise("skipped"))
 
 
+def _enforce_on_batch(
+    batch: DataFrame, stored: Sequence[StoredRule], config: RunConfig, run: Run
+) -> tuple[SavedResults, dict[str, str]]:
+    rows = batch if config.input_config.limit is None else materialize(batch)
+    saved, unusable = with_usable_rules(
+        rows, runnable(stored), lambda rules: Checker(config, rules).save(rows, run, quarantine_first=True)
+    )
+    return saved, _reasons(unusable)
+
+
+def _enforce_on_stream(
+    stream: DataFrame, stored: Sequence[StoredRule], config: RunConfig, run: Run
+) -> tuple[SavedResults, dict[str, str]]:
+    spark = stream.sparkSession
+    is_batch_wise(spark, [], replace(config, batch_wise=True))
+    note = f"{checkpoint_of(config.output_config)}/skipped_{_fingerprint(stream, stored)}.json"
+    reasons = _reasons(split_by_schema(stream, runnable(stored))[1])
+    if files.exists(spark, note):
+        reasons |= files.read_document(spark, note)
+
+    def enforce(batch: DataFrame, batch_run: Run) -> None:
+        if raising := _enforce_on_batch(batch, _skipping(stored, reasons), config, batch_run)[1]:
+            reasons.update(raising)
+            files.write_document(spark, note, reasons)
+
+    await_all([start_batches(stream, config.output_config, run, enforce)])
+    return SavedResults(spark, config, run, Checker(config, []).check(empty_like(stream), run)), reasons
+
+
 def _audit(spark: SparkSession, config: RunConfig, stored: Sequence[StoredRule]) -> list[Mapping[str, object]]:
     df = read_input(spark, config.input_config)
 
@@ -126,7 +155,8 @@ def _audit(spark: SparkSession, config: RunConfig, stored: Sequence[StoredRule])
         metrics, *counts = rows.agg(totals, *per_rule).first()
         return metrics, {rule.name: counted.asDict() for rule, counted in zip(rules, counts)}
 
-    (metrics, counts), unusable = with_usable_rules(df, runnable(stored), count)
+    with single_use(spark):
+        (metrics, counts), unusable = with_usable_rules(df, runnable(stored), count)
     if config.metrics_config:
         save_metrics(spark, metrics.asDict(), config.new_run(), config)
     return [{**entry.record(), **counts.get(entry.rule_name, {})} for entry in _skipping(stored, _reasons(unusable))]

@@ -1,0 +1,68 @@
+"""Check the shop's orders while some of the accounts that they refer to are still on their way."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assayer import InputConfig, RunConfig, check_and_save
+from assayer.jobs.common import deploy, read_table, stored_rows, table_input
+from assayer.jobs.custom_checks import has_no_capitals
+from assayer.operators.feeds import union_feeds
+from assayer.sources.workspace import Workspace
+from assayer.sources.writers import write
+from assayer.workflows.layers import refresh_layers
+from assayer.workflows.loads import check_and_save_loads
+from assayer.workflows.recheck import recheck_quarantine
+
+
+def late_reference_flows(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    load_batches: Collection[str] | None = None,
+) -> DataFrame:
+    """Run one configuration through three flows while the accounts without a login arrive late.
+
+    The scheduled flow checks ``load_batches``, by default all, before the arrival, so the orders of late
+    users stay in its quarantine. The layered flow catches up by a refresh, and the recheck flow by
+    going over its quarantine alone. Returns where each flow finally holds each order.
+    """
+    workspace = workspace or Workspace(spark)
+    accounts, has_logged_in = read_table(spark, data_dir, "user_accounts"), F.col("last_login").isNotNull()
+    config = RunConfig(
+        "shop_orders",
+        table_input(data_dir, "user_orders"),
+        checks_location=deploy(workspace, "rules/order_users.yml"),
+        reference_tables={"accounts": InputConfig(workspace.path("accounts"))},
+        custom_checks={"has_no_capitals": has_no_capitals},
+    )
+    if load_batches is None:
+        loaded = read_table(spark, data_dir, "user_orders").select("load_batch").distinct()
+        load_batches = [row.load_batch for row in loaded.collect()]
+
+    def for_flow(flow: str) -> RunConfig:
+        silver, quarantine = (workspace.output(f"{flow}_{sink}") for sink in ("silver", "quarantine"))
+        return replace(config, output_config=silver, quarantine_config=quarantine)
+
+    write(accounts.where(has_logged_in), workspace.output("accounts"))
+    saved = {
+        "scheduled": check_and_save_loads(spark, for_flow("scheduled"), "load_batch", load_batches),
+        "layered": refresh_layers(spark, for_flow("layered")),
+        "recheck": check_and_save(spark, for_flow("recheck")),
+    }
+    write(accounts.where(~has_logged_in), workspace.output("accounts", "append"))
+    refresh_layers(spark, for_flow("layered"))
+    recheck_quarantine(spark, for_flow("recheck"), None, ["record_id"])
+
+    in_silver = F.col("target") == "silver"
+    rows = union_feeds({flow: stored_rows(results) for flow, results in saved.items()}, "flow")
+    return rows.groupBy("flow", "record_id").agg(
+        F.count_if(in_silver).alias("silver_rows"),
+        F.count_if(~in_silver).alias("quarantine_rows"),
+        *(F.max(issues).alias(issues) for issues in ("errors", "warnings")),
+    )

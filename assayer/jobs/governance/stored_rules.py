@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer import Run, RunConfig, apply_checks, explode_issues
+from assayer import Rule, Run, RunConfig, apply_checks, explode_issues
 from assayer.governance.enforcement import audit_at_rest, enforce_in_transit, load_rules, runnable
 from assayer.governance.history import in_force
 from assayer.governance.platform import DEV, ENV_SETTING, PROD, TEST
@@ -24,9 +25,10 @@ from assayer.jobs.common import (
     whereabouts,
 )
 from assayer.monitoring.scores import DEFAULT_WEIGHTS, Weights, audit_scores
-from assayer.plans.usability import split_by_trial
-from assayer.runtime import map_concurrently
+from assayer.plans.usability import with_usable_rules
+from assayer.runtime import fixed_inputs
 from assayer.sources.rule_store import RuleTable
+from assayer.sources.scratch import single_use
 from assayer.sources.workspace import Workspace
 
 GOVERNED_TABLES = ("sensor_readings", "dining_bills", "taxi_trips", "user_accounts", "user_orders")
@@ -65,13 +67,13 @@ def shared_quarantine_report(spark: SparkSession, data_dir: str, workspace: Work
     platform.bootstrap(spark)
     rule_sets = load_rules(read_table(spark, data_dir, "rule_history"), PROD, GOVERNED_TABLES)
 
-    def check(table: str) -> DataFrame:
-        df = read_table(spark, data_dir, table)
-        usable, _ = split_by_trial(df, runnable(rule_sets[table]))
-        return apply_checks(df, usable, run=run)
+    def send(table: str, df: DataFrame, rules: list[Rule]) -> DataFrame:
+        with single_use(spark):
+            return platform.quarantine({table: apply_checks(df, rules, run=run)}, run)
 
-    checked = dict(zip(GOVERNED_TABLES, map_concurrently(spark, check, GOVERNED_TABLES)))
-    issues = explode_issues(platform.quarantine(checked, run))
+    for table, df in read_tables(spark, data_dir, GOVERNED_TABLES).items():
+        quarantined, _ = with_usable_rules(df, runnable(rule_sets[table]), partial(send, table, df))
+    issues = explode_issues(quarantined)
     per_rule = issues.groupBy("input_location", F.col("issue.name").alias("rule_name"), "criticality")
     return per_rule.agg(F.count("*").alias("issues"))
 
@@ -83,6 +85,7 @@ def rule_promotion_merge(spark: SparkSession, data_dir: str, workspace: Workspac
     return plan.withColumnsRenamed({"source_version": "dev_version", "target_version": "test_version"})
 
 
+@fixed_inputs()
 def rule_promotion_gate(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Promote each table's test rules into a stored copy of the prod rules, unless they would reject further rows."""
     history = read_table(spark, data_dir, "rule_history")

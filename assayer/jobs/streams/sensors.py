@@ -14,7 +14,6 @@ from assayer.governance.platform import PROD
 from assayer.jobs.common import packaged_rules, read_tables, stored_rows, stream_config, stream_input
 from assayer.jobs.custom_checks import with_sensor_limit
 from assayer.plans.results import failed_rule_names
-from assayer.sources.readers import read_stored
 from assayer.sources.workspace import Workspace
 from assayer.streaming.rates import HourlyRates
 from assayer.streaming.sinks import await_all
@@ -63,11 +62,19 @@ def enforce_stored_rules(readings_table: str, history: DataFrame, workspace: Wor
     return stored_rows(saved, "valid", sort=True).select("target", "measurement_id", "errors", "warnings")
 
 
+def check_weekly_batches(source: InputConfig, workspace: Workspace) -> DataFrame:
+    """Hold each micro-batch of a stream, a week of readings, to rules on all of its rows; returns all stored rows."""
+    config, rules = stream_config(workspace, "sensor_weeks", source), packaged_rules("sensor_weeks")
+    monday = F.trunc("ingest_date", "week")
+    saved = check_and_save(workspace.spark, config, rules, transform=lambda df: df.withColumn("batch_start", monday))
+    return stored_rows(saved, "valid").select("target", "batch_start", "measurement_id", "errors", "warnings")
+
+
 def update_hourly_failure_rates(readings: DataFrame, workspace: Workspace) -> DataFrame:
     """Add a stream of readings, in order of ingest date, to the hourly failure rates per zone; returns all hours."""
     checked, output = apply_checks(readings, COMPLETENESS_RULES), workspace.stream_output("hourly_rates")
     await_all([ZONE_RATES.start(checked, output)])
-    return read_stored(workspace.spark, output, ZONE_RATES.of(checked).schema).select(
+    return ZONE_RATES.stored(checked, output).select(
         "hour_start",
         "facility_zone",
         F.col("row_count").alias("readings"),

@@ -16,7 +16,7 @@ from assayer.plans.run import DEFAULT_COLUMNS, ResultColumns, Run
 from assayer.runtime import local_frame
 from assayer.sources.config import OutputConfig, RunConfig
 from assayer.sources.readers import is_stored, read_stored
-from assayer.sources.writers import write
+from assayer.sources.writers import append_once, write
 
 INPUT_ROWS = "input_row_count"
 ERROR_ROWS = "error_row_count"
@@ -98,11 +98,17 @@ def metrics_frame(spark: SparkSession, metrics: Metrics, run: Run, config: RunCo
 
 
 def save_metrics(spark: SparkSession, metrics: Metrics, run: Run, config: RunConfig) -> None:
-    """Append a run's metrics to the configured metrics table. A replayed micro-batch adds nothing."""
-    table = replace(config.metrics_config, mode="append")
+    """Append a run's metrics to the configured metrics table. A replayed micro-batch adds nothing.
+
+    A micro-batch's file is named after its run and number, so no lookup is needed. Only a table that
+    lays out its own files, being partitioned or in a table format, is asked whether it has the batch.
+    """
+    table, rows = replace(config.metrics_config, mode="append"), metrics_frame(spark, metrics, run, config)
     with _append_lock:
-        if run.batch_no is None or not _has_batch(spark, table, run):
-            write(metrics_frame(spark, metrics, run, config), table)
+        if run.batch_no is not None and table.is_plain_files and not table.partition_by:
+            append_once(rows, table, f"batch-{run.id}-{run.batch_no}")
+        elif run.batch_no is None or not _has_batch(spark, table, run):
+            write(rows, table)
 
 
 def _has_batch(spark: SparkSession, table: OutputConfig, run: Run) -> bool:

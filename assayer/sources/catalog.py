@@ -26,6 +26,12 @@ def ensure_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {format} {partitioning}")
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(row.data_type for row in reversed(details) if row.col_name == "Location")
+
+
 def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Add the columns of ``schema`` that an existing table lacks. Stored rows read them as null."""
     if not spark.catalog.tableExists(table):

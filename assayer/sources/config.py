@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import pkgutil
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
 from string import Template
@@ -52,8 +53,9 @@ class InputConfig(Dataset):
     """A batch or streaming input.
 
     Attributes:
-        schema: the files' columns as DDL; without it they are inferred from all files at every start.
-        schema_location: a file in which a stream remembers its inferred schema between runs.
+        schema: the files' columns as DDL; without it they are inferred.
+        schema_location: a file in which a stream remembers its inferred schema, so that a restart
+            looks into new files only. `check_and_save` keeps one beside the checkpoint by default.
         filter: a SQL condition; other rows are neither checked nor saved.
         limit: the most rows to read, for previews.
     """
@@ -89,7 +91,8 @@ class ProfilerConfig:
     """How much of a table to profile, and which rules to suggest from the profile.
 
     Attributes:
-        sample_fraction, limit: bound the profiled rows; set both to None to profile everything.
+        sample_fraction, limit: bound the profiled rows, which by default are all. Rules learned from a
+            sample may reject rows outside it.
         sample_keys: columns to sample by, which makes the sample repeatable.
         sample_location: a table or folder that keeps the sample, to trace a candidate back to its rows.
         max_missing_share: a column with no more missing values than this is taken as required.
@@ -99,8 +102,8 @@ class ProfilerConfig:
         detect_primary_keys: also search all rows for a key, and suggest a uniqueness rule for it.
     """
 
-    sample_fraction: float | None = 0.3
-    limit: int | None = 1000
+    sample_fraction: float | None = None
+    limit: int | None = None
     sample_keys: Sequence[str] = ()
     sample_seed: int = DEFAULT_SEED
     sample_location: str | None = None
@@ -123,13 +126,15 @@ class RunConfig:
         name: also the name of the rule set within ``checks_location``.
         checks_location: a rule table, a YAML or JSON file, or a folder of ``NAME.yml`` files.
         reference_tables: inputs that rules refer to by name.
+        custom_checks: user-written checks by the names that rules use for them. A configuration file
+            gives each as ``module:function``.
         custom_metrics: SQL aggregates over the checked rows, by metric name.
         result_column_names: other names for the ``errors`` and ``warnings`` columns.
         user_metadata: added to every issue and metric.
         strict_split: keep rows with only warnings out of the output too.
-        cache_checked: keep the checked rows between writing output and quarantine. Reading twice is
-            cheaper, unless several lookups are too large to broadcast. Also set it if your own SQL or
-            code depends on the clock or on chance, so that both sinks see the same verdicts.
+        cache_checked: keep the checked rows between writing output and quarantine. By default that is
+            done if checking shuffles them, since otherwise reading twice is cheaper. Set it if your own
+            SQL or code depends on the clock or on chance, so that both sinks see the same verdicts.
         batch_wise: check a stream batch by batch from its start, so that it can later take on
             metrics or rules that look at other rows.
         data_domain: the business domain that the table's scores roll up to.
@@ -143,11 +148,12 @@ class RunConfig:
     checks_location: str | None = None
     profiler_config: ProfilerConfig = ProfilerConfig()
     reference_tables: Mapping[str, InputConfig] = field(default_factory=dict)
+    custom_checks: Mapping[str, Callable[..., Any]] = field(default_factory=dict)
     custom_metrics: Mapping[str, str] = field(default_factory=dict)
     result_column_names: Mapping[str, str] = field(default_factory=dict)
     user_metadata: Mapping[str, str] = field(default_factory=dict)
     strict_split: bool = False
-    cache_checked: bool = False
+    cache_checked: bool | None = None
     batch_wise: bool = False
     data_domain: str | None = None
 
@@ -227,8 +233,16 @@ def build_section(section: type[Section], values: Mapping[str, Any]) -> Section:
 def _run_config(entry: Mapping[str, Any]) -> RunConfig:
     sections = {name: build_section(kind, entry[name]) for name, kind in _RUN_SECTIONS.items() if entry.get(name)}
     references = {name: build_section(InputConfig, each) for name, each in entry.get("reference_tables", {}).items()}
+    checks = {name: _imported(source) for name, source in entry.get("custom_checks", {}).items()}
     plain = {key: value for key, value in entry.items() if key not in _RUN_SECTIONS}
-    return build_section(RunConfig, {**plain, **sections, "reference_tables": references})
+    return build_section(RunConfig, {**plain, **sections, "reference_tables": references, "custom_checks": checks})
+
+
+def _imported(source: str) -> Callable[..., Any]:
+    try:
+        return pkgutil.resolve_name(source)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ConfigError(f"the custom check {source} can't be imported: {error}") from error
 
 
 def _beside(config_file: str, config: RunConfig) -> RunConfig:

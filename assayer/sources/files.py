@@ -51,6 +51,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def find(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The one file of a small folder whose name begins with ``prefix``."""
+    file_system, path = resolve(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    (name,) = (name for name in names if name.startswith(prefix))
+    return f"{folder}/{name}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def read_document(spark: SparkSession, location: str) -> Any:
     """A JSON or YAML file as Python values; the suffix decides which."""
     text = read_text(spark, location)

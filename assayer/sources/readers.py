@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -11,6 +13,8 @@ from assayer.sources import files
 from assayer.sources.catalog import new_fields
 from assayer.sources.config import Dataset, InputConfig
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def read_input(spark: SparkSession, config: InputConfig) -> DataFrame:
     """The rows of a table, view or path that pass the configured filter."""
@@ -49,20 +53,26 @@ def track_schema(spark: SparkSession, config: InputConfig) -> T.StructType:
     """The schema to stream a folder with: the remembered columns, then any that the files have gained.
 
     Remembered columns keep their place and type, and stay even if the files that had them are gone.
+    The names of the files that have been looked into are remembered too, and none is opened again.
     """
-    remembered = T.StructType()
-    if config.schema_location and files.exists(spark, config.schema_location):
+    remembered, inspected, ledger = T.StructType(), set(), f"{config.schema_location}.inspected"
+    if config.schema_location is None:
+        return _inferred(spark, config, [config.location])
+    if files.exists(spark, config.schema_location):
         remembered = T.StructType.fromJson(files.read_document(spark, config.schema_location))
+        inspected = set(files.read_text(spark, ledger).split()) if files.exists(spark, ledger) else set()
 
-    options = {"mergeSchema": "true", **config.options}
-    try:
-        current = spark.read.load(config.location, format=config.format, **options).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not remembered.fields:
-            raise
+    present = spark.read.load(config.location, format="binaryFile", **config.options).inputFiles()
+    fresh = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in present if uri not in inspected]
+    if remembered.fields and not fresh:
         return remembered
-
+    current = _inferred(spark, config, fresh if remembered.fields else [config.location])
     schema = T.StructType([*remembered, *new_fields(remembered, current)])
-    if config.schema_location and schema != remembered:
+    if schema != remembered:
         files.write_document(spark, config.schema_location, schema.jsonValue())
+    files.write_text(spark, ledger, "\n".join(present))
     return schema
+
+
+def _inferred(spark: SparkSession, config: InputConfig, paths: list[str]) -> T.StructType:
+    return spark.read.load(paths, format=config.format, **{"mergeSchema": "true", **config.options}).schema

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import threading
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.plans.declared import Declaration, declare, expand
+from assayer.plans.declared import DEPRECATED, REJECTED, Declaration, declare, expand
 from assayer.runtime import local_frame, materialize
 from assayer.sources.catalog import ensure_table
 from assayer.sources.config import OutputConfig
@@ -81,7 +81,7 @@ class RuleTable:
             content = materialize(kept.unionByName(_sharded(rules).where(is_replaced)).hint("rebalance", _SHARD))
             for shard in shards:
                 rows = content.where(F.col(_SHARD) == shard).drop(_SHARD)
-                replace_partition(rows, OutputConfig(self.name), _SHARD, shard)
+                replace_partition(rows, OutputConfig(self.name), {_SHARD: shard})
 
 
 def save_checks(
@@ -95,7 +95,7 @@ def save_checks(
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', got {mode!r}")
     if file := _rule_file(location, rule_set):
-        earlier = load_checks(spark, file) if mode == "append" and exists(spark, file) else []
+        earlier = load_checks(spark, file, with_retired=True) if mode == "append" and exists(spark, file) else []
         write_document(spark, file, [*earlier, *checks])
         return
     table = RuleTable(spark, location)
@@ -107,20 +107,30 @@ def save_checks(
         table.save(rules.withColumn("position", F.col("position") + table.frame(rule_set).count()))
 
 
-def load_checks(spark: SparkSession, location: str, rule_set: str = DEFAULT_RULE_SET) -> list[dict[str, Any]]:
-    """One rule set as declarations, in the order in which it was saved."""
+def load_checks(
+    spark: SparkSession, location: str, rule_set: str = DEFAULT_RULE_SET, *, with_retired: bool = False
+) -> list[dict[str, Any]]:
+    """One rule set as declarations, in the order in which it was saved.
+
+    Rejected and deprecated rules must not run, so they are left out unless asked for by ``with_retired``.
+    """
     if file := _rule_file(location, rule_set):
-        return read_document(spark, file) or []
-    rows = RuleTable(spark, location).frame(rule_set).collect()
-    return [_to_declaration(row) for row in sorted(rows, key=lambda row: (row.position or 0, row.rule_name or ""))]
+        checks = read_document(spark, file) or []
+    else:
+        rows = RuleTable(spark, location).frame(rule_set).collect()
+        checks = list(map(_to_declaration, sorted(rows, key=lambda row: (row.position or 0, row.rule_name or ""))))
+    if with_retired or not isinstance(checks, list):
+        return checks
+    return [each for each in checks if not (isinstance(each, Mapping) and each.get("status") in (REJECTED, DEPRECATED))]
 
 
 def export_checks(spark: SparkSession, table: str, target: str, rule_set: str = DEFAULT_RULE_SET) -> None:
     """Export a rule set from a rule table to a file or folder, and make sure that it loads from there unchanged."""
-    checks = load_checks(spark, table, rule_set)
+    checks = load_checks(spark, table, rule_set, with_retired=True)
     save_checks(spark, checks, target, rule_set)
+    exported = load_checks(spark, target, rule_set, with_retired=True)
     # As JSON text, because a limit of NaN doesn't equal itself.
-    if json.dumps(load_checks(spark, target, rule_set), sort_keys=True) != json.dumps(checks, sort_keys=True):
+    if json.dumps(exported, sort_keys=True) != json.dumps(checks, sort_keys=True):
         raise OSError(f"rule set {rule_set} reads back differently from {target}")
 
 

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import all_of, any_of, literal, named, quote, sql_literal
+from assayer.functions.columns import all_of, literal, named, quote, sql_literal
 from assayer.runtime import materialize
 from assayer.sources import files
-from assayer.sources.catalog import ensure_schema_of, ensure_table, widen_table
+from assayer.sources.catalog import ensure_schema_of, ensure_table, table_folder, widen_table
 from assayer.sources.config import OutputConfig
 from assayer.sources.readers import read_stored
+from assayer.sources.scratch import Scratch, single_use
 
-MONTH_COLUMN = "month_start"
+# How Spark names partition folders: these characters are percent-encoded, and null has a name of its own.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+PartitionValue = str | int | date | None
 
 
 def write(df: DataFrame, output: OutputConfig) -> None:
@@ -42,45 +50,89 @@ def prepare_table(df: DataFrame, output: OutputConfig) -> None:
         widen_table(df.sparkSession, output.location, df.schema)
 
 
-def replace_partition(df: DataFrame, output: OutputConfig, column: str, value: str | int) -> None:
-    """Make ``df``, which lacks ``column``, the content of one partition. It may be empty; other partitions stay."""
+def append_once(df: DataFrame, output: OutputConfig, name: str) -> None:
+    """Add a few rows to unpartitioned plain files as the one file ``name``, unless that file is there already.
+
+    Neither is a stored row read nor the folder listed, so the cost doesn't grow with the table.
+    """
+    spark, folder = df.sparkSession, output.location
+    if output.is_table:
+        ensure_table(spark, output.location, df.schema.toNullable().toDDL(), format=output.format)
+        folder = table_folder(spark, output.location)
+    target = f"{folder}/{_escaped(name)}.{output.format}"
+    if files.exists(spark, target):
+        return
+    with Scratch(spark, parent=folder) as staging:
+        write(df.coalesce(1), replace(output, location=staging.path("rows")))
+        files.move(spark, files.find(spark, staging.path("rows"), prefix="part-"), target)
+    if output.is_table:
+        spark.catalog.refreshTable(output.location)
+
+
+def replace_partition(df: DataFrame, output: OutputConfig, partition: Mapping[str, PartitionValue]) -> None:
+    """Make ``df``, which lacks the columns of ``partition``, its content. It may be empty; other partitions stay."""
     df = _laid_out(df, output)
     if not output.is_table:
         writer = df.write.format(output.format).options(**output.options).partitionBy(*output.partition_by)
-        writer.save(f"{output.location}/{column}={value}", mode="overwrite")
+        writer.save(_partition_folder(output.location, partition), mode="overwrite")
         return
     spark = df.sparkSession
-    columns = df.withColumn(column, F.lit(value)).schema.toNullable().toDDL()
-    ensure_table(spark, output.location, columns, format=output.format, partition_by=[column, *output.partition_by])
+    columns = df.withColumns({name: literal(value) for name, value in partition.items()}).schema.toNullable().toDDL()
+    ensure_table(spark, output.location, columns, format=output.format, partition_by=[*partition, *output.partition_by])
     prepare_table(df, output)
-    target = f"{output.location} PARTITION ({quote(column)} = {sql_literal(value)})"
+    chosen = ", ".join(f"{quote(name)} = {sql_literal(value)}" for name, value in partition.items())
+    target = f"{output.location} PARTITION ({chosen})"
     spark.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=df.select("*"))
 
 
 def replace_partitions(df: DataFrame, folder: str, column: str) -> DataFrame:
     """Replace just those partitions of a Parquet folder that ``df`` has rows for, and return all of the folder."""
-    options = {"partitionOverwriteMode": "dynamic"}
-    return store(df, OutputConfig(folder, mode="overwrite", options=options, partition_by=[column]))
+    return store(df, _partition_wise(folder, column))
 
 
 def upsert_by_month(df: DataFrame, folder: str, keys: Sequence[str], date_column: str) -> DataFrame:
     """Insert or replace rows by key in a Parquet time series, and return the whole series.
 
-    The folder is partitioned by the month of ``date_column``, which must be among the keys. Only
-    the months that ``df`` touches are read and rewritten.
+    ``date_column`` must be among the keys.
     """
-    spark = df.sparkSession
-    rows = df.withColumn(MONTH_COLUMN, F.trunc(named(date_column).cast("date"), "month"))
-    if files.exists(spark, folder):
-        incoming = materialize(rows)
-        months = [row[0] for row in incoming.select(MONTH_COLUMN).distinct().collect()]
-        stored = spark.read.schema(incoming.schema).parquet(folder)
-        if not months:
-            return stored.drop(MONTH_COLUMN)
-        touched = stored.where(any_of(F.col(MONTH_COLUMN).eqNullSafe(literal(month)) for month in months))
-        same_key = all_of(touched[key].eqNullSafe(incoming[key]) for key in keys)
-        rows = touched.join(incoming, same_key, "left_anti").unionByName(incoming)
-    return replace_partitions(rows.hint("rebalance", MONTH_COLUMN), folder, MONTH_COLUMN).drop(MONTH_COLUMN)
+
+    def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        same_key = all_of(stored[key].eqNullSafe(incoming[key]) for key in keys)
+        return stored.join(incoming, same_key, "left_anti").unionByName(incoming)
+
+    update_series(df, folder, date_column, "month", upsert)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*map(named, df.columns))
+
+
+def update_series(
+    df: DataFrame, folder: str, date_column: str, grain: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Rewrite the periods of a Parquet time series that ``df`` touches, as ``merge`` of their stored rows and ``df``.
+
+    The folder is partitioned by the ``day`` or ``month`` of ``date_column``. No other period is read or even listed.
+    """
+    spark, period, day = df.sparkSession, f"{grain}_start", named(date_column).cast("date")
+    start = day if grain == "day" else F.trunc(day, grain)
+    with single_use(spark):
+        if files.exists(spark, folder):
+            df = materialize(df)
+            touched = [_partition_folder(folder, {period: row[0]}) for row in df.select(start).distinct().collect()]
+            if existing := [each for each in touched if files.exists(spark, each)]:
+                df = merge(spark.read.schema(df.schema).parquet(*existing), df)
+        write(df.withColumn(period, start).hint("rebalance", period), _partition_wise(folder, period))
+
+
+def _partition_wise(folder: str, column: str) -> OutputConfig:
+    return OutputConfig(folder, mode="overwrite", options={"partitionOverwriteMode": "dynamic"}, partition_by=[column])
+
+
+def _partition_folder(folder: str, partition: Mapping[str, PartitionValue]) -> str:
+    names = {name: _NULL_PARTITION if value in (None, "") else str(value) for name, value in partition.items()}
+    return "/".join([folder, *(f"{_escaped(name)}={_escaped(value)}" for name, value in names.items())])
+
+
+def _escaped(name: str) -> str:
+    return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
 def _laid_out(df: DataFrame, output: OutputConfig) -> DataFrame:

@@ -2,60 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.plans.annotation import apply_checks
 from assayer.plans.evaluation import need_other_rows
 from assayer.plans.rules import Rule
 from assayer.plans.run import Run
 from assayer.runtime import empty_like
 from assayer.sources.config import ConfigError, RunConfig
-from assayer.streaming.sinks import decided_once, require_streamable, start_batches, start_sink
-from assayer.workflows.saving import SavedResults, rows_for, save_results, sinks_of
+from assayer.sources.readers import read_input
+from assayer.streaming.sinks import checkpoint_of, decided_once, require_streamable, start_batches, start_sink
+from assayer.workflows.checker import Checker
+from assayer.workflows.saving import SavedResults, rows_for, sinks_of
 
 
-def start_checks(
-    stream: DataFrame,
-    rules: Sequence[Rule],
-    config: RunConfig,
-    run: Run,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
-    **settings: Any,
-) -> tuple[list[StreamingQuery], SavedResults]:
-    """Start checking a stream into the configured sinks, after ``transform``; ``settings`` go to `apply_checks`.
+def read_stream(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """The configured stream. Unless told where, it remembers an inferred schema beside its first checkpoint."""
+    location = config.input_config.schema_location or f"{checkpoint_of(sinks_of(config)[0])}/source_schema.json"
+    return read_input(spark, replace(config.input_config, schema_location=location))
+
+
+def start_checks(stream: DataFrame, checker: Checker, run: Run) -> tuple[list[StreamingQuery], SavedResults]:
+    """Start checking a stream into the sinks of the checker's configuration.
 
     With row rules alone, each sink is a query with its own checkpoint. With dataset rules, rules
     that read the clock, metrics or ``batch_wise``, there is one query under the first sink's checkpoint.
     It treats each micro-batch as a batch of its own, which rules can aggregate and joins can sample.
     The two ways lay out their sinks differently, so a stream keeps the way that it began with.
     """
-    spark, sinks = stream.sparkSession, sinks_of(config)
-
-    def check(rows: DataFrame, this_run: Run) -> DataFrame:
-        return apply_checks(transform(rows) if transform else rows, rules, run=this_run, **settings)
-
-    def save_batch(batch: DataFrame, batch_run: Run) -> None:
-        save_results(check(batch, batch_run), config, batch_run)
-
-    if _is_batch_wise(spark, rules, config):
+    spark, config, sinks = stream.sparkSession, checker.config, sinks_of(checker.config)
+    if is_batch_wise(spark, checker.rules, config):
         # Planning on no rows raises here, and not inside the query, if the rules don't fit the stream.
-        checked = check(empty_like(stream), run)
-        queries = [start_batches(stream, sinks[0], run, save_batch)]
+        checked = checker.check(empty_like(stream), run)
+        queries = [start_batches(stream, sinks[0], run, checker.save)]
     else:
         require_streamable(*sinks)
-        checked = check(stream, run)
+        checked = checker.check(stream, run)
         queries = [start_sink(rows_for(sink, checked, config, run), sink) for sink in sinks]
     return queries, SavedResults(spark, config, run, checked)
 
 
-def _is_batch_wise(spark: SparkSession, rules: Sequence[Rule], config: RunConfig) -> bool:
+def is_batch_wise(spark: SparkSession, rules: Sequence[Rule], config: RunConfig) -> bool:
+    """Whether the stream is checked batch by batch. Raises if it must be, but began the other way."""
     required = config.batch_wise or config.metrics_config is not None or need_other_rows(rules)
     # Two queries would each read the clock, and a row near the limit could end up in neither sink.
-    preferred = any(rule.reads_clock or rule.condition().prepare is not None for rule in rules)
+    preferred = any(rule.reads_clock or not rule.condition().is_row_rule for rule in rules)
     batch_wise = decided_once(spark, sinks_of(config)[0], "batch_wise", lambda: required or preferred)
     if required and not batch_wise:
         raise ConfigError(f"stream '{config.name}' didn't begin batch-wise; give it new sinks and checkpoints")

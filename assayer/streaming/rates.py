@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +13,11 @@ from assayer.functions.columns import named
 from assayer.functions.times import days_late, hour_start, utc_instant
 from assayer.plans.results import has_errors
 from assayer.plans.run import DEFAULT_COLUMNS, ResultColumns, Run
+from assayer.runtime import empty_like
 from assayer.sources.config import OutputConfig
-from assayer.sources.writers import upsert_by_month
+from assayer.sources.readers import read_stored
+from assayer.sources.writers import update_series
+from assayer.streaming.deliveries import beside_counts, is_new
 from assayer.streaming.sinks import start_batches
 
 
@@ -35,41 +38,51 @@ class HourlyRates:
     max_days_late: int = 2
     columns: ResultColumns = DEFAULT_COLUMNS
 
-    def of(self, checked: DataFrame) -> DataFrame:
-        """``row_count``, ``failed_rows`` and ``failure_rate`` per ``hour_start`` and group, as an updating stream.
+    def start(self, checked: DataFrame, output: OutputConfig) -> StreamingQuery:
+        """Keep the rates up to date in a Parquet folder with a partition per day, open hours included.
 
+        The only state is one count per delivery, which is dropped once no copy of it can arrive.
         Wrongly dated rows are removed before the watermark sees them, so a clock that runs ahead
-        can't make other rows late. State is dropped once no row can arrive for its hour.
+        can't make other rows late. Each hour notes the last batch added to it, so a replay adds nothing.
         """
+        timely = self._timely(checked)
+        expiring = timely.withWatermark("instant", f"{self.max_days_late + 1} days")
+        deliveries = beside_counts(timely, ["delivery", "instant"], expiring)
+
+        def add(batch: DataFrame, run: Run) -> None:
+            firsts = batch.groupBy("key").agg(F.when(is_new(), F.max("row")).alias("row")).dropna(subset="row")
+            update_series(self._rates(firsts.select("row.*"), run.id), output.location, "hour_start", "day", self._sum)
+
+        return start_batches(deliveries, output, Run("hourly_rates"), add, output_mode="update")
+
+    def stored(self, checked: DataFrame, output: OutputConfig) -> DataFrame:
+        """``row_count``, ``failed_rows`` and ``failure_rate`` per ``hour_start`` and group, as `start` left them."""
+        schema = self._rates(self._timely(empty_like(checked)), "").drop("last_batch").schema
+        return read_stored(checked.sparkSession, output, schema).select(*map(named, schema.names))
+
+    def _timely(self, checked: DataFrame) -> DataFrame:
         event_time = named(self.event_time)
-        timely = checked.where(days_late(event_time, named(self.arrival_date)).between(0, self.max_days_late)).select(
-            *map(named, [self.key, *self.group_by]),
-            hour_start(event_time).alias("hour_start"),
-            utc_instant(event_time).alias("instant"),
+        return checked.where(days_late(event_time, named(self.arrival_date)).between(0, self.max_days_late)).select(
             has_errors(self.columns).alias("failed"),
-            F.spark_partition_id().alias("salt"),
-        )
-        deliveries = (
-            timely.withWatermark("instant", f"{self.max_days_late + 1} days")
-            # Streaming de-duplication has no partial step, so a flood of copies is first thinned out per input split.
-            .dropDuplicates([self.key, "instant", "salt"])
-            .dropDuplicates([self.key, "instant"])
-        )
-        counts = deliveries.groupBy(F.window("instant", "1 hour"), "hour_start", *map(named, self.group_by)).agg(
-            F.count("*").alias("row_count"), F.count_if("failed").alias("failed_rows")
+            named(self.key).alias("delivery"),
+            utc_instant(event_time).alias("instant"),
+            hour_start(event_time).alias("hour_start"),
+            *map(named, self.group_by),
         )
-        return counts.drop("window").withColumn("failure_rate", F.col("failed_rows") / F.col("row_count"))
 
-    def start(self, checked: DataFrame, output: OutputConfig) -> StreamingQuery:
-        """Keep the rates up to date in a Parquet folder, open hours included.
+    def _rates(self, deliveries: DataFrame, batch_id: str) -> DataFrame:
+        return self._per_hour(deliveries, F.count("*"), F.count_if("failed"), F.lit(batch_id))
 
-        A batch carries the new totals of the hours it changed, so replaying it counts nothing twice.
-        """
-        keys = ["hour_start", *self.group_by]
-        return start_batches(
-            self.of(checked),
-            output,
-            Run("hourly_rates"),
-            lambda changed, _: upsert_by_month(changed, output.location, keys, "hour_start"),
-            output_mode="update",
+    def _sum(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
+        is_replay = F.min("last_batch") == F.max("last_batch")
+        totals = (F.when(is_replay, F.max(name)).otherwise(F.sum(name)) for name in ("row_count", "failed_rows"))
+        return self._per_hour(both, *totals, F.max_by("last_batch", "is_added"))
+
+    def _per_hour(self, df: DataFrame, rows: Column, failed: Column, last_batch: Column) -> DataFrame:
+        return df.groupBy("hour_start", *map(named, self.group_by)).agg(
+            rows.alias("row_count"),
+            failed.alias("failed_rows"),
+            (failed / rows).alias("failure_rate"),
+            last_batch.alias("last_batch"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -15,8 +16,8 @@ from assayer.sources import files
 from assayer.sources.config import ConfigError, OutputConfig
 from assayer.sources.writers import prepare_table, replace_partition
 
-# The partition column of sinks that are written batch by batch; it holds the batch's run id.
-BATCH_COLUMN = "batch_run_id"
+# The partition columns of sinks that are written batch by batch: the day of the batch, and its run id.
+BATCH_COLUMNS = ("batch_run_date", "batch_run_id")
 
 _CHECKPOINT_OPTION = "checkpointLocation"
 # Spark sets this job property to the query's id, which it keeps in the checkpoint across restarts.
@@ -43,20 +44,21 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch, under the trigger and checkpoint of ``output``.
 
-    Each batch is a run of its own. A replayed batch gets the same run id again, and a stream with
-    another checkpoint never does, so `write_batch` can use the id to write exactly once.
+    Each batch is a run of its own. A replayed batch gets the same run id and time again, and a stream
+    with another checkpoint never gets that id, so `write_batch` can use them to write exactly once.
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        handle(batch, replace(run, id=f"{query_id}-{batch_no}", batch_no=batch_no, started_at=datetime.now(UTC)))
+        started_at = _planned_at(batch.sparkSession, output, batch_no)
+        handle(batch, replace(run, id=f"{query_id}-{batch_no}", batch_no=batch_no, started_at=started_at))
 
     return _writer(stream, output).outputMode(output_mode).foreachBatch(on_batch).start()
 
 
 def write_batch(rows: DataFrame, output: OutputConfig, run: Run) -> None:
-    """Add a micro-batch to a sink as a partition of its own, replacing what an earlier attempt left."""
-    replace_partition(rows, output, BATCH_COLUMN, run.id)
+    """Add a micro-batch to a sink as a partition under its day, replacing what an earlier attempt left."""
+    replace_partition(rows, output, dict(zip(BATCH_COLUMNS, (run.started_at.date(), run.id))))
 
 
 def checkpoint_of(output: OutputConfig) -> str:
@@ -96,6 +98,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _planned_at(spark: SparkSession, output: OutputConfig, batch_no: int) -> datetime:
+    """When a micro-batch was first planned. Spark logs that with the batch's offsets, below a version line."""
+    metadata = files.read_text(spark, f"{checkpoint_of(output)}/offsets/{batch_no}").splitlines()[1]
+    return datetime.fromtimestamp(json.loads(metadata)["batchTimestampMs"] / 1000, UTC)
+
+
 def _writer(stream: DataFrame, output: OutputConfig) -> DataStreamWriter:
     require_streamable(output)
     return stream.writeStream.trigger(**output.trigger).option(_CHECKPOINT_OPTION, checkpoint_of(output))

@@ -16,8 +16,9 @@ from assayer.plans.rules import rule
 from assayer.plans.run import Run
 from assayer.runtime import empty_like, materialize
 from assayer.sources.config import RunConfig
-from assayer.sources.readers import read_if_stored
-from assayer.streaming.sinks import BATCH_COLUMN, start_batches
+from assayer.sources.scratch import single_use
+from assayer.streaming.deliveries import beside_counts, is_new
+from assayer.streaming.sinks import start_batches
 from assayer.workflows.saving import SavedResults, save_results
 
 # The row number given to keys that were admitted earlier.
@@ -29,46 +30,35 @@ def start_admitting_first(
 ) -> tuple[StreamingQuery, SavedResults]:
     """Send the first row of each key to the output and all later ones to the quarantine. Keys with a null pass.
 
-    The output itself is the memory of admitted keys. There is no state to expire, so a redelivery
-    is caught however late it comes; the price is a scan of the output's key columns per batch.
+    The admitted keys live in Spark's state store and never expire, so a redelivery is caught however
+    late it comes, and a batch costs the same however old the stream is.
     """
     config.require("output_config", "quarantine_config")
     run = run or config.new_run()
 
     def admit(batch: DataFrame, batch_run: Run) -> None:
-        schema = f"{batch.schema.toDDL()}, {BATCH_COLUMN} string"
-        stored = read_if_stored(batch.sparkSession, config.output_config, schema)
-        # Rows that a failed attempt at this very batch left behind don't count.
-        admitted = stored.where(F.col(BATCH_COLUMN) != batch_run.id)
-        save_results(mark_redeliveries(batch, admitted, keys, batch_run), config, batch_run)
+        with single_use(batch.sparkSession):
+            save_results(_mark_redeliveries(batch, keys, batch_run), config, batch_run)
 
     planned = apply_checks(empty_like(stream), [], run=run)
-    query = start_batches(stream, config.output_config, run, admit)
+    query = start_batches(beside_counts(stream, keys), config.output_config, run, admit, output_mode="update")
     return query, SavedResults(stream.sparkSession, config, run, planned)
 
 
-def mark_redeliveries(batch: DataFrame, admitted: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
-    """Give an error to each row whose key is in ``admitted`` or came earlier in the batch.
+def _mark_redeliveries(batch: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
+    """Give an error to each row whose key came in an earlier batch, or earlier in this one.
 
     Each key's first row is chosen by aggregation, so its copies never meet in one task, and only
     the keys that repeat are joined back to the rows.
     """
     number, first = helper_name("number"), helper_name("first")
-    columns = [named(name) for name in keys]
     numbered = materialize(batch.withColumn(number, F.monotonically_increasing_id()))
-    arriving = numbered.select(*columns, number)
-    lowest, highest = (arriving.agg(end(columns[0])).scalar() for end in (F.min, F.max))
-    # Where keys grow over time, the range lets the scan skip nearly all of the history.
-    nearby = admitted.where(columns[0].between(lowest, highest))
-    earlier = nearby.join(arriving.select(*columns).distinct(), list(keys), "left_semi")
-    repeated = (
-        arriving.union(earlier.select(*columns, F.lit(_BEFORE_THE_BATCH)))
-        .groupBy(*columns)
-        .agg(F.when(F.count("*") > 1, F.min(number)).alias(first))
-        .where(F.col(first).isNotNull())
-    )
+    is_row = F.col("row").isNotNull()
+    earliest = F.when(is_new(), F.min(F.when(is_row, F.col(number)))).otherwise(_BEFORE_THE_BATCH)
+    repeated = numbered.groupBy("key").agg(F.when(F.max("so_far") > 1, earliest).alias(first)).dropna(subset=first)
+    rows = attach(numbered.where(is_row), repeated, ["key"], null_matches=False).select("row.*", number, first)
     redelivered = rule(is_first_delivery, keys, F.col(number) > F.col(first))
-    return apply_checks(attach(numbered, repeated, keys), [redelivered], run=run).drop(number, first)
+    return apply_checks(rows, [redelivered], run=run).drop(number, first)
 
 
 def is_first_delivery(columns: Sequence[str], is_repeat: Column) -> Condition:

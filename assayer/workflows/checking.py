@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -10,19 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.checks.base import Check
-from assayer.plans.annotation import apply_checks
-from assayer.plans.declared import Checks, to_rules
+from assayer.plans.declared import Checks
 from assayer.plans.run import Run
 from assayer.runtime import DEFAULT_PARALLELISM, map_concurrently, materialize
 from assayer.sources.catalog import find_tables
-from assayer.sources.config import ConfigError, InputConfig, OutputConfig, RunConfig
+from assayer.sources.config import InputConfig, OutputConfig, RunConfig
 from assayer.sources.readers import read_input
-from assayer.sources.rule_store import load_checks
-from assayer.streaming.checking import start_checks
+from assayer.streaming.checking import read_stream, start_checks
 from assayer.streaming.sinks import await_all
-from assayer.workflows.saving import SavedResults, save_results, sinks_of
-
-logger = logging.getLogger(__name__)
+from assayer.workflows.checker import Checker, configured_rules
+from assayer.workflows.saving import SavedResults, sinks_of
 
 OUTPUT_SUFFIX = "_dq_output"
 QUARANTINE_SUFFIX = "_dq_quarantine"
@@ -48,19 +44,18 @@ def check_and_save(
     """
     config.require("input_config")
     sinks_of(config)
-    rules = to_rules(_stored_checks(spark, config) if checks is None else checks, custom_checks)
+    settings = {"transform": transform, "ref_dfs": ref_dfs, "custom_checks": custom_checks, "on_unusable": on_unusable}
+    checker = Checker.of(spark, config, checks, **settings)
     run = run or config.new_run()
-    ref_dfs = {**{name: read_input(spark, each) for name, each in config.reference_tables.items()}, **(ref_dfs or {})}
 
-    df = read_input(spark, config.input_config)
-    if df.isStreaming:
-        queries, saved = start_checks(df, rules, config, run, transform, ref_dfs=ref_dfs, on_unusable=on_unusable)
+    if config.input_config.is_streaming:
+        queries, saved = start_checks(read_stream(spark, config), checker, run)
         await_all(queries)
         return saved
+    df = read_input(spark, config.input_config)
     if config.input_config.limit is not None:
         df = materialize(df)  # or each sink might be given other rows
-    checked = apply_checks(transform(df) if transform else df, rules, ref_dfs=ref_dfs, run=run, on_unusable=on_unusable)
-    return save_results(checked, config, run)
+    return checker.save(df, run)
 
 
 def check_tables(
@@ -78,8 +73,9 @@ def check_tables(
     for config in configs:
         config.require("input_config", "output_config")
         sinks_of(config)
-    stored = map_concurrently(spark, lambda config: _stored_checks(spark, config), configs, max_parallelism)
-    rule_sets = [to_rules(checks, custom_checks) for checks in stored]
+    rule_sets = map_concurrently(
+        spark, lambda config: configured_rules(spark, config, None, custom_checks), configs, max_parallelism
+    )
 
     def check(index: int) -> SavedResults:
         return check_and_save(spark, configs[index], rule_sets[index], run=configs[index].new_run(as_of))
@@ -116,13 +112,3 @@ def configs_for_patterns(
         )
         for table in find_tables(spark, patterns, excluded)
     ]
-
-
-def _stored_checks(spark: SparkSession, config: RunConfig) -> Checks:
-    config.require("checks_location")
-    checks = load_checks(spark, config.checks_location, config.name)
-    if not isinstance(checks, list):
-        raise ConfigError(f"{config.checks_location} must hold a list of rules")
-    if not checks:
-        logger.warning("%s has no rules for '%s', so every row will pass", config.checks_location, config.name)
-    return checks

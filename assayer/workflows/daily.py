@@ -6,17 +6,21 @@ the stored results. Whatever a stopped run left behind, running it again puts bo
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assayer.functions.columns import literal, named
 from assayer.monitoring.metrics import metric_columns
 from assayer.plans.annotation import apply_checks
 from assayer.plans.declared import Checks
 from assayer.plans.run import Run
+from assayer.sources.config import RunConfig
+from assayer.sources.scratch import single_use
 from assayer.sources.writers import replace_partitions, upsert_by_month
+from assayer.workflows.checker import Checker
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,14 @@ class DailyChecks:
     results_folder: str
     metrics_folder: str
     identity: Run = field(default_factory=Run)
+    ref_dfs: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, spark: SparkSession, config: RunConfig, date_column: str, as_of: datetime | None = None) -> DailyChecks:
+        """With a configuration's rules, custom checks and reference tables, and its output and metrics folders."""
+        config.require("output_config", "metrics_config")
+        checker, folders = Checker.of(spark, config), (config.output_config.location, config.metrics_config.location)
+        return cls(checker.rules, date_column, *folders, config.new_run(as_of), checker.ref_dfs)
 
     def run(self, df: DataFrame, first: date | None = None, last: date | None = None) -> tuple[DataFrame, DataFrame]:
         """Check these days, and return the stored results and metrics of all days."""
@@ -36,8 +48,9 @@ class DailyChecks:
 
     def save_results(self, df: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
         """Replace these days' annotated rows. Rules that look at other rows see only these days."""
-        checked = apply_checks(self._within(df, first, last), self.checks, run=self.identity)
-        return replace_partitions(checked, self.results_folder, self.date_column)
+        with single_use(df.sparkSession):
+            checked = apply_checks(self._within(df, first, last), self.checks, ref_dfs=self.ref_dfs, run=self.identity)
+            return replace_partitions(checked, self.results_folder, self.date_column)
 
     def save_metrics(self, results: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
         """Insert or replace one row of metrics for each of these days."""

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from assayer.plans.annotation import apply_checks
-from assayer.plans.declared import Checks, to_rules
+from assayer.plans.declared import Checks
 from assayer.sources.config import RunConfig
 from assayer.sources.readers import read_input
-from assayer.workflows.saving import SavedResults, save_results
+from assayer.workflows.checker import Checker, Transform
+from assayer.workflows.saving import SavedResults
 
 
 def refresh_layers(
     spark: SparkSession,
     config: RunConfig,
-    checks: Checks,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
+    checks: Checks | None = None,
+    transform: Transform | None = None,
+    **settings: Any,
 ) -> SavedResults:
-    """Define the session views ``NAME_bronze`` and ``NAME_checked``, and write the two tables from the latter.
+    """Define the session views ``NAME_bronze`` and ``NAME_checked``, and write the two tables from the same rows.
 
-    ``transform`` is the business logic between the bronze rows and their checks. The views store
-    nothing; they let anyone query what the tables were made from.
+    ``transform`` is the business logic between the bronze rows and their checks; ``checks`` and the
+    other ``settings`` are those of `Checker.of`. The views store nothing, and follow their input.
     """
     config.require("input_config", "output_config", "quarantine_config")
-    rules, run = to_rules(checks), config.new_run()
+    checker, run = Checker.of(spark, config, checks, transform=transform, **settings), config.new_run()
 
     bronze = read_input(spark, config.input_config)
     bronze.createOrReplaceTempView(f"{config.name}_bronze")
-    checked = apply_checks(transform(bronze) if transform else bronze, rules, run=run)
-    checked.createOrReplaceTempView(f"{config.name}_checked")
-    return save_results(checked, config, run)
+    checker.check(bronze, run).createOrReplaceTempView(f"{config.name}_checked")
+    return checker.save(bronze, run)

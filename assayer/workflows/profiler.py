@@ -30,7 +30,7 @@ class ProfilerResult:
 
 
 def profile_and_save(spark: SparkSession, config: RunConfig) -> ProfilerResult:
-    """Profile a sample of the input, write the statistics file, and replace its rule set with the candidates."""
+    """Profile the input or its sample, write the statistics file, and replace its rule set with the candidates."""
     config.require("input_config", "checks_location")
     options = config.profiler_config
     df = read_input(spark, config.input_config)

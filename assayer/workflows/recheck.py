@@ -1,39 +1,47 @@
-"""Give quarantined rows another chance after the rules have changed."""
+"""Give quarantined rows another chance after the rules or their reference data have changed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.functions.columns import all_of
-from assayer.plans.annotation import apply_checks
-from assayer.plans.declared import Checks, to_rules
+from assayer.plans.declared import Checks
 from assayer.plans.evaluation import need_other_rows
 from assayer.plans.results import split
 from assayer.plans.run import Run
-from assayer.runtime import materialize
+from assayer.runtime import fixed_inputs, materialize
 from assayer.sources.config import RunConfig
 from assayer.sources.readers import read_stored
 from assayer.sources.writers import write
+from assayer.workflows.checker import Checker
 
 
+@fixed_inputs()
 def recheck_quarantine(
-    spark: SparkSession, config: RunConfig, checks: Checks, keys: Sequence[str], run: Run | None = None
+    spark: SparkSession,
+    config: RunConfig,
+    checks: Checks | None,
+    keys: Sequence[str],
+    run: Run | None = None,
+    **settings: Any,
 ) -> DataFrame:
     """Check only the quarantined rows again, and return those that were released into the output.
 
     A row that is now valid joins the output unless a row with its unique ``keys`` is there already.
     The quarantine is rewritten last, with the new issues, so a stopped recheck can simply be repeated.
+    ``checks`` and the other ``settings`` are those of `Checker.of`.
     """
     config.require("output_config", "quarantine_config")
-    rules = to_rules(checks)
-    if need_other_rows(rules):
+    checker = Checker.of(spark, config, checks, **settings)
+    if need_other_rows(checker.rules):
         raise ValueError("rules that look at other rows can't be judged on the quarantine alone; check the whole input")
     run = run or config.new_run()
 
-    rechecked = materialize(apply_checks(read_stored(spark, config.quarantine_config), rules, run=run))
+    rechecked = materialize(checker.check(read_stored(spark, config.quarantine_config), run))
     valid, invalid = split(rechecked, run.columns, strict=config.strict_split)
     stored = read_stored(spark, config.output_config)
     released = materialize(valid.join(stored, all_of(valid[key].eqNullSafe(stored[key]) for key in keys), "left_anti"))

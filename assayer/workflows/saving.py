@@ -14,11 +14,11 @@ from assayer.functions.columns import named
 from assayer.monitoring.metrics import measure, observe_metrics, save_metrics
 from assayer.plans.results import get_invalid, get_valid
 from assayer.plans.run import Run
-from assayer.runtime import map_concurrently
+from assayer.runtime import has_large_shuffle_join, map_concurrently
 from assayer.sources.config import ConfigError, OutputConfig, RunConfig
 from assayer.sources.readers import read_stored
 from assayer.sources.writers import write
-from assayer.streaming.sinks import BATCH_COLUMN, write_batch
+from assayer.streaming.sinks import BATCH_COLUMNS, write_batch
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class SavedResults:
 
     def _stored(self, sink: OutputConfig) -> DataFrame:
         schema = None if self.checked is None else rows_for(sink, self.checked, self.config, self.run).schema
-        return read_stored(self.spark, sink, schema).drop(BATCH_COLUMN)
+        return read_stored(self.spark, sink, schema).drop(*BATCH_COLUMNS)
 
 
 def sinks_of(config: RunConfig) -> list[OutputConfig]:
@@ -65,27 +65,35 @@ def rows_for(sink: OutputConfig, checked: DataFrame, config: RunConfig, run: Run
     return get_valid(checked, run.columns, strict=config.strict_split)
 
 
-def save_results(checked: DataFrame, config: RunConfig, run: Run) -> SavedResults:
+def save_results(checked: DataFrame, config: RunConfig, run: Run, *, quarantine_first: bool = False) -> SavedResults:
     """Write a checked batch to its sinks side by side, then append the metrics of all its rows.
 
-    Each sink evaluates the rules itself unless the configuration sets ``cache_checked``. That cache
-    keeps its lineage, and so survives lost executors.
+    If checking shuffles the rows, it is done once for both sinks, through a cache that keeps its
+    lineage and so survives lost executors. With ``quarantine_first`` the sinks take turns. The
+    quarantine needs every verdict, so a rule that raises then stops the call before anything is stored.
     """
     config.require()
     spark, sinks = checked.sparkSession, sinks_of(config)
     outputs = [_with_default_layout(sink, config) for sink in sinks]
-    with _cached(checked) if config.cache_checked and len(sinks) > 1 else nullcontext():
+    with _cached(checked) if len(sinks) > 1 and _is_worth_caching(checked, config) else nullcontext():
         sources, custom = [checked] * len(sinks), config.custom_metrics
         read_metrics = partial(measure, checked, custom, run.columns)
         if config.metrics_config and _reads_each_row_once(outputs[0]):
             sources[0], read_metrics = observe_metrics(_to_observe(checked, config, run), custom, run.columns)
         shares = [rows_for(sink, source, config, run) for sink, source in zip(sinks, sources)]
-        map_concurrently(spark, lambda pair: _write_once(*pair, run), zip(shares, outputs))
+        writes = list(zip(shares, outputs))
+        if quarantine_first:
+            _write_once(*writes.pop(), run)
+        map_concurrently(spark, lambda pair: _write_once(*pair, run), writes)
         if config.metrics_config:
             save_metrics(spark, read_metrics(), run, config)
     return SavedResults(spark, config, run, checked)
 
 
+def _is_worth_caching(checked: DataFrame, config: RunConfig) -> bool:
+    return has_large_shuffle_join(checked) if config.cache_checked is None else config.cache_checked
+
+
 @contextmanager
 def _cached(df: DataFrame) -> Iterator[None]:
     df.persist()

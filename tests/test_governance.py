@@ -7,14 +7,16 @@ from datetime import datetime
 
 import pytest
 
-from assayer import ConfigError, Run, apply_checks, checks, load_checks, rule, save_checks
+from assayer import ConfigError, InputConfig, Run, RunConfig, apply_checks, checks, load_checks, rule, save_checks
 from assayer.governance.compatibility import rules_on_missing_columns
+from assayer.governance.enforcement import enforce_in_transit
 from assayer.governance.history import HISTORY_SCHEMA, RuleHistory, in_force, rule_states, version_periods, with_problem
 from assayer.governance.platform import ENV_SETTING, Platform
 from assayer.governance.promotion import merge_rule_set, promote_if_harmless, promote_safe_changes
 from assayer.governance.regression import RuleTest
 from assayer.governance.schema_drift import SNAPSHOT_SCHEMA, capture, schema_changes, tables_to_reprofile
 from assayer.jobs.common import platform_in
+from assayer.plans import usability
 from assayer.plans.declared import declare
 from assayer.sources.rule_store import RuleTable, rules_frame
 from tests.support import assert_same_rows, column, frame, numbered
@@ -189,3 +191,24 @@ def test_rules_on_columns_that_are_gone_are_listed(spark):
 
     expected = [("t", "key", "error", "gone", on(1)), ("t", "key", "error", "never", None)]
     assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize(("expression", "skipped"), [("value > 0", []), ("1 / value > 0", ["doubtful"])])
+def test_rules_in_transit_are_tried_only_after_one_raised(spark, workspace, monkeypatch, expression, skipped):
+    trials, split_by_trial = [], usability.split_by_trial
+    monkeypatch.setattr(usability, "split_by_trial", lambda *given: trials.append(given) or split_by_trial(*given))
+    definitions = {
+        "low": ("error", "is_not_less_than", json.dumps({"column": "value", "limit": 0})),
+        "doubtful": ("warn", "sql_expression", json.dumps({"expression": expression})),
+    }
+    changes = [
+        (number, "prod", "amounts", name, 1, "approved", *definition, None, datetime(2025, 4, 1))
+        for number, (name, definition) in enumerate(definitions.items())
+    ]
+    workspace.store("input", numbered(spark, "int", [5, -5, 7, 0]))
+    sinks = (workspace.output(name, "append", as_table=True) for name in ("silver", "quarantine", "metrics"))
+    config = RunConfig("amounts", InputConfig(workspace.path("input")), *sinks)
+
+    saved, report = enforce_in_transit(spark, frame(spark, HISTORY_SCHEMA, changes), "prod", config)
+    assert (column(report, "rule_name"), len(trials)) == (skipped, len(skipped))
+    assert (column(saved.output, "id"), column(saved.quarantine, "id")) == ([0, 2, 3], [1] if skipped else [1, 3])

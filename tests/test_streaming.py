@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,14 +24,18 @@ from assayer import (
 )
 from assayer.governance.enforcement import enforce_in_transit
 from assayer.governance.history import HISTORY_SCHEMA
+from assayer.monitoring.metrics import save_metrics
 from assayer.profiling.anomaly import ModelRegistry, train
+from assayer.runtime import shared_folder
 from assayer.sources.readers import read_input
-from assayer.sources.writers import write
-from assayer.streaming import checking, uniqueness
+from assayer.sources.writers import update_series, write
+from assayer.streaming import checking, rates, uniqueness
 from assayer.streaming.listener import MetricsListener
 from assayer.streaming.rates import HourlyRates
 from assayer.streaming.scoring import pinned_model
 from assayer.streaming.sinks import await_all, checkpoint_of, start_sink
+from assayer.workflows import checker
+from tests.conftest import SCALES
 from tests.support import assert_same_rows, column, frame, numbered, settings
 
 SCHEMA = "id int, value int"
@@ -97,7 +102,7 @@ def test_a_crash_repeats_neither_rows_nor_metrics(spark, workspace, config, land
     config = replace(config, metrics_config=workspace.output("metrics", "append"))
     land([(1, 5), (2, -5)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after_saving(patch, checking)
+        crash_after_saving(patch, checker)
         check_and_save(spark, config, RULES)
 
     land([(3, None)])
@@ -137,7 +142,8 @@ def test_any_other_stream_refuses_a_dataset_rule_and_loses_no_row(spark, config,
 def test_a_rule_that_reads_the_clock_feeds_both_sinks_from_one_query(spark, config, land):
     land([(1, datetime(2020, 1, 1)), (2, datetime(2999, 1, 1))], "id int, at timestamp_ntz")
     stream = read_input(spark, config.input_config)
-    queries, saved = checking.start_checks(stream, [rule(checks.is_not_in_future, "at")], config, Run())
+    timely = checker.Checker(config, [rule(checks.is_not_in_future, "at")])
+    queries, saved = checking.start_checks(stream, timely, Run())
     await_all(queries)
     assert (len(queries), column(saved.output, "id"), column(saved.quarantine, "id")) == (1, [1], [2])
 
@@ -224,11 +230,11 @@ def test_a_listener_records_every_batch_of_a_stream_that_you_start_yourself(spar
 
 
 def test_hourly_rates_count_late_rows_once_and_forget_closed_hours(spark, workspace, config, land):
-    rates, output = HourlyRates("id", "at", "arrived", max_days_late=2), workspace.stream_output("rates")
+    hourly, output = HourlyRates("id", "at", "arrived", max_days_late=2), workspace.stream_output("rates")
 
     def update(day, rows):
         land([(*row, date(2025, 4, day)) for row in rows], f"{SCHEMA}, at timestamp_ntz, arrived date")
-        query = rates.start(apply_checks(read_input(spark, config.input_config), RULES), output)
+        query = hourly.start(apply_checks(read_input(spark, config.input_config), RULES), output)
         await_all([query])
         return query
 
@@ -249,3 +255,77 @@ def test_a_resumed_stream_keeps_the_model_that_it_began_with(spark, workspace):
         registry.register("amounts", train(numbered(spark, "int", [1, 2, 3]), ["value"]))
         assert pinned_model(registry, "amounts", sink).version == 1
     assert pinned_model(registry, "amounts", workspace.stream_output("rescored")).version == 2
+
+
+def damage(*folders: str) -> dict[Path, bytes]:
+    """Overwrite every data file with made-up junk, so that reading one fails; returns what they held."""
+    originals = {file: file.read_bytes() for folder in folders for file in Path(folder).rglob("[!.]*.parquet")}
+    for file in originals:
+        file.write_bytes(b"damaged on purpose")
+    return originals
+
+
+def test_a_restart_opens_no_file_that_was_processed(spark, workspace, config, land):
+    land([(1, 5)])
+    check_and_save(spark, config, RULES)
+    damage(workspace.path("in"))
+    check_and_save(spark, config, RULES)
+    land([(2, 5, "x")], f"{SCHEMA}, extra string")
+    assert_same_rows(check_and_save(spark, config, RULES).output.collect(), [(1, 5, None), (2, 5, "x")])
+
+
+def test_an_old_stream_reads_none_of_its_past_and_leaves_nothing_behind(spark, workspace, config):
+    config, shared = replace(config, metrics_config=workspace.output("metrics", "append")), Path(shared_folder(spark))
+
+    def admit(first_id: int, batches: int):
+        ids = spark.range(first_id, first_id + batches, numPartitions=batches)
+        write(ids.selectExpr("explode(array(id, 0)) AS id"), workspace.output("in", "append"))
+        query, saved = uniqueness.start_admitting_first(read_input(spark, config.input_config), ["id"], config)
+        await_all([query])
+        return saved
+
+    before = {file for file in shared.rglob("*") if file.is_file()}
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        admit(1, batches=19)
+        originals = damage(*map(workspace.path, ("silver", "quarantine", "metrics")))
+        with settings(spark, SCALES["shuffled"]):
+            saved = admit(20, batches=2)
+    for file, content in originals.items():
+        file.write_bytes(content)
+
+    assert {file for file in shared.rglob("*") if file.is_file()} <= before
+    assert (column(saved.output, "id"), column(saved.quarantine, "id")) == (list(range(22)), [0] * 20)
+    assert input_counts(workspace) == [(batch_no, 2) for batch_no in range(21)]
+    assert len(list(Path(workspace.path("silver")).glob("batch_run_date=*/batch_run_id=*"))) == 21
+
+
+def test_hourly_rates_keep_one_store_rewrite_one_day_and_survive_a_replay(spark, workspace, config, land, monkeypatch):
+    hourly, output = HourlyRates("id", "at", "arrived"), workspace.stream_output("rates")
+
+    def update(*rows):
+        if rows:
+            land([(*row, row[2].date()) for row in rows], f"{SCHEMA}, at timestamp_ntz, arrived date")
+        query = hourly.start(apply_checks(read_input(spark, config.input_config), RULES), output)
+        await_all([query])
+        return query
+
+    def update_and_crash(*arguments):
+        update_series(*arguments)
+        raise OSError("a crash made up for the test")
+
+    monday, tuesday = datetime(2025, 4, 7, 9), datetime(2025, 4, 8, 9)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        update((1, 5, monday), (2, 5, tuesday))
+        damage(workspace.path("rates/day_start=2025-04-07"))
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(rates, "update_series", update_and_crash)
+            update((2, 5, tuesday), (3, -5, tuesday))
+        assert len(update().lastProgress.stateOperators) == 1
+    assert workspace.read("rates/day_start=2025-04-08").select("row_count", "failed_rows").collect() == [(2, 1)]
+
+
+def test_a_replayed_batch_adds_no_metrics_to_a_catalog_table(spark, workspace):
+    config = RunConfig(metrics_config=workspace.output("metrics", "append", as_table=True))
+    for batch_no in (None, 0, 1, 1, None):
+        save_metrics(spark, {"input_row_count": 1}, Run(id="same/stream", batch_no=batch_no), config)
+    assert column(spark.table(config.metrics_config.location), "batch_no") == [None, None, 0, 1]

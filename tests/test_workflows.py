@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -21,18 +21,23 @@ from assayer import (
     check_and_save,
     check_tables,
     checks,
+    cli,
+    load_checks,
     rule,
     save_checks,
 )
 from assayer.monitoring.reports import issues_of_runs
 from assayer.plans.declared import declare
 from assayer.profiling.candidates import infer_rules
+from assayer.sources.files import write_document
 from assayer.sources.writers import write
 from assayer.workflows.daily import DailyChecks
-from assayer.workflows.expectations import ExpectationFailed, enforce, to_expectations
+from assayer.workflows.expectations import ExpectationFailed, convert_rules, enforce, to_expectations
 from assayer.workflows.layers import refresh_layers
+from assayer.workflows.loads import check_and_save_loads
+from assayer.workflows.profiler import profile_and_save
 from assayer.workflows.recheck import recheck_quarantine
-from tests.support import NAN, assert_same_rows, column, failing, frame, numbered
+from tests.support import NAN, assert_same_rows, column, failing, frame, numbered, settings
 
 
 def amount_rules(lowest=0):
@@ -193,3 +198,106 @@ def test_inferred_rules_become_expectations(spark):
     for expectation in to_expectations(rules):
         kept = kept.where(expectation.condition)
     assert column(kept, "id") == column(apply_checks(later, rules).where("_errors IS NULL"), "id") == [0]
+
+
+def test_a_checked_view_follows_an_insert_at_every_size(spark, workspace, config, every_scale):
+    table = workspace.output("bronze", as_table=True)
+    write(numbered(spark, "int", [1, 2, 3]), table)
+    rules = [
+        rule(checks.is_unique, ["value"], name="repeated"),
+        rule(checks.foreign_key, ["id"], ["id"], "known", name="unknown"),
+        rule(checks.is_aggr_not_greater_than, "value", 2.2, "avg", name="mean"),
+        rule(checks.is_aggr_not_greater_than, "id", 2.2, "median", group_by=["value"], name="median"),
+    ]
+    config = replace(config, input_config=InputConfig(table.location))
+    assert refresh_layers(spark, config, rules, ref_dfs={"known": spark.range(3)}).quarantine.isEmpty()
+
+    spark.sql(f"INSERT INTO {table.location} VALUES (3, 3)")
+    assert dict(spark.table("amounts_checked").select("id", "_errors.name").collect()) == {
+        0: ["mean"],
+        1: ["mean"],
+        2: ["repeated", "mean", "median"],
+        3: ["repeated", "unknown", "mean", "median"],
+    }
+
+
+def test_the_profiler_reads_every_row_unless_told_otherwise(spark, workspace, config):
+    rows = workspace.store("input", spark.range(20_000))
+    learned = profile_and_save(spark, replace(config, checks_location=workspace.path("rules.yml")))
+    assert learned.statistics[0].row_count == 20_000
+    assert failing(rows, *learned.rules) == []
+
+
+@pytest.mark.parametrize(("rows", "failures"), [("false", [1, 1, 0]), ("true", [0, 1, 1])])
+def test_rules_on_the_whole_table_are_recorded_even_without_a_row_to_blame(spark, workspace, config, rows, failures):
+    rules = [
+        rule(checks.is_aggr_not_less_than, "*", 1, name="not_empty"),
+        rule(checks.is_aggr_not_less_than, "*", 1, name="has_large", filter="value > 100", criticality=WARN),
+        rule(checks.is_aggr_not_greater_than, "*", 2, name="few"),
+    ]
+    check_and_save(spark, replace(config, input_config=replace(config.input_config, filter=rows)), rules)
+    assert [metrics_in(workspace)[f"table_rule_failed:{each.name}"] for each in rules] == failures
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_rejected_and_deprecated_rules_are_kept_but_never_run(spark, workspace, config, as_table):
+    location = workspace.table("rules") if as_table else workspace.path("rules")
+    for status, limit in {"rejected": 9, "deprecated": 9, "approved": -5}.items():
+        stored = declare("is_not_less_than", {"column": "value", "limit": limit}, status=status)
+        save_checks(spark, [stored], location, config.name, mode="append")
+    assert column(check_and_save(spark, replace(config, checks_location=location)).quarantine, "id") == [3]
+    assert len(load_checks(spark, location, config.name, with_retired=True)) == 3
+
+
+@pytest.mark.parametrize(
+    "command", ["check-days --date-column day", "check-loads --load-column day --loads 2025-04-01"]
+)
+def test_scheduled_commands_take_reference_tables_and_custom_checks_from_the_file(spark, workspace, command):
+    workspace.store("input", frame(spark, "day date, code string", [(date(2025, 4, 1), code) for code in "aBc"]))
+    workspace.store("codes", numbered(spark, "string", "aB"))
+    known = declare("foreign_key", {"columns": ["code"], "ref_columns": ["value"], "ref_df_name": "codes"})
+    save_checks(spark, [known, declare("is_lower", {"column": "code"})], workspace.path("rules.yml"))
+    run_config = {
+        **{f"{role}_config": {"location": workspace.path(role)} for role in ("input", "output", "metrics")},
+        "checks_location": "rules.yml",
+        "reference_tables": {"codes": {"location": workspace.path("codes")}},
+        "custom_checks": {"is_lower": "assayer.jobs.custom_checks:has_no_capitals"},
+    }
+    write_document(spark, workspace.path("config.yml"), {"run_configs": [run_config]})
+    cli.main([*command.split(), "--config", workspace.path("config.yml")], spark)
+    assert column(workspace.read("output").where("_errors IS NOT NULL"), "code") == ["B", "c"]
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_checking_a_load_again_replaces_its_results_and_no_others(spark, workspace, config, as_table):
+    sinks = (workspace.output(name, as_table=as_table) for name in ("silver", "quarantine"))
+    config = RunConfig("loads", config.input_config, *sinks)
+    for value, loads in ((-1, ["a/1", "b"]), (1, ["a/1", "c"])):
+        workspace.store("input", frame(spark, "load string, value int", [(load, value) for load in ("a/1", "b", "c")]))
+        saved = check_and_save_loads(spark, config, "load", loads, amount_rules())
+    assert (column(saved.output, "load"), column(saved.quarantine, "load")) == (["a/1", "c"], ["b"])
+
+
+def test_length_and_time_rules_become_expectations_in_any_time_zone(spark):
+    now = datetime(2025, 4, 30)
+    rows = [(0, "30.04.2025 00:00", now), (1, "30.04.2025 00:01", now.replace(second=1)), (2, "31.04.2099 00:00", None)]
+    df = frame(spark, "id int, text string, at timestamp_ntz", [*rows, (3, "2099-01-01", None), (4, None, None)])
+    failures = [
+        (rule(checks.length_bounds, "text", 11, 16), [3]),
+        (rule(checks.is_valid_date, "text"), [0, 1, 2]),
+        (rule(checks.is_valid_timestamp, "text", "dd.MM.yyyy HH:mm"), [2, 3]),
+        (rule(checks.is_valid_date, "at"), []),
+        (rule(checks.is_not_in_future, "text", format="dd.MM.yyyy HH:mm"), [1]),
+        (rule(checks.is_not_in_future, "text"), [3]),
+        (rule(checks.is_not_in_future, "at"), [1]),
+        (rule(checks.is_not_in_future, "at", offset=1), []),
+    ]
+    others = [
+        rule(checks.is_unique, ["id"], name="key"),
+        rule(checks.sql_expression, "id < max(id) OVER ()", name="top"),
+    ]
+    expectations, left_out = convert_rules([*(each for each, _ in failures), *others], as_of=now)
+    assert list(left_out) == ["key", "top"]
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        for (each, failed), expectation in zip(failures, expectations, strict=True):
+            assert column(df.where(~expectation.holds), "id") == failing(df, each, run=Run(as_of=now)) == failed
