@@ -7,7 +7,6 @@ import string
 from array import array
 from collections.abc import Mapping
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -16,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from assayer.llm.tasks import flat_bytes, int_lists
+from assayer.llm.tasks import flat_bytes
 
-# The steps of tokenizers that encode words one by one and drop the white space between them.
+# The steps of tokenizers that lower-case words, encode them one by one and drop the white space between them.
 _WORD_SPLITTER = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -32,8 +31,8 @@ _WORD_NORMALIZERS = [
 ]
 # Under those steps a word ends before any of these spaces, and between an ASCII letter and any of these marks.
 _SPACES, _MARKS = " \t\n\r", ".,;:!?"
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
+_MEMORY = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
+_MEMORY_BYTES = 64 * 1024 * 1024
 
 
 class BatchTokenizer:
@@ -42,39 +41,46 @@ class BatchTokenizer:
     def __init__(self, tokenizer_file: str) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_word = _encodes_words_apart(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _MEMORY.empty_table()
         self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts, given as binaries without nulls."""
         if not self._by_word:
-            return int_lists(self._ask_library(texts.to_pylist()))
+            return self._ask_library(texts)
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds)
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = pc.ascii_ltrim(words, _SPACES).cast(pa.large_binary()).dictionary_encode()
-        ids = int_lists(self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist())).take(coded.indices)
+        written = words.dictionary_encode()
+        trimmed = pc.ascii_ltrim(written.dictionary, _SPACES)
+        folded = pc.if_else(pc.ascii_is_alpha(trimmed), pc.ascii_lower(trimmed), trimmed).dictionary_encode()
+        ids = self._recall(folded.dictionary.cast(pa.large_binary())).take(folded.indices.take(written.indices))
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memory keeps its older half, since common words are met early."""
-        ids = list(map(self._known.get, words))
-        unknown = [index for index, found in enumerate(ids) if found is None]
-        if len(self._known) + len(unknown) > _REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        for index, found in zip(unknown, self._ask_library([words[index] for index in unknown])):
-            ids[index] = found
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._known[words[index]] = found
-        return ids
-
-    def _ask_library(self, texts: list[bytes], at_once: int = 256) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [
-            array("i", encoding.ids).tobytes()
-            for start in range(0, len(decoded), at_once)
-            for encoding in self._library.encode_batch_fast(decoded[start : start + at_once], add_special_tokens=False)
-        ]
+        places = pc.index_in(self._known["word"], words)
+        recalled, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), places)
+        learned = pa.record_batch([words.take(unknown), self._ask_library(words.take(unknown))], _MEMORY)
+
+        batches = [*self._known.to_batches(), learned]
+        if self._known.nbytes + learned.nbytes > _MEMORY_BYTES:
+            batches = batches[: len(batches) // 2]
+        self._known = pa.Table.from_batches(filter(len, batches), _MEMORY)
+        return pa.concat_arrays([*recalled.chunks, learned["ids"]]).take(np.argsort(np.append(places, unknown)))
+
+    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
+        """One text at a time, since the library's batches would start threads on cores that aren't this task's."""
+        ids, bounds, model = array("i"), [0], self._library.model
+        for text in texts.to_numpy(zero_copy_only=False):
+            if self._by_word and text.isalpha() and text.islower():
+                # The steps ahead of the model leave a word of a to z as it is.
+                ids.fromlist([token.id for token in model.tokenize(text.decode())])
+            else:
+                ids.fromlist(self._library.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.array(ids, np.int32))
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -103,8 +109,10 @@ def _encodes_words_apart(definition: Mapping[str, Any]) -> bool:
     added = definition.get("added_tokens") or []
     return (
         all(step in _WORD_NORMALIZERS for step in normalizers)
+        and {"type": "Lowercase"} in normalizers
         and first == _WORD_SPLITTER
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and not definition["model"].get("dropout")
-        and not any(token["single_word"] or set(token["content"]) & set(_SPACES + _MARKS) for token in added)
+        and not any(set(token["content"]) & set(_SPACES + _MARKS) for token in added)
+        and not any(token["single_word"] or token["content"].isalpha() for token in added)
     )

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from assayer.llm import tokenizing
 from assayer.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, stored_tokens, tokenizer_file
 from assayer.llm.token_files import read_token_files, write_token_files
 from assayer.llm.tokenizing import BatchTokenizer
@@ -52,6 +53,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(library, by_word, tex
     assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_full_memory_of_words_changes_no_id(library, by_word, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 30_000)
+    for text in (prose(300, seed) for seed in range(20)):
+        assert by_word.encode(pa.array([text.encode()]))[0].as_py() == library.encode(text).ids
+
+
 def test_the_job_matches_the_library_across_many_files(spark, corpus_dir, corpus_rows, library, workspace):
     expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in laid_out(corpus_rows, library, [1])]
     with settings(spark, UNMERGED):
