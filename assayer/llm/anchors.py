@@ -27,15 +27,25 @@ class Passages(NamedTuple):
     is_surplus: np.ndarray
 
 
-def find_passages(data: np.ndarray, bounds: np.ndarray, width: int, anchor_share: float) -> Passages:
-    """The passages of the texts that lie between ``bounds`` in ``data``, each with at most ``width`` windows.
+def long_anchor(width: int) -> int:
+    """The bytes of an anchor that covers most of a window, and so seldom repeats unless a window does."""
+    return 1 << max(2 * width // 3, 1).bit_length() - 1
 
-    Anchors hash up to ``anchor_share`` of a window. Longer ones are rarer by chance, but make more passages.
+
+def short_anchor(width: int) -> int:
+    """The bytes of an anchor that makes few passages. Neighbouring ones overlap, so that saves copying text."""
+    return max(long_anchor(width) // 2, 1)
+
+
+def find_passages(data: np.ndarray, bounds: np.ndarray, width: int, anchor_bytes: int) -> Passages:
+    """The passages of the texts that lie between ``bounds`` in ``data``.
+
+    A passage has at most as many windows as a window has strings of ``anchor_bytes``.
     A passage is surplus if two earlier ones of this call have its anchor, which is then known to repeat.
     """
     firsts = bounds[:-1]
     stops = np.maximum(bounds[1:] - width + 1, firsts)
-    changes, anchors = _anchor_changes(data, width, 1 << max(int(anchor_share * width), 1).bit_length() - 1)
+    changes, anchors = _anchor_changes(data, width, anchor_bytes)
     cuts = np.sort(np.concatenate([changes, firsts, stops]))
     starts, windows = cuts[:-1], np.diff(cuts)
     rows = np.searchsorted(firsts, starts, side="right") - 1
@@ -52,7 +62,9 @@ def find_passages(data: np.ndarray, bounds: np.ndarray, width: int, anchor_share
 
     # In periodic text the same anchor turns up again every few bytes. Joining those passages keeps them few.
     continues = np.zeros(len(anchors), bool)
-    continues[1:] = is_surplus[:-1] & (np.diff(anchors) == 0) & (np.diff(rows) == 0) & (np.diff(starts // width) == 0)
+    span = width - anchor_bytes + 1
+    fits = starts[:-1] // span == (starts + windows - 1)[1:] // span
+    continues[1:] = is_surplus[:-1] & (np.diff(anchors) == 0) & (np.diff(rows) == 0) & fits
     heads = np.flatnonzero(~continues)
     rows, windows = rows[heads], np.add.reduceat(windows, heads)
     return Passages(rows, starts[heads] - firsts[rows], windows, anchors[heads].view(np.int64), is_surplus[heads])

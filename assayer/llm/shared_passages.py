@@ -12,37 +12,59 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assayer.llm.anchors import find_passages
+from assayer.llm.anchors import find_passages, long_anchor, short_anchor
+from assayer.llm.frames import stored
 from assayer.llm.tasks import flat_bytes, map_batches
 
-# Anchors of most of a window seldom repeat by chance, and a false alarm costs only time.
-_ANCHOR_SHARE, _ANCHOR_BITS = 2 / 3, 48
-_FIELDS = ("doc", "place", "windows", "anchor")
+# Two anchors that agree in this many bits by chance only cost some time.
+_ANCHOR_BITS = 48
+_FIELDS = ("doc", "place", "anchor")
 _RECORD_BYTES = 8 * len(_FIELDS)
 # Set in the anchor of a passage that is known to be shared.
 _SURPLUS = 1 << _ANCHOR_BITS
+_SAMPLED_SHARE, _PASSAGES_PER_SALT, _MAX_HOT_ANCHORS = 0.02, 500, 100_000
 
 
 def shared_passages(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """``doc``, ``place``, ``windows`` and ``anchor`` of the shared passages of each ``text``, placed from ``origin``.
+    """``doc`` and ``place`` of the passages that share their long anchor, each ``text`` placed from its ``origin``.
 
     A task holds one of the ``buckets`` at a time. A batch sends at most two passages to an anchor's
     bucket, and deals surplus ones round all buckets, so no anchor is hot.
     """
     packed = map_batches(texts, partial(_pack, width, buckets), "bucket bigint, records binary")
-    return packed.groupBy("bucket").applyInArrow(_keep_shared, ", ".join(f"{name} bigint" for name in _FIELDS))
+    return packed.groupBy("bucket").applyInArrow(_keep_shared, "doc bigint, place bigint")
+
+
+def hot_anchors(texts: DataFrame, width: int, corpus_bytes: int) -> DataFrame:
+    """Each ``key`` among the most common short anchors, with the number of ``salts`` that it needs.
+
+    They are counted in a sample, which only decides where passages meet and never what becomes of them.
+    """
+    sample = texts.sample(_SAMPLED_SHARE, seed=0)
+    counts = map_batches(sample, partial(_count_anchors, width), "key bigint, uses bigint")
+    passages = 2 * corpus_bytes / (width - short_anchor(width) + 2)
+    per_salt = _SAMPLED_SHARE * max(_PASSAGES_PER_SALT, passages / _MAX_HOT_ANCHORS)
+    salted = counts.groupBy("key").agg(F.ceil(F.sum("uses") / per_salt).alias("salts"))
+    return stored(salted.where(F.col("salts") > 1).limit(2 * _MAX_HOT_ANCHORS))
+
+
+def _count_anchors(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = find_passages(*flat_bytes(batch["text"]), width, short_anchor(width))
+        yield pa.record_batch(list(np.unique(found.anchor, return_counts=True)), ["key", "uses"])
 
 
 def _pack(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records are laid out by byte position, so that the shuffle's compression squeezes out their zeros."""
     for batch in batches:
-        found = find_passages(*flat_bytes(batch["text"]), width, _ANCHOR_SHARE)
+        found = find_passages(*flat_bytes(batch["text"]), width, long_anchor(width))
         docs, places = batch["doc"].to_numpy()[found.row], batch["origin"].to_numpy()[found.row] + found.start
         anchors = (found.anchor >> 8) % _SURPLUS
         bucket = (anchors + np.cumsum(found.is_surplus) * found.is_surplus) % buckets
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        records = np.column_stack([docs, places, found.windows, anchors + _SURPLUS * found.is_surplus]).take(order, 0)
+        records = np.column_stack([docs, places, anchors + _SURPLUS * found.is_surplus]).take(order, 0)
 
         firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         planes = [part.view(np.uint8).T.tobytes() for part in np.split(records, firsts)[1:]]
@@ -52,7 +74,9 @@ def _pack(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterat
 def _keep_shared(bucket: pa.Table) -> pa.Table:
     planes = (np.frombuffer(part, np.uint8).reshape(_RECORD_BYTES, -1) for part in bucket["records"].to_pylist())
     records = np.frombuffer(b"".join(part.T.tobytes() for part in planes), np.int64).reshape(-1, len(_FIELDS))
-    _, kinds, uses = np.unique(records[:, -1], return_inverse=True, return_counts=True)
-    shared = records[(uses[kinds] > 1) | (records[:, -1] >= _SURPLUS)]
-    shared[:, -1] %= _SURPLUS
-    return pa.table(dict(zip(_FIELDS, shared.T)))
+    docs, places, anchors = records.T
+    order = np.argsort(anchors)
+    twins = np.flatnonzero(np.diff(anchors[order]) == 0)
+    is_shared = anchors >= _SURPLUS
+    is_shared[order[twins]] = is_shared[order[twins + 1]] = True
+    return pa.table({"doc": docs[is_shared], "place": places[is_shared]})

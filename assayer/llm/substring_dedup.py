@@ -4,11 +4,11 @@ Comparing every shard with every other would take quadratic time, so shards are
 
 1. Texts are cut into passages, whose windows of ``min_bytes`` share an anchor. A window can only
    equal one with the same anchor, so a passage whose anchor occurs once in the corpus is left alone.
-2. The other passages are joined into stretches, which are sorted by their smallest anchor and cut
-   into shards of a fixed size, however common an anchor is. A shard's suffix array and common prefixes
-   show its groups of equal windows, of which all but the earliest are repeats. That settles most copies.
+2. The other passages are joined into stretches, which are dealt out and sorted by their smallest
+   anchor, salted if it is common, and cut into shards of a fixed size. A shard's suffix array and common
+   prefixes show its groups of equal windows, of which all but the earliest are repeats.
 3. What is left is sharded and searched again, now passage by passage, so that no two equal windows
-   are kept apart unless their anchor lies at the border of a shard.
+   are kept apart unless their anchor is salted or lies at the border of a shard.
 4. The windows of those anchors leave each shard as a sorted run. The runs are sliced alike by
    content, and merged by binary search.
 
@@ -20,7 +20,7 @@ text, below the number of earlier rows with the same id. Addresses sort in corpu
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -31,17 +31,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import named
+from assayer.llm.anchors import long_anchor
 from assayer.llm.frames import whole_text
-from assayer.llm.shared_passages import shared_passages
+from assayer.llm.shared_passages import hot_anchors, shared_passages
 from assayer.llm.suffix_arrays import MAX_TEXT_BYTES, merge_sorted_runs
 from assayer.llm.tasks import batch_function, flat_bytes, map_batches, slices_of
-from assayer.llm.text_shards import END_MARK_BYTES, PIECES, TextShard, cut_windows, pieces
+from assayer.llm.text_shards import END_MARK_BYTES, PIECES, TextShard, cut_windows, passages_of_runs, pieces
 from assayer.operators.salting import shuffle_partitions
 
 _OFFSET_BITS = 32
 _ADDRESSED = "doc bigint, place bigint, windows bigint"
 # One anchor in so many starts a new stretch, so copies are cut alike. No stretch is much longer than the limit.
-_PASSAGES_PER_STRETCH, _LONGEST_STRETCH = 29, 2048
+_PASSAGES_PER_STRETCH, _LONGEST_STRETCH = 13, 2048
 # The hash buckets that a task holds whole each stand for at most this much text.
 _BYTES_PER_BUCKET = 8 * 1024 * 1024
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
@@ -79,9 +80,9 @@ def remove_repeated_substrings(
 
     corpus_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(corpus_bytes // _BYTES_PER_BUCKET, 4 * shuffle_partitions(spark))
-    passages = _searched(_shared_stretches(texts, min_bytes, buckets), min_bytes, shard_bytes, is_last=False)
-    # Spark samples rows to choose ranges. Behind a shuffle of their own, they aren't computed twice for that.
-    repeats = _merged(_searched(passages.repartition("doc", "place"), min_bytes, shard_bytes, is_last=True), buckets)
+    search = partial(_searched, hot=hot_anchors(rows, min_bytes, corpus_bytes), width=min_bytes, size=shard_bytes)
+    passages = search(_shared_stretches(texts, min_bytes, buckets), is_last=False)
+    repeats = _merged(search(passages, is_last=True), buckets)
 
     per_document = repeats.groupBy("doc").agg(F.collect_list(F.struct("place", "windows")).alias("repeats"))
     cut = batch_function(spark, partial(_cut_out, min_bytes), "removed array<struct<start int, end int>>, kept binary")
@@ -91,16 +92,17 @@ def remove_repeated_substrings(
 
 def _shared_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """Pieces that cover the passages whose anchor occurs more than once."""
-    listed = F.collect_list(F.struct("place", "windows", "anchor")).alias("shared")
-    wanted = shared_passages(texts, width, buckets).groupBy("doc").agg(listed)
+    wanted = shared_passages(texts, width, buckets).groupBy("doc").agg(F.collect_list("place").alias("shared"))
     return map_batches(texts.join(wanted, "doc"), partial(_cut_stretches, width), PIECES)
 
 
-def _searched(found: DataFrame, width: int, shard_bytes: int, *, is_last: bool) -> DataFrame:
-    """Shard the open pieces by key and search each shard. Ranges can end within a key, so none is hot."""
-    order = ["key", "doc", "place"]
-    ranged = found.repartitionByRange(shuffle_partitions(found.sparkSession), *order).sortWithinPartitions(*order)
-    return map_batches(ranged, partial(_search_shards, width, shard_bytes, is_last), PIECES)
+def _searched(found: DataFrame, *, hot: DataFrame, width: int, size: int, is_last: bool) -> DataFrame:
+    """Deal the open pieces into shards of ``size`` by key, and search each. Known repeats pass through anywhere."""
+    spread = F.xxhash64("doc", "place")
+    salt = F.when(F.col("bytes").isNull(), spread).otherwise(F.pmod(spread, "salts"))
+    dealt = found.join(F.broadcast(hot), "key", "left").repartition(shuffle_partitions(found.sparkSession), "key", salt)
+    salted = np.sort(hot.toArrow()["key"].to_numpy()) if is_last else None
+    return map_batches(dealt.drop("salts").sortWithinPartitions("key"), partial(_search, width, size, salted), PIECES)
 
 
 def _merged(found: DataFrame, slices: int) -> DataFrame:
@@ -111,26 +113,37 @@ def _merged(found: DataFrame, slices: int) -> DataFrame:
 
 
 def _cut_stretches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    most_windows = width - long_anchor(width) + 1
     for batch in batches:
-        data, bounds = flat_bytes(batch["text"])
+        (data, bounds), origins = flat_bytes(batch["text"]), batch["origin"].to_numpy()
         rows = pc.list_parent_indices(batch["shared"]).to_numpy()
-        places, windows, anchors = (field.to_numpy() for field in batch["shared"].flatten().flatten())
-        offsets = places - batch["origin"].to_numpy()[rows]
-        own = np.flatnonzero(offsets >> _OFFSET_BITS == 0)
-        own = own[np.argsort((bounds[rows] + offsets)[own])]
-        rows, places, windows, anchors, offsets = (each[own] for each in (rows, places, windows, anchors, offsets))
-
-        continues = np.zeros(len(rows), bool)
-        continues[1:] = (np.diff(rows) | np.diff(offsets // _LONGEST_STRETCH) == 0) & (np.diff(offsets) == windows[:-1])
-        heads = np.flatnonzero(~continues | (anchors % _PASSAGES_PER_STRETCH == 0))
-        rows, windows = rows[heads], np.add.reduceat(windows, heads)
-        content = cut_windows(data, bounds[rows] + offsets[heads], windows, width)
-        yield pieces(np.minimum.reduceat(anchors, heads), batch["doc"].take(rows), places[heads], windows, content)
-
-
-def _search_shards(
-    width: int, shard_bytes: int, is_last: bool, batches: Iterable[pa.RecordBatch]
+        offsets = batch["shared"].flatten().to_numpy() - origins[rows]
+        shared = np.sort((bounds[rows] + offsets)[offsets >> _OFFSET_BITS == 0])
+        last_windows = bounds[np.searchsorted(bounds, shared, side="right")] - width
+        runs, run_ends = _united(shared, np.minimum(shared + most_windows, last_windows + 1), apart_at=bounds)
+
+        found = passages_of_runs(data, runs, run_ends - runs, width)
+        is_cut = (found.start == 0) | (np.diff(found.start // _LONGEST_STRETCH, prepend=0) != 0)
+        heads = np.flatnonzero(is_cut | (found.anchor % _PASSAGES_PER_STRETCH == 0))
+        starts, windows = (runs[found.row] + found.start)[heads], np.add.reduceat(found.windows, heads)
+        rows = np.searchsorted(bounds, starts, side="right") - 1
+        addresses = batch["doc"].take(rows), origins[rows] + starts - bounds[rows]
+        keys = np.minimum.reduceat(found.anchor, heads)
+        yield pieces(keys, *addresses, windows, cut_windows(data, starts, windows, width))
+
+
+def _united(starts: np.ndarray, ends: np.ndarray, apart_at: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The union of spans, given by their sorted starts and ends. Spans that touch are one, except at ``apart_at``."""
+    opens = np.ones(len(starts) + 1, bool)
+    opens[1:-1] = starts[1:] > ends[:-1]
+    opens[np.searchsorted(starts, apart_at)] = True
+    return starts[opens[:-1]], ends[opens[1:]]
+
+
+def _search(
+    width: int, shard_bytes: int, salted: np.ndarray | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each shard's repeats and its other windows: all as passages, or given the ``salted`` keys, its border run."""
     first_ranks = count(step=1 << _OFFSET_BITS)
     for batch in batches:
         yield batch.filter(batch["bytes"].is_null())
@@ -139,7 +152,7 @@ def _search_shards(
         for rows in slices_of(still_open, sizes, shard_bytes):
             shard = TextShard(rows, width)
             yield shard.repeats()
-            yield shard.border_run(next(first_ranks)) if is_last else shard.passages()
+            yield shard.passages() if salted is None else shard.border_run(next(first_ranks), salted)
 
 
 def _merge_slice(found: pa.Table) -> pa.Table:
@@ -163,9 +176,8 @@ def _cut_out(width: int, texts: pa.Array, origins: pa.Array, repeats: pa.Array)
         offsets = places - origins[row].as_py()
         own = offsets >> _OFFSET_BITS == 0
         if own.any():
-            starts, ends = np.sort(offsets[own]), np.sort(offsets[own] + windows[own] + width - 1)
-            gaps = starts[1:] > ends[:-1]
-            starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+            spans = _united(np.sort(offsets[own]), np.sort(offsets[own] + windows[own] + width - 1))
+            starts, ends = (each.tolist() for each in spans)
             removed[row] = list(zip(starts, ends))
             kept[row] = b"".join(kept[row][end:start] for end, start in zip([0, *ends], [*starts, None]))
     columns = [pa.array(removed, pa.list_(_SPAN)), pa.array(kept, pa.binary())]

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from assayer.llm.anchors import find_passages
+from assayer.llm.anchors import Passages, find_passages, short_anchor
 from assayer.llm.suffix_arrays import common_prefixes, suffix_array
 from assayer.llm.tasks import flat_bytes
 
@@ -20,8 +20,6 @@ PIECES = "key bigint, doc bigint, place bigint, windows bigint, bytes binary"
 # Each piece of a shard ends in its own number, written in octal with the bytes that UTF-8 never uses.
 END_MARK_BYTES = 6
 _ZERO_DIGIT = 0xF8
-# Neighbouring passages overlap by a window, so short anchors, which make few of them, keep the shuffle small.
-_ANCHOR_SHARE = 1 / 3
 
 
 class TextShard:
@@ -50,15 +48,18 @@ class TextShard:
     def passages(self) -> pa.RecordBatch:
         """All other windows, cut into passages and keyed by their anchors."""
         starts, counts = _runs(self._is_earliest)
-        data, bounds = flat_bytes(cut_windows(self._text, starts, counts, self._width))
-        found = find_passages(data, bounds, self._width, _ANCHOR_SHARE)
+        found = passages_of_runs(self._text, starts, counts, self._width)
         starts = starts[found.row] + found.start
         content = cut_windows(self._text, starts, found.windows, self._width)
         return self._pieces(found.anchor, starts, found.windows, content)
 
-    def border_run(self, first_rank: int) -> pa.RecordBatch:
-        """The other windows under the shard's lowest and highest key, one by one and ranked in suffix order."""
-        is_border = np.isin(self._keys, [self._keys.min(), self._keys.max()])
+    def border_run(self, first_rank: int, salted: np.ndarray) -> pa.RecordBatch:
+        """The other windows whose key may also be in other shards, one by one and ranked in suffix order.
+
+        Those keys are the shard's lowest and highest, and the ``salted`` ones, which are given in ascending order.
+        """
+        is_salted = np.searchsorted(salted, self._keys) < np.searchsorted(salted, self._keys, side="right")
+        is_border = is_salted | (self._keys == self._keys.min()) | (self._keys == self._keys.max())
         starts = self._earliest[np.repeat(is_border, np.diff(self._bounds))[self._earliest]]
         content = _binaries(sliding_window_view(self._text, self._width)[starts])
         return self._pieces(first_rank + np.arange(len(starts)), starts, np.ones_like(starts), content)
@@ -79,6 +80,11 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width
     return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
+def passages_of_runs(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int) -> Passages:
+    """The passages, by short anchors, of each run of windows."""
+    return find_passages(*flat_bytes(cut_windows(data, starts, windows, width)), width, short_anchor(width))
+
+
 def _joined(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The contents end to end, each closed by a mark of its own at which matches stop, and their bounds."""
     digits = np.arange(len(contents))[:, None] >> 3 * np.arange(END_MARK_BYTES) & 7

@@ -13,7 +13,8 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from assayer.llm.anchors import find_passages
+from assayer.llm import shared_passages
+from assayer.llm.anchors import find_passages, long_anchor
 from assayer.llm.jobs import repeated_substrings
 from assayer.llm.substring_dedup import remove_repeated_substrings
 from assayer.llm.suffix_arrays import common_prefixes, merge_sorted_runs, suffix_array
@@ -56,10 +57,11 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(data):
 @hypothesis_settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(REPETITIVE, min_size=1, max_size=4), width=st.integers(1, 70))
 def test_passages_cover_each_window_once_and_equal_windows_share_an_anchor(texts, width):
-    found = find_passages(np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts))), width, 0.5)
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
+    found = find_passages(data, bounds, width, long_anchor(width))
     covered, anchors = [], {}
     for row, start, windows, anchor, _ in zip(*found):
-        assert windows <= width
+        assert windows <= width - long_anchor(width) + 1
         for at in range(start, start + windows):
             covered.append((row, at))
             if (window := texts[row][at : at + width]) in anchors:
@@ -91,7 +93,10 @@ def test_odd_rows_and_strings_just_at_the_limit(spark):
     assert_cleans(spark, [*ODD_ROWS, *rows, (205, "é" * 80), (206, "\0" * 150)], 100)
 
 
-def test_a_line_that_is_everywhere_is_merged_across_many_shards(spark):
+@pytest.mark.parametrize("passages_per_salt", [10**6, 20])
+def test_a_line_that_is_everywhere_is_merged_across_many_shards(spark, monkeypatch, passages_per_salt):
+    monkeypatch.setattr(shared_passages, "_SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(shared_passages, "_PASSAGES_PER_SALT", passages_per_salt)
     line = prose(20, seed=8)[:90]
     rows = [(n * 7919 % 401, prose(6, seed=n % 37) + line + prose(6, seed=n % 101)) for n in range(400)]
     assert_cleans(spark, rows, 100, shard_bytes=2000)
