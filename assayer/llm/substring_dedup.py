@@ -5,14 +5,15 @@ Comparing every shard with every other would take quadratic time, so shards are
 1. Texts are cut into passages, whose windows of ``min_bytes`` share an anchor. A window can only
    equal one with the same anchor, so a passage whose anchor occurs once in the corpus is left alone.
 2. The other passages are joined into stretches, which are dealt out and sorted by their smallest
-   anchor, salted if it is common, and cut into shards of a fixed size. A shard's suffix array and common
-   prefixes show its groups of equal windows, of which all but the earliest are repeats.
+   anchor, salted if it is common, and cut into shards of a fixed size. A shard's suffix array and
+   common prefixes show its groups of equal windows, of which all but the earliest are repeats.
 3. What is left is sharded and searched again, now passage by passage, so that no two equal windows
    are kept apart unless their anchor is salted or lies at the border of a shard.
 4. The windows of those anchors leave each shard as a sorted run. The runs are sliced alike by
    content, and merged by binary search.
 
 Hashes only decide where windows meet. Whether they are equal is always decided on their bytes.
+Every step that cuts text reads its rows in a total order, so a task that is run again cuts alike.
 
 Between the steps, a window's address is ``doc``, the id, and ``place``. That is its offset in the
 text, below the number of earlier rows with the same id. Addresses sort in corpus order.
@@ -93,7 +94,7 @@ def remove_repeated_substrings(
 def _shared_stretches(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """Pieces that cover the passages whose anchor occurs more than once."""
     wanted = shared_passages(texts, width, buckets).groupBy("doc").agg(F.collect_list("place").alias("shared"))
-    return map_batches(texts.join(wanted, "doc"), partial(_cut_stretches, width), PIECES)
+    return map_batches(texts.join(wanted.hint("merge"), "doc"), partial(_cut_stretches, width), PIECES)
 
 
 def _searched(found: DataFrame, *, hot: DataFrame, width: int, size: int, is_last: bool) -> DataFrame:
@@ -102,7 +103,8 @@ def _searched(found: DataFrame, *, hot: DataFrame, width: int, size: int, is_las
     salt = F.when(F.col("bytes").isNull(), spread).otherwise(F.pmod(spread, "salts"))
     dealt = found.join(F.broadcast(hot), "key", "left").repartition(shuffle_partitions(found.sparkSession), "key", salt)
     salted = np.sort(hot.toArrow()["key"].to_numpy()) if is_last else None
-    return map_batches(dealt.drop("salts").sortWithinPartitions("key"), partial(_search, width, size, salted), PIECES)
+    ordered = dealt.drop("salts").sortWithinPartitions("key", "doc", "place")
+    return map_batches(ordered, partial(_search, width, size, salted), PIECES)
 
 
 def _merged(found: DataFrame, slices: int) -> DataFrame:
