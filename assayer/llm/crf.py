@@ -56,9 +56,9 @@ class WordLabeller:
             span = slice(bounds[first], bounds[first + len(chains)])
             steps.append((model._features(words[span]), labels[span], chains))
 
-        histories = [np.ones(shape, np.float32) for shape in shapes]
+        parameters, histories = (model.weights, model.transitions), [np.ones(shape, np.float32) for shape in shapes]
         for step in steps * max(_MIN_EPOCHS, -(-_MIN_STEPS // len(steps))):
-            for values, gradient, history in zip((model.weights, model.transitions), model._gradients(*step), histories):
+            for values, gradient, history in zip(parameters, model._gradients(*step), histories):
                 history += gradient**2
                 values += _LEARNING_RATE * gradient / np.sqrt(history) - _WEIGHT_DECAY * values
         return model
@@ -92,7 +92,7 @@ class WordLabeller:
         return np.array(by_word, np.float32).take(features.numbers, axis=1)
 
     def _gradients(self, features: Features, labels: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """For weights and transitions: how often each applies under the true labels, less how often it is expected to."""
+        """For weights and transitions: how often each applies under the true labels, less its expected count."""
         expected, expected_pairs = forward_backward(self._evidence(features), self.transitions, lengths)
         truth = (labels == np.arange(len(self.weights))[:, None]).astype(np.float32)
         by_word = [np.bincount(features.numbers, surprise) for surprise in truth - expected]
@@ -101,7 +101,9 @@ class WordLabeller:
         return [np.array(by_slot, np.float32), truth[:, followed] @ truth[:, followed + 1].T - expected_pairs]
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each label's probability at each word, and the expected count of each transition.
 
     ``evidence`` has a row per label and a column per word, with chains of the given positive

@@ -96,7 +96,8 @@ def _verdicts(docs: DataFrame, keep: Keep, fold_case: bool, fan_in: int, id_colu
     own_id = named("document")["id"]
     best, precedence = (F.min, own_id.isNull()) if keep == "smallest" else (F.max, own_id.isNotNull())
     own = F.struct(precedence.alias("precedence"), own_id.alias("id"), F.monotonically_increasing_id().alias("row"))
-    entries = stored(texts.select("document", *_identity("text"), own.alias("own"), F.spark_partition_id().alias("run")))
+    run = F.spark_partition_id().alias("run")
+    entries = stored(texts.select("document", *_identity("text"), own.alias("own"), run))
 
     runs = (entries.agg(F.max("run")).first()[0] or 0) + 1
     leaves = entries.select(*_IDENTITY, "run", F.col("own").alias("keeper"), F.lit(1).alias("group_size"))

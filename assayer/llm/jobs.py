@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each applies one operator, with its production settings, to a whole table of a data folder."""
+"""Ready-made corpus jobs. Each applies one operator with its production settings to a whole table."""
 
 from __future__ import annotations
 

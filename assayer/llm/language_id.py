@@ -33,6 +33,7 @@ _BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 # A training passage: from a letter, about eighty characters, and on to the end of a word.
 _PASSAGE = r"(?s)\p{L}.{0,80}\p{L}{0,40}"
 _PASSAGES_PER_CHAIN = 4
+_SPARE_DOCUMENTS = 16
 # A text is labelled in successive chains of this many words.
 _CHAIN_WORDS = 256
 
@@ -124,7 +125,8 @@ def _sample_passages(labelled: DataFrame, documents: int, passages: int, seed: i
     sizes = drawn.groupBy("language").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model can learn at most {MAX_LANGUAGES} languages")
-    shares = F.create_map(*(F.lit(part) for language, size in sizes for part in (language, 2 * (documents + 16) / size)))
+    wanted = 2 * (documents + _SPARE_DOCUMENTS)
+    shares = F.create_map(*(F.lit(part) for language, size in sizes for part in (language, wanted / size)))
     thinned = drawn.where(F.col("draw") <= shares.cast("map<string, double>")[F.col("language")])
 
     cut = thinned.select("language", "draw", F.regexp_extract_all("text", F.lit(_PASSAGE), 0).alias("passages"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ def star_links(docs: DataFrame, group_column: str, id_column: str = "doc_id") ->
 
 def _propagate(sizes: DataFrame, links: DataFrame, shards: int, capacity: float, max_rounds: int) -> DataFrame:
     """Each linked ``node`` with its ``size``, ``degree`` and final ``shard``."""
-    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (("left", "right"), ("right", "left"))]
+    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in permutations(["left", "right"])]
     edges = stored(links.where(F.col("left") != F.col("right")).select(F.inline(F.array(*ways))).distinct())
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     nodes = stored(sizes.groupBy("node").agg(F.sum("size").alias("size")).join(degrees, "node"))
@@ -139,7 +139,8 @@ def _quotas(wanted: Mapping[Route, int], loads: Sequence[int], capacity: float)
         for (shard, target), quota in quotas.items():
             arriving[target] += quota
             room[shard] += quota
-        shares = {shard: max(room[shard], 0) / size for shard, size in arriving.items() if size >= max(room[shard], 0) + 1}
+        free = {shard: max(size, 0) for shard, size in room.items()}
+        shares = {shard: free[shard] / size for shard, size in arriving.items() if size >= free[shard] + 1}
         if not shares:
             return quotas
         quotas = {(shard, target): quota * shares.get(target, 1) for (shard, target), quota in quotas.items()}

@@ -80,7 +80,8 @@ def _merge_pair(first: Run, second: Run) -> Run:
     known = keys.take(places, mode="clip") == other_keys
     numbers = numbers.copy()
     numbers[places[known]] = np.minimum(numbers[places[known]], other_numbers[known])
-    return np.insert(keys, places[~known], other_keys[~known]), np.insert(numbers, places[~known], other_numbers[~known])
+    new = ~known
+    return np.insert(keys, places[new], other_keys[new]), np.insert(numbers, places[new], other_numbers[new])
 
 
 def _leading_symbols(text: np.ndarray, key_bits: int) -> tuple[np.ndarray, int]:

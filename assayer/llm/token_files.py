@@ -76,7 +76,7 @@ def write_token_files(
         raise ValueError("end_id must be from 0 to 2**31 - 1")
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(BatchTokenizer(tokenizer_file))
-    rows = docs.select(named(id_column).cast("bigint").alias("id"), whole_text(text_column).cast("binary").alias("text"))
+    rows = docs.select(named(id_column).cast("bigint"), whole_text(text_column).cast("binary")).toDF("id", "text")
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     write = partial(_write_file, new_folder(spark, folder), tokenizer, [] if end_id is None else [end_id])
 

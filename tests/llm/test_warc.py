@@ -44,7 +44,8 @@ def test_the_job_reads_back_what_the_pages_hold(spark, corpus_dir):
 def test_odd_pages_round_trip_through_tiny_splits(spark, workspace, every_scale):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [(1, "http://a.example/é x\r\nPage-ID: 9", tricky), (None, None, tricky), (2, "u", "ab"), (3, "u", "ab")]
-    pages = with_clashing_columns(frame(spark, PAGES, [*rows, *[(4, "u", "same")] * 2, (5, "u", "same"), (6, "", None)]))
+    rows += [(4, "u", "same"), (4, "u", "same"), (5, "u", "same"), (6, "", None)]
+    pages = with_clashing_columns(frame(spark, PAGES, rows))
     folder = workspace.path("an archive")
     assert write_pages(pages.coalesce(2), folder, revisit_from_bytes=3) == 8
 
