@@ -7,6 +7,8 @@ pass through. The operators' docstrings say more about null ids, ties and repeat
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from assayer.llm.jobs import BYTE_TOKENIZER, MIXTURE, NEAR_DUPLICATES, tokenizer
 from assayer.llm.language_id import keep_languages, train_language_model
 from assayer.llm.mixing import MIXTURE_COLUMNS, mix_sources
 from assayer.llm.simhash import drop_near_duplicates
+from assayer.runtime import get_session
 from assayer.sources.workspace import Workspace
 
 
@@ -67,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) ->
     for name, stage in STAGES:
         docs = workspace.store(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("workspace", help="the folder to write each stage's result to")
+    arguments = parser.parse_args()
+
+    workspace = Workspace(get_session("corpus_pipeline"), arguments.workspace)
+    run(workspace.spark, arguments.data_dir, workspace)
+    for name, _ in STAGES:
+        print(f"{workspace.path(name)}: {workspace.read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
