@@ -26,10 +26,12 @@ def ensure_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {format} {partitioning}")
 
 
-def table_folder(spark: SparkSession, table: str) -> str:
-    """The folder that holds a table's files."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return next(row.data_type for row in reversed(details) if row.col_name == "Location")
+def table_folder(spark: SparkSession, table: str, format: str) -> str:
+    """The folder of a table that consists of nothing but unpartitioned files in this format; raises for any other."""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if details.get("Provider", "").lower() != format.lower() or "# Partition Information" in details:
+        raise ValueError(f"{table} is not an unpartitioned {format} table; configure its format and partitions")
+    return details["Location"]
 
 
 def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> None:

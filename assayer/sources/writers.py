@@ -58,7 +58,7 @@ def append_once(df: DataFrame, output: OutputConfig, name: str) -> None:
     spark, folder = df.sparkSession, output.location
     if output.is_table:
         ensure_table(spark, output.location, df.schema.toNullable().toDDL(), format=output.format)
-        folder = table_folder(spark, output.location)
+        folder = table_folder(spark, output.location, output.format)
     target = f"{folder}/{_escaped(name)}.{output.format}"
     if files.exists(spark, target):
         return

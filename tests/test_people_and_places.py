@@ -116,7 +116,6 @@ def test_unregistered_names_are_told_from_look_alikes(spark, workspace, notes):
     assert {sentence: found.pop(sentence, None) for sentence in PLAIN} == PLAIN
     right = sum(HELD_OUT[sentence] == kind for sentence, kind in found.items())
     precision, recall = right / len(found), right / sum(map(bool, HELD_OUT.values()))
-    print(f"precision {precision:.2f}, recall {recall:.2f}")
     assert precision >= 0.85 and recall >= 0.75
 
 

@@ -16,7 +16,8 @@ from assayer.sources.config import load_settings
 from assayer.sources.csv_lines import infer_schemas, parse_lines
 from assayer.sources.readers import read_input
 from assayer.sources.rule_store import RuleTable, export_checks, rules_frame
-from assayer.sources.writers import store, upsert_by_month, write
+from assayer.sources.scratch import Scratch
+from assayer.sources.writers import append_once, store, upsert_by_month, write
 from tests.support import assert_same_rows, column, frame, numbered
 
 RULES = [
@@ -167,3 +168,18 @@ def test_one_bad_value_changes_the_inferred_type_of_its_own_file_only(spark):
             ("bad", 2, "b", "bigint", 1, 1),
         ],
     )
+
+
+def test_scratch_storage_removes_its_own_folder_and_nothing_else(spark, tmp_path):
+    (tmp_path / "mine.txt").write_text("stays")
+    with Scratch(spark, parent=str(tmp_path)) as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+        assert len(list(tmp_path.iterdir())) == 2
+    assert [path.name for path in tmp_path.iterdir()] == ["mine.txt"]
+
+
+def test_a_named_file_is_not_added_to_a_table_of_another_format(spark, workspace):
+    table = workspace.output("numbers", "append", as_table=True)
+    spark.range(3).write.format("orc").saveAsTable(table.location)
+    with pytest.raises(ValueError, match="not an unpartitioned parquet table"):
+        append_once(spark.range(1), table, "extra")
