@@ -24,10 +24,13 @@ from assayer.llm.simhash import drop_near_duplicates
 from assayer.runtime import get_session
 from assayer.sources.workspace import Workspace
 
+# Just under a half, so that a text that is evenly split between two languages stays.
+MIN_LANGUAGE_SHARE = 0.45
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts that have no letter or aren't at least half in one of them."""
-    return keep_languages(docs, train_language_model(docs), min_score=0.5)
+    """Learn the labelled languages, and drop texts that have no letter or in which none of them stands out."""
+    return keep_languages(docs, train_language_model(docs), min_score=MIN_LANGUAGE_SHARE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
