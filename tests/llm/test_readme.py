@@ -14,4 +14,4 @@ def test_the_examples_run_one_after_the_other(spark):
     for example in re.findall(r"```python\n(.*?)```", text, re.DOTALL):
         exec(example, names)
     assert column(names["mixture"], "doc_id") == [1, 3]
-    assert column(names["third"], "token_ids") == column(names["encoded"].where("doc_id = 3"), "token_ids")
+    assert names["third"].first().token_ids == [*names["encoded"].where("doc_id = 3").first().token_ids, 50256]
