@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import named
+from assayer.functions.columns import helper_name, named
 from assayer.llm.frames import whole_text
 from assayer.llm.tasks import batch_function, int_lists
 from assayer.llm.transducer import BytePairModel
@@ -44,6 +44,20 @@ def decode(docs: DataFrame, tokenizer_file: str, ids_column: str = "token_ids",
     return docs.withColumn(output, transduce(F.coalesce(named(ids_column).cast("array<int>"), F.array())))
 
 
+def round_trip(
+    docs: DataFrame,
+    tokenizer_file: str,
+    text_column: str = "text",
+    ids_output: str = "token_ids",
+    text_output: str = "decoded",
+) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task where the two calls would take two."""
+    kernel, both = partial(_round_trip, _broadcast(docs, tokenizer_file)), helper_name("both")
+    transduce = batch_function(docs.sparkSession, kernel, "ids array<int>, text string")
+    rows = spread(docs).withColumn(both, transduce(whole_text(text_column).cast("binary")))
+    return rows.withColumns({ids_output: F.col(both)["ids"], text_output: F.col(both)["text"]}).drop(both)
+
+
 def _broadcast(docs: DataFrame, tokenizer_file: str) -> Broadcast[BytePairModel]:
     return docs.sparkSession.sparkContext.broadcast(BytePairModel(json.loads(Path(tokenizer_file).read_bytes())))
 
@@ -59,5 +73,10 @@ def _decode(model: Broadcast[BytePairModel], lists: pa.Array) -> pa.Array:
     return pa.array(["".join(model.value.decode(stream)) for stream in streams], pa.string())
 
 
+def _round_trip(model: Broadcast[BytePairModel], texts: pa.Array) -> pa.Array:
+    ids = _encode(model, texts)
+    return pa.StructArray.from_arrays([ids, _decode(model, ids)], ["ids", "text"])
+
+
 def _chunks(whole: Sequence) -> Iterator[Sequence]:
     return (whole[start : start + _CHUNK_LENGTH] for start in range(0, len(whole), _CHUNK_LENGTH))

@@ -21,6 +21,8 @@ _NGRAM_BYTES = (1, 2, 3)
 _AFFIX_BYTES = (1, 2, 3, 4, 5)
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 _LEXICON_MIN_USES = 3
+# A word has dozens of features, so only those of so many distinct words are held at a time.
+_WORDS_AT_ONCE = 4096
 _CHAINS_PER_STEP = 128
 _MIN_STEPS, _MIN_EPOCHS = 60, 2
 _LEARNING_RATE, _WEIGHT_DECAY = 0.2, 1e-3
@@ -65,7 +67,10 @@ class WordLabeller:
 
     def probabilities(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """Each label's probability (rows) for each word (columns), given the word's whole chain."""
-        return forward_backward(self._evidence(self._features(words)), self.transitions, lengths)[0]
+        coded = words.dictionary_encode()
+        parts = (coded.dictionary.slice(at, _WORDS_AT_ONCE) for at in range(0, len(coded.dictionary), _WORDS_AT_ONCE))
+        evidence = np.hstack([self._evidence(self._features(part)) for part in parts])
+        return forward_backward(evidence.take(coded.indices.to_numpy(), axis=1), self.transitions, lengths)[0]
 
     def _features(self, words: pa.Array) -> Features:
         coded = words.dictionary_encode()

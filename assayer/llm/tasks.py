@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import re
 import uuid
@@ -49,8 +50,15 @@ def prepare_workers(spark: SparkSession) -> None:
 def batch_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that hands ``kernel`` an Arrow array per argument, a few megabytes at a time."""
     prepare_workers(spark)
+    is_first_batch = True
 
     def apply(*columns: pa.Array) -> pa.Array:
+        # Workers are reused, and would go on holding the models and buffers of earlier stages.
+        nonlocal is_first_batch
+        if is_first_batch:
+            is_first_batch = False
+            gc.collect()
+            pa.default_memory_pool().release_unused()
         return kernel(*columns)
 
     return F.arrow_udf(apply, result_type)
