@@ -52,7 +52,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with ``token_ids``, ``n_tokens`` and ``round_trips``: whether they decode to it."""
     tokenizer, decoded = tokenizer_file(BYTE_TOKENIZER), helper_name("decoded")
-    both_ways = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output=decoded)
+    both_ways = bpe.round_trip(docs, tokenizer, text_output=decoded)
     added = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.col(decoded) == whole_text("text")}
     return both_ways.withColumns(added).drop("text", decoded)
 
