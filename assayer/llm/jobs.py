@@ -44,12 +44,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and report its token count with digests of the ids and the decoded text."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", "token_ids")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
