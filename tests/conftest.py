@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Recovery tests follow each task through the status tracker, and make stages fail on purpose.
+        .config("spark.ui.liveUpdate.period", "0")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
