@@ -17,7 +17,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from assayer.functions.columns import named
-from assayer.llm.frames import broadcast_if_small, stored, whole_text
+from assayer.llm.frames import stored, whole_text
 from assayer.llm.tasks import (
     BATCH_BYTES,
     RangeReader,
+    batch_function,
     bounds_of,
     int_lists,
     map_batches,
@@ -41,6 +42,7 @@ from assayer.llm.tasks import (
     slices_of,
 )
 from assayer.llm.tokenizing import BatchTokenizer
+from assayer.runtime import broadcast_limit, measured_bytes
 from assayer.sources import files
 
 # Magic numbers and layouts of the Zstandard seekable format.
@@ -51,6 +53,11 @@ _FRAME_HEADER, _ENTRY, _FOOTER = struct.Struct("<II"), struct.Struct("<III"), st
 _MANIFEST = "_manifest"
 _WRITTEN = "file string, first_id bigint, last_id bigint, documents bigint, tokens bigint"
 _FRAMES = "doc_id bigint, start bigint, n_tokens bigint, path string, offset bigint, size bigint, checksum bigint"
+# A file's seek table is held whole by the task that writes or reads it. Further documents go to the next file.
+_MOST_DOCUMENTS = 2**20
+
+# A document's id, and the plain content of its frame.
+Document = tuple[int | None, bytes]
 
 
 class DamagedTokenFileError(ValueError):
@@ -63,6 +70,7 @@ def write_token_files(
     tokenizer_file: str,
     *,
     end_id: int | None = None,
+    file_tokens: int = 2**27,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -70,15 +78,18 @@ def write_token_files(
 
     Each row becomes a document, followed by ``end_id`` if there is one; an empty text has no other
     ids. Document ids are integers. Null ones come first, and rows that share one, repeated rows too,
-    follow each other in the order of their texts.
+    follow each other in the order of their texts. A file ends with the document that brings it to
+    ``file_tokens``, if not before, so no document is split.
     """
     if end_id is not None and not 0 <= end_id < 2**31:
         raise ValueError("end_id must be from 0 to 2**31 - 1")
-    spark = docs.sparkSession
+    if file_tokens < 1:
+        raise ValueError("file_tokens must be positive")
+    spark, ending = docs.sparkSession, [] if end_id is None else [end_id]
     tokenizer = spark.sparkContext.broadcast(BatchTokenizer(tokenizer_file))
     rows = docs.select(named(id_column).cast("bigint"), whole_text(text_column).cast("binary")).toDF("id", "text")
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    write = partial(_write_file, new_folder(spark, folder), tokenizer, [] if end_id is None else [end_id])
+    write = partial(_write_partition, new_folder(spark, folder), tokenizer, ending, file_tokens)
 
     # The manifest has one row per file.
     so_far = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)
@@ -95,19 +106,19 @@ def read_token_files(
     A frame that fails its checksum fails the job with `DamagedTokenFileError`.
 
     Args:
-        wanted: the ids to read, in its first column. No other document is decompressed. Unknown, null
-            and repeated ids add nothing.
+        wanted: the ids to read, in its first column. No other document is decompressed, and if they are
+            few enough to broadcast, only files whose range covers one are opened. Unknown, null and
+            repeated ids add nothing.
         packed: give the ids as a binary of little-endian 32-bit numbers instead of an array.
     """
-    manifest = _read_manifest(spark, folder)
-    path = F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "file")
-    listing = manifest.select(path.alias("path"), "start").repartition(max(manifest.count(), 1))
-    read = partial(_read_frames, packed)
+    manifest, read = _read_manifest(spark, folder), partial(_read_frames, packed)
     schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
     if wanted is None:
-        return map_batches(listing, lambda batches: read(_list_frames(batches)), schema)
-    ids = broadcast_if_small(stored(wanted.select(wanted[0].cast("bigint").alias("doc_id")).distinct()))
-    frames = map_batches(listing, _list_frames, _FRAMES).join(ids, "doc_id", "left_semi")
+        return map_batches(_listing(manifest, folder), lambda batches: read(_list_frames(batches)), schema)
+    ids = stored(wanted.select(wanted[0].cast("bigint").alias("doc_id")).dropna().distinct())
+    if measured_bytes(ids) <= broadcast_limit(spark):
+        manifest, ids = _covering(manifest, ids), F.broadcast(ids)
+    frames = map_batches(_listing(manifest, folder), _list_frames, _FRAMES).join(ids, "doc_id", "left_semi")
     return map_batches(frames.sortWithinPartitions("path", "offset"), read, schema)
 
 
@@ -115,30 +126,64 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_WRITTEN}, start bigint").parquet(f"{folder}/{_MANIFEST}/files")
 
 
-def _write_file(
-    folder: str, tokenizer: Broadcast[BatchTokenizer], ending: list[int], batches: Iterable[pa.RecordBatch]
+def _listing(manifest: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` and ``start`` of the manifest's files, with a task for each."""
+    path = F.concat(F.lit(f"{files.qualified(manifest.sparkSession, folder)}/"), "file")
+    return manifest.select(path.alias("path"), "start").repartition(max(manifest.count(), 1))
+
+
+def _covering(manifest: DataFrame, ids: DataFrame) -> DataFrame:
+    """The manifest's files whose range takes in one of a few ``ids``."""
+    spark = manifest.sparkSession
+    ascending = spark.sparkContext.broadcast(np.sort(ids.toArrow()["doc_id"].to_numpy()))
+
+    def covers(firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(ascending.value, firsts) < np.searchsorted(ascending.value, lasts, "right"))
+
+    ends = (F.coalesce(end, F.lit(-(2**63))) for end in ("first_id", "last_id"))
+    return manifest.where(batch_function(spark, covers, "boolean")(*ends))
+
+
+def _write_partition(
+    folder: str,
+    tokenizer: Broadcast[BatchTokenizer],
+    ending: list[int],
+    file_tokens: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    batches = filter(len, batches)
-    if (first := next(batches, None)) is None:
-        return
     id_type = np.dtype("<u2" if max([tokenizer.value.largest_id, *ending]) < 2**16 else "<u4")
-    name, end = f"part-{TaskContext.get().partitionId():08d}.tokens.zst", np.array(ending, id_type).tobytes()
+    documents = _encoded(batches, tokenizer.value, np.array(ending, id_type))
+    for number, first in enumerate(documents):
+        name = f"part-{TaskContext.get().partitionId():08d}-{number:08d}.tokens.zst"
+        yield _write_file(folder, name, chain([first], documents), id_type.itemsize, file_tokens)
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: BatchTokenizer, ending: np.ndarray) -> Iterator[Document]:
+    for batch in filter(len, batches):
+        lists = tokenizer.encode(batch["text"])
+        ids, bounds = lists.values.to_numpy().astype(ending.dtype), lists.offsets.to_pylist()
+        for doc_id, start, stop in zip(batch["id"].to_pylist(), bounds, bounds[1:]):
+            yield doc_id, ids[start:stop].tobytes() + ending.tobytes()
+
+
+def _write_file(
+    folder: str, name: str, documents: Iterator[Document], id_bytes: int, file_tokens: int
+) -> pa.RecordBatch:
+    """Take documents until the file is full, and return its row of the manifest."""
     compressor, seek_table, doc_ids, tokens = zstandard.ZstdCompressor(level=1), bytearray(), [], 0
     with new_file(folder, name) as file:
-        for batch in chain([first], batches):
-            lists = tokenizer.value.encode(batch["text"])
-            ids, bounds = lists.values.to_numpy().astype(id_type), lists.offsets.to_pylist()
-            for start, stop in zip(bounds, bounds[1:]):
-                plain = ids[start:stop].tobytes() + end
-                seek_table += _ENTRY.pack(file.write(compressor.compress(plain)), len(plain), _checksum(plain))
-                tokens += len(plain) // id_type.itemsize
-            doc_ids += batch["id"].to_pylist()
-        contents = json.dumps({"id_bytes": id_type.itemsize, "doc_ids": doc_ids}, separators=(",", ":"))
+        for doc_id, plain in islice(documents, _MOST_DOCUMENTS):
+            seek_table += _ENTRY.pack(file.write(compressor.compress(plain)), len(plain), _checksum(plain))
+            doc_ids.append(doc_id)
+            tokens += len(plain) // id_bytes
+            if tokens >= file_tokens:
+                break
+        contents = json.dumps({"id_bytes": id_bytes, "doc_ids": doc_ids}, separators=(",", ":"))
         seek_table += _ENTRY.pack(file.write(_skippable(_CONTENTS_MAGIC, contents.encode())), 0, _checksum(b""))
         seek_table += _FOOTER.pack(len(doc_ids) + 1, _HAS_CHECKSUMS, _FOOTER_MAGIC)
         file.write(_skippable(_SEEK_TABLE_MAGIC, seek_table))
     numbers = {"first_id": doc_ids[0], "last_id": doc_ids[-1], "documents": len(doc_ids), "tokens": tokens}
-    yield pa.record_batch({"file": [name], **{key: pa.array([value], pa.int64()) for key, value in numbers.items()}})
+    return pa.record_batch({"file": [name], **{key: pa.array([value], pa.int64()) for key, value in numbers.items()}})
 
 
 def _list_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -95,6 +96,36 @@ def test_only_wanted_frames_are_decompressed_and_damage_is_noticed(spark, worksp
         read_token_files(spark, folder, wanted).collect()
 
 
+def test_a_partition_is_cut_into_files_of_a_bounded_size(spark, workspace, library):
+    folder, tokenizer = workspace.path("tokens"), tokenizer_file(WORD_TOKENIZER)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        manifest = sorted(write_token_files(documents(spark, ODD_ROWS), folder, tokenizer, file_tokens=200).collect())
+    expected = laid_out(ODD_ROWS, library, [])
+    assert_same_rows(read_token_files(spark, folder).collect(), expected)
+
+    lengths = (length for _, _, length, _ in expected)
+    for file in manifest[:-1]:
+        *earlier, last = islice(lengths, file.documents)
+        assert sum(earlier) < 200 <= sum(earlier) + last == file.tokens
+    assert len(manifest) > 4
+
+
+def test_wanted_documents_are_found_in_any_file(spark, workspace, library, every_scale):
+    folder, wanted = workspace.path("tokens"), [-3, 101, 2**62]
+    write_token_files(documents(spark, ODD_ROWS), folder, tokenizer_file(WORD_TOKENIZER), file_tokens=400)
+    found = read_token_files(spark, folder, frame(spark, "id bigint", list(zip([*wanted, None, 50]))))
+    assert_same_rows(found.collect(), [row for row in laid_out(ODD_ROWS, library, []) if row[0] in wanted])
+    assert read_token_files(spark, folder, spark.range(0)).collect() == []
+
+
+def test_a_lookup_opens_only_the_files_that_cover_its_ids(spark, workspace, library):
+    folder, rows = workspace.path("tokens"), [(n, prose(20, seed=n)) for n in range(6)]
+    manifest = write_token_files(documents(spark, rows), folder, tokenizer_file(WORD_TOKENIZER), file_tokens=1)
+    for other in manifest.where("first_id != 3").collect():
+        Path(folder, other.file).write_bytes(b"made-up damage")
+    assert_same_rows(read_token_files(spark, folder, spark.range(3, 4)).collect(), laid_out(rows, library, [])[3:4])
+
+
 def test_an_empty_table(spark, workspace):
     assert write_token_files(documents(spark, []), workspace.path("tokens"), tokenizer_file(WORD_TOKENIZER)).isEmpty()
     assert read_token_files(spark, workspace.path("tokens")).collect() == []
