@@ -8,6 +8,7 @@ pass through. The operators' docstrings say more about null ids, ties and repeat
 from __future__ import annotations
 
 import argparse
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from assayer.llm.language_id import keep_languages, train_language_model
 from assayer.llm.mixing import MIXTURE_COLUMNS, mix_sources
 from assayer.llm.simhash import drop_near_duplicates
 from assayer.runtime import get_session
+from assayer.sources import files
 from assayer.sources.workspace import Workspace
 
 # Just under a half, so that a text that is evenly split between two languages stays.
@@ -66,12 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the workspace as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to the workspace as Parquet and read again.
+
+    A stage's folder is never replaced: one that exists raises `FileExistsError` before any work is done.
+    With ``resume``, the leading stages that an earlier run finished on the same documents are taken as they are.
+    """
     workspace = workspace or Workspace(spark)
+    names = [name for name, _ in STAGES]
+    finished = list(takewhile(lambda name: resume and files.exists(spark, workspace.path(f"{name}/_SUCCESS")), names))
+    for folder in map(workspace.path, names[len(finished) :]):
+        if files.exists(spark, folder):
+            raise FileExistsError(f"{folder} exists already; only a finished stage can be resumed from")
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = workspace.store(name, stage(spark, docs, sf_dir))
+        if name not in finished:
+            stage(spark, docs, sf_dir).write.parquet(workspace.path(name))
+        docs = workspace.read(name)
     return docs
 
 
@@ -80,10 +94,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("workspace", help="the folder to write each stage's result to")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that are finished there")
     arguments = parser.parse_args()
 
     workspace = Workspace(get_session("corpus_pipeline"), arguments.workspace)
-    run(workspace.spark, arguments.data_dir, workspace)
+    run(workspace.spark, arguments.data_dir, workspace, resume=arguments.resume)
     for name, _ in STAGES:
         print(f"{workspace.path(name)}: {workspace.read(name).count()} rows")
 
