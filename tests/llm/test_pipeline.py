@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,38 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus_
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in tokenized)
 
 
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, corpus_dir, workspace, monkeypatch):
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def below(limit):
+        return lambda spark, docs, sf_dir: docs.where(F.col("doc_id") < limit)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", below(3)), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, corpus_dir, workspace)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", below(10))])
+    with pytest.raises(FileExistsError, match="first"):
+        corpus_pipeline.run(spark, corpus_dir, workspace)
+    assert column(corpus_pipeline.run(spark, corpus_dir, workspace, resume=True), "doc_id") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_folder_that_is_no_finished_stage_is_left_alone(spark, corpus_dir, workspace, resume):
+    notes = Path(workspace.path("exact_dedup"), "notes.txt")
+    notes.parent.mkdir()
+    notes.write_text("mine")
+    with pytest.raises(FileExistsError, match="exact_dedup"):
+        corpus_pipeline.run(spark, corpus_dir, workspace, resume=resume)
+    assert notes.read_text() == "mine" and not Path(workspace.path("language_id")).exists()
+
+
+def test_an_empty_corpus_goes_through_all_stages(spark, corpus_dir, workspace):
+    spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0).write.parquet(workspace.path("documents.parquet"))
+    tokenized = corpus_pipeline.run(spark, workspace.root, workspace)
+    assert tokenized.collect() == [] and "token_ids" in tokenized.columns
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
     sometimes = F.when(F.col("doc_id") % 2 == 1, "odd")
