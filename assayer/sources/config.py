@@ -95,6 +95,7 @@ class ProfilerConfig:
             sample may reject rows outside it.
         sample_keys: columns to sample by, which makes the sample repeatable.
         sample_location: a table or folder that keeps the sample, to trace a candidate back to its rows.
+        sample_mode: ``overwrite`` lets the sample replace what is there; by default that is an error.
         max_missing_share: a column with no more missing values than this is taken as required.
         range_types: the kinds of column that get a range rule.
         sigmas: if set, ranges of numbers reach no further than this many standard deviations from the mean.
@@ -107,6 +108,7 @@ class ProfilerConfig:
     sample_keys: Sequence[str] = ()
     sample_seed: int = DEFAULT_SEED
     sample_location: str | None = None
+    sample_mode: str = "error"
     exclude_columns: Sequence[str] = ()
     summary_stats_file: str | None = None
     max_missing_share: float = 0.01
@@ -117,6 +119,10 @@ class ProfilerConfig:
     detect_primary_keys: bool = False
     criticality: str = "error"
 
+    def __post_init__(self) -> None:
+        if self.sample_mode not in ("error", "overwrite"):
+            raise ConfigError(f"sample_mode must be 'error' or 'overwrite', got {self.sample_mode!r}")
+
 
 @dataclass(frozen=True)
 class RunConfig:

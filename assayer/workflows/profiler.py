@@ -75,5 +75,5 @@ def _sample(df: DataFrame, options: ProfilerConfig) -> DataFrame:
         return df
     sample = sample_rows(df, options.sample_fraction, options.limit, keys=options.sample_keys, seed=options.sample_seed)
     if options.sample_location:
-        return store(sample, OutputConfig(options.sample_location, mode="overwrite"))
+        return store(sample, OutputConfig(options.sample_location, mode=options.sample_mode))
     return materialize(sample)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import Any
@@ -14,11 +15,14 @@ from assayer.plans.evaluation import need_other_rows
 from assayer.plans.results import split
 from assayer.plans.run import Run
 from assayer.runtime import fixed_inputs, materialize
-from assayer.sources.config import RunConfig
+from assayer.sources.config import ConfigError, RunConfig
 from assayer.sources.readers import read_stored
+from assayer.sources.workspace import Workspace
 from assayer.sources.writers import write
 from assayer.workflows.checker import Checker
 
+logger = logging.getLogger(__name__)
+
 
 @fixed_inputs()
 def recheck_quarantine(
@@ -32,20 +36,32 @@ def recheck_quarantine(
     """Check only the quarantined rows again, and return those that were released into the output.
 
     A row that is now valid joins the output unless a row with its unique ``keys`` is there already.
-    The quarantine is rewritten last, with the new issues, so a stopped recheck can simply be repeated.
+    The quarantine is rewritten last, with the new issues, which its mode must allow. A recheck that
+    stops before then can simply be repeated. One that stops during the rewrite may leave the quarantine
+    incomplete, so all its rows are first copied to a new Parquet folder, which the log and any error name.
+
     ``checks`` and the other ``settings`` are those of `Checker.of`.
     """
     config.require("output_config", "quarantine_config")
+    if config.quarantine_config.mode != "overwrite":
+        raise ConfigError("a recheck rewrites the quarantine, so give quarantine_config the mode 'overwrite' for it")
     checker = Checker.of(spark, config, checks, **settings)
     if need_other_rows(checker.rules):
         raise ValueError("rules that look at other rows can't be judged on the quarantine alone; check the whole input")
     run = run or config.new_run()
 
-    rechecked = materialize(checker.check(read_stored(spark, config.quarantine_config), run))
+    backup = Workspace(spark)
+    rechecked = backup.store("quarantine", checker.check(read_stored(spark, config.quarantine_config), run))
     valid, invalid = split(rechecked, run.columns, strict=config.strict_split)
     stored = read_stored(spark, config.output_config)
     released = materialize(valid.join(stored, all_of(valid[key].eqNullSafe(stored[key]) for key in keys), "left_anti"))
 
     write(released, replace(config.output_config, mode="append"))
-    write(invalid, replace(config.quarantine_config, mode="overwrite"))
+    whereabouts = f"a copy of all rows of {config.quarantine_config.location} is in {backup.path('quarantine')}"
+    logger.info("rewriting the quarantine; %s", whereabouts)
+    try:
+        write(invalid, config.quarantine_config)
+    except BaseException as error:
+        error.add_note(whereabouts)
+        raise
     return released

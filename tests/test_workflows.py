@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from assayer import (
     WARN,
@@ -152,6 +153,23 @@ def test_a_recheck_equals_a_fresh_split_and_a_second_changes_nothing(spark, conf
         recheck_quarantine(spark, config, [rule(checks.is_unique, ["id"])], ["id"])
 
 
+def test_a_recheck_never_rewrites_a_quarantine_that_may_only_grow(spark, config):
+    saved = check_and_save(spark, config, amount_rules())
+    growing = replace(config, quarantine_config=replace(config.quarantine_config, mode="append"))
+    with pytest.raises(ConfigError, match="overwrite"):
+        recheck_quarantine(spark, growing, amount_rules(-5), ["id"])
+    assert (column(saved.output, "id"), column(saved.quarantine, "id")) == ([0, 1], [1, 2, 3])
+
+
+def test_a_recheck_that_fails_in_the_rewrite_names_a_copy_of_the_quarantine(spark, config):
+    check_and_save(spark, config, amount_rules())
+    unwritable = replace(config.quarantine_config, partition_by=["no_such_column"])
+    with pytest.raises(AnalysisException) as failure:
+        recheck_quarantine(spark, replace(config, quarantine_config=unwritable), amount_rules(-5), ["id"])
+    copy = failure.value.__notes__[0].rpartition(" is in ")[2]
+    assert column(spark.read.parquet(copy), "id") == [1, 2, 3]
+
+
 def test_a_daily_run_replaces_its_own_days_only(spark, workspace):
     days = [date(2025, 4, day) for day in (1, 2, 3)]
     job = DailyChecks(amount_rules(), "day", workspace.path("results"), workspace.path("metrics"))
@@ -228,6 +246,18 @@ def test_the_profiler_reads_every_row_unless_told_otherwise(spark, workspace, co
     assert failing(rows, *learned.rules) == []
 
 
+def test_a_kept_sample_replaces_a_folder_only_if_told_to(spark, workspace, config):
+    workspace.store("sample", spark.range(100, 105))
+    options = replace(config.profiler_config, limit=2, sample_location=workspace.path("sample"))
+    config = replace(config, checks_location=workspace.path("rules.yml"), profiler_config=options)
+    with pytest.raises(AnalysisException, match="already exists"):
+        profile_and_save(spark, config)
+    assert workspace.read("sample").count() == 5
+
+    profile_and_save(spark, replace(config, profiler_config=replace(options, sample_mode="overwrite")))
+    assert workspace.read("sample").count() == 2
+
+
 @pytest.mark.parametrize(("rows", "failures"), [("false", [1, 1, 0]), ("true", [0, 1, 1])])
 def test_rules_on_the_whole_table_are_recorded_even_without_a_row_to_blame(spark, workspace, config, rows, failures):
     rules = [
