@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from assayer.llm.frames import broadcast_if_small, document_key, join_salted, ke
 Keep = Literal["smallest", "largest"]
 
 _IDENTITY = ("digest", "length", "witness")
+_LATIN_1 = "ISO-8859-1"
 
 
 class DigestCollisionError(RuntimeError):
@@ -42,7 +44,8 @@ def find_exact_duplicates(
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Exactly one row of each group of equal texts is kept, also among repeated rows, which all count
-    towards the group's size. A null id is kept only if the group has no other.
+    towards the group's size. A null id is kept only if the group has no other. A null text counts as
+    empty, and bytes that aren't valid UTF-8 compare as they are.
 
     Args:
         keep: whether the smallest or the largest id of a group stays.
@@ -130,6 +133,11 @@ def _identity(text: str) -> list[Column]:
 
 
 def _lower_ascii(text: Column) -> Column:
-    """``lower`` is much faster than ``translate``, but would also change letters beyond ASCII."""
+    """``lower`` is much faster than ``translate``, but would also change letters beyond ASCII.
+
+    Both would turn all invalid bytes into the same character, so such a text is folded as Latin-1, byte by byte.
+    """
+    fold = partial(F.translate, matching=string.ascii_uppercase, replace=string.ascii_lowercase)
+    by_bytes = F.encode(fold(F.decode(text.cast("binary"), _LATIN_1)), _LATIN_1).cast("string")
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    return F.when(~F.is_valid_utf8(text), by_bytes).when(is_ascii, F.lower(text)).otherwise(fold(text))

@@ -13,7 +13,7 @@ from assayer.llm import exact_dedup
 from assayer.llm.exact_dedup import DigestCollisionError, drop_exact_duplicates, find_exact_duplicates, merge_runs
 from assayer.llm.jobs import exact_duplicates
 from tests.llm.corpus import ODD_ROWS, documents, utf8, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, connect, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, frame, plan_of
 
 
 def test_the_job_matches_its_sql(spark, corpus_dir):
@@ -43,6 +43,16 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
     assert_same_rows(kept.select("doc_id", "text", "kept").collect(), expected)
 
 
+def test_texts_that_differ_only_in_invalid_bytes_are_no_copies(spark):
+    # Made up for the test: text in Latin-1, which isn't valid UTF-8.
+    texts = [b"CAF\xe9 \xff", b"caf\xe9 \xff", b"caf\xc9 \xff", b"A\xff", b"A\xfe", "a\ufffd".encode()]
+    docs = frame(spark, "doc_id bigint, text binary", enumerate(texts)).withColumn("text", F.col("text").cast("string"))
+    folded = [text.lower() for text in texts]
+    expected = [(doc_id, folded.index(text), hashlib.sha256(text).hexdigest()) for doc_id, text in enumerate(folded)]
+    found = find_exact_duplicates(docs, fold_case=True)
+    assert_same_rows(found.select("doc_id", "keep_id", "text_sha256").collect(), expected)
+
+
 def test_runs_are_sorted_and_merged_once_per_level_without_python(spark):
     leaves = spark.range(100).selectExpr(
         "id % 7 AS digest", "0 AS length", "0 AS witness", "id % 9 AS run", "struct(id) AS keeper", "1 AS group_size"
