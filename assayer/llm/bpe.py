@@ -41,7 +41,7 @@ def decode(docs: DataFrame, tokenizer_file: str, ids_column: str = "token_ids",
     A null list is empty. Null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
     transduce = batch_function(docs.sparkSession, partial(_decode, _broadcast(docs, tokenizer_file)), "string")
-    return docs.withColumn(output, transduce(F.coalesce(named(ids_column).cast("array<int>"), F.array())))
+    return docs.withColumn(output, transduce(F.coalesce(named(ids_column).try_cast("array<int>"), F.array())))
 
 
 def round_trip(

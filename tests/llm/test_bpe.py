@@ -103,5 +103,5 @@ def test_rows_come_back_unchanged(spark, rows):
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
-    ids = frame(spark, "token_ids array<int>", [(None,), ([64, None, -1, 99_999, 65],)]).coalesce(1)
+    ids = frame(spark, "token_ids array<bigint>", [(None,), ([64, None, -1, 99_999, 2**32 + 66, 65],)]).coalesce(1)
     assert [row.text for row in bpe.decode(ids, tokenizer_file(BYTE_TOKENIZER)).collect()] == ["", "ab"]
