@@ -12,6 +12,9 @@ block size, so that texts of somewhat different lengths still have one size in c
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from assayer.llm.tasks import batch_function, eight_byte_words
 # The Base64 alphabet.
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _CONTEXT_BYTES = 7
+_BYTES_AT_ONCE = 2**16
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 _FEWEST_CHUNKS, _USUAL_CHUNKS, _MOST_CHUNKS = 32, 64, 256
 # Block sizes are 2 to the power of a level.
@@ -44,7 +48,7 @@ def with_fingerprint(docs: DataFrame, text_column: str = "text", output: str = "
 def likeness(first: Column | str, second: Column | str) -> Column:
     """From 0 to 1, the share of characters that need no edit, at the best block size that both fingerprints have.
 
-    It is 1 for equal fingerprints, 0 if they have no block size in common, and null if either is null.
+    It is 1 for equal fingerprints, 0 if they have no block size in common, and null if either is null or malformed.
     """
     scores = [
         F.when(size == other_size, _unedited_share(signature, other_signature)).when(size != other_size, 0.0)
@@ -54,10 +58,32 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.greatest(*scores)
 
 
+def fingerprint_bytes(text: bytes) -> str:
+    """The fingerprint of one text, to compare with stored ones. The hash rolls over 64 KiB of it at a time."""
+    rolling = lru_cache(maxsize=1)(partial(_rolling_hashes, text))
+
+    def chunk_ends(level: int) -> Iterator[np.ndarray]:
+        for start in range(0, len(text), _BYTES_AT_ONCE):
+            yield (rolling(start) < np.uint64(1 << 64 - level)).nonzero()[0] + (start + 1)
+
+    def count(level: int) -> int:
+        return sum(map(len, chunk_ends(level)))
+
+    # The length suggests a block size. Repetitive text may trigger far more or less often than that promises.
+    level = max(_FINEST_LEVEL, (len(text) // _USUAL_CHUNKS).bit_length())
+    chunks = count(level)
+    while chunks < _FEWEST_CHUNKS and level > _FINEST_LEVEL:
+        chunks = count(level := level - 1)
+    while chunks >= _MOST_CHUNKS and level < _COARSEST_LEVEL:
+        chunks = count(level := level + 1)
+    return f"{1 << level}:{_signature(text, chunk_ends(level))}:{_signature(text, chunk_ends(level + 1))}"
+
+
 def _signatures(fingerprint: Column | str) -> list[tuple[Column, Column]]:
+    """Both block sizes, which are null for a malformed fingerprint, with their signatures."""
     parts = F.split(fingerprint, ":")
-    block_size = parts[0].cast("bigint")
-    return [(block_size, parts[1]), (block_size * 2, parts[2])]
+    coarse_size = F.when(F.size(parts) == 3, F.try_multiply(parts[0].try_cast("bigint"), F.lit(2)))
+    return [(F.shiftright(coarse_size, 1), F.get(parts, 1)), (coarse_size, F.get(parts, 2))]
 
 
 def _unedited_share(first: Column, second: Column) -> Column:
@@ -65,27 +91,18 @@ def _unedited_share(first: Column, second: Column) -> Column:
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array([_fingerprint(text) for text in texts.to_pylist()], pa.string())
-
-
-def _fingerprint(text: bytes) -> str:
-    context = eight_byte_words(bytes(_CONTEXT_BYTES) + text)[: len(text)] >> np.uint64(8)
-    rolling = (context + np.uint64(1)) * _SCRAMBLER
+    return pa.array([fingerprint_bytes(text) for text in texts.to_pylist()], pa.string())
 
-    def chunk_ends(level: int) -> np.ndarray:
-        return (rolling < np.uint64(1 << 64 - level)).nonzero()[0] + 1
 
-    # The length suggests a block size. Repetitive text may trigger far more or less often than that promises.
-    level = max(_FINEST_LEVEL, (len(text) // _USUAL_CHUNKS).bit_length())
-    ends = chunk_ends(level)
-    while len(ends) < _FEWEST_CHUNKS and level > _FINEST_LEVEL:
-        ends = chunk_ends(level := level - 1)
-    while len(ends) >= _MOST_CHUNKS and level < _COARSEST_LEVEL:
-        ends = chunk_ends(level := level + 1)
-    return f"{1 << level}:{_signature(text, ends)}:{_signature(text, chunk_ends(level + 1))}"
+def _rolling_hashes(text: bytes, start: int) -> np.ndarray:
+    """The hash after each byte of the stretch from ``start`` on. Zeros stand before the text."""
+    before = text[max(start - _CONTEXT_BYTES, 0) : start].rjust(_CONTEXT_BYTES, b"\0")
+    stretch = text[start : start + _BYTES_AT_ONCE]
+    context = eight_byte_words(before + stretch)[: len(stretch)] >> np.uint64(8)
+    return (context + np.uint64(1)) * _SCRAMBLER
 
 
-def _signature(text: bytes, ends: np.ndarray) -> str:
-    cuts = [0, *ends.tolist(), len(text)]
-    hashes = [xxh3_64_intdigest(text[start:end]) for start, end in zip(cuts, cuts[1:]) if start < end]
+def _signature(text: bytes, ends: Iterable[np.ndarray]) -> str:
+    cuts, content = [0, *(end for some in ends for end in some.tolist()), len(text)], memoryview(text)
+    hashes = [xxh3_64_intdigest(content[start:end]) for start, end in pairwise(cuts) if start < end]
     return "".join([_ALPHABET[value % len(_ALPHABET)] for value in hashes])

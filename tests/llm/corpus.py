@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,13 @@ def nulls_first(row: tuple) -> tuple:
 
 def utf8(text: str | None) -> bytes:
     return (text or "").encode()
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and numpy held at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -8,8 +8,8 @@ from statistics import mean
 import pytest
 from xxhash import xxh3_64_intdigest
 
-from assayer.llm.fingerprints import likeness, with_fingerprint
-from tests.llm.corpus import ODD_ROWS, documents, prose, utf8, with_clashing_columns
+from assayer.llm.fingerprints import fingerprint_bytes, likeness, with_fingerprint
+from tests.llm.corpus import ODD_ROWS, documents, peak_bytes, prose, utf8, with_clashing_columns
 from tests.support import frame
 
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -41,6 +41,12 @@ def test_signatures_cover_whole_odd_texts_and_stay_short(spark):
     assert with_fingerprint(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("unit", [prose(20_000, seed=7), "ab "], ids=["prose", "periodic"])
+def test_a_very_long_text_takes_little_memory_beside_itself(unit):
+    text = utf8(unit) * (8_000_000 // len(unit))
+    assert peak_bytes(lambda: fingerprint_bytes(text)) < len(text) / 2
+
+
 def test_likeness_is_the_unedited_share_at_a_common_block_size(spark):
     pairs = {
         ("4:ABCD:XY", "4:ABXD:ZZ"): 0.75,
@@ -50,6 +56,9 @@ def test_likeness_is_the_unedited_share_at_a_common_block_size(spark):
         ("2::", "2::"): 1.0,
         ("2::", "2:A:A"): 0.0,
         ("2::", None): None,
+        ("2::", ""): None,
+        ("4:AB:A", "4:AB"): None,
+        ("4:AB:A", f"{2**63 - 1}:AB:A"): None,
     }
     scored = frame(spark, "first string, second string", pairs).select("*", likeness("first", "second"))
     assert {(first, second): score for first, second, score in scored.collect()} == pairs
