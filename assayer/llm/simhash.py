@@ -7,6 +7,8 @@ and the matches are verified on all 64 bits. Only distinct fingerprints take par
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -26,7 +28,8 @@ from assayer.runtime import spread
 _BITS = 64
 _SEGMENTS = 2
 _SEGMENT_BITS = _BITS // _SEGMENTS
-_SHINGLES_AT_ONCE = 2**16 - 1
+# A text is read in stretches that end with a word, and have too few words to overflow a 16-bit count.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,15 @@ class SimHash:
         if self.shingle_words < 1 or not 0 <= self.max_distance < 8:
             raise ValueError("shingle_words must be positive, and max_distance from 0 to 7")
 
+    def fingerprint(self, text: bytes) -> int:
+        """The fingerprint of one text as a signed number. Only about 64 KiB of it is held as words at a time."""
+        votes, voters = np.zeros(_BITS, np.int64), 0
+        for shingles in _shingles(text, self.shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+            voters += len(hashes)
+        return int.from_bytes(np.packbits(2 * votes > voters), "little", signed=True)
+
 
 def find_near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), *, id_column: str = "doc_id", text_column: str = "text"
@@ -155,18 +167,16 @@ def _numbers(masks: list[int]) -> Column:
 
 
 def _fingerprints(settings: SimHash, texts: pa.Array) -> pa.Array:
-    return pa.array([_fingerprint(text, settings) for text in texts.to_pylist()], pa.int64())
-
-
-def _fingerprint(text: bytes, settings: SimHash) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(settings.shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(settings.seed)), "<u8", len(words) - width + 1)
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    return pa.array([settings.fingerprint(text) for text in texts.to_pylist()], pa.int64())
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each stretch of the text."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - width + 1, 0) :] + stretch[0].lower().split()
+        if len(words) >= width:
+            is_short = False
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+    if is_short and words:
+        yield [b" ".join(words)]

@@ -11,7 +11,7 @@ import xxhash
 
 from assayer.llm.jobs import near_duplicates
 from assayer.llm.simhash import SimHash, drop_near_duplicates, find_near_duplicates, hamming_links
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, peak_bytes, prose, utf8, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 
@@ -41,6 +41,18 @@ def test_the_job_matches_comparing_all_pairs(spark, corpus_dir, corpus_rows):
     assert_same_rows(near_duplicates(spark, corpus_dir).drop("kept").collect(), expected)
 
 
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_shingles_span_long_words_and_long_gaps(width):
+    gap, word = " " * 140_000, "W" * 140_000
+    for text in (gap, f"a{gap}b", f"a b{gap}c{gap}", f"{word} a {word} b c d {word}", "a b c d e f g " * 12_000):
+        assert SimHash(width).fingerprint(utf8(text)) % 2**64 == fingerprint_of(text, width)
+
+
+def test_a_very_long_text_takes_little_memory_beside_itself():
+    text = utf8(prose(20_000, seed=7)) * 40
+    assert peak_bytes(lambda: SimHash().fingerprint(text)) < len(text) / 2
+
+
 @pytest.mark.parametrize(("max_distance", "crowded_above"), [(0, None), (1, None), (2, None), (2, 8), (5, None)])
 def test_the_index_finds_exactly_the_close_pairs_even_in_crowded_buckets(spark, max_distance, crowded_above):
     generator, values = random.Random(max_distance), set()
