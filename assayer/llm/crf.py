@@ -8,6 +8,7 @@ tie each word's label to its neighbours'. All steps work on many chains at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 _LEXICON_MIN_USES = 3
 # A word has dozens of features, so only those of so many distinct words are held at a time.
 _WORDS_AT_ONCE = 4096
+_PIECE_WORDS, _SEAM_TOLERANCE = 256, 1e-4
 _CHAINS_PER_STEP = 128
 _MIN_STEPS, _MIN_EPOCHS = 60, 2
 _LEARNING_RATE, _WEIGHT_DECAY = 0.2, 1e-3
@@ -70,7 +72,7 @@ class WordLabeller:
         coded = words.dictionary_encode()
         parts = (coded.dictionary.slice(at, _WORDS_AT_ONCE) for at in range(0, len(coded.dictionary), _WORDS_AT_ONCE))
         evidence = np.hstack([self._evidence(self._features(part)) for part in parts])
-        return forward_backward(evidence.take(coded.indices.to_numpy(), axis=1), self.transitions, lengths)[0]
+        return forward_backward_in_pieces(evidence.take(coded.indices.to_numpy(), axis=1), self.transitions, lengths)
 
     def _features(self, words: pa.Array) -> Features:
         coded = words.dictionary_encode()
@@ -140,3 +142,31 @@ def forward_backward(
     places = np.empty_like(order)
     places[order] = np.arange(len(order))
     return (forward * backward).take(places, axis=1), pairs * moves
+
+
+def forward_backward_in_pieces(
+    evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, piece_words: int = _PIECE_WORDS
+) -> np.ndarray:
+    """The probabilities of `forward_backward`, without taking a step for every word of the longest chain.
+
+    Chains are cut into pieces, which are worked on side by side. Neighbouring pieces then pass their
+    forward and backward messages across the seam, until those settle. That usually takes two passes,
+    and never more than a chain has pieces.
+    """
+    bounds = bounds_of(lengths)
+    seams = np.concatenate([np.arange(start + piece_words, end, piece_words) for start, end in pairwise(bounds)])
+    pieces, moves = np.diff(np.union1d(bounds, seams)), np.exp(transitions - transitions.max())
+    messages = np.ones((2, len(moves), len(seams)), evidence.dtype)
+    for _ in range(0, lengths.max(), piece_words):
+        (forward, backward), informed = messages, evidence - evidence.max(axis=0)
+        informed[:, seams] += np.log(forward)
+        informed[:, seams - 1] += np.log(backward)
+        probabilities, _ = forward_backward(informed, transitions, pieces)
+
+        # What a piece was told at a seam is divided out again, so that no evidence counts twice.
+        last_words, first_words = probabilities[:, seams - 1] / backward, probabilities[:, seams] / forward
+        messages = np.array([moves.T @ last_words, moves @ first_words])
+        messages /= messages.max(axis=1, keepdims=True)
+        if np.allclose(messages, [forward, backward], rtol=_SEAM_TOLERANCE, atol=0):
+            break
+    return probabilities

@@ -34,8 +34,6 @@ _BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 _PASSAGE = r"(?s)\p{L}.{0,80}\p{L}{0,40}"
 _PASSAGES_PER_CHAIN = 4
 _SPARE_DOCUMENTS = 16
-# A text is labelled in successive chains of this many words.
-_CHAIN_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -162,10 +160,7 @@ def _probabilities(model: LanguageModel, words: pa.Array, counts: np.ndarray) ->
     """A row per language and a column per word; without languages, one row of zeros for `UNDETERMINED`."""
     if model.labeller is None or not len(words):
         return np.zeros((1, len(words)), np.float32)
-    chains = -(-counts[counts > 0] // _CHAIN_WORDS)
-    lengths = np.full(chains.sum(), _CHAIN_WORDS)
-    lengths[np.cumsum(chains) - 1] = (counts[counts > 0] - 1) % _CHAIN_WORDS + 1
-    return model.labeller.probabilities(words, lengths)
+    return model.labeller.probabilities(words, counts[counts > 0])
 
 
 def _document_languages(model: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:

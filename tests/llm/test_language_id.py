@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.llm.crf import forward_backward
+from assayer.llm.crf import forward_backward, forward_backward_in_pieces
 from assayer.llm.jobs import document_languages
 from assayer.llm.language_id import identify_language, keep_languages, label_words, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -49,6 +49,16 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert probabilities == pytest.approx(expected) and pairs == pytest.approx(expected_pairs)
 
 
+@pytest.mark.parametrize("stickiness", [0, 3, 12])
+@pytest.mark.parametrize("piece_words", [1, 4, 64])
+def test_pieces_give_the_probabilities_of_whole_chains(piece_words, stickiness):
+    generator, lengths = np.random.default_rng(2), np.array([9, 1, 4, 200, 65])
+    evidence = generator.normal(size=(3, lengths.sum()))
+    transitions = generator.normal(size=(3, 3)) + stickiness * np.eye(3)
+    expected, _ = forward_backward(evidence, transitions, lengths)
+    assert forward_backward_in_pieces(evidence, transitions, lengths, piece_words) == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark):
     truth = {row["doc_id"]: row["lang"] for row in records(sample_folder("sf0.01"), "documents")}
     rows = document_languages(spark, sample_folder("sf0.01")).collect()
@@ -68,6 +78,13 @@ def test_words_of_code_switched_text_are_labelled_and_context_settles_shared_one
     assert mean(is_right for word, is_right in right if word == "ma") >= 0.9
 
 
+def test_a_word_gets_the_same_context_wherever_it_stands(spark, model):
+    texts = ["kratorung " * words + "ma" for words in range(250, 262)]
+    labelled_texts = label_words(documents(spark, enumerate(texts)), model).collect()
+    certainties = [row.words[-1].probability for row in labelled_texts]
+    assert max(certainties) - min(certainties) < 1e-3
+
+
 def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (7, "́")])).withColumn("score", F.lit("replaced"))
     rows = identify_language(docs, model).collect()
