@@ -55,6 +55,7 @@ _WRITTEN = "file string, first_id bigint, last_id bigint, documents bigint, toke
 _FRAMES = "doc_id bigint, start bigint, n_tokens bigint, path string, offset bigint, size bigint, checksum bigint"
 # A file's seek table is held whole by the task that writes or reads it. Further documents go to the next file.
 _MOST_DOCUMENTS = 2**20
+_OPENING_BYTES = 64
 
 # A document's id, and the plain content of its frame.
 Document = tuple[int | None, bytes]
@@ -88,7 +89,9 @@ def write_token_files(
     spark, ending = docs.sparkSession, [] if end_id is None else [end_id]
     tokenizer = spark.sparkContext.broadcast(BatchTokenizer(tokenizer_file))
     rows = docs.select(named(id_column).cast("bigint"), whole_text(text_column).cast("binary")).toDF("id", "text")
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    # Openings sort as their texts do, and split up the rows of a null or much repeated id.
+    opening = F.substring("text", 1, _OPENING_BYTES)
+    ordered = rows.repartitionByRange("id", opening).sortWithinPartitions("id", "text")
     write = partial(_write_partition, new_folder(spark, folder), tokenizer, ending, file_tokens)
 
     # The manifest has one row per file.

@@ -110,6 +110,14 @@ def test_a_partition_is_cut_into_files_of_a_bounded_size(spark, workspace, libra
     assert len(manifest) > 4
 
 
+def test_rows_without_an_id_are_spread_over_tasks_and_keep_their_order(spark, workspace, library):
+    folder, rows = workspace.path("tokens"), [(None if n % 2 else n, prose(30, seed=n)) for n in range(400)]
+    with settings(spark, UNMERGED):
+        manifest = write_token_files(documents(spark, rows), folder, tokenizer_file(WORD_TOKENIZER))
+    assert max(file.documents for file in manifest.collect()) < len(rows) / 4
+    assert_same_rows(read_token_files(spark, folder).collect(), laid_out(rows, library, []))
+
+
 def test_wanted_documents_are_found_in_any_file(spark, workspace, library, every_scale):
     folder, wanted = workspace.path("tokens"), [-3, 101, 2**62]
     write_token_files(documents(spark, ODD_ROWS), folder, tokenizer_file(WORD_TOKENIZER), file_tokens=400)
