@@ -10,6 +10,7 @@ from threading import Event
 import pytest
 from pyspark.sql import SparkSession
 
+import corpus_pipeline
 from assayer.llm import jobs
 from tests.llm.corpus import UNMERGED
 from tests.support import assert_same_rows, settings
@@ -23,6 +24,7 @@ JOBS = [
     jobs.balanced_shards,
     jobs.document_languages,
     jobs.stored_tokens,
+    corpus_pipeline.run,
 ]
 # More tasks than cores, so that some of a stage's tasks finish before a loss and others start after it.
 MANY_TASKS = {**UNMERGED, "spark.sql.shuffle.partitions": 24}
