@@ -46,17 +46,22 @@ def issues_per_rule(
     return report.fillna({"top_culprit_issues": 0})
 
 
-def issues_of_runs(metrics: DataFrame, format: str = "parquet") -> DataFrame:
+def issues_of_runs(metrics: DataFrame, format: str = "parquet", max_tables: int = 100) -> DataFrame:
     """Go from stored metrics to the issues that those runs produced.
 
     Filter ``metrics`` to the runs of interest first. Their rows are found through the location and
     the result column names stored with them. Each issue comes with its row, ``run_name``, and
     ``run_failed_rows``: the run's count of rows that failed with the same criticality.
+
+    Each table adds a scan to the plan, so metrics that lead to more than ``max_tables`` raise `ValueError`.
     """
     place = F.coalesce("quarantine_location", "output_location").alias("location")
-    places = metrics.select(place, "error_column_name", "warning_column_name").dropna().distinct().collect()
+    tables = metrics.select(place, "error_column_name", "warning_column_name").dropna().distinct()
+    places = tables.take(max_tables + 1)
     if not places:
         raise ValueError("the metrics name no run that saved its rows")
+    if len(places) > max_tables:
+        raise ValueError(f"the metrics lead to over {max_tables} tables; filter them to fewer runs or raise max_tables")
     issues = union_all(
         explode_issues(read_stored(metrics.sparkSession, Dataset(location, format)), ResultColumns(*names))
         for location, *names in places

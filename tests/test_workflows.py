@@ -138,6 +138,15 @@ def test_a_runs_issues_are_found_from_its_metrics(spark, workspace, config):
     assert_same_rows(rows, [("lenient", 3, "low", 1), ("lenient", 1, "unknown", 1)])
 
 
+def test_issues_are_read_from_all_tables_of_the_runs_or_refused(spark, workspace, config):
+    for name in ("north", "south"):
+        check_and_save(spark, replace(config, quarantine_config=workspace.output(name)), amount_rules(), run=Run(name))
+
+    assert column(issues_of_runs(workspace.read("metrics"), max_tables=2), "run_name") == ["north"] * 3 + ["south"] * 3
+    with pytest.raises(ValueError, match="fewer runs"):
+        issues_of_runs(workspace.read("metrics"), max_tables=1)
+
+
 def test_layers_are_views_and_the_business_logic_comes_before_the_checks(spark, config):
     saved = refresh_layers(spark, replace(config, strict_split=True), amount_rules(), lambda df: df.where("id < 3"))
     assert (spark.table("amounts_bronze").count(), spark.table("amounts_checked").count()) == (4, 3)
