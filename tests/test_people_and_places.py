@@ -20,6 +20,7 @@ PLAIN = {
     "Shipped to Berlin yesterday.": LOCATION,
     "Sealed with Loctite": None,
     "Replaced by Monday": None,
+    "Had a call from Goods Inward.": None,
     "The next one is due in March": None,
 }
 # These were written afterwards. Measure with them, but don't tune to them.
