@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import helper_name, named
 from assayer.llm.crf import WordLabeller
 from assayer.llm.frames import whole_text
-from assayer.llm.tasks import batch_function, bounds_of
+from assayer.llm.tasks import batch_function, bounds_of, slices_of
 from assayer.runtime import spread
 
 UNDETERMINED = "und"
@@ -34,6 +34,8 @@ _BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 _PASSAGE = r"(?s)\p{L}.{0,80}\p{L}{0,40}"
 _PASSAGES_PER_CHAIN = 4
 _SPARE_DOCUMENTS = 16
+# Labelling takes some dozens of times the memory of the texts, so a batch is worked through in slices.
+_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -143,10 +145,15 @@ def _with_prediction(
     docs: DataFrame, model: LanguageModel, text_column: str, output: str, kernel: Callable, result_type: str
 ) -> DataFrame:
     spark = docs.sparkSession
-    predict = batch_function(spark, partial(kernel, spark.sparkContext.broadcast(model)), result_type)
+    predict = batch_function(spark, partial(_in_slices, kernel, spark.sparkContext.broadcast(model)), result_type)
     return spread(docs).withColumn(output, predict(_valid_text(text_column)))
 
 
+def _in_slices(kernel: Callable, model: Broadcast[LanguageModel], texts: pa.Array) -> pa.Array:
+    slices = list(slices_of(texts, pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)) or [texts]
+    return pa.concat_arrays([kernel(model, some) for some in slices])
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words of all texts in a row, and how many each text has."""
     lettered = pc.if_else(pc.match_substring_regex(texts, _LETTER), texts, "").cast(pa.string())

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from assayer.sources import files
 from assayer.sources.scratch import Scratch
 
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+
 BATCH_BYTES = 4 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -72,7 +75,7 @@ def map_batches(
     return df.mapInArrow(kernel, schema)
 
 
-def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+def slices_of(batch: Batch, sizes: np.ndarray, limit: int) -> Iterator[Batch]:
     """The batch in successive slices, whose rows' ``sizes`` add up to less than ``limit`` plus that of their first."""
     _, firsts, lengths = np.unique(np.cumsum(sizes) // limit, return_index=True, return_counts=True)
     return map(batch.slice, firsts, lengths)

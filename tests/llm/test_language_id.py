@@ -104,6 +104,13 @@ def test_a_long_text_is_judged_whole_and_the_filter_drops_only_what_it_should(sp
     assert column(keep_languages(docs, model, ["sea"], min_score=0.8), "doc_id") == [2]
 
 
+def test_equal_texts_get_equal_answers_all_through_a_large_batch(spark, model):
+    texts = {name: prose(5000, 5, parts) for name, parts in SYLLABLES.items()}
+    docs = frame(spark, "lang string, text string", list(texts.items()) * 200)
+    answers = identify_language(docs, model).groupBy("lang", "lang_pred", "score").count().drop("score")
+    assert_same_rows(answers.collect(), [(name, name, 200) for name in SYLLABLES])
+
+
 def test_training_does_not_depend_on_the_layout(labelled, model):
     again = train_language_model(with_clashing_columns(labelled).repartition(5), documents_per_language=25)
     assert again.languages == model.languages == ("hill", "sea")
