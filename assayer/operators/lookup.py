@@ -7,7 +7,8 @@ run. So they stay where they are whenever the values can be sent to them instead
 * For large rows the lookup is first measured. Within the broadcast limit it is broadcast. Spark
   could find that out too, but only after shuffling the rows.
 * Beyond the limit, lookups with the same key are merged so that the rows are shuffled once for all
-  of them, and each hot key is salted in proportion to its rows.
+  of them, and each hot key is salted in proportion to its rows. A key that extends another shares
+  that shuffle too. Broadcast values are added after it, so that it doesn't carry them.
 
 Size chooses only between these joins. At every size the result is lazy, so rows and values follow
 a changing input together. Under `assayer.runtime.fixed_inputs`, a measured lookup is also kept.
@@ -16,7 +17,7 @@ a changing input together. Under `assayer.runtime.fixed_inputs`, a measured look
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, helper_name, label, named
 from assayer.operators.feeds import union_all
-from assayer.operators.salting import salted_left_join, shuffle_partitions
+from assayer.operators.salting import KeyedJoin, salted_left_join, shuffle_partitions
 from assayer.runtime import broadcast_limit, is_small, measured_bytes, reusable
 
+# For each part of a lookup's key, the text of the row expression and the type of the lookup's column.
+_KeySet = tuple[tuple[str, str], ...]
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -76,26 +80,25 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup], origin: DataFrame | N
         return rows
     origin = rows if origin is None else origin
     is_large, limit = not (rows.isStreaming or is_small(origin)), broadcast_limit(rows.sparkSession)
-    oversized = defaultdict(list)
+    in_place, oversized = [], defaultdict(list)
     for lookup in lookups:
         values, keys = _with_own_key_names(lookup.values, lookup.keys)
         if is_large or not lookup.repeatable:
             values = reusable(values)
         if not (is_large and keys):
-            rows = _join(rows, values, keys, lookup.null_matches)
+            in_place.append(replace(lookup, values=values, keys=keys))
         elif (size := measured_bytes(values)) <= limit:
-            rows = _join(rows, F.broadcast(values), keys, lookup.null_matches)
+            in_place.append(replace(lookup, values=F.broadcast(values), keys=keys))
         else:
-            keys = dict(sorted(keys.items(), key=lambda item: label(item[1])))
-            key_set = tuple((label(key), values.schema[name].dataType.simpleString()) for name, key in keys.items())
-            oversized[key_set].append((replace(lookup, values=values, keys=keys), size))
+            ordered = replace(lookup, values=values, keys=dict(sorted(keys.items(), key=lambda item: label(item[1]))))
+            oversized[_key_set(ordered)].append((ordered, size))
 
-    for sharing in oversized.values():
-        merged, size = _merged([lookup for lookup, _ in sharing]), sum(size for _, size in sharing)
-        # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
-        strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
-        same_key = _same_key(merged.keys, merged.null_matches)
-        rows = salted_left_join(rows, merged.values, merged.keys, same_key, origin, strategy).drop(*merged.keys)
+    for chain in _chains(oversized):
+        parts = tuple(dict.fromkeys(part for key_set in chain for part in key_set))
+        rows = salted_left_join(rows, [_shuffle_join(oversized[key_set], parts, limit) for key_set in chain], origin)
+        rows = rows.drop(*(name for key_set in chain for lookup, _ in oversized[key_set] for name in lookup.keys))
+    for lookup in in_place:
+        rows = _join(rows, lookup.values, lookup.keys, lookup.null_matches)
 
     filled = {name: F.coalesce(named(name), F.lit(value)) for each in lookups for name, value in each.defaults.items()}
     return rows.withColumns(filled) if filled else rows
@@ -106,6 +109,31 @@ def attach_plainly(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Dat
     return _join(rows, *_with_own_key_names(lookup, on))
 
 
+def _key_set(lookup: Lookup) -> _KeySet:
+    return tuple((label(key), lookup.values.schema[name].dataType.simpleString()) for name, key in lookup.keys.items())
+
+
+def _chains(key_sets: Iterable[_KeySet]) -> list[list[_KeySet]]:
+    """The key sets in groups within which each holds all parts of the one before."""
+    chains = []
+    for key_set in sorted(key_sets, key=len):
+        if extended := next((chain for chain in chains if set(chain[-1]) <= set(key_set)), None):
+            extended.append(key_set)
+        else:
+            chains.append([key_set])
+    return chains
+
+
+def _shuffle_join(sharing: Sequence[tuple[Lookup, int]], parts: _KeySet, limit: int) -> KeyedJoin:
+    """One join for measured lookups that have the same keys, with those keys in the order of ``parts``."""
+    merged, size = _merged([lookup for lookup, _ in sharing]), sum(size for _, size in sharing)
+    names = dict(zip(_key_set(merged), merged.keys))
+    keys = {names[part]: merged.keys[names[part]] for part in parts if part in names}
+    # A hash join spares sorting the rows, but each partition of the lookup must fit in memory.
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(merged.values.sparkSession) else "merge"
+    return KeyedJoin(merged.values, keys, _same_key(merged.keys, merged.null_matches), strategy)
+
+
 def _merged(lookups: Sequence[Lookup]) -> Lookup:
     """One lookup with the values of several that have the same keys."""
     if len(lookups) == 1:

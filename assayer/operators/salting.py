@@ -3,11 +3,16 @@
 A row's salt is 0 unless its key is hot. Then it comes from the partition that the row is read
 from, and the key's lookup row is repeated for every salt. Unlike a random salt, or one taken from
 the row's content, that is sure to be the same when a lost task is run again.
+
+Joins on nested keys, such as an order and a line of it, share one shuffle of the rows. The shortest
+key places them. Where it is hot, the next longer key chooses among its salts, and so on, so a lookup
+row is repeated only if its own key is hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,39 +26,64 @@ _ROWS_PER_SALT = 10_000
 _SAMPLED_SHARE = 0.01
 
 
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], same_key: Column, origin: DataFrame, strategy: str
-) -> DataFrame:
-    """Left-join ``rows`` with ``lookup`` on ``same_key``, by the join hint ``strategy``.
+class KeyedJoin(NamedTuple):
+    """A join with ``lookup`` on ``same_key``, by the join hint ``strategy``.
+
+    ``keys`` maps the lookup's key columns to expressions over the rows.
+    """
+
+    lookup: DataFrame
+    keys: Mapping[str, Column]
+    same_key: Column
+    strategy: str
+
+
+def salted_left_join(rows: DataFrame, joins: Sequence[KeyedJoin], origin: DataFrame) -> DataFrame:
+    """Left-join ``rows`` with each of ``joins``, whose keys must begin with those of the one before, in the same types.
 
-    ``keys`` maps the lookup's key columns to expressions over the rows. Hot keys are looked for in ``origin``.
+    Hot keys are looked for in ``origin``.
     """
+    *shorter, longest = joins
     partitions = shuffle_partitions(rows.sparkSession)
     # Equal values hash alike only in the same type, and not at all under a collation.
-    common = rows.select(*keys.values()).union(lookup.select(*keys)).schema
+    common = rows.select(*longest.keys.values()).union(longest.lookup.select(*longest.keys)).schema
     is_hashable = " collate " not in common.simpleString()
-    row_keys, lookup_keys = (
-        [key.cast(field.dataType) for key, field in zip(side, common)] for side in (keys.values(), map(F.col, keys))
-    )
-
-    salts, row_salt, lookup_salt = map(helper_name, ("salts", "salt", "salt"))
-    hot_names = [helper_name("hot_key") for _ in keys]
-    hottest = F.broadcast(_hot_keys(origin.select(*row_keys).toDF(*hot_names), salts))
-    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(partitions))
-
-    def salted(df: DataFrame, own_keys: Sequence[Column], name: str, salt: Column) -> DataFrame:
-        is_hot = all_of(key.eqNullSafe(F.col(hot_name)) for key, hot_name in zip(own_keys, hot_names))
-        df = df.join(hottest, is_hot, "left").withColumn(name, salt).drop(*hot_names, salts)
+    if shorter and not is_hashable:
+        return salted_left_join(salted_left_join(rows, shorter, origin), [longest], origin)
+
+    def typed(keys: Iterable[Column]) -> list[Column]:
+        return [key.cast(field.dataType) for key, field in zip(keys, common)]
+
+    row_keys, widths = typed(longest.keys.values()), sorted({len(join.keys) for join in joins})
+    hot_names, salts = [helper_name("hot_key") for _ in row_keys], {width: helper_name("salts") for width in widths}
+    hottest = {
+        width: F.broadcast(_hot_keys(origin.select(*row_keys[:width]).toDF(*hot_names[:width]), salts[width]))
+        for width in widths
+    }
+
+    def salted(df: DataFrame, own_keys: Sequence[Column], name: str, salt: Callable[[Column], Column]) -> DataFrame:
+        ways, levels = F.lit(partitions), []
+        for width in widths[: widths.index(len(own_keys)) + 1]:
+            is_hot = all_of(key.eqNullSafe(F.col(hot_name)) for key, hot_name in zip(own_keys[:width], hot_names))
+            df = df.join(hottest[width], is_hot, "left").drop(*hot_names)
+            levels.append((F.hash(*own_keys[:width]).cast("bigint"), ways))
+            # With no more salts than the shorter key has, two copies of a lookup row never meet in one partition.
+            ways = F.least(F.coalesce(salts[width], F.lit(1)), ways)
+        df = df.withColumn(name, salt(ways))
         if not is_hashable:
-            return df
-        # Adding the salt to the key's hash fills partitions in turn, where hashing both would pile some up.
-        place = F.pmod(F.hash(*own_keys).cast("bigint") + F.col(name), partitions).cast("int")
-        return df.withColumn(name, place).repartitionById(partitions, name)
+            return df.drop(*salts.values())
+        place = F.col(name)
+        for key_hash, places in reversed(levels):
+            # Adding the salt to the key's hash fills partitions in turn, where hashing both would pile some up.
+            place = F.pmod(key_hash + place, places)
+        return df.withColumn(name, place.cast("int")).drop(*salts.values()).repartitionById(partitions, name)
 
-    left = salted(rows, row_keys, row_salt, F.spark_partition_id() % ways)
-    right = salted(lookup, lookup_keys, lookup_salt, F.explode_outer(F.sequence(F.lit(0), ways - 1)))
-    joined = left.join(right.hint(strategy), same_key & (F.col(row_salt) == F.col(lookup_salt)), "left")
-    return joined.drop(row_salt, lookup_salt)
+    row_salt, lookup_salt = helper_name("salt"), helper_name("salt")
+    rows = salted(rows, row_keys, row_salt, lambda ways: F.spark_partition_id() % ways)
+    for lookup, keys, same_key, strategy in joins:
+        right = salted(lookup, typed(map(F.col, keys)), lookup_salt, _every_salt).hint(strategy)
+        rows = rows.join(right, same_key & (F.col(row_salt) == F.col(lookup_salt)), "left").drop(lookup_salt)
+    return rows.drop(row_salt)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -62,6 +92,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _every_salt(ways: Column) -> Column:
+    return F.explode_outer(F.sequence(F.lit(0), ways - 1))
+
+
 def _hot_keys(keys: DataFrame, salts: str) -> DataFrame:
     """The most frequent keys, each with the number of ``salts`` that it needs.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.checks.base import Check, Condition
-from assayer.functions.columns import any_of, named, slug
+from assayer.functions.columns import any_of, helper_name, named, slug
 from assayer.plans.declared import Checks, to_rules
 from assayer.plans.evaluation import Verdict, evaluate
 from assayer.plans.results import ISSUE_TYPE, split
@@ -44,21 +44,46 @@ def apply_checks(
         on_unusable: what to do with a rule that doesn't fit the schema, such as one on a missing
             column: ``raise``, ``skip`` it, or ``report`` it as an issue on every row.
     """
-    rules, run = to_rules(checks, custom_checks), run or Run()
+    _, checked = flag_and_annotate(df, to_rules(checks, custom_checks), ref_dfs, run or Run(), on_unusable)
+    return checked
+
+
+def flag_and_annotate(
+    df: DataFrame, rules: list[Rule], ref_dfs: Mapping[str, DataFrame] | None, run: Run, on_unusable: str
+) -> tuple[DataFrame, DataFrame]:
+    """The flagged rows, and the result of `apply_checks` as a projection of them.
+
+    An issue takes hundreds of bytes, nearly all of them the same on every row. Flagged rows hold only
+    what differs: a flag per rule, measurements and per-row messages. So they are the ones to cache.
+    """
     df = df.drop(*run.columns)
     now = run.as_of or (None if df.isStreaming else run.started_at)
     rows, verdicts = evaluate(df, _fit_to_schema(df, rules, ref_dfs, on_unusable), ref_dfs, now)
+    helpers = [verdict.failed for verdict in verdicts]
+
+    def kept(value: Column) -> Column:
+        name = helper_name("kept")
+        helpers.append(value.alias(name))
+        return F.col(name)
+
+    def with_kept_message(verdict: Verdict) -> Verdict:
+        if not isinstance(verdict.condition.message, Column):
+            return verdict
+        message = kept(F.when(verdict.failed, verdict.condition.message))
+        return replace(verdict, condition=replace(verdict.condition, message=message))
 
     measurements = [
-        F.when(verdict.rule.scope, value).alias(name)
+        kept(F.when(verdict.rule.scope, value)).alias(name)
         for verdict in verdicts
         for name, value in verdict.condition.reported.items()
     ]
+    verdicts = [with_kept_message(verdict) for verdict in verdicts]
     results = [
         _issues([verdict for verdict in verdicts if verdict.rule.criticality == criticality], run).alias(name)
         for criticality, name in zip(CRITICALITIES, run.columns)
     ]
-    return rows.select(*map(named, df.columns), *measurements, *results)
+    flagged = rows.select(*map(named, df.columns), *helpers)
+    return flagged, flagged.select(*map(named, df.columns), *measurements, *results)
 
 
 def apply_checks_and_split(

@@ -73,7 +73,8 @@ class OutputConfig(Dataset):
 
     Attributes:
         rebalance: shuffle a batch into files of even size. Without it each input split writes a file
-            of its own, however few of its rows the sink gets. By default only a quarantine is rebalanced.
+            of its own, however few of its rows the sink gets. By default only a quarantine is rebalanced,
+            and not an unpartitioned one that gets a tenth or more of rows that were shuffled for both sinks.
     """
 
     mode: str = "append"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.checks.base import Check
 from assayer.functions.columns import quote, sql_literal
-from assayer.plans.annotation import apply_checks
+from assayer.plans.annotation import flag_and_annotate
 from assayer.plans.declared import Checks, to_rules
 from assayer.plans.evaluation import table_verdicts, with_distinct_names
 from assayer.plans.rules import CRITICALITIES, Rule
@@ -64,16 +64,20 @@ class Checker:
 
     def check(self, df: DataFrame, run: Run) -> DataFrame:
         """The transformed rows with their issues."""
-        rows = self.transform(df) if self.transform else df
-        return apply_checks(rows, self.rules, ref_dfs=self.ref_dfs, run=run, on_unusable=self.on_unusable)
+        _, checked = self._flag_and_annotate(df, run)
+        return checked
 
     def save(self, batch: DataFrame, run: Run, *, quarantine_first: bool = False) -> SavedResults:
         """Check a batch and `save_results`. Intermediate results are computed once, and gone when this returns."""
         with single_use(batch.sparkSession):
-            checked = self.check(batch, run)
+            flagged, checked = self._flag_and_annotate(batch, run)
             metrics = {**self.config.custom_metrics, **self._table_rule_metrics(checked, run)}
             config = replace(self.config, custom_metrics=metrics)
-            return save_results(checked, config, run, quarantine_first=quarantine_first)
+            return save_results(checked, config, run, quarantine_first=quarantine_first, flagged=flagged)
+
+    def _flag_and_annotate(self, df: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+        rows = self.transform(df) if self.transform else df
+        return flag_and_annotate(rows, to_rules(self.rules), self.ref_dfs, run, self.on_unusable)
 
     def _table_rule_metrics(self, checked: DataFrame, run: Run) -> dict[str, str]:
         """A metric per rule on the whole table, because without rows in its scope its failure leaves no issue."""

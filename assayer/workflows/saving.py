@@ -7,12 +7,13 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import named
 from assayer.monitoring.metrics import measure, observe_metrics, save_metrics
-from assayer.plans.results import get_invalid, get_valid
+from assayer.plans.results import get_invalid, get_valid, has_issues
 from assayer.plans.run import Run
 from assayer.runtime import has_large_shuffle_join, map_concurrently
 from assayer.sources.config import ConfigError, OutputConfig, RunConfig
@@ -20,6 +21,9 @@ from assayer.sources.readers import read_stored
 from assayer.sources.writers import write
 from assayer.streaming.sinks import BATCH_COLUMNS, write_batch
 
+# With this share of a join's evenly spread rows, a quarantine gets files of a fair size without being rebalanced.
+_DENSE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class SavedResults:
@@ -65,17 +69,23 @@ def rows_for(sink: OutputConfig, checked: DataFrame, config: RunConfig, run: Run
     return get_valid(checked, run.columns, strict=config.strict_split)
 
 
-def save_results(checked: DataFrame, config: RunConfig, run: Run, *, quarantine_first: bool = False) -> SavedResults:
+def save_results(
+    checked: DataFrame, config: RunConfig, run: Run, *, quarantine_first: bool = False, flagged: DataFrame | None = None
+) -> SavedResults:
     """Write a checked batch to its sinks side by side, then append the metrics of all its rows.
 
     If checking shuffles the rows, it is done once for both sinks, through a cache that keeps its
-    lineage and so survives lost executors. With ``quarantine_first`` the sinks take turns. The
+    lineage and so survives lost executors. ``flagged``, a narrower frame of which ``checked`` is a
+    projection, is then cached in its place. With ``quarantine_first`` the sinks take turns. The
     quarantine needs every verdict, so a rule that raises then stops the call before anything is stored.
     """
     config.require()
     spark, sinks = checked.sparkSession, sinks_of(config)
-    outputs = [_with_default_layout(sink, config) for sink in sinks]
-    with _cached(checked) if len(sinks) > 1 and _is_worth_caching(checked, config) else nullcontext():
+    may_cache = len(sinks) > 1 and config.cache_checked in (None, True)
+    shares_shuffle = may_cache and has_large_shuffle_join(checked)
+    is_cached = may_cache and (shares_shuffle or config.cache_checked)
+    with _cached(checked if flagged is None else flagged) if is_cached else nullcontext():
+        outputs = [_with_default_layout(sink, config, run, checked if shares_shuffle else None) for sink in sinks]
         sources, custom = [checked] * len(sinks), config.custom_metrics
         read_metrics = partial(measure, checked, custom, run.columns)
         if config.metrics_config and _reads_each_row_once(outputs[0]):
@@ -90,21 +100,24 @@ def save_results(checked: DataFrame, config: RunConfig, run: Run, *, quarantine_
     return SavedResults(spark, config, run, checked)
 
 
-def _is_worth_caching(checked: DataFrame, config: RunConfig) -> bool:
-    return has_large_shuffle_join(checked) if config.cache_checked is None else config.cache_checked
-
-
 @contextmanager
 def _cached(df: DataFrame) -> Iterator[None]:
-    df.persist()
+    df.persist(StorageLevel.MEMORY_AND_DISK)  # serialized, so that its size is counted and not estimated
     try:
         yield
     finally:
         df.unpersist()
 
 
-def _with_default_layout(sink: OutputConfig, config: RunConfig) -> OutputConfig:
-    return replace(sink, rebalance=sink is config.quarantine_config) if sink.rebalance is None else sink
+def _with_default_layout(sink: OutputConfig, config: RunConfig, run: Run, shuffled: DataFrame | None) -> OutputConfig:
+    """A quarantine is rebalanced, unless it gets many of the checked rows and they are ``shuffled`` and cached."""
+    if sink.rebalance is not None:
+        return sink
+    is_quarantine = sink is config.quarantine_config
+    if not is_quarantine or sink.partition_by or shuffled is None:
+        return replace(sink, rebalance=is_quarantine)
+    share = shuffled.agg(F.avg(has_issues(run.columns).cast("int"))).first()[0] or 0
+    return replace(sink, rebalance=share < _DENSE_SHARE)
 
 
 def _reads_each_row_once(output: OutputConfig) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayer.operators.aggregates import most_frequent
 from assayer.operators.feeds import union_feeds
 from assayer.operators.integrity import Link, audit_links
-from assayer.operators.lookup import attach
+from assayer.operators.lookup import Lookup, attach, attach_all
 from assayer.operators.ordering import distinct_dimension, with_next, with_row_ids, with_running_total
 from assayer.operators.quantiles import SKETCH_ACCURACY, exact_percentiles
 from assayer.operators.sampling import sample_rows
@@ -53,6 +53,20 @@ def test_attach_honours_a_keys_collation(spark, every_scale):
     assert column(attach(rows, lookup, ["value"]), "found") == list(range(10))
 
 
+@pytest.mark.parametrize("last_part", ["cast(id % 5 AS int)", "collate(string(id % 5), 'UTF8_LCASE')"])
+def test_lookups_with_nested_and_overlapping_keys_each_find_their_rows(spark, every_scale, last_part):
+    rows = spark.range(40).selectExpr("id", "nullif(id % 3, 0) AS z", "nullif(id % 2, 0) AS b", f"{last_part} AS a")
+    keys = {30: "abz", 3: "z", 15: "za", 6: "bz"}  # by the number of rows after which they repeat
+    lookups = [
+        Lookup(rows.groupBy(*parts).agg(F.min("id").alias(f"first_{period}")), {part: F.col(part) for part in parts})
+        for period, parts in keys.items()
+    ]
+    attached, firsts = attach_all(rows, lookups), [f"first_{period}" for period in keys]
+    assert sorted(attached.columns) == sorted([*rows.columns, *firsts])
+    expected = [(n, *(n % period for period in keys)) for n in range(40)]
+    assert_same_rows(attached.select("id", *firsts).collect(), expected)
+
+
 def test_attach_copes_with_an_empty_lookup(spark, every_scale):
     attached = attach(numbered(spark, "int", [1]), frame(spark, "value int, word string", []), ["value"])
     assert_same_rows(attached.collect(), [(0, 1, None)])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from assayer import InputConfig, RunConfig, apply_checks, check_and_save, checks, get_valid, rule
+from assayer import InputConfig, RunConfig, apply_checks, check_and_save, checks, get_invalid, get_valid, rule
 from assayer.jobs.batch.line_items import lineitem_row_checks, lineitem_rule_failures
 from assayer.jobs.common import split_config
 from assayer.jobs.custom_checks import not_before_parent
@@ -44,6 +45,19 @@ def skewed(spark):
         yield spark.range(ROWS, numPartitions=24).withColumn("key", key)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The optimized plan and the sink of each write of checked rows, by the name of its folder."""
+    noted, write = {}, saving.write
+
+    def note_and_write(rows, sink):
+        noted[Path(sink.location).name] = SimpleNamespace(plan=rows._jdf.queryExecution().optimizedPlan(), sink=sink)
+        write(rows, sink)
+
+    monkeypatch.setattr(saving, "write", note_and_write)
+    return noted
+
+
 def largest_share(df) -> float:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count") / F.sum("count")).first()[0]
 
@@ -181,6 +195,50 @@ def test_rules_on_one_key_share_one_join_and_both_sinks_share_the_joins(spark, w
         assert "Join" not in own and shared.partition("== Initial Plan ==")[0].count("SortMergeJoin") == 1
 
 
+@pytest.mark.parametrize(("line", "copies"), [("id DIV 6", 2), ("id % 2", ROWS // 6)])
+def test_nested_keys_share_one_shuffle_of_the_rows_that_spreads_a_hot_key(spark, skewed, line, copies):
+    rules = [rule(checks.is_unique, ["line", "key"], report_as="copies"), rule(checks.is_unique, ["key"], "n")]
+    with settings(spark, SCALES["shuffled"]), fixed_inputs():
+        planned = apply_checks(skewed.withColumn("line", F.expr(line)), rules).drop("_errors")
+    assert len(re.findall(r"(?m)^\W*Exchange", plan_of(planned))) == 3  # the rows and two lookups
+    checked = materialize(planned)
+    assert largest_share(checked) < 0.2
+    assert dict(checked.groupBy("n").count().collect()) == {ROWS // 3: ROWS // 3, 1: 2 * ROWS // 3}
+    assert dict(checked.groupBy("copies").count().collect()) == {copies: ROWS // 3, 1: 2 * ROWS // 3}
+
+
+def test_sinks_share_flagged_rows_and_still_get_whole_issues(spark, workspace, writes):
+    rows = workspace.store("in", spark.range(20).withColumn("key", F.col("id") % 9))
+    config = split_config(workspace, "narrow", InputConfig(workspace.path("in")))
+    rules = [rule(checks.is_aggr_not_greater_than, "id", 17, "max", group_by=["key"], report_as="highest")]
+    with settings(spark, SCALES["shuffled"]):
+        saved = check_and_save(spark, config, rules)
+
+    for write in (writes["silver"], writes["quarantine"]):
+        shared = write.plan.collectLeaves().head()
+        assert shared.nodeName() == "InMemoryRelation" and "run_id" not in shared.schema().toDDL()
+    assert dict(saved.quarantine.select("id", "highest").collect()) == {0: 18, 9: 18, 18: 18, 1: 19, 10: 19, 19: 19}
+    assert sorted(saved.quarantine.collect()) == sorted(get_invalid(apply_checks(rows, rules, run=saved.run)).collect())
+
+
+@pytest.mark.parametrize(
+    ("keys", "layout", "is_rebalanced"),
+    [(60, {}, False), (99, {}, True), (60, {"rebalance": True}, True), (60, {"partition_by": ["half"]}, True)],
+)
+def test_a_quarantine_with_many_of_the_shuffled_rows_is_not_shuffled_again(
+    spark, workspace, writes, keys, layout, is_rebalanced
+):
+    workspace.store("in", spark.range(100).selectExpr("id", f"id % {keys} AS key", "id % 2 AS half"))
+    config = split_config(workspace, "layout", InputConfig(workspace.path("in")))
+    config = replace(config, quarantine_config=replace(config.quarantine_config, **layout))
+    with settings(spark, SCALES["shuffled"]):
+        saved = check_and_save(spark, config, [rule(checks.is_unique, ["key"])])
+
+    assert writes["quarantine"].sink.rebalance is is_rebalanced
+    assert column(saved.quarantine, "id") == [*range(100 - keys), *range(keys, 100)]
+    assert column(saved.output, "id") == list(range(100 - keys, keys))
+
+
 def test_the_comparison_report_reads_and_shuffles_each_side_once(spark):
     with settings(spark, SCALES["shuffled"]):
         plan = plan_of(compare_datasets(spark, sample_folder("sf0.001")))
